@@ -1,0 +1,34 @@
+"""Working folders under `spark.checkpoint.dir`, where intermediate results outlive lost executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketloom.sources import folders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that lasts until the application ends."""
+    return folders.make_temporary(spark, _shared_root(spark), f"marketloom-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts the lineage and gives Spark its true size."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
