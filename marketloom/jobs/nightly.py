@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketloom.jobs import provider
 from marketloom.jobs.prices import incremental_load, read_history
+from marketloom.jobs.tickers import current_tickers
 from marketloom.jobs.trend import fit_clean_window, save_clean_window
 from marketloom.market import in_utc, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
@@ -33,7 +34,7 @@ NIGHTLY_TABLES = (
 
 def run_night(store: Store, inputs: Inputs, run_time: datetime, min_rows: int = PRODUCTION_MIN_ROWS) -> None:
     """Bring a store up to date. After a stop at any point, call it again with the same run time."""
-    tickers = inputs.tickers
+    tickers = current_tickers(store, inputs)
     incremental_load(store, inputs.feed, tickers, run_time)
 
     def model() -> None:

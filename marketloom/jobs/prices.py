@@ -82,21 +82,20 @@ def incremental_load(store: Store, feed: DataFrame, tickers: DataFrame, run_time
     A bar that lands after the mark has passed its date is not loaded; `append_unseen` picks those up.
     """
     mark = high_water_mark(store)
-    status, staged_rows = reason_to_skip(run_time, mark), 0
-    if status is None:
-        bars = ingest_prices(feed, tickers, start=mark and mark + timedelta(days=1))
+    bars = ingest_prices(feed, tickers, start=mark and mark + timedelta(days=1))
+    status = reason_to_skip(run_time, mark) or (LoadStatus.NO_DATA if bars.isEmpty() else LoadStatus.LOADED)
+    staged_rows = 0
+    if status is LoadStatus.LOADED:
         staged = store.save(tables.PRICE_STAGE, tag_and_stamp(bars, run_time))
+        store.write(tables.PRICES, staged)
         staged_rows = staged.count()
-        status = LoadStatus.LOADED if staged_rows else LoadStatus.NO_DATA
-        if staged_rows:
-            store.write(tables.PRICES, staged)
     log.info("Price load after %s: %s, %d rows", mark, status, staged_rows)
     return LoadReport(status, mark, staged_rows)
 
 
 def append_unseen(store: Store, bars: DataFrame) -> None:
     """Append the bars whose stock and date aren't stored yet, however old. Only their months are read."""
-    bars = materialize(bars)
+    bars = materialize(bars, store.spark)
     months = tables.PRICES.partitions_of(bars)
     stored = store.read(tables.PRICES, months).select(*BAR_KEY).distinct()
     store.write(tables.PRICES, bars.join(stored, list(BAR_KEY), "left_anti"))

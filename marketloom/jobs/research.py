@@ -13,7 +13,8 @@ from marketloom.jobs.checks import require_equal
 from marketloom.operators.bars import daily_closes
 from marketloom.operators.consensus import monthly_consensus, overlay_consensus
 from marketloom.operators.dashboard import price_panel
-from marketloom.operators.outcomes import distinct_ratings, rating_outcomes
+from marketloom.operators.indicators import price_indicators
+from marketloom.operators.outcomes import distinct_ratings, rating_outcomes, rating_price_window
 from marketloom.session import run_together
 from marketloom.sources import tables
 from marketloom.sources.database import scan_table
@@ -57,6 +58,16 @@ def read_stock_panel(store: Store, stock: str) -> DataFrame:
     return store.read(tables.PRICE_PANEL).where(F.col("stock") == stock)
 
 
+def refresh_indicators(store: Store, prices: DataFrame) -> DataFrame:
+    """Replace the table of daily closes with moving averages and returns."""
+    return store.save(tables.PRICE_INDICATORS, price_indicators(daily_closes(prices)))
+
+
+def refresh_rating_windows(store: Store, ratings: DataFrame, prices: DataFrame, months: int = 1) -> DataFrame:
+    """Replace the table that pairs each rating with the bars of its holding period."""
+    return store.save(tables.RATING_WINDOWS, rating_price_window(ratings, prices, months))
+
+
 def refresh_outcomes(store: Store, ratings: DataFrame, prices: DataFrame) -> DataFrame:
     """Replace the outcomes table, and report how its size compares with the number of ratings.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from marketloom.market import TrendWindow
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS, clean_prices
 from marketloom.operators.filters import filter_dates
-from marketloom.operators.trend import trend_report, trend_reports
+from marketloom.operators.trend import trend_report, trend_reports, within_windows
 from marketloom.sources import tables
 from marketloom.sources.store import Store
 
@@ -24,8 +24,7 @@ def complete_windows(prices: DataFrame, windows: Sequence[TrendWindow], min_rows
     """
     if not windows:
         return []
-    span = filter_dates(prices, min(w.first_day for w in windows), max(w.last_day for w in windows))
-    rows_on = dict(span.groupBy("trade_date").count().collect())
+    rows_on = dict(within_windows(prices, windows).groupBy("trade_date").count().collect())
     passed = []
     for window in windows:
         latest = max((day for day in rows_on if window.first_day <= day <= window.last_day), default=None)
@@ -41,6 +40,10 @@ def _clean(prices: DataFrame, tickers: DataFrame, window: TrendWindow) -> DataFr
     return clean_prices(filter_dates(prices, window.first_day, window.last_day), tickers)
 
 
+def _store_run(store: Store, clean: DataFrame, window: TrendWindow) -> None:
+    store.write(tables.TREND_RUNS, trend_report(clean, window.model_date), one_partition=True)
+
+
 def save_clean_window(
     store: Store, prices: DataFrame, tickers: DataFrame, window: TrendWindow, min_rows: int = PRODUCTION_MIN_ROWS
 ) -> bool:
@@ -55,7 +58,7 @@ def fit_clean_window(store: Store, window: TrendWindow) -> None:
     """Store the run of the saved window. One left by another night is refused: it would pass for new."""
     if store.labels(tables.CLEAN_PRICES)[-1:] != [tables.run_partition(window.model_date)]:
         raise FileNotFoundError(f"The saved window is not the one of {window.model_date}.")
-    store.write(tables.TREND_RUNS, trend_report(store.read(tables.CLEAN_PRICES), window.model_date))
+    _store_run(store, store.read(tables.CLEAN_PRICES), window)
 
 
 def run_trend(
@@ -71,7 +74,7 @@ def run_trend(
     """
     passed = complete_windows(prices, windows, min_rows)
     if len(passed) == 1:
-        store.write(tables.TREND_RUNS, trend_report(_clean(prices, tickers, passed[0]), passed[0].model_date))
+        _store_run(store, _clean(prices, tickers, passed[0]), passed[0])
     elif passed:
         store.write(tables.TREND_RUNS, trend_reports(prices, tickers, passed))
     return read_runs(store, passed)

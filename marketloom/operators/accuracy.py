@@ -6,26 +6,30 @@ All reports read rating outcomes. An outcome whose growth is unknown counts as a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_start
 from marketloom.functions.grades import MAIN_GRADES, SELL_GRADES
+from marketloom.functions.numeric import fall_flag, rise_flag
 from marketloom.operators.distribution import describe
+from marketloom.operators.filters import filter_dates
 from marketloom.operators.ranking import rank_rows, top_k
 
 
 def _rose() -> Column:
-    return F.col("growth_rate") > 0
+    return rise_flag(F.col("growth_rate"))
 
 
 def _fell() -> Column:
-    return F.col("growth_rate") < 0
+    return fall_flag(F.col("growth_rate"))
 
 
 def _hit_rate(hit: Column, total: str, hits: str, rate: str) -> list[Column]:
-    return [F.count("*").alias(total), F.count_if(hit).alias(hits), (F.count_if(hit) / F.count("*")).alias(rate)]
+    """Aggregates of a flag that is 0 or 1, under the given names."""
+    return [F.count("*").alias(total), F.sum(hit).alias(hits), (F.sum(hit) / F.count("*")).alias(rate)]
 
 
 def with_grades(outcomes: DataFrame, grades: Sequence[str] = MAIN_GRADES) -> DataFrame:
@@ -78,8 +82,9 @@ def accuracy_by_exchange(outcomes: DataFrame, min_total: int = 200) -> DataFrame
 
 def _most_graded(outcomes: DataFrame, year: int, grades: Sequence[str], side: str, k: int) -> DataFrame:
     hits, rate = f"{side}_records", f"{side}_rate"
-    in_year = outcomes.where(F.year("recom_date") == year)
-    stocks = in_year.groupBy("stock").agg(*_hit_rate(F.col("to_grade").isin(*grades), "total_records", hits, rate))
+    in_year = filter_dates(outcomes, date(year, 1, 1), date(year, 12, 31), column="recom_date")
+    graded = F.col("to_grade").isin(*grades).cast("int")
+    stocks = in_year.groupBy("stock").agg(*_hit_rate(graded, "total_records", hits, rate))
     return top_k(stocks.select("stock", hits, "total_records", rate), [F.desc(hits), F.asc("stock")], k)
 
 

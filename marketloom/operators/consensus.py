@@ -58,8 +58,9 @@ def monthly_consensus(ratings: DataFrame) -> DataFrame:
 def ratings_in_months(ratings: DataFrame, label: str = "Buy", hot_rows: int = HOT_ROWS) -> DataFrame:
     """All ratings of the stock months whose consensus has this label."""
     months = monthly_consensus(ratings).where(F.col("grade_cat") == label).select(*CONSENSUS_KEY)
-    hot = hot_stocks(ratings, hot_rows)
-    return salted_join(score_ratings(ratings), months, CONSENSUS_KEY, hot, "left_semi")
+    # The input partition becomes part of the salt, which spreads even copies of one rating.
+    scored = score_ratings(ratings).withColumn("origin", F.spark_partition_id())
+    return salted_join(scored, months, CONSENSUS_KEY, hot_stocks(ratings, hot_rows), "left_semi").drop("origin")
 
 
 def _dated(consensus: DataFrame) -> DataFrame:

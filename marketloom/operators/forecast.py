@@ -6,6 +6,7 @@ spreads the stocks over the cluster; a task then solves one small regression per
 """
 
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,26 @@ ship_with_tasks(__name__)
 
 COMPONENTS = ("trend", "weekly", "yearly")
 FORECAST_COLUMNS = ("stock", "ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper")
-INTERVAL = 0.8
 
 # The trend may bend at this many evenly spaced bars within this first share of the history.
 MAX_BENDS, BEND_RANGE = 25, 0.8
 # The yearly season is a Fourier series of this order, used once the history spans two years.
 YEAR_DAYS, YEARLY_ORDER, YEARLY_MIN_DAYS = 365.25, 10, 730
 # Prior scales, for closes divided by their largest size and time divided by the history's length.
-LINE_PRIOR, BEND_PRIOR, SEASON_PRIOR = 5.0, 0.05, 0.01
+LINE_PRIOR, SEASON_PRIOR = 5.0, 0.01
+_FIRST_BEND_PRIOR = 1.0
 _ITERATIONS = 8
 _MIN_VARIANCE = 1e-12
 
 
+class Model(NamedTuple):
+    """Whether seasons scale the trend, the prior scale of the trend's bends, and the intervals' coverage."""
+
+    multiplicative: bool = False
+    flexibility: float = 0.05
+    interval: float = 0.8
+
+
 def _day_after(last: Column, steps: Column, freq: str) -> Column:
     if freq not in ("D", "B"):
         raise ValueError(f"freq must be 'D' for calendar days or 'B' for business days, not {freq!r}")
@@ -69,7 +78,7 @@ def _bases(days: np.ndarray, known: int) -> list[np.ndarray]:
     ]
 
 
-def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, multiplicative: bool) -> tuple:
+def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, model: Model) -> tuple:
     """Mean and covariance of the joint Gaussian posterior of all coefficients, and the residuals.
 
     Gauss-Newton steps alternate with variational updates of the noise and of the bends' Laplace prior.
@@ -78,9 +87,10 @@ def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, multiplicat
 
     def residuals(beta: np.ndarray) -> np.ndarray:
         trend = line @ beta[:split]
-        return y - trend - (trend if multiplicative else 1) * (seasons @ beta[split:])
+        return y - trend - (trend if model.multiplicative else 1) * (seasons @ beta[split:])
 
-    precision = np.repeat([LINE_PRIOR, BEND_PRIOR, SEASON_PRIOR], [2, split - 2, seasons.shape[1]]) ** -2.0
+    # The bends start loose and tighten, which converges far sooner than the other way round.
+    precision = np.repeat([LINE_PRIOR, _FIRST_BEND_PRIOR, SEASON_PRIOR], [2, split - 2, seasons.shape[1]]) ** -2.0
     beta = np.zeros(len(precision))
     beta[:2] = np.linalg.lstsq(line[:, :2], y)[0]
     error = residuals(beta)
@@ -88,7 +98,7 @@ def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, multiplicat
     slopes = np.hstack([line, seasons])
     gram = slopes.T @ slopes
     for _ in range(_ITERATIONS):
-        if multiplicative:
+        if model.multiplicative:
             scaling, trend = 1 + seasons @ beta[split:], line @ beta[:split]
             slopes = np.hstack([line * scaling[:, None], seasons * trend[:, None]])
             gram = slopes.T @ slopes
@@ -96,68 +106,73 @@ def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, multiplicat
         beta += covariance @ (slopes.T @ error / noise - precision * beta)
         error = residuals(beta)
         noise = max((error @ error + np.sum(gram * covariance)) / len(y), _MIN_VARIANCE)
-        precision[2:split] = 1 / (BEND_PRIOR * np.sqrt(beta**2 + np.abs(covariance.diagonal()))[2:split])
+        precision[2:split] = 1 / (model.flexibility * np.sqrt(beta**2 + np.abs(covariance.diagonal()))[2:split])
     return beta, covariance, error
 
 
-def _fit(calendar: pa.Table, multiplicative: bool, interval: float) -> pa.Table:
+def _fit(calendar: pa.Table, model: Model) -> pa.Table:
     """One stock's components with their standard deviations, and the spread of its closes around them."""
     calendar = calendar.sort_by("ds")
     days, closes = calendar["ds"].cast(pa.int32()).to_numpy(), calendar["y"].drop_null().to_numpy()
     known, scale = len(closes), np.abs(closes).max() or 1.0
     bases = _bases(days, known)
-    beta, covariance, error = _posterior(
-        bases[0][:known], np.hstack(bases[1:])[:known], closes / scale, multiplicative
-    )
-    found, first = {}, 0
+    beta, covariance, error = _posterior(bases[0][:known], np.hstack(bases[1:])[:known], closes / scale, model)
+    found, own = {}, slice(0, 0)
     for name, basis in zip(COMPONENTS, bases):
-        own = slice(first, first := first + basis.shape[1])
-        unit = 1.0 if multiplicative and name != "trend" else scale
+        own = slice(own.stop, own.stop + basis.shape[1])
+        unit = 1.0 if model.multiplicative and name != "trend" else scale
         found[name] = unit * (basis @ beta[own])
         found[f"{name}_sd"] = unit * np.sqrt(np.abs(np.vecdot(basis @ covariance[own, own], basis)))
     # The trend goes on bending in the future, as often and as much as it did in the past.
     ahead = np.maximum(days - days[known - 1], 0) / (days[known - 1] - days[0])
     bends = beta[2 : bases[0].shape[1]]
     found["trend_sd"] = np.hypot(found["trend_sd"], scale * np.sqrt(bends @ bends * ahead**3 / 3))
-    found["scatter"] = np.full(len(days), scale * np.quantile(np.abs(error), interval))
-    found["wander_sd"] = scale * np.sqrt(np.sum(np.diff(error) ** 2) * ahead)
+    found["scatter"] = np.full(len(days), scale * np.quantile(np.abs(error), model.interval))
+    found["wander_sd"] = scale * np.sqrt(error[-1] ** 2 + np.sum(np.diff(error) ** 2) * ahead)
     found["last_close"] = np.full(len(days), closes[-1])
     return pa.table(dict(zip(calendar.column_names, calendar.columns)) | found)
 
 
-def forecast(
-    bars: DataFrame, periods: int = 60, freq: str = "D", multiplicative: bool = False, interval: float = INTERVAL
-) -> DataFrame:
+def _calendar(bars: DataFrame, periods: int, freq: str) -> DataFrame:
+    """The closes and future days of every stock that has at least two closes."""
+    closes = bars.dropna(subset="close_price").repartition(task_count(bars.sparkSession), "stock")
+    neighbour = F.coalesce(F.lag("trade_date").over(by_date()), F.lead("trade_date").over(by_date()))
+    is_future = F.col("step_no") > 0
+    return (
+        _with_future(closes.withColumn("neighbour", neighbour), periods, freq)
+        .dropna(subset="neighbour")
+        .select("stock", "ds", is_future.alias("is_future"), F.when(~is_future, F.col("close_price")).alias("y"))
+    )
+
+
+def _with_bounds(name: str, margin: Column) -> list[Column]:
+    value = F.col(name)
+    return [value, (value - margin).alias(f"{name}_lower"), (value + margin).alias(f"{name}_upper")]
+
+
+def forecast(bars: DataFrame, periods: int = 60, freq: str = "D", model: Model = Model()) -> DataFrame:
     """Fit each stock that has two closes or more, and extend it by `periods` days.
 
     Returns `FORECAST_COLUMNS`, the stock's `last_close`, and each of `COMPONENTS` with a `_lower` and
     `_upper` bound. Over the history, `yhat`'s interval is the one that holds that share of the closes. In
     the future it widens, as the trend is uncertain and prices wander away from it.
     """
-    closes = bars.dropna(subset="close_price").repartition(task_count(bars.sparkSession), "stock")
-    alone = F.lag("trade_date").over(by_date()).isNull() & F.lead("trade_date").over(by_date()).isNull()
-    is_future = F.col("step_no") > 0
-    calendar = _with_future(closes.withColumn("alone", alone), periods, freq).where(~F.col("alone")).select(
-        "stock", "ds", is_future.alias("is_future"), F.when(~is_future, F.col("close_price")).alias("y")
-    )
-    estimates = [f"{name}{suffix}" for name in COMPONENTS for suffix in ("", "_sd")]
-    schema = struct_of(calendar.schema, **dict.fromkeys([*estimates, "scatter", "wander_sd", "last_close"], DOUBLE))
+    calendar = _calendar(bars, periods, freq)
+    estimates = [*COMPONENTS, *(f"{name}_sd" for name in COMPONENTS), "scatter", "wander_sd", "last_close"]
 
     def fit(series: pa.Table) -> pa.Table:
-        return _fit(series, multiplicative, interval)
+        return _fit(series, model)
 
+    fitted = calendar.groupBy("stock").applyInArrow(fit, struct_of(calendar.schema, **dict.fromkeys(estimates, DOUBLE)))
     trend, seasons = F.col("trend"), F.col("weekly") + F.col("yearly")
-    z = NormalDist().inv_cdf((1 + interval) / 2)
+    z = NormalDist().inv_cdf((1 + model.interval) / 2)
     drift = F.when(F.col("is_future"), z * F.hypot("trend_sd", "wander_sd")).otherwise(0.0)
-    margins = {"yhat": F.hypot("scatter", drift)} | {name: z * F.col(f"{name}_sd") for name in COMPONENTS}
-    bands = [
-        column
-        for name, margin in margins.items()
-        for column in (name, (F.col(name) - margin).alias(f"{name}_lower"), (F.col(name) + margin).alias(f"{name}_upper"))
-    ]
-    fitted = calendar.groupBy("stock").applyInArrow(fit, schema)
-    yhat = trend * (1 + seasons) if multiplicative else trend + seasons
-    return fitted.withColumn("yhat", yhat).select(*calendar.columns, *bands, "last_close")
+    return fitted.withColumn("yhat", trend * (1 + seasons) if model.multiplicative else trend + seasons).select(
+        *calendar.columns,
+        *_with_bounds("yhat", F.hypot("scatter", drift)),
+        *(column for name in COMPONENTS for column in _with_bounds(name, z * F.col(f"{name}_sd"))),
+        "last_close",
+    )
 
 
 def holdout_errors(forecasts: DataFrame, later_bars: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Joins to the ticker table and the index, and joins along the time axis."""
+"""Joins to the ticker table, to the index and to the next trading day."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import month_start
 from marketloom.operators.shaping import union_all
-from marketloom.operators.skew import salted_join
 
 
 def enrich_with_tickers(rows: DataFrame, tickers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,20 +41,3 @@ def snap_to_trading_day(events: DataFrame, bars: DataFrame, event_date: str) ->
     )
     snapped = time_line.withColumn("bar", F.last("bar", ignorenulls=True).over(backwards))
     return snapped.where(F.col("event").isNotNull()).select("event.*", "bar.*")
-
-
-def bars_in_periods(
-    periods: DataFrame, bars: DataFrame, first_day: str, last_day: str, hot: Mapping[str, int]
-) -> DataFrame:
-    """Pair each period with its stock's daily bars from `first_day` to `last_day`.
-
-    The join is on stock and month, so a period meets only the bars of the months it touches.
-    """
-    months = F.sequence(month_start(F.col(first_day)), F.col(last_day), F.expr("INTERVAL 1 MONTH"))
-    paired = salted_join(
-        periods.withColumn("month", F.explode(months)),
-        bars.withColumn("month", month_start(F.col("trade_date"))),
-        ["stock", "month"],
-        hot,
-    )
-    return paired.where(F.col("trade_date").between(F.col(first_day), F.col(last_day))).drop("month")

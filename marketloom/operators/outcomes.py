@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.numeric import holding_return, rise_flag
 from marketloom.operators.bars import daily_bars
-from marketloom.operators.joins import bars_in_periods
-from marketloom.operators.skew import HOT_ROWS, hot_stocks
+from marketloom.operators.periods import Period, pack_series
+from marketloom.operators.skew import HOT_ROWS, hot_stocks, salted_join
 
 RATING_KEY = ("stock", "recom_date", "firm", "to_grade")
 
@@ -19,35 +21,40 @@ def distinct_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select(*RATING_KEY).dropna().distinct()
 
 
-def _held_bars(ratings: DataFrame, prices: DataFrame, months: int, hot_rows: int) -> DataFrame:
-    day = F.col("recom_date").cast("date")
-    held = distinct_ratings(ratings).withColumns({"day": day, "recom_end_date": F.add_months(day, months)})
-    bars = daily_bars(prices, "se", "open_price", "close_price").dropna(subset="open_price")
-    return bars_in_periods(held, bars, "day", "recom_end_date", hot_stocks(ratings, hot_rows))
+def _holding_period() -> Period:
+    return Period(F.col("recom_date").cast("date"), F.col("recom_end_date"))
+
+
+def _held(ratings: DataFrame, bars: DataFrame, series_key: Sequence[str], months: int, hot_rows: int) -> DataFrame:
+    """Each rating beside every series of its stock that has a bar in the holding period."""
+    period = _holding_period()
+    # Both sides grow with the market and compress so well that Spark would broadcast them too readily.
+    series = pack_series(bars, series_key).hint("merge")
+    return (
+        salted_join(distinct_ratings(ratings), series, ["stock"], hot_stocks(ratings, hot_rows))
+        .withColumn("recom_end_date", F.add_months(period.first_day, months))
+        .where(period.has_bars())
+        .withColumns({"period_start": period.first_bar()["trade_date"], "period_end": period.last_bar()["trade_date"]})
+    )
+
 
+def _traded_bars(prices: DataFrame) -> DataFrame:
+    return daily_bars(prices, "se", "open_price", "close_price").dropna(subset="open_price")
 
-def rating_price_window(
-    ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS
-) -> DataFrame:
+
+def rating_price_window(ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each rating with every daily bar of its holding period."""
-    rating = Window.partitionBy(*RATING_KEY)
-    return _held_bars(ratings, prices, months, hot_rows).withColumns(
-        {"period_start": F.min("trade_date").over(rating), "period_end": F.max("trade_date").over(rating)}
-    ).select(schemas.RATING_WINDOWS.names)
+    held = _held(ratings, _traded_bars(prices), ["stock"], months, hot_rows)
+    return held.select("*", F.inline(_holding_period().bars())).select(schemas.RATING_WINDOWS.names)
 
 
-def rating_outcomes(
-    ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def rating_outcomes(ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each rating's growth from the first to the last bar of its holding period, per exchange."""
-    periods = _held_bars(ratings, prices, months, hot_rows).groupBy("se", *RATING_KEY, "recom_end_date").agg(
-        F.min("trade_date").alias("period_start"),
-        F.max("trade_date").alias("period_end"),
-        F.min_by("close_price", "trade_date").alias("start_price"),
-        F.max_by("close_price", "trade_date").alias("end_price"),
-    )
+    period = _holding_period()
     return (
-        periods.withColumn("growth_rate", holding_return(F.col("start_price"), F.col("end_price")))
+        _held(ratings, _traded_bars(prices).drop("open_price"), ["stock", "se"], months, hot_rows)
+        .withColumns({"start_price": period.first_bar()["close_price"], "end_price": period.last_bar()["close_price"]})
+        .withColumn("growth_rate", holding_return(F.col("start_price"), F.col("end_price")))
         .withColumn("pos_growth", rise_flag(F.col("growth_rate")))
         .select(schemas.RATING_OUTCOMES.names)
     )

@@ -62,4 +62,5 @@ def page_number(rank: Column, size: int = PAGE_SIZE) -> Column:
 
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int = PAGE_SIZE) -> DataFrame:
     """One page, from 1, of an ordered result, without ranking the pages after it."""
-    return top_k(rows, order, number * size).where(F.col("rank_no") > (number - 1) * size)
+    up_to_page = top_k(rows, order, number * size).withColumn("rank_no", F.col("rank_no").cast("bigint"))
+    return up_to_page.where(page_number(F.col("rank_no"), size) == number)

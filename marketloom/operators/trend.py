@@ -7,7 +7,8 @@ every fit here is a Spark aggregation: no series is gathered, and no Python work
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ from marketloom.market import TrendWindow
 from marketloom.operators.bars import by_date, number_rows
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.joins import enrich_with_tickers
-from marketloom.operators.skew import HOT_ROWS, StockSplit
+from marketloom.operators.periods import Period, pack_series
+from marketloom.operators.skew import HOT_ROWS, StockSplit, broadcast_within_limit
 from marketloom.session import task_count
-from marketloom.sources.literals import literal_table
+from marketloom.sources.literals import literal_array
 from marketloom.sources.scratch import materialize
 
 REPORT_DETAILS = ("company_name", "industry")
 # An unexplained share of the variance below this is rounding error of a perfect fit.
 _PERFECT_FIT = 1 - 1e-15
+_WINDOW = schemas.struct_of(model_date=schemas.INSTANT, first_day=schemas.DATE, last_day=schemas.DATE)
 
 
 def _with_line(sums: DataFrame) -> DataFrame:
@@ -82,19 +85,23 @@ def trend_report(clean: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def _fit_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit one line per key from one summary per trade date; the result is that of fitting the raw rows."""
-    series = Window.partitionBy(*keys)
-    n, dx, dy = F.col("points"), F.col("dx"), F.col("dy")
+    """Fit one line per key from one summary per trade date; the result is that of fitting the raw rows.
 
-    def deviation(mean: str) -> Column:
-        return F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(series), F.sum(n).over(series))
+    Sums are taken around `x_origin` and `y_origin`, a point of the key's own series. Around zero, a high and
+    nearly constant price would lose its variance to rounding.
+    """
+    n = F.col("points")
+    dx, dy = F.col("x_mean") - F.col("x_origin"), F.col("y_mean") - F.col("y_origin")
+
+    def merged(within_days: str, a: Column, b: Column) -> Column:
+        around_origin = F.sum(F.col(within_days) + n * a * b)
+        return (around_origin - F.try_divide(F.sum(n * a) * F.sum(n * b), F.sum(n))).alias(within_days)
 
     priced_date = F.when(n > 0, F.col("trade_date"))
-    centred = days.withColumns({"dx": deviation("x_mean"), "dy": deviation("y_mean")})
-    sums = centred.groupBy(*keys).agg(
-        F.sum(F.col("sxx") + n * dx * dx).alias("sxx"),
-        F.sum(F.col("sxy") + n * dx * dy).alias("sxy"),
-        F.sum(F.col("syy") + n * dy * dy).alias("syy"),
+    sums = days.groupBy(*keys).agg(
+        merged("sxx", dx, dx),
+        merged("sxy", dx, dy),
+        merged("syy", dy, dy),
         (F.min("lowest_close") < F.max("highest_close")).alias("y_varies"),
         F.min("lowest_close").alias("lowest_close"),
         F.min("trade_date").alias("start_date"),
@@ -125,7 +132,15 @@ def _summarise_days(prices: DataFrame, *position: Column) -> DataFrame:
 def fit_by_trading_day(prices: DataFrame) -> DataFrame:
     """Fit each stock's closes on its count of trade dates; rows of one date share a position."""
     days = _summarise_days(prices, F.regr_syy("close_price", "close_price").alias("syy"))
-    placed = days.withColumns({"x_mean": F.row_number().over(by_date()), "sxx": F.lit(0.0), "sxy": F.lit(0.0)})
+    series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = days.withColumn("x_mean", F.row_number().over(by_date()).cast("double")).withColumns(
+        {
+            "x_origin": F.first(F.when(F.col("points") > 0, F.col("x_mean")), ignorenulls=True).over(series),
+            "y_origin": F.first("y_mean", ignorenulls=True).over(series),
+            "sxx": F.lit(0.0),
+            "sxy": F.lit(0.0),
+        }
+    )
     return _fit_days(placed, ["stock"])
 
 
@@ -141,36 +156,42 @@ def long_trend_fits(prices: DataFrame, stale_before: date) -> DataFrame:
     return fits.where((F.col("lowest_close") >= 0) & (F.col("end_date") >= day(stale_before)))
 
 
+def _days_of_runs(days: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
+    """Each day's summary once for every run that sees it, with that run's first day as the origin."""
+    period = Period(F.col("first_day"), F.col("last_day"))
+    runs = pack_series(days).select("*", F.inline(literal_array(windows, _WINDOW)))
+    sliced = runs.select(
+        "stock",
+        "model_date",
+        period.first_bar()["x_mean"].alias("x_origin"),
+        period.first_bar()["y_mean"].alias("y_origin"),
+        period.bars().alias("days"),
+    )
+    return sliced.select("*", F.inline("days"))
+
+
+def within_windows(prices: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
+    """The rows from the start of the earliest window to the end of the latest."""
+    return filter_dates(prices, min(w.first_day for w in windows), max(w.last_day for w in windows))
+
+
 def trend_reports(
     prices: DataFrame, tickers: DataFrame, windows: Sequence[TrendWindow], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Many model runs in one pass; each equals `trend_report` of that window's `clean_prices`.
+    """One or more model runs in one pass; each equals `trend_report` of that window's `clean_prices`.
 
     A line's slope doesn't depend on where the numbering starts. So rows are numbered and summarised by day
     once, and each run only merges the days in its window.
     """
-    spark = prices.sparkSession
-    if not windows:
-        return literal_table(spark, [], schemas.TREND_RUNS)
-    span = filter_dates(prices, min(w.first_day for w in windows), max(w.last_day for w in windows))
-    complete = span.dropna().select("stock", "trade_date", "refresh_date", "close_price")
+    complete = within_windows(prices, windows).dropna().select("stock", "trade_date", "refresh_date", "close_price")
+    split = StockSplit.of(complete, hot_rows)
+    spread = replace(split, ordinary=split.ordinary.repartition(task_count(prices.sparkSession), "stock"))
     days = _summarise_days(
-        number_rows(StockSplit.of(complete, hot_rows)),
-        F.avg("date_order").alias("x_mean"),
-        *_centred_sums("date_order", "close_price"),
-    )
-    run_days = literal_table(
-        spark,
-        [
-            (window.model_date, window.first_day + timedelta(days=offset))
-            for window in windows
-            for offset in range((window.last_day - window.first_day).days + 1)
-        ],
-        schemas.struct_of(model_date=schemas.INSTANT, trade_date=schemas.DATE),
+        number_rows(spread), F.avg("date_order").alias("x_mean"), *_centred_sums("date_order", "close_price")
     )
-    in_runs = days.repartition(task_count(spark), "stock").join(F.broadcast(run_days), "trade_date")
-    sound = materialize(_fit_days(in_runs, ["stock", "model_date"]).where(F.col("lowest_close") >= 0))
-    latest = sound.groupBy("model_date").agg(F.max("end_date").alias("end_date"))
-    active = sound.join(F.broadcast(latest), ["model_date", "end_date"], "left_semi")
-    fits = enrich_with_tickers(active, tickers, REPORT_DETAILS)
-    return _as_run(fits.withColumnRenamed("num_dates", "num_records_dist"))
+    fits = _fit_days(_days_of_runs(days, windows), ["stock", "model_date"])
+    sound = materialize(fits.where(F.col("lowest_close") >= 0))
+    latest_per_run = sound.groupBy("model_date").agg(F.max("end_date").alias("end_date"))
+    active = sound.join(broadcast_within_limit(latest_per_run, len(windows)), ["model_date", "end_date"], "left_semi")
+    named = enrich_with_tickers(active, tickers, REPORT_DETAILS)
+    return _as_run(named.withColumnRenamed("num_dates", "num_records_dist"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import date_text
+from marketloom.functions.dates import date_text, is_weekday, market_clock
 from marketloom.operators import distribution, profiling
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.shaping import long_form, union_all
@@ -64,6 +64,19 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table({name: profiling.null_profile(data.table(name)) for name in names})
 
 
+def rows_without_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price rows that have no open, and so are left out of backtests and forecasts."""
+    return Inputs(spark, data_dir).prices.where(F.col("open_price").isNull())
+
+
+def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which market days the history was loaded, with how many rows, and up to which trade date."""
+    load_day = market_clock(F.col("refresh_date")).cast("date")
+    prices = Inputs(spark, data_dir).prices
+    by_day = prices.groupBy(load_day.alias("load_day"), is_weekday(load_day).alias("is_weekday"))
+    return by_day.agg(F.count("*").alias("num_records"), F.max("trade_date").alias("latest_trade_date"))
+
+
 def negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative values in each numeric column of the price history, and the stocks they affect."""
     return profiling.negative_profile(Inputs(spark, data_dir).prices)

@@ -41,6 +41,14 @@ NULL_PROFILE = " UNION ALL ".join(
     for table in ("price_history", "tickers", "analyst_ratings")
 )
 
+ROWS_WITHOUT_OPEN = "SELECT * FROM price_history WHERE open_price IS NULL"
+
+LOAD_CALENDAR = """
+SELECT timezone('America/New_York', refresh_date)::DATE AS load_day, isodow(load_day) <= 5 AS is_weekday,
+       count(*) AS num_records, max(trade_date) AS latest_trade_date
+FROM price_history GROUP BY load_day
+"""
+
 NEGATIVE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, count(*) AS num_negative, count(DISTINCT stock) AS num_stocks

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.grades import MAIN_GRADES
-from marketloom.jobs.research import refresh_outcomes
+from marketloom.jobs.research import refresh_outcomes, refresh_rating_windows
 from marketloom.operators import accuracy, distribution, outcomes
 from marketloom.operators.significance import anova, tukey_hsd
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import RATING_YEAR
-from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
@@ -26,16 +25,15 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.rating_outcomes(data.ratings, data.prices)
 
 
-def _charted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def _charted_growth(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     main = accuracy.with_grades(_outcomes(spark, data_dir))
-    return main.where(F.col("growth_rate") <= MAX_CHARTED_GROWTH).select("to_grade", "growth_rate")
+    return main.where(F.col("growth_rate") <= MAX_CHARTED_GROWTH).select(*keys, "to_grade", "growth_rate")
 
 
 def rating_price_window(spark: SparkSession, data_dir: str, months: int = 1) -> DataFrame:
     """Every rating with its stock's daily bars during the holding period, as a stored table."""
     data = Inputs(spark, data_dir)
-    windows = outcomes.rating_price_window(data.ratings, data.prices, months)
-    return Store.temporary(spark).save(tables.RATING_WINDOWS, windows)
+    return refresh_rating_windows(Store.temporary(spark), data.ratings, data.prices, months)
 
 
 def rating_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +139,12 @@ def growth_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.boxplot_stats(materialize(_charted_growth(spark, data_dir)), ["to_grade"], "growth_rate")
 
 
+def firm_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same box plot figures for every analyst firm."""
+    growth = materialize(_charted_growth(spark, data_dir, "firm"))
+    return distribution.boxplot_stats(growth, ["firm", "to_grade"], "growth_rate")
+
+
 def approx_growth_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Estimated growth quartiles for every firm and grade, in a single pass."""
     measured = _outcomes(spark, data_dir).dropna(subset="growth_rate")

@@ -133,13 +133,15 @@ SELECT to_grade, floor(growth_rate / 0.02::DOUBLE)::BIGINT AS bin_no, bin_no * 0
 FROM {_MAIN_OUTCOMES} WHERE growth_rate <= 5 GROUP BY to_grade, bin_no
 """
 
-GROWTH_BOXPLOT = f"""
-WITH growth AS (SELECT to_grade, growth_rate AS x FROM {_MAIN_OUTCOMES} WHERE growth_rate <= 5),
-boxes AS (SELECT to_grade, {DESCRIBE_X} FROM growth GROUP BY to_grade)
-SELECT to_grade, num_values, min(x) FILTER (inside) AS whisker_low, q1, q2, q3,
+_BOXPLOT = f"""
+WITH growth AS (SELECT {{keys}}, growth_rate AS x FROM {_MAIN_OUTCOMES} WHERE growth_rate <= 5),
+boxes AS (SELECT {{keys}}, {DESCRIBE_X} FROM growth GROUP BY {{keys}})
+SELECT {{keys}}, num_values, min(x) FILTER (inside) AS whisker_low, q1, q2, q3,
        max(x) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS num_outliers
 FROM (
     SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-    FROM growth JOIN boxes USING (to_grade)
+    FROM growth JOIN boxes USING ({{keys}})
 ) GROUP BY ALL
 """
+GROWTH_BOXPLOT = _BOXPLOT.format(keys="to_grade")
+FIRM_BOXPLOT = _BOXPLOT.format(keys="firm, to_grade")

@@ -51,3 +51,12 @@ LINE_ON_X = """
          THEN if(min(close_price) < max(close_price), regr_slope(close_price, x), 0) END AS coef,
     r_squared * coef AS wt_coef
 """
+
+# The t-test's tail for columns named r_squared and df: Abramowitz and Stegun, 26.7.3 and 26.7.4.
+SLOPE_P_VALUE = """CASE
+    WHEN df < 1 THEN NULL
+    WHEN r_squared > 1 - 1e-15 THEN 0
+    ELSE 1 - df % 2 * 2 / pi() * asin(sqrt(r_squared)) - sqrt(r_squared / pi()) * coalesce(list_sum(
+        list_transform(range(df % 2, df - 1, 2),
+                       lambda j: exp(lgamma((j + 1) / 2) - lgamma(j / 2 + 1)) * pow(1 - r_squared, j / 2))), 0)
+END"""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.grades import grade_score
+from marketloom.functions.dates import date_parts, day
+from marketloom.functions.grades import GRADES_BY_SCORE, grade_score
 from marketloom.jobs.research import checked_overlay
 from marketloom.operators import consensus, joins
 from marketloom.operators.bars import daily_closes
-from marketloom.operators.profiling import value_counts
+from marketloom.operators.profiling import distinct_by_group, value_counts
+from marketloom.plans.study import STUDY_START
+from marketloom.sources.database import scan_table
 from marketloom.sources.inputs import Inputs
 
 
@@ -19,6 +24,24 @@ def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("to_grade", grade_score(F.col("to_grade")).alias("grade_score"), "num_records")
 
 
+def unscored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings whose grade the scale doesn't know, for deciding how to extend it."""
+    known = [grade for grades in GRADES_BY_SCORE.values() for grade in grades]
+    return Inputs(spark, data_dir).ratings.where(~F.col("to_grade").isin(known))
+
+
+def ratings_extract(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
+    """The ratings of the study period, read from the ratings table by its catalog name."""
+    with Inputs(spark, data_dir).in_catalog("analyst_ratings") as name:
+        return scan_table(spark, name, F.col("recom_date") >= day(start))
+
+
+def firms_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many firms gave ratings in each month, which shows from when the coverage is broad enough to use."""
+    dated = Inputs(spark, data_dir).ratings.select("firm", date_parts(F.col("recom_date")).alias("given"))
+    return distinct_by_group(dated.select("firm", "given.*"), ["year", "month"], "firm", "num_firms")
+
+
 def monthly_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's analyst consensus per month: Buy, Neutral or Sell."""
     return consensus.monthly_consensus(Inputs(spark, data_dir).ratings)

@@ -7,6 +7,16 @@ SELECT to_grade, {GRADE_SCORE} AS grade_score, count(*) AS num_records
 FROM analyst_ratings WHERE to_grade IS NOT NULL GROUP BY to_grade
 """
 
+UNSCORED_RATINGS = f"SELECT * FROM analyst_ratings WHERE to_grade IS NOT NULL AND {GRADE_SCORE} IS NULL"
+
+RATINGS_EXTRACT = "SELECT * FROM analyst_ratings WHERE recom_date >= TIMESTAMP '2020-01-01'"
+
+FIRMS_PER_MONTH = """
+SELECT year(recom_date)::INT AS year, date_trunc('month', recom_date)::DATE AS month,
+       count(DISTINCT firm) AS num_firms
+FROM analyst_ratings GROUP BY ALL
+"""
+
 SCORED_RATINGS = f"""
 SELECT stock, date_trunc('month', recom_date)::DATE AS recom_month, recom_date, firm, to_grade,
        {GRADE_SCORE} AS grade_score

@@ -13,6 +13,7 @@ from marketloom.operators import dashboard
 from marketloom.operators.consensus import monthly_consensus
 from marketloom.operators.dashboard import Screen
 from marketloom.operators.filters import trailing_days
+from marketloom.operators.ranking import sort_rows
 from marketloom.plans.study import AS_OF, BENCHMARK, LOAD_TIME, PREVIOUS_RUN, SMALL_MARKET_MIN_ROWS
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
@@ -32,6 +33,12 @@ def _latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest_run(_store_with_runs(Inputs(spark, data_dir)))
 
 
+def latest_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored run at full precision, sorted with the best score first."""
+    latest = dashboard.latest_model_run(_store_with_runs(Inputs(spark, data_dir)).read(tables.TREND_RUNS))
+    return sort_rows(latest, ["wt_coef", "stock"], ascending=[False, True])
+
+
 def model_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored run, ranked, with short labels and rounded measures."""
     return dashboard.model_view(_latest_run(spark, data_dir))
@@ -49,6 +56,16 @@ def screener(
     return dashboard.screener(_latest_run(spark, data_dir), Screen(r_squared, coef, growth_rate), page_no)
 
 
+def screener_page(spark: SparkSession, data_dir: str, page_no: int = 1) -> DataFrame:
+    """One page of the screener, served without ranking the pages after it."""
+    return screener(spark, data_dir, page_no=page_no)
+
+
+def stock_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The stocks that the dashboard's picker offers: those with a price panel."""
+    return trailing_days(Inputs(spark, data_dir).prices, as_of, dashboard.PANEL_DAYS).select("stock").distinct()
+
+
 def scatter_classes(spark: SparkSession, data_dir: str, picked: str = BENCHMARK) -> DataFrame:
     """The points of the fit-against-slope chart, classed as picked, screened or other."""
     return dashboard.scatter_classes(_latest_run(spark, data_dir), picked)

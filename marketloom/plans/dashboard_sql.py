@@ -17,6 +17,8 @@ _DISPLAYED_RUNS = f"""(
     FROM ({LAST_TWO_RUNS})
 )"""
 
+LATEST_MODEL_RUN = f"SELECT * FROM ({LAST_TWO_RUNS}) QUALIFY model_date = max(model_date) OVER ()"
+
 MODEL_VIEW = f"""
 SELECT model_date, row_number() OVER (ORDER BY round(wt_coef, 9) DESC NULLS LAST, stock) AS rank_no,
        * EXCLUDE (model_date)
@@ -29,6 +31,8 @@ SELECT (place + 9) // 10 AS page_no, place AS rank_no, stock, company_name, indu
 FROM (SELECT *, row_number() OVER (ORDER BY rank_no) AS place FROM ({MODEL_VIEW}) WHERE {_PASSES})
 """
 
+SCREENER_PAGE = f"SELECT * FROM ({SCREENER}) WHERE page_no = 1"
+
 SCATTER_CLASSES = f"""
 SELECT stock, r_squared, coef,
        CASE WHEN stock = 'ZORQ' THEN 'picked' WHEN {_PASSES} THEN 'screened' ELSE 'other' END AS point_class,
@@ -77,3 +81,5 @@ FROM {DAILY_BARS} WHERE {_LAST_360_DAYS}
 """
 
 LAST_360_DAYS = f"SELECT * FROM price_history WHERE {_LAST_360_DAYS}"
+
+STOCK_OPTIONS = f"SELECT DISTINCT stock FROM ({LAST_360_DAYS})"

@@ -26,7 +26,13 @@ def _all_stocks(data: Inputs, start: date = STUDY_START, periods: int = CALENDAR
 def _index_members(data: Inputs, cutoff: date = FORECAST_CUTOFF, periods: int = BUSINESS_DAYS_AHEAD) -> DataFrame:
     known = filter_dates(data.prices, end=cutoff, end_inclusive=False)
     bars = daily_bars(known, "open_price", "close_price").dropna().drop("open_price")
-    return forecast.forecast(restrict_to_index(bars, data.members), periods, "B", multiplicative=True)
+    return forecast.forecast(restrict_to_index(bars, data.members), periods, "B", forecast.Model(multiplicative=True))
+
+
+def forecast_input(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
+    """The training data in the `ds` and `y` shape that forecasting tools expect, for trying other models."""
+    closes = daily_closes(filter_dates(Inputs(spark, data_dir).prices, start)).dropna()
+    return closes.withColumnsRenamed({"trade_date": "ds", "close_price": "y"})
 
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:

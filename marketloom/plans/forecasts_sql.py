@@ -1,4 +1,8 @@
-"""The forecast calendars in DuckDB SQL. The forecasts themselves are tested by their accuracy."""
+"""The forecasts' input and calendars in DuckDB SQL. The forecasts themselves are tested by their accuracy."""
+
+from marketloom.plans.common_sql import BARS_SINCE_2020
+
+FORECAST_INPUT = f"SELECT stock, trade_date AS ds, close_price AS y FROM {BARS_SINCE_2020} WHERE y IS NOT NULL"
 
 FUTURE_FRAME = """
 WITH later AS (

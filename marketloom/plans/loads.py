@@ -12,6 +12,7 @@ from marketloom.jobs.tickers import refresh_tickers
 from marketloom.market import run_times
 from marketloom.operators import filters
 from marketloom.plans.study import AS_OF, LOAD_DAY, LOAD_TIME, SMALL_MARKET_MIN_ROWS
+from marketloom.sources.files import read_csv, write_csv
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.payloads import field_profile
 from marketloom.sources.store import Store
@@ -22,6 +23,14 @@ def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_tickers(Store.temporary(spark), Inputs(spark, data_dir).table("listing_lines"))
 
 
+def tickers_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker table as a consumer without its schema sees it: exported as CSV and read with inferred types."""
+    tickers, path = Inputs(spark, data_dir).tickers, Store.temporary(spark).export_path("tickers")
+    write_csv(tickers, path)
+    inferred = read_csv(spark, path)
+    return inferred.select(*(inferred[field.name].cast(field.dataType) for field in tickers.schema))
+
+
 def sample_tickers(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42) -> DataFrame:
     """A repeatable random sample of symbols, for a trial load."""
     return filters.sample_tickers(Inputs(spark, data_dir).tickers.select("symbol", "company_name", "se"), size, seed)

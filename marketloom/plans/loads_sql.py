@@ -25,6 +25,8 @@ FROM typed WHERE symbol <> '' AND market_cap >= 1000000 AND isfinite(market_cap)
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY line_id DESC) = 1
 """
 
+TICKERS_THROUGH_CSV = "SELECT * FROM tickers"
+
 LATEST_LANDED_BARS = f"""
 SELECT * FROM {LISTED_DOWNLOADS}
 QUALIFY row_number() OVER (PARTITION BY stock, trade_date ORDER BY refresh_date DESC) = 1

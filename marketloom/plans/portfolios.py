@@ -14,7 +14,7 @@ from marketloom.operators.filters import filter_dates
 from marketloom.operators.indicators import momentum, period_growth
 from marketloom.operators.joins import enrich_with_tickers, restrict_to_index
 from marketloom.operators.ranking import best_first, rank_rows, top_k
-from marketloom.operators.trend import history_fits, long_trend_fits
+from marketloom.operators.trend import history_fits, long_trend_fits, trend_significance
 from marketloom.plans.study import INDEX_GROWTH_END, INDEX_GROWTH_START, STALE_BEFORE, STUDY_START
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
@@ -45,6 +45,14 @@ def long_trend_ranking(
     return lists.select("list_name", "rank_no", "stock", "company_name", *measures)
 
 
+def long_trend_significance(
+    spark: SparkSession, data_dir: str, start: date = STUDY_START, stale_before: date = STALE_BEFORE
+) -> DataFrame:
+    """Whether each active stock's long-run slope could be chance."""
+    fits = long_trend_fits(filter_dates(Inputs(spark, data_dir).prices, start), stale_before)
+    return trend_significance(fits).select("stock", "r_squared", "coef", "num_records", "p_values")
+
+
 def whole_share_portfolio(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Steadily rising stocks priced at 200 or less, marked if their recent returns are positive."""
     data = Inputs(spark, data_dir)

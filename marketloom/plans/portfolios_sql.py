@@ -1,6 +1,6 @@
 """Long-run trends, rankings and portfolios in DuckDB SQL."""
 
-from marketloom.plans.common_sql import DAILY_BARS, DESCRIBE_X, HAS_NO_NULL, LINE_ON_X, PRICES_SINCE_2020
+from marketloom.plans.common_sql import DAILY_BARS, DESCRIBE_X, HAS_NO_NULL, LINE_ON_X, PRICES_SINCE_2020, SLOPE_P_VALUE
 from marketloom.plans.series_sql import PRICE_INDICATORS
 from marketloom.plans.trend_sql import RANKED_TWICE
 
@@ -20,18 +20,27 @@ SELECT stock, company_name, sector, industry, se, fits.* EXCLUDE (stock)
 FROM {_FITS_BY_TRADING_DAY} fits LEFT JOIN tickers ON stock = symbol
 """
 
+_ACTIVE_FITS = f"""(
+    WITH history AS (
+        SELECT * FROM {PRICES_SINCE_2020} WHERE {HAS_NO_NULL}
+        QUALIFY min(close_price) OVER (PARTITION BY stock) >= 0
+            AND max(trade_date) OVER (PARTITION BY stock) >= DATE '2022-02-01'
+    )
+    SELECT *, num_records - 2 AS df FROM {_FITS_BY_TRADING_DAY} WHERE r_squared IS NOT NULL
+)"""
+
 LONG_TREND_RANKING = f"""
-WITH history AS (
-    SELECT * FROM {PRICES_SINCE_2020} WHERE {HAS_NO_NULL}
-    QUALIFY min(close_price) OVER (PARTITION BY stock) >= 0
-        AND max(trade_date) OVER (PARTITION BY stock) >= DATE '2022-02-01'
-), fits AS (
+WITH fits AS (
     SELECT stock, company_name, r_squared, coef, wt_coef, start_price, end_price, num_records
-    FROM {_FITS_BY_TRADING_DAY} LEFT JOIN tickers ON stock = symbol WHERE r_squared IS NOT NULL
+    FROM {_ACTIVE_FITS} LEFT JOIN tickers ON stock = symbol
 )
 SELECT * FROM {RANKED_TWICE} WHERE rank_no <= if(list_name = 'wt_coef', 15, 10)
 """
 
+LONG_TREND_SIGNIFICANCE = f"""
+SELECT stock, r_squared, coef, num_records, {SLOPE_P_VALUE} AS p_values FROM {_ACTIVE_FITS}
+"""
+
 _LONG_FITS = f"(SELECT * FROM ({HISTORY_TREND_FITS}) WHERE num_records >= 100)"
 
 _STEADY_STOCKS = f"""

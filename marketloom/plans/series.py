@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import round_half_even
-from marketloom.jobs.research import snapshot_prices
+from marketloom.jobs.research import refresh_indicators, snapshot_prices
+from marketloom.market import TREND_DAYS
 from marketloom.operators import bars, correlation, indicators
-from marketloom.operators.filters import filter_dates, rows_at_extreme_dates
+from marketloom.operators.filters import filter_dates, rows_at_extreme_dates, trailing_from_latest
 from marketloom.operators.joins import restrict_to_index
 from marketloom.operators.peers import nearest_peers
 from marketloom.operators.profiling import table_summary
@@ -19,7 +19,6 @@ from marketloom.operators.shaping import long_form
 from marketloom.operators.skew import StockSplit
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import BENCHMARK, STUDY_START
-from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store
 
@@ -30,12 +29,8 @@ def _prices(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
 
 def price_snapshot(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """The summary of a reusable extract of the price history."""
-    view = f"price_history_{uuid.uuid4().hex}"
-    Inputs(spark, data_dir).prices.createTempView(view)
-    try:
-        return table_summary(snapshot_prices(Store.temporary(spark), view, start))
-    finally:
-        spark.catalog.dropTempView(view)
+    with Inputs(spark, data_dir).in_catalog("price_history") as name:
+        return table_summary(snapshot_prices(Store.temporary(spark), name, start))
 
 
 def trading_day_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +51,19 @@ def extreme_date_closes(spark: SparkSession, data_dir: str, start: date = STUDY_
     return ends.withColumn("close_rounded", round_half_even(F.col("close_price")))
 
 
+def recent_closes(spark: SparkSession, data_dir: str, days: int = TREND_DAYS) -> DataFrame:
+    """The daily closes of the last 60 days that have data, however long ago the history was loaded."""
+    return bars.daily_closes(trailing_from_latest(Inputs(spark, data_dir).prices, days))
+
+
+def period_growth(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
+    """Every stock's growth from its first close of the period to its last."""
+    return indicators.period_growth(bars.daily_closes(_prices(spark, data_dir, start)))
+
+
 def price_indicators(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Daily closes with their 30-bar average, daily return and recent mean return, as a stored table."""
-    enriched = indicators.price_indicators(bars.daily_closes(_prices(spark, data_dir, start)))
-    return Store.temporary(spark).save(tables.PRICE_INDICATORS, enriched)
+    return refresh_indicators(Store.temporary(spark), _prices(spark, data_dir, start))
 
 
 def moving_average_series(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:

@@ -128,3 +128,14 @@ SELECT stock, peer,
        close_corr, num_pairs
 FROM pairs WHERE num_pairs >= 100 AND round(close_corr, 9) < 1 QUALIFY rank_no <= 25
 """
+
+RECENT_CLOSES = f"""
+SELECT stock, trade_date, close_price FROM {DAILY_BARS} QUALIFY trade_date >= max(trade_date) OVER () - 60
+"""
+
+PERIOD_GROWTH = f"""
+SELECT stock, min(trade_date) AS start_date, max(trade_date) AS end_date,
+       arg_min(close_price, trade_date) AS first_close, arg_max(close_price, trade_date) AS last_close,
+       (last_close - first_close) / nullif(first_close, 0) AS growth_rate
+FROM {BARS_SINCE_2020} WHERE close_price IS NOT NULL GROUP BY stock
+"""

@@ -10,7 +10,7 @@ from marketloom.jobs.trend import run_trend, save_clean_window
 from marketloom.market import TREND_DAYS, past_trend_windows, trend_window
 from marketloom.operators import cleaning, screens
 from marketloom.operators.filters import trailing_days
-from marketloom.plans.study import AS_OF, FIRST_RUN, SMALL_MARKET_MIN_ROWS
+from marketloom.plans.study import AS_OF, FIRST_RUN, SMALL_MARKET_MIN_ROWS, STALE_BEFORE
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store
@@ -40,6 +40,21 @@ def excluded_stocks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return cleaning.excluded_stocks(Inputs(spark, data_dir).prices, as_of)
 
 
+def never_negative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without the stocks that ever closed below zero, a sign of a broken price adjustment."""
+    return cleaning.drop_negative_stocks(Inputs(spark, data_dir).prices)
+
+
+def active_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the stocks that have a row on the latest trading day."""
+    return cleaning.keep_active_stocks(Inputs(spark, data_dir).prices)
+
+
+def recently_traded_prices(spark: SparkSession, data_dir: str, cutoff: date = STALE_BEFORE) -> DataFrame:
+    """The history without delisted stocks, but with those that merely missed the last few days."""
+    return cleaning.drop_stale_stocks(Inputs(spark, data_dir).prices, cutoff)
+
+
 def trend_report(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The trend model's results in DuckDB SQL. Every run is cleaned and fitted from its own raw rows."""
 
-from marketloom.plans.common_sql import HAS_NO_NULL, LINE_ON_X
+from marketloom.plans.common_sql import HAS_NO_NULL, LINE_ON_X, SLOPE_P_VALUE
 
 # The next two statements read `history`, and `runs` with model_date, first_day and last_day.
 CLEANED_RUNS = f"""
@@ -22,7 +22,6 @@ SELECT active.*,
 FROM active LEFT JOIN tickers ON stock = symbol
 """
 
-# The t-test's tail is the finite series of Abramowitz and Stegun, 26.7.3 and 26.7.4.
 FITTED_RUNS = f"""
 WITH fits AS (
     SELECT model_date, stock, company_name, industry, {LINE_ON_X}, count(*) - 2 AS df,
@@ -33,11 +32,7 @@ WITH fits AS (
     GROUP BY model_date, stock, company_name, industry
 )
 SELECT model_date, stock, company_name, industry, r_squared, coef,
-       CASE WHEN df < 1 THEN NULL WHEN r_squared > 1 - 1e-15 THEN 0
-            ELSE 1 - df % 2 * 2 / pi() * asin(sqrt(r_squared)) - sqrt(r_squared / pi()) * coalesce(list_sum(
-                list_transform(range(df % 2, df - 1, 2),
-                    lambda j: exp(lgamma((j + 1) / 2) - lgamma(j / 2 + 1)) * pow(1 - r_squared, j / 2))), 0)
-       END AS p_values,
+       {SLOPE_P_VALUE} AS p_values,
        wt_coef, start_date, end_date, start_price, end_price, num_records_dist,
        (end_price - start_price) / nullif(start_price, 0) AS growth_rate
 FROM fits
@@ -94,6 +89,18 @@ FROM (SELECT stock, max(trade_date) AS last_date FROM price_history GROUP BY sto
 WHERE stock NOT IN (SELECT stock FROM active)
 """
 
+NEVER_NEGATIVE_PRICES = """
+SELECT * FROM price_history WHERE stock NOT IN (SELECT stock FROM price_history WHERE close_price < 0)
+"""
+
+ACTIVE_STOCK_PRICES = """
+SELECT * FROM price_history QUALIFY max(trade_date) OVER (PARTITION BY stock) = max(trade_date) OVER ()
+"""
+
+RECENTLY_TRADED_PRICES = """
+SELECT * FROM price_history QUALIFY max(trade_date) OVER (PARTITION BY stock) >= DATE '2022-02-01'
+"""
+
 # Both orders of a table named fits, before they are cut to length.
 RANKED_TWICE = """(
     SELECT 'wt_coef' AS list_name,

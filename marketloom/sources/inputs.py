@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,16 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    @contextmanager
+    def in_catalog(self, name: str) -> Iterator[str]:
+        """Lend an input table a catalog name, for jobs that address their source by name."""
+        view = f"{name}_{uuid.uuid4().hex}"
+        self.table(name).createTempView(view)
+        try:
+            yield view
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     @property
     def prices(self) -> DataFrame:
         return self.table("price_history")

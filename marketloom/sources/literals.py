@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table held in the plan itself. Going through Arrow spares it a Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_array(rows: Iterable[Sequence], schema: StructType) -> Column:
+    """A constant array of structs, sent to the JVM as one value rather than field by field."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=lambda moment: moment.isoformat())
+    return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from marketloom.functions.dates import parse_clock_time, parse_date
 from marketloom.functions.json_values import json_integer, json_number, json_text, parse_complete
@@ -46,7 +46,7 @@ HOLDER_FIELDS = {
 }
 
 
-def _layout(fields: dict):
+def _layout(fields: dict) -> StructType:
     """Variants keep a value's JSON type, and tell a key that holds null from a missing key."""
     return struct_of(**dict.fromkeys(fields, VariantType()))
 
@@ -65,21 +65,19 @@ def _latest_listed(answers: DataFrame, tickers: DataFrame) -> DataFrame:
     return latest.join(tickers, "symbol", "left_semi").withColumnRenamed("symbol", "stock")
 
 
-def _entries(pulls: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The text of each object in a stock's latest complete, non-empty array."""
-    entries = _parsed_once(parse_complete(F.col("payload"), ArrayType(STRING))).alias("entries")
+def _objects(pulls: DataFrame, tickers: DataFrame, layout: DataType) -> DataFrame:
+    """Each object of a stock's latest complete, non-empty array, as a `record` of the given struct or map type."""
+    entries = _parsed_once(parse_complete(F.col("payload"), ArrayType(VariantType()))).alias("entries")
     usable = pulls.select("symbol", "pull_id", entries).where(F.size("entries") > 0)
     return (
         _latest_listed(usable, tickers)
-        .select("stock", F.explode("entries").alias("entry"))
-        .where(F.json_object_keys("entry").isNotNull())
+        .select("stock", F.explode(F.col("entries").try_cast(ArrayType(layout))).alias("record"))
+        .dropna(subset="record")
     )
 
 
 def _records(pulls: DataFrame, tickers: DataFrame, fields: dict) -> DataFrame:
-    record = _parsed_once(F.from_json("entry", _layout(fields))).alias("record")
-    parsed = _entries(pulls, tickers).select("stock", record)
-    return parsed.select(*_columns(fields, F.col("record")), "stock")
+    return _objects(pulls, tickers, _layout(fields)).select(*_columns(fields, F.col("record")), "stock")
 
 
 def ingest_attributes(pulls: DataFrame, tickers: DataFrame, run_time: datetime) -> DataFrame:
@@ -106,12 +104,8 @@ def ingest_holders(pulls: DataFrame, tickers: DataFrame, run_time: datetime) ->
 
 def field_profile(pulls: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per key of the loaded entries, known or not: how many have it, and how many give it a value."""
-    fields = _entries(pulls, tickers).select(
-        F.explode(F.from_json("entry", "map<string, string>")).alias("field_name", "value")
-    )
-    counts = fields.groupBy("field_name").agg(
-        F.count("*").alias("num_present"), F.count("value").alias("num_filled")
-    )
+    fields = _objects(pulls, tickers, MapType(STRING, STRING)).select(F.explode("record").alias("field_name", "value"))
+    counts = fields.groupBy("field_name").agg(F.count("*").alias("num_present"), F.count("value").alias("num_filled"))
     return counts.select(
         "field_name",
         header_name(F.col("field_name")).alias("column_name"),

@@ -26,9 +26,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folders.make_temporary(spark, _shared_root(spark), f"marketloom-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts the lineage and gives Spark its true size."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts the lineage and gives Spark its true size.
+
+    Pass `spark` to go on in another session: that of a streaming batch runs without adaptive execution.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

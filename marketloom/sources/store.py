@@ -63,12 +63,16 @@ class Store:
         """An empty store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def write(self, table: Table, rows: DataFrame, label: str = "write") -> None:
-        """Write rows in the table's mode. Columns are matched by name; those left out read back as null."""
+    def write(self, table: Table, rows: DataFrame, label: str = "write", one_partition: bool = False) -> None:
+        """Write rows in the table's mode. Columns are matched by name; those left out read back as null.
+
+        Rows are first gathered into a few well-sized files per partition. Say `one_partition` to save that
+        shuffle when all of them belong to the same one.
+        """
         rows = rows.to(StructType([table.schema[name] for name in rows.columns]))
         if table.partition:
-            # Rebalancing gathers each partition into few files, and splits those that are too large.
-            rows = rows.withColumn(PARTITION, table.partition()).hint("rebalance", PARTITION)
+            rows = rows.withColumn(PARTITION, table.partition())
+            rows = rows if one_partition else rows.hint("rebalance", PARTITION)
         finished = self._finished_writes(table)
         number = int(basename(finished[-1]).split(".")[0]) + 1 if finished else 1
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,18 @@ def start_stream(
     )
 
 
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partition count it starts with, and every partition costs files in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def replay(
     rows: DataFrame, arrival: Column, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
@@ -48,9 +61,12 @@ def replay(
     They land in deliveries of similar size. After each, `start` is called with the landing stream, and the
     job resumes from its checkpoint and runs until it has caught up.
     """
-    landing = scratch_folder(rows.sparkSession)
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    spark = rows.sparkSession
+    landing = scratch_folder(spark)
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
     for after, up_to in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         rows.where((arrival > F.lit(after)) & (arrival <= F.lit(up_to))).write.mode("append").parquet(landing)
-        start(read_landing(rows.sparkSession, landing, rows.schema)).awaitTermination()
+        with _one_state_partition_per_core(spark):
+            job = start(read_landing(spark, landing, rows.schema))
+        job.awaitTermination()

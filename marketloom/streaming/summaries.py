@@ -29,7 +29,7 @@ def _first_sightings(rows: DataFrame, keys: Sequence[str], column: str, flag: st
 
 def upsert(store: Store, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
     """Insert or replace rows by key, rewriting only the partitions that they fall in."""
-    changes = materialize(changes)
+    changes = materialize(changes, store.spark)
     if touched := table.partitions_of(changes):
         unchanged = store.read(table, touched).join(changes, list(keys), "left_anti")
         store.write(table, changes.unionByName(unchanged))
