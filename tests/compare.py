@@ -12,7 +12,7 @@ def run_sql(statement, data_dir):
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _in_order(table):

@@ -4,6 +4,7 @@ import pytest
 
 from marketloom.session import build_session
 from marketloom.sources.store import Store
+from tests import markets
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,23 @@ def data_root():
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def sample_market(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tiny_market(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def unruly_market(tmp_path_factory):
+    return markets.write_market(tmp_path_factory.mktemp("unruly"), **markets.unruly_market(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory):
+    return markets.write_market(tmp_path_factory.mktemp("empty"))

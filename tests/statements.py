@@ -25,6 +25,7 @@ from marketloom.plans import (
 
 STATEMENTS = {
     loads.ticker_universe: loads_sql.TICKER_UNIVERSE,
+    loads.tickers_through_csv: loads_sql.TICKERS_THROUGH_CSV,
     loads.price_backfill: loads_sql.PRICE_BACKFILL,
     loads.daily_price_load: loads_sql.DAILY_PRICE_LOAD,
     loads.nightly_load_replay: loads_sql.NIGHTLY_LOAD_REPLAY,
@@ -37,12 +38,18 @@ STATEMENTS = {
     trend.completeness_gate: trend_sql.COMPLETENESS_GATE,
     trend.clean_price_window: trend_sql.CLEAN_PRICE_WINDOW,
     trend.excluded_stocks: trend_sql.EXCLUDED_STOCKS,
+    trend.never_negative_prices: trend_sql.NEVER_NEGATIVE_PRICES,
+    trend.active_stock_prices: trend_sql.ACTIVE_STOCK_PRICES,
+    trend.recently_traded_prices: trend_sql.RECENTLY_TRADED_PRICES,
     trend.trend_report: trend_sql.TREND_REPORT,
     trend.trend_run_backfill: trend_sql.TREND_RUN_BACKFILL,
     trend.growth_toplist: trend_sql.GROWTH_TOPLIST,
     trend.toplist_industry_mix: trend_sql.TOPLIST_INDUSTRY_MIX,
+    dashboard.latest_model_run: dashboard_sql.LATEST_MODEL_RUN,
     dashboard.model_view: dashboard_sql.MODEL_VIEW,
     dashboard.screener: dashboard_sql.SCREENER,
+    dashboard.screener_page: dashboard_sql.SCREENER_PAGE,
+    dashboard.stock_options: dashboard_sql.STOCK_OPTIONS,
     dashboard.scatter_classes: dashboard_sql.SCATTER_CLASSES,
     dashboard.screener_changes: dashboard_sql.SCREENER_CHANGES,
     dashboard.screener_analyst_view: dashboard_sql.SCREENER_ANALYST_VIEW,
@@ -51,6 +58,7 @@ STATEMENTS = {
     dashboard.price_json_roundtrip: dashboard_sql.LAST_360_DAYS,
     portfolios.history_trend_fits: portfolios_sql.HISTORY_TREND_FITS,
     portfolios.long_trend_ranking: portfolios_sql.LONG_TREND_RANKING,
+    portfolios.long_trend_significance: portfolios_sql.LONG_TREND_SIGNIFICANCE,
     portfolios.whole_share_portfolio: portfolios_sql.WHOLE_SHARE_PORTFOLIO,
     portfolios.fractional_portfolio: portfolios_sql.FRACTIONAL_PORTFOLIO,
     portfolios.top_sector_mix: portfolios_sql.TOP_SECTOR_MIX,
@@ -60,6 +68,8 @@ STATEMENTS = {
     series.trading_day_order: series_sql.TRADING_DAY_ORDER,
     series.series_edges: series_sql.SERIES_EDGES,
     series.extreme_date_closes: series_sql.EXTREME_DATE_CLOSES,
+    series.recent_closes: series_sql.RECENT_CLOSES,
+    series.period_growth: series_sql.PERIOD_GROWTH,
     series.price_indicators: series_sql.PRICE_INDICATORS,
     series.moving_average_series: series_sql.MOVING_AVERAGE_SERIES,
     series.smooth_prices: series_sql.SMOOTH_PRICES,
@@ -68,6 +78,9 @@ STATEMENTS = {
     series.correlated_peers: series_sql.CORRELATED_PEERS,
     series.index_peers: series_sql.INDEX_PEERS,
     consensus.grade_counts: consensus_sql.GRADE_COUNTS,
+    consensus.unscored_ratings: consensus_sql.UNSCORED_RATINGS,
+    consensus.ratings_extract: consensus_sql.RATINGS_EXTRACT,
+    consensus.firms_per_month: consensus_sql.FIRMS_PER_MONTH,
     consensus.monthly_consensus: consensus_sql.MONTHLY_CONSENSUS,
     consensus.ratings_in_buy_months: consensus_sql.RATINGS_IN_BUY_MONTHS,
     consensus.consensus_overlay: consensus_sql.CONSENSUS_OVERLAY,
@@ -91,16 +104,20 @@ STATEMENTS = {
     backtest.growth_by_sign: backtest_sql.GROWTH_BY_SIGN,
     backtest.growth_density: backtest_sql.GROWTH_DENSITY,
     backtest.growth_boxplot: backtest_sql.GROWTH_BOXPLOT,
+    backtest.firm_boxplot: backtest_sql.FIRM_BOXPLOT,
     audits.stock_coverage: audits_sql.STOCK_COVERAGE,
     audits.daily_coverage: audits_sql.DAILY_COVERAGE,
     audits.exchange_coverage: audits_sql.EXCHANGE_COVERAGE,
     audits.rating_coverage: audits_sql.RATING_COVERAGE,
     audits.null_profile: audits_sql.NULL_PROFILE,
+    audits.rows_without_open: audits_sql.ROWS_WITHOUT_OPEN,
+    audits.load_calendar: audits_sql.LOAD_CALENDAR,
     audits.negative_profile: audits_sql.NEGATIVE_PROFILE,
     audits.grain_check: audits_sql.GRAIN_CHECK,
     audits.duplicate_bars: audits_sql.DUPLICATE_BARS,
     audits.price_describe: audits_sql.PRICE_DESCRIBE,
     audits.history_length_histogram: audits_sql.HISTORY_LENGTH_HISTOGRAM,
+    forecasts.forecast_input: forecasts_sql.FORECAST_INPUT,
     forecasts.future_frame: forecasts_sql.FUTURE_FRAME,
     streams.stream_price_load: streams_sql.UNSEEN_BARS,
     streams.stream_trend_refresh: streams_sql.TREND_AFTER_LOADS,
