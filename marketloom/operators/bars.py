@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.operators.shaping import latest_per_key
-from marketloom.operators.skew import StockSplit
+from marketloom.operators.skew import StockSplit, fits_broadcast
 from marketloom.session import task_count
 
 BAR_KEY = ("stock", "trade_date")
@@ -22,30 +22,48 @@ def by_date() -> WindowSpec:
 def daily_bars(prices: DataFrame, *columns: str) -> DataFrame:
     """One row per stock and trade date, with `columns` from the row that was loaded last."""
     versions = prices.select(*BAR_KEY, *dict.fromkeys([*columns, "refresh_date"]))
+    if "se" in columns:
+        # Picking a text forces Spark to sort, so the raw rows are first reduced with the text as a key.
+        versions = latest_per_key(versions, [*BAR_KEY, "se"], "refresh_date").repartition("stock")
     return latest_per_key(versions, BAR_KEY, "refresh_date").select(*BAR_KEY, *columns)
 
 
+def daily_bars_of(stocks: DataFrame, prices: DataFrame, *columns: str) -> DataFrame:
+    """The daily bars of the stocks in a stored table, which may name a stock more than once.
+
+    A short list filters the rows before they are shuffled. A long one is joined to the finished bars.
+    """
+    chosen = stocks.select("stock").distinct()
+    if fits_broadcast(stocks.count()):
+        return daily_bars(prices.join(F.broadcast(chosen), "stock", "left_semi"), *columns)
+    return daily_bars(prices, *columns).join(chosen, "stock", "left_semi")
+
+
 def daily_closes(prices: DataFrame) -> DataFrame:
     """Daily bars with just their close."""
     return daily_bars(prices, "close_price")
 
 
 def merge_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per stock and date from either side: the one loaded last, or the stored one on a tie.
+    """Merge landed bars, one per stock and date, into stored rows. The later load wins; on a tie, the stored.
 
-    `merge_action` tells whether the row was 'inserted', 'updated' or 'kept'. Removing the stored side's
-    repeats and merging are the same aggregation, so the history is shuffled once.
+    `merge_action` tells whether a row was 'inserted', 'updated' or 'kept'. The join reuses the shuffle that
+    removes the stored side's repeats, so the history moves once.
     """
-    values = [name for name in stored.columns if name not in (*BAR_KEY, "refresh_date")]
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(landed.withColumn("is_stored", F.lit(False)))
-    winners = both.groupBy(*BAR_KEY).agg(
-        F.max(F.struct("refresh_date", "is_stored", *values)).alias("bar"), F.max("is_stored").alias("was_stored")
+    values = F.struct(*(name for name in stored.columns if name not in BAR_KEY))
+    old, new = F.col("old"), F.col("new")
+    both = (
+        latest_per_key(stored, BAR_KEY, "refresh_date")
+        .select(*BAR_KEY, values.alias("old"))
+        .join(landed.select(*BAR_KEY, values.alias("new")), list(BAR_KEY), "full")
     )
-    action = F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return winners.select(*BAR_KEY, "bar.*", "was_stored").select(*stored.columns, action.alias("merge_action"))
+    is_kept = new.isNull() | (old["refresh_date"] >= new["refresh_date"])
+    action = F.when(is_kept, "kept").when(old.isNull(), "inserted").otherwise("updated")
+    merged = both.select(*BAR_KEY, F.when(is_kept, old).otherwise(new).alias("bar"), action.alias("merge_action"))
+    return merged.select("*", "bar.*").select(*stored.columns, "merge_action")
 
 
-def number_rows(prices: StockSplit) -> DataFrame:
+def number_rows(prices: StockSplit) -> StockSplit:
     """Add `date_order`, which counts a stock's rows, and `day_order`, which counts its distinct dates.
 
     Rows are ordered by trade date and then load time. Copies of a row get consecutive numbers.
@@ -53,7 +71,9 @@ def number_rows(prices: StockSplit) -> DataFrame:
     in_load_order = Window.partitionBy("stock").orderBy("trade_date", "refresh_date")
     numbered = prices.ordinary.withColumn("date_order", F.row_number().over(in_load_order).cast("bigint"))
     numbered = numbered.withColumn("day_order", F.dense_rank().over(by_date()).cast("bigint"))
-    return numbered.unionByName(_number_in_slices(prices.hot)) if prices.hot_symbols else numbered
+    if prices.hot is None:
+        return StockSplit(numbered)
+    return StockSplit(numbered, _number_in_slices(prices.hot), prices.hot_symbols)
 
 
 def _number_in_slices(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def clean_prices(window: DataFrame, tickers: DataFrame, hot_rows: int = HOT_ROWS
     sound = _standing(complete).where(~F.col("has_negative"))
     active = sound.where(F.col("last_date") == latest_date(sound, "last_date")).select("stock")
     kept = StockSplit.of(complete, hot_rows).join(enrich_with_tickers(active, tickers, COMPANY_DETAILS))
-    return number_rows(kept).select(schemas.CLEAN_PRICES.names)
+    return number_rows(kept).rows().select(schemas.CLEAN_PRICES.names)
 
 
 def _is_complete(rows: DataFrame) -> Column:

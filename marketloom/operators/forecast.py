@@ -5,6 +5,7 @@ added to the trend or scale it. Spark reduces the history to daily bars, extends
 spreads the stocks over the cluster; a task then solves one small regression per stock.
 """
 
+from collections.abc import Mapping
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -48,18 +49,23 @@ def _day_after(last: Column, steps: Column, freq: str) -> Column:
     return F.date_add(last, steps) if freq == "D" else add_business_days(last, steps)
 
 
-def _with_future(days: DataFrame, periods: int, freq: str) -> DataFrame:
-    """Add `ds` and `step_no`, repeating each stock's last row for every future step."""
-    step_no, trade_date = F.col("step_no"), F.col("trade_date")
-    steps = F.when(F.lead(trade_date).over(by_date()).isNull(), periods).otherwise(0)
-    stepped = days.withColumn("step_no", steps).withColumn("step_no", F.explode(F.sequence(F.lit(0), step_no)))
-    return stepped.withColumn("ds", F.when(step_no == 0, trade_date).otherwise(_day_after(trade_date, step_no, freq)))
+def future_frame(prices: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
+    """Per stock and horizon, its trade dates as step 0 and the days after them as steps 1 and up.
 
+    `horizons` gives the number of steps for calendar days, "D", business days, "B", or both.
+    """
+    days = prices.select("stock", F.col("trade_date").alias("ds")).distinct()
+    history = days.select("stock", F.explode(F.lit(list(horizons))).alias("freq"), "ds", F.lit(0).alias("step_no"))
+
+    def steps(freq: str) -> Column:
+        def step(number: Column) -> Column:
+            ds = _day_after(F.col("last_date"), number, freq)
+            return F.struct(F.lit(freq).alias("freq"), ds.alias("ds"), number.alias("step_no"))
+
+        return F.transform(F.slice(F.sequence(F.lit(0), F.lit(horizons[freq])), 2, horizons[freq]), step)
 
-def future_frame(prices: DataFrame, periods: int = 60, freq: str = "D") -> DataFrame:
-    """Each stock's trade dates as step 0, and the `periods` calendar (D) or business (B) days after them."""
-    days = prices.select("stock", "trade_date").distinct()
-    return _with_future(days, periods, freq).select("stock", F.lit(freq).alias("freq"), "ds", "step_no")
+    last_dates = prices.groupBy("stock").agg(F.max("trade_date").alias("last_date"))
+    return history.unionByName(last_dates.select("stock", F.inline(F.concat(*map(steps, horizons)))))
 
 
 def _bases(days: np.ndarray, known: int) -> list[np.ndarray]:
@@ -135,13 +141,20 @@ def _fit(calendar: pa.Table, model: Model) -> pa.Table:
 
 def _calendar(bars: DataFrame, periods: int, freq: str) -> DataFrame:
     """The closes and future days of every stock that has at least two closes."""
-    closes = bars.dropna(subset="close_price").repartition(task_count(bars.sparkSession), "stock")
-    neighbour = F.coalesce(F.lag("trade_date").over(by_date()), F.lead("trade_date").over(by_date()))
-    is_future = F.col("step_no") > 0
+    trade_date, step = F.col("trade_date"), F.col("step")
+    is_first, is_last = (shift(trade_date).over(by_date()).isNull() for shift in (F.lag, F.lead))
     return (
-        _with_future(closes.withColumn("neighbour", neighbour), periods, freq)
-        .dropna(subset="neighbour")
-        .select("stock", "ds", is_future.alias("is_future"), F.when(~is_future, F.col("close_price")).alias("y"))
+        bars.dropna(subset="close_price")
+        .repartition(task_count(bars.sparkSession), "stock")
+        .withColumns({"is_alone": is_first & is_last, "steps": F.when(is_last, periods).otherwise(0)})
+        .where(~F.col("is_alone"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "steps")))
+        .select(
+            "stock",
+            F.when(step == 0, trade_date).otherwise(_day_after(trade_date, step, freq)).alias("ds"),
+            (step > 0).alias("is_future"),
+            F.when(step == 0, F.col("close_price")).alias("y"),
+        )
     )
 
 

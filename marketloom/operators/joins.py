@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.bars import daily_bars_of
 from marketloom.operators.shaping import union_all
 
 
@@ -18,9 +19,9 @@ def enrich_with_tickers(rows: DataFrame, tickers: DataFrame, columns: Sequence[s
     return rows.join(tickers.select(F.col("symbol").alias("stock"), *columns), "stock", "left")
 
 
-def restrict_to_index(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of index members. A member that is listed twice doesn't double its rows."""
-    return rows.join(members.select(F.col("symbol").alias("stock")).distinct(), "stock", "left_semi")
+def index_bars(members: DataFrame, prices: DataFrame, *columns: str) -> DataFrame:
+    """The daily bars of the index's members. A member that is listed twice doesn't double its bars."""
+    return daily_bars_of(members.select(F.col("symbol").alias("stock")), prices, *columns)
 
 
 def snap_to_trading_day(events: DataFrame, bars: DataFrame, event_date: str) -> DataFrame:

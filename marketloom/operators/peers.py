@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import SCORE_DECIMALS
 from marketloom.functions.statistics import varies
 from marketloom.operators.ranking import best_first
-from marketloom.session import ship_with_tasks
+from marketloom.session import ship_with_tasks, task_count
 from marketloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -99,6 +99,7 @@ def nearest_peers(
     """
     series = materialize(
         bars.dropna(subset="close_price")
+        .repartition("stock")
         .groupBy("stock")
         .agg(
             F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars"),
@@ -108,17 +109,18 @@ def nearest_peers(
         .select("stock", F.col("bars.day").alias("days"), F.col("bars.close_price").alias("closes"))
     )
     blocks = max(1, math.ceil(series.count() / block_stocks))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
     tiles = (
         series.withColumn("block", F.pmod(F.hash("stock"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(blocks * (blocks + 1) // 2, "low", "high")
+        .withColumns({"low": low, "high": high, "tile": (high * (high + 1) / 2 + low).cast("int")})
+        .repartitionById(min(blocks * (blocks + 1) // 2, 4 * task_count(bars.sparkSession)), "tile")
     )
 
     def search(tile: pa.Table) -> pa.Table:
         return pa.concat_tables(_search_tile(tile, k, min_pairs))
 
-    candidates = tiles.groupBy("low", "high").applyInArrow(
+    candidates = tiles.groupBy("tile").applyInArrow(
         search, "stock string, peer string, close_corr double, num_pairs bigint"
     )
     rank = F.row_number().over(Window.partitionBy("stock").orderBy(*best_first("close_corr", "peer")))

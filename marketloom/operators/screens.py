@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import holds
+from marketloom.operators.bars import daily_bars_of
+from marketloom.operators.indicators import momentum
 from marketloom.operators.profiling import value_counts
 from marketloom.operators.ranking import best_first, rank_rows, top_k
+from marketloom.sources.scratch import materialize
 
 MIN_RECORDS = 100
 # Above this price a stock is bought in fractions rather than whole shares.
@@ -41,27 +44,28 @@ def long_enough(fits: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
     return fits.where(F.col("num_records") >= min_records)
 
 
-def _steady_with_momentum(fits: DataFrame, momentum: DataFrame, min_r_squared: float) -> DataFrame:
-    steady = long_enough(fits).where(F.col("r_squared") >= min_r_squared)
-    return steady.select(*_PORTFOLIO_COLUMNS).join(momentum, "stock", "left")
+def _steady_with_momentum(fits: DataFrame, prices: DataFrame, min_r_squared: float) -> DataFrame:
+    """The steady stocks with their recent returns, which are computed for those stocks alone."""
+    steady = materialize(long_enough(fits).where(F.col("r_squared") >= min_r_squared).select(*_PORTFOLIO_COLUMNS))
+    return steady.join(momentum(daily_bars_of(steady, prices, "close_price")), "stock", "left")
 
 
 def whole_share_portfolio(
     fits: DataFrame,
-    momentum: DataFrame,
+    prices: DataFrame,
     max_price: float = WHOLE_SHARE_PRICE,
     min_slope: float = 0.05,
     min_r_squared: float = 0.9,
 ) -> DataFrame:
     """Affordable, steadily rising stocks. Those marked `has_momentum` are still rising."""
     affordable = fits.where((F.col("end_price") <= max_price) & (F.col("coef") >= min_slope))
-    ranked = rank_rows(_steady_with_momentum(affordable, momentum, min_r_squared), best_first("wt_coef"))
+    ranked = rank_rows(_steady_with_momentum(affordable, prices, min_r_squared), best_first("wt_coef"))
     return ranked.withColumn("has_momentum", holds(F.col("recent_mean_return") > 0))
 
 
 def fractional_portfolio(
-    fits: DataFrame, momentum: DataFrame, min_price: float = WHOLE_SHARE_PRICE, min_r_squared: float = 0.9
+    fits: DataFrame, prices: DataFrame, min_price: float = WHOLE_SHARE_PRICE, min_r_squared: float = 0.9
 ) -> DataFrame:
     """Expensive stocks with a steady trend and positive recent returns."""
-    candidates = _steady_with_momentum(fits.where(F.col("end_price") >= min_price), momentum, min_r_squared)
+    candidates = _steady_with_momentum(fits.where(F.col("end_price") >= min_price), prices, min_r_squared)
     return rank_rows(candidates.where(F.col("recent_mean_return") > 0), best_first("wt_coef"))

@@ -8,8 +8,8 @@ rated by everyone can hold a third of a table.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,32 +51,51 @@ def salted_join(
 
 @dataclass(frozen=True)
 class StockSplit:
-    """A table divided into the rows of its few hot stocks and all the ordinary ones."""
+    """A table divided into the rows of all ordinary stocks and those of its few hot ones, if it has any."""
 
     ordinary: DataFrame
-    hot: DataFrame
-    hot_symbols: tuple[str, ...]
+    hot: DataFrame | None = None
+    hot_symbols: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, hot_rows: int = HOT_ROWS) -> StockSplit:
         symbols = tuple(hot_stocks(rows, hot_rows))
-        is_hot = F.col("stock").isNotNull() & F.col("stock").isin(list(symbols))
+        if not symbols:
+            return cls(rows)
+        is_hot = F.col("stock").isNotNull() & F.col("stock").isin(*symbols)
         return cls(rows.where(~is_hot), rows.where(is_hot), symbols)
 
     def join(self, per_stock: DataFrame, how: str = "inner") -> StockSplit:
         """Join a table with one row per stock. Hot rows stay where they are; their few partners travel."""
-        partners = F.broadcast(per_stock.where(F.col("stock").isin(list(self.hot_symbols))))
-        return StockSplit(
-            self.ordinary.join(per_stock, "stock", how), self.hot.join(partners, "stock", how), self.hot_symbols
-        )
+        ordinary = self.ordinary.join(per_stock, "stock", how)
+        if self.hot is None:
+            return StockSplit(ordinary)
+        partners = per_stock.where(F.col("stock").isin(*self.hot_symbols))
+        hot = self.hot.join(broadcast_within_limit(partners, len(self.hot_symbols)), "stock", how)
+        return StockSplit(ordinary, hot, self.hot_symbols)
+
+    def gathered(self, partitions: int | None = None) -> StockSplit:
+        """Bring each ordinary stock's rows together, so that all later steps by stock share one shuffle."""
+        by_stock = (partitions, "stock") if partitions else ("stock",)
+        return replace(self, ordinary=self.ordinary.repartition(*by_stock))
+
+    def apply(self, per_stock: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run steps that treat every stock on its own over both parts, and stack the results."""
+        result = per_stock(self.ordinary)
+        return result if self.hot is None else result.unionByName(per_stock(self.hot))
 
     def rows(self) -> DataFrame:
-        return self.ordinary.unionByName(self.hot) if self.hot_symbols else self.ordinary
+        return self.apply(lambda part: part)
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table with this many rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def broadcast_within_limit(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow table of a counted size if it is small; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    """Broadcast a table of a counted size if it is small; a larger one is joined by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
 def as_lookup(per_group: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ every fit here is a Spark aggregation: no series is gathered, and no Python work
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +54,7 @@ def _centred_sums(x: str, y: str) -> list[Column]:
 def trend_fit(
     rows: DataFrame, keys: Sequence[str] = ("stock",), x: str = "date_order", y: str = "close_price"
 ) -> DataFrame:
-    """Fit `y` on `x` per key, over rows without nulls, and report each series' extent and growth."""
+    """Fit `y` on `x` per stock, over complete rows from `number_rows`, and report each series' extent."""
     sums = rows.groupBy(*keys).agg(
         *_centred_sums(x, y),
         varies(F.col(y)).alias("y_varies"),
@@ -64,7 +63,7 @@ def trend_fit(
         F.min_by(y, x).alias("start_price"),
         F.max_by(y, x).alias("end_price"),
         F.count("*").alias("num_records"),
-        F.count_distinct("trade_date").alias("num_records_dist"),
+        F.max("day_order").alias("num_dates"),
     )
     return _with_line(sums)
 
@@ -76,7 +75,8 @@ def trend_significance(fits: DataFrame) -> DataFrame:
 
 def _as_run(fits: DataFrame) -> DataFrame:
     growth = finite_or_null(growth_rate(F.col("start_price"), F.col("end_price")))
-    return trend_significance(fits).withColumn("growth_rate", growth).select(schemas.TREND_RUNS.names)
+    run = trend_significance(fits).withColumns({"num_records_dist": F.col("num_dates"), "growth_rate": growth})
+    return run.select(schemas.TREND_RUNS.names)
 
 
 def trend_report(clean: DataFrame, run_time: datetime) -> DataFrame:
@@ -129,8 +129,11 @@ def _summarise_days(prices: DataFrame, *position: Column) -> DataFrame:
     )
 
 
-def fit_by_trading_day(prices: DataFrame) -> DataFrame:
-    """Fit each stock's closes on its count of trade dates; rows of one date share a position."""
+def _split_closes(prices: DataFrame, hot_rows: int) -> StockSplit:
+    return StockSplit.of(prices.select("stock", "trade_date", "refresh_date", "close_price"), hot_rows)
+
+
+def _fit_on_day_count(prices: DataFrame) -> DataFrame:
     days = _summarise_days(prices, F.regr_syy("close_price", "close_price").alias("syy"))
     series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = days.withColumn("x_mean", F.row_number().over(by_date()).cast("double")).withColumns(
@@ -144,6 +147,15 @@ def fit_by_trading_day(prices: DataFrame) -> DataFrame:
     return _fit_days(placed, ["stock"])
 
 
+def fit_by_trading_day(prices: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Fit each stock's closes on its count of trade dates; rows of one date share a position.
+
+    Hot stocks are summarised by day before they are shuffled. For the others, which have about one row a
+    day, that would only widen the rows.
+    """
+    return _split_closes(prices, hot_rows).gathered().apply(_fit_on_day_count)
+
+
 def history_fits(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """The trend of every stock's uncleaned history, with company details."""
     details = ["company_name", "sector", "industry", "se"]
@@ -156,8 +168,9 @@ def long_trend_fits(prices: DataFrame, stale_before: date) -> DataFrame:
     return fits.where((F.col("lowest_close") >= 0) & (F.col("end_date") >= day(stale_before)))
 
 
-def _days_of_runs(days: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
-    """Each day's summary once for every run that sees it, with that run's first day as the origin."""
+def _fit_windows(numbered: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
+    """One line per stock and window, each around the stock's first day in that window."""
+    days = _summarise_days(numbered, F.avg("date_order").alias("x_mean"), *_centred_sums("date_order", "close_price"))
     period = Period(F.col("first_day"), F.col("last_day"))
     runs = pack_series(days).select("*", F.inline(literal_array(windows, _WINDOW)))
     sliced = runs.select(
@@ -167,7 +180,7 @@ def _days_of_runs(days: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
         period.first_bar()["y_mean"].alias("y_origin"),
         period.bars().alias("days"),
     )
-    return sliced.select("*", F.inline("days"))
+    return _fit_days(sliced.select("*", F.inline("days")), ["stock", "model_date"])
 
 
 def within_windows(prices: DataFrame, windows: Sequence[TrendWindow]) -> DataFrame:
@@ -183,15 +196,10 @@ def trend_reports(
     A line's slope doesn't depend on where the numbering starts. So rows are numbered and summarised by day
     once, and each run only merges the days in its window.
     """
-    complete = within_windows(prices, windows).dropna().select("stock", "trade_date", "refresh_date", "close_price")
-    split = StockSplit.of(complete, hot_rows)
-    spread = replace(split, ordinary=split.ordinary.repartition(task_count(prices.sparkSession), "stock"))
-    days = _summarise_days(
-        number_rows(spread), F.avg("date_order").alias("x_mean"), *_centred_sums("date_order", "close_price")
-    )
-    fits = _fit_days(_days_of_runs(days, windows), ["stock", "model_date"])
+    complete = _split_closes(within_windows(prices, windows).dropna(), hot_rows)
+    numbered = number_rows(complete.gathered(task_count(prices.sparkSession)))
+    fits = numbered.apply(lambda rows: _fit_windows(rows, windows))
     sound = materialize(fits.where(F.col("lowest_close") >= 0))
     latest_per_run = sound.groupBy("model_date").agg(F.max("end_date").alias("end_date"))
     active = sound.join(broadcast_within_limit(latest_per_run, len(windows)), ["model_date", "end_date"], "left_semi")
-    named = enrich_with_tickers(active, tickers, REPORT_DETAILS)
-    return _as_run(named.withColumnRenamed("num_dates", "num_records_dist"))
+    return _as_run(enrich_with_tickers(active, tickers, REPORT_DETAILS))

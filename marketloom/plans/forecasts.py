@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators import forecast
-from marketloom.operators.bars import daily_bars, daily_closes
+from marketloom.operators.bars import daily_closes
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.forecast import COMPONENTS, FORECAST_COLUMNS
-from marketloom.operators.joins import restrict_to_index
+from marketloom.operators.joins import index_bars
 from marketloom.operators.shaping import union_all
 from marketloom.plans.study import FORECAST_CUTOFF, STUDY_START
 from marketloom.sources.inputs import Inputs
@@ -25,8 +25,8 @@ def _all_stocks(data: Inputs, start: date = STUDY_START, periods: int = CALENDAR
 
 def _index_members(data: Inputs, cutoff: date = FORECAST_CUTOFF, periods: int = BUSINESS_DAYS_AHEAD) -> DataFrame:
     known = filter_dates(data.prices, end=cutoff, end_inclusive=False)
-    bars = daily_bars(known, "open_price", "close_price").dropna().drop("open_price")
-    return forecast.forecast(restrict_to_index(bars, data.members), periods, "B", forecast.Model(multiplicative=True))
+    bars = index_bars(data.members, known, "open_price", "close_price").dropna().drop("open_price")
+    return forecast.forecast(bars, periods, "B", forecast.Model(multiplicative=True))
 
 
 def forecast_input(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
@@ -37,10 +37,7 @@ def forecast_input(spark: SparkSession, data_dir: str, start: date = STUDY_START
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's two forecast calendars: its history plus 60 calendar days, or 90 business days."""
-    prices = Inputs(spark, data_dir).prices
-    return union_all(
-        forecast.future_frame(prices, CALENDAR_DAYS_AHEAD, "D"), forecast.future_frame(prices, BUSINESS_DAYS_AHEAD, "B")
-    )
+    return forecast.future_frame(Inputs(spark, data_dir).prices, {"D": CALENDAR_DAYS_AHEAD, "B": BUSINESS_DAYS_AHEAD})
 
 
 def forecast_additive(

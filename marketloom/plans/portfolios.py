@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.jobs.research import export_csv
 from marketloom.operators import screens
-from marketloom.operators.bars import daily_bars, daily_closes
 from marketloom.operators.distribution import by_column, describe
 from marketloom.operators.filters import filter_dates
-from marketloom.operators.indicators import momentum, period_growth
-from marketloom.operators.joins import enrich_with_tickers, restrict_to_index
+from marketloom.operators.indicators import period_growth
+from marketloom.operators.joins import enrich_with_tickers, index_bars
 from marketloom.operators.ranking import best_first, rank_rows, top_k
 from marketloom.operators.trend import history_fits, long_trend_fits, trend_significance
 from marketloom.plans.study import INDEX_GROWTH_END, INDEX_GROWTH_START, STALE_BEFORE, STUDY_START
@@ -25,10 +24,6 @@ def _fits(data: Inputs, start: date) -> DataFrame:
     return history_fits(filter_dates(data.prices, start), data.tickers)
 
 
-def _momentum(data: Inputs, start: date) -> DataFrame:
-    return momentum(daily_closes(filter_dates(data.prices, start)))
-
-
 def history_trend_fits(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """The trend of every stock's uncleaned history, exported as CSV and read back."""
     return export_csv(Store.temporary(spark), "history_fits", _fits(Inputs(spark, data_dir), start))
@@ -56,13 +51,13 @@ def long_trend_significance(
 def whole_share_portfolio(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Steadily rising stocks priced at 200 or less, marked if their recent returns are positive."""
     data = Inputs(spark, data_dir)
-    return screens.whole_share_portfolio(_fits(data, start), _momentum(data, start))
+    return screens.whole_share_portfolio(_fits(data, start), filter_dates(data.prices, start))
 
 
 def fractional_portfolio(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Stocks priced at 200 or more with a steady trend and positive recent returns."""
     data = Inputs(spark, data_dir)
-    return screens.fractional_portfolio(_fits(data, start), _momentum(data, start))
+    return screens.fractional_portfolio(_fits(data, start), filter_dates(data.prices, start))
 
 
 def top_sector_mix(spark: SparkSession, data_dir: str, start: date = STUDY_START, k: int = 25) -> DataFrame:
@@ -84,6 +79,5 @@ def index_growth(
     """The index's members, ranked by their price growth."""
     data = Inputs(spark, data_dir)
     prices = filter_dates(data.prices, start, before, end_inclusive=False)
-    bars = daily_bars(prices, "open_price", "close_price").dropna()
-    growth = period_growth(restrict_to_index(bars, data.members))
+    growth = period_growth(index_bars(data.members, prices, "open_price", "close_price").dropna())
     return rank_rows(growth, [growth["growth_rate"].desc_nulls_last(), growth["stock"]])

@@ -12,7 +12,7 @@ from marketloom.jobs.research import refresh_indicators, snapshot_prices
 from marketloom.market import TREND_DAYS
 from marketloom.operators import bars, correlation, indicators
 from marketloom.operators.filters import filter_dates, rows_at_extreme_dates, trailing_from_latest
-from marketloom.operators.joins import restrict_to_index
+from marketloom.operators.joins import index_bars
 from marketloom.operators.peers import nearest_peers
 from marketloom.operators.profiling import table_summary
 from marketloom.operators.shaping import long_form
@@ -37,7 +37,7 @@ def trading_day_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row's place on its stock's time axis, by row and by trading day."""
     columns = ["trade_date", "refresh_date", "close_price"]
     prices = Inputs(spark, data_dir).prices.select("stock", *columns)
-    return bars.number_rows(StockSplit.of(prices)).select("stock", "date_order", "day_order", *columns)
+    return bars.number_rows(StockSplit.of(prices)).rows().select("stock", "date_order", "day_order", *columns)
 
 
 def series_edges(spark: SparkSession, data_dir: str, head: int = 1, tail: int = 10) -> DataFrame:
@@ -108,5 +108,4 @@ def correlated_peers(
 
 def index_peers(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """For every index member, the 25 other members that move most like it."""
-    closes = bars.daily_closes(_prices(spark, data_dir, start))
-    return nearest_peers(restrict_to_index(closes, Inputs(spark, data_dir).members))
+    return nearest_peers(index_bars(Inputs(spark, data_dir).members, _prices(spark, data_dir, start), "close_price"))

@@ -32,7 +32,7 @@ def clean_price_window(
     """The trend model's input: recent complete rows of active stocks, numbered, with company details."""
     data, store = Inputs(spark, data_dir), Store.temporary(spark)
     save_clean_window(store, data.prices, data.tickers, trend_window(as_of, days=days), min_rows)
-    return store.read(tables.CLEAN_PRICES)
+    return store.read(tables.CLEAN_PRICES).drop("day_order")
 
 
 def excluded_stocks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -77,6 +77,7 @@ LOAD_LOG = struct_of(
 CLEAN_PRICES = struct_of(
     PRICE_HISTORY,
     date_order=BIGINT,
+    day_order=BIGINT,
     company_name=STRING,
     country=STRING,
     ipo_year=INT,

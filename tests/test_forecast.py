@@ -21,10 +21,10 @@ def fit(spark, days, closes, multiplicative, periods=60):
 
 def test_the_days_after_a_friday(spark):
     prices = prices_of(spark, [bar("A", 4, None), bar("A", 4, None)])
-    assert values(future_frame(prices, 2, "D"), "step_no", "ds") == [(0, on(4)), (1, on(5)), (2, on(6))]
-    assert values(future_frame(prices, 2, "B"), "step_no", "ds") == [(0, on(4)), (1, on(7)), (2, on(8))]
+    assert values(future_frame(prices, {"D": 2}), "step_no", "ds") == [(0, on(4)), (1, on(5)), (2, on(6))]
+    assert values(future_frame(prices, {"B": 2}), "step_no", "ds") == [(0, on(4)), (1, on(7)), (2, on(8))]
     with pytest.raises(ValueError):
-        future_frame(prices, 2, "W")
+        future_frame(prices, {"W": 2})
 
 
 @BOTH_MODES

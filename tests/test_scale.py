@@ -14,12 +14,13 @@ from marketloom.operators.filters import trailing_days
 from marketloom.operators.outcomes import rating_outcomes, rating_price_window
 from marketloom.operators.ranking import rank_rows, sort_rows
 from marketloom.operators.skew import StockSplit, hot_stocks, salted_join
-from marketloom.operators.trend import trend_report, trend_reports
-from marketloom.plans import backtest, backtest_sql, consensus, consensus_sql, series, series_sql, trend_sql
+from marketloom.operators.trend import fit_by_trading_day, trend_report, trend_reports
+from marketloom.plans import backtest, backtest_sql, consensus, consensus_sql, portfolios, series, series_sql, trend_sql
 from marketloom.plans.study import AS_OF, FIRST_RUN, LOAD_TIME
 from marketloom.sources.inputs import Inputs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table
 from tests.rows import bar, prices_of, values
+from tests.statements import STATEMENTS
 
 
 @pytest.fixture
@@ -43,15 +44,14 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+NUMBERED_COLUMNS = ["stock", "date_order", "day_order", "trade_date", "refresh_date", "close_price"]
 WITH_HOT_STOCKS = {
     "numbering": (
-        lambda data: number_rows(StockSplit.of(data.prices, 300)).select(
-            "stock", "date_order", "day_order", "trade_date", "refresh_date", "close_price"
-        ),
+        lambda data: number_rows(StockSplit.of(data.prices, 300)).rows().select(NUMBERED_COLUMNS),
         series_sql.TRADING_DAY_ORDER,
     ),
     "cleaning": (
-        lambda data: clean_prices(trailing_days(data.prices, AS_OF), data.tickers, hot_rows=45),
+        lambda data: clean_prices(trailing_days(data.prices, AS_OF), data.tickers, hot_rows=45).drop("day_order"),
         trend_sql.CLEAN_PRICE_WINDOW,
     ),
     "windows": (lambda data: rating_price_window(data.ratings, data.prices, 1, 100), backtest_sql.RATING_PRICE_WINDOW),
@@ -70,12 +70,27 @@ def test_treating_stocks_as_hot_changes_no_result(spark, unruly_market, as_if_la
     assert_matches_sql(build(Inputs(spark, unruly_market)), statement, unruly_market)
 
 
+def test_long_run_fits_are_the_same_for_hot_stocks(spark, unruly_market):
+    prices = Inputs(spark, unruly_market).prices
+    assert_same_table(fit_by_trading_day(prices, hot_rows=300).toArrow(), fit_by_trading_day(prices).toArrow())
+
+
+@pytest.mark.parametrize(
+    "report",
+    [portfolios.index_growth, portfolios.whole_share_portfolio, backtest.firm_boxplot, series.index_peers],
+    ids=lambda report: report.__name__,
+)
+def test_results_are_the_same_without_any_broadcast(spark, unruly_market, as_if_large, monkeypatch, report):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(report(spark, unruly_market), STATEMENTS[report], unruly_market)
+
+
 def test_many_copies_of_one_row_are_numbered_in_several_tasks(spark, as_if_large):
     copies = 12 * COPIES_PER_CHUNK + 1
     repeats = F.when(F.col("close_price") == 2, copies).otherwise(1)
     distinct = prices_of(spark, [bar("A", 0, 1.0, loaded=20), bar("A", 0, 2.0), bar("A", 1, 3.0)])
     prices = distinct.select("*", F.explode(F.array_repeat(F.lit(0), repeats))).drop("col")
-    numbered = number_rows(StockSplit.of(prices))
+    numbered = number_rows(StockSplit.of(prices)).rows()
     spans = numbered.groupBy("close_price", "day_order").agg(
         F.min("date_order").alias("first"), F.max("date_order").alias("last"), F.count_distinct("date_order").alias("n")
     )

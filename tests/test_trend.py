@@ -128,8 +128,7 @@ def test_a_stock_at_exactly_the_price_limit_is_in_both_portfolios(spark):
     steady = dict(num_records=100, r_squared=0.9, coef=0.05, wt_coef=0.045, end_price=200.0)
     changes = {"A": {}, "falling": {"coef": -1.0}, "short": {"num_records": 99}, "still": {}}
     fits = table(spark, schemas.HISTORY_FITS, [steady | {"stock": name} | change for name, change in changes.items()])
-    returns = [dict(stock=name, recent_mean_return=0.01) for name in ("A", "falling", "short")]
-    momentum = table(spark, schemas.PRICE_INDICATORS, returns).select("stock", "recent_mean_return")
-    whole = screens.whole_share_portfolio(fits, momentum)
+    prices = prices_of(spark, *(series(name, [1.0, 1.0 if name == "still" else 2.0]) for name in changes))
+    whole = screens.whole_share_portfolio(fits, prices)
     assert values(whole, "rank_no", "stock", "has_momentum") == [(1, "A", True), (2, "still", False)]
-    assert values(screens.fractional_portfolio(fits, momentum), "stock") == ["A", "falling"]
+    assert values(screens.fractional_portfolio(fits, prices), "stock") == ["A", "falling"]
