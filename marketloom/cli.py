@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 from marketloom import schemas
 from marketloom.jobs import nightly, prices, research
 from marketloom.jobs.catch_up import catch_up
-from marketloom.jobs.tickers import current_tickers, refresh_tickers
+from marketloom.jobs.tickers import refresh_tickers
 from marketloom.jobs.trend import run_trend
 from marketloom.market import EXCHANGES, past_trend_windows, run_times, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
+from marketloom.operators.filters import filter_dates
 from marketloom.plans.catalog import reports
 from marketloom.session import build_session
 from marketloom.sources import tables
@@ -53,7 +54,7 @@ def _import_history(store: Store, inputs: Inputs) -> None:
 
 def _backfill(store: Store, inputs: Inputs, run_time: datetime, exchanges: Sequence[str], start: date | None) -> None:
     """Append every landed bar that the history lacks."""
-    prices.backfill(store, inputs.feed, current_tickers(store, inputs), run_time, exchanges, start)
+    prices.backfill(store, inputs.feed, inputs.tickers, run_time, exchanges, start)
 
 
 def _nightly(store: Store, inputs: Inputs, run_time: datetime, min_rows: int) -> None:
@@ -64,30 +65,27 @@ def _nightly(store: Store, inputs: Inputs, run_time: datetime, min_rows: int) ->
 def _catch_up(store: Store, inputs: Inputs, first: date, last: date) -> None:
     """Make up for the price loads of missed nights."""
     nights = run_times(first, last)
-    catch_up(store, inputs.feed, current_tickers(store, inputs), nights).show(len(nights))
+    catch_up(store, inputs.feed, inputs.tickers, nights).show(len(nights))
 
 
 def _merge(store: Store, inputs: Inputs) -> None:
     """Merge the feed into the history that has one row per stock and date."""
-    prices.merge_feed(store, prices.read_history(store), inputs.feed, current_tickers(store, inputs))
+    prices.merge_feed(store, inputs.prices, inputs.feed, inputs.tickers)
 
 
 def _trend(store: Store, inputs: Inputs, as_of: date, min_rows: int) -> None:
     """Run the trend model for one night."""
-    window = trend_window(as_of)
-    history = prices.read_history(store, window.first_day, window.last_day)
-    run_trend(store, history, current_tickers(store, inputs), [window], min_rows)
+    run_trend(store, inputs.prices, inputs.tickers, [trend_window(as_of)], min_rows)
 
 
 def _trend_backfill(store: Store, inputs: Inputs, first: date, last: date, min_rows: int) -> None:
     """Rebuild the trend runs of past nights."""
-    windows = past_trend_windows(first, last)
-    run_trend(store, prices.read_history(store, end=last), current_tickers(store, inputs), windows, min_rows)
+    run_trend(store, inputs.prices, inputs.tickers, past_trend_windows(first, last), min_rows)
 
 
 def _research(store: Store, inputs: Inputs, as_of: date, start: date | None) -> None:
     """Rebuild the price panel, the indicators and the rating outcomes."""
-    history = prices.read_history(store, start, as_of)
+    history = filter_dates(inputs.prices, start, as_of)
     research.refresh_price_panel(store, history, as_of)
     research.refresh_indicators(store, history)
     research.refresh_outcomes(store, inputs.ratings, history)
@@ -96,13 +94,13 @@ def _research(store: Store, inputs: Inputs, as_of: date, start: date | None) ->
 def _stream_prices(store: Store, inputs: Inputs, landing: str, every: str | None) -> None:
     """Append bars to the history as they land."""
     feed = read_landing(store.spark, landing, schemas.PRICE_FEED)
-    stream_price_load(store, feed, current_tickers(store, inputs), every).awaitTermination()
+    stream_price_load(store, feed, inputs.tickers, every).awaitTermination()
 
 
 def _stream_trend(store: Store, inputs: Inputs, landing: str, min_rows: int, every: str | None) -> None:
     """Append bars as they land, and refit the trend model after each load."""
     feed = read_landing(store.spark, landing, schemas.PRICE_FEED)
-    stream_trend_refresh(store, feed, current_tickers(store, inputs), min_rows, every).awaitTermination()
+    stream_trend_refresh(store, feed, inputs.tickers, min_rows, every).awaitTermination()
 
 
 def _stream_completeness(store: Store, inputs: Inputs, landing: str, every: str | None) -> None:
@@ -117,6 +115,13 @@ def _stream_consensus(store: Store, inputs: Inputs, landing: str, every: str | N
     summaries.stream_monthly_consensus(store, ratings, every).awaitTermination()
 
 
+def _superseded(store: Store, inputs: Inputs) -> None:
+    """List the store's folders that are no longer read."""
+    for table in (value for value in vars(tables).values() if isinstance(value, Table)):
+        for folder in store.superseded(table):
+            print(folder)
+
+
 JOBS = {
     "tickers": _tickers,
     "import-history": _import_history,
@@ -131,6 +136,7 @@ JOBS = {
     "stream-trend": _stream_trend,
     "stream-completeness": _stream_completeness,
     "stream-consensus": _stream_consensus,
+    "superseded": _superseded,
 }
 
 
@@ -141,18 +147,18 @@ def _options_of(function: Callable) -> list[str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="marketloom", description="Equity market analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    with_data, with_store = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    with_data = ArgumentParser(add_help=False)
     with_data.add_argument("--data", required=True, help="the folder of input tables")
-    with_store.add_argument("--store", required=True, help="the folder of the tables that the jobs keep")
+    with_store = ArgumentParser(add_help=False, parents=[with_data])
+    with_store.add_argument("--store", help="where the jobs keep their tables; default: DATA/store")
 
     commands.add_parser("list", help="List the reports.")
-    commands.add_parser("superseded", parents=[with_store], help="List the store's folders that are no longer read.")
     report = commands.add_parser("report", parents=[with_data], help="Show the top of a report, or save all of it.")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE", help="override the defaults")
     report.add_argument("--out", help="a new folder to save the report in, as Parquet")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[with_data, with_store], help=job.__doc__)
+        command = commands.add_parser(name, parents=[with_store], help=job.__doc__)
         for option in _options_of(job):
             command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
         command.set_defaults(run_time=datetime.now(UTC))
@@ -197,11 +203,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}({', '.join(_options_of(report))}): {report.__doc__}")
     elif args.command == "report":
         _run_report(parser, args)
-    elif args.command == "superseded":
-        store = Store(_session(), args.store)
-        for table in (value for value in vars(tables).values() if isinstance(value, Table)):
-            for folder in store.superseded(table):
-                print(folder)
     else:
-        spark, job = _session(), JOBS[args.command]
-        job(Store(spark, args.store), Inputs(spark, args.data), *(getattr(args, name) for name in _options_of(job)))
+        inputs, job = Inputs(_session(), args.data, args.store), JOBS[args.command]
+        job(inputs.store, inputs, *(getattr(args, name) for name in _options_of(job)))

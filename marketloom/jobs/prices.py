@@ -22,7 +22,7 @@ from marketloom.operators.profiling import distinct_by_group
 from marketloom.operators.shaping import tag_and_stamp
 from marketloom.sources import tables
 from marketloom.sources.feed import ingest_prices
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialized
 from marketloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,12 @@ class LoadReport:
 
 
 def start_history(store: Store, prices: DataFrame) -> None:
-    """Import existing prices as the start of the history, unless the store has one already."""
+    """Import existing prices as the start of the history, unless the store has one already.
+
+    A history that grew by appending lies roughly in date order, so it is copied without a shuffle.
+    """
     if not store.is_written(tables.PRICES):
-        store.write(tables.PRICES, prices, IMPORT_LABEL)
+        store.write(tables.PRICES, prices, IMPORT_LABEL, clustered=True)
 
 
 def read_history(store: Store, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -95,10 +98,9 @@ def incremental_load(store: Store, feed: DataFrame, tickers: DataFrame, run_time
 
 def append_unseen(store: Store, bars: DataFrame) -> None:
     """Append the bars whose stock and date aren't stored yet, however old. Only their months are read."""
-    bars = materialize(bars, store.spark)
-    months = tables.PRICES.partitions_of(bars)
-    stored = store.read(tables.PRICES, months).select(*BAR_KEY).distinct()
-    store.write(tables.PRICES, bars.join(stored, list(BAR_KEY), "left_anti"))
+    with materialized(store.spark, bars) as landed:
+        stored = store.read(tables.PRICES, tables.PRICES.partitions_of(landed)).select(*BAR_KEY).distinct()
+        store.write(tables.PRICES, landed.join(stored, list(BAR_KEY), "left_anti"))
 
 
 def backfill(
@@ -125,8 +127,8 @@ def merge_feed(store: Store, prices: DataFrame, feed: DataFrame, tickers: DataFr
     table, bars = tables.MERGED_PRICES, ingest_prices(feed, tickers)
     if not store.is_written(table):
         return store.save(table, merge_bars(prices, bars))
-    bars = materialize(bars)
-    touched = table.partitions_of(bars)
-    store.write(table, merge_bars(store.read(table, touched).select(bars.columns), bars))
+    with materialized(store.spark, bars) as landed:
+        touched = table.partitions_of(landed)
+        store.write(table, merge_bars(store.read(table, touched).select(landed.columns), landed))
     untouched = store.read(table, set(store.partitions(table)) - touched)
     return store.read(table, touched).unionByName(untouched.withColumn("merge_action", F.lit("kept")))

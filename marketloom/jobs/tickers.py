@@ -10,7 +10,6 @@ from marketloom.jobs.checks import require_equal
 from marketloom.operators.profiling import grain_check
 from marketloom.sources import tables
 from marketloom.sources.files import read_csv, write_csv
-from marketloom.sources.inputs import Inputs
 from marketloom.sources.listings import MIN_MARKET_CAP, ticker_universe
 from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
@@ -33,8 +32,3 @@ def refresh_tickers(store: Store, lines: DataFrame, min_market_cap: float = MIN_
     require_equal(grain.num_rows, grain.num_keys, "ticker rows, one per symbol")
     log.info("Exported %d tickers to %s", grain.num_rows, export)
     return store.save(tables.TICKERS, combined)
-
-
-def current_tickers(store: Store, inputs: Inputs) -> DataFrame:
-    """The store's own ticker table once it has been built, and the one among the inputs until then."""
-    return store.read(tables.TICKERS) if store.is_written(tables.TICKERS) else inputs.tickers

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -36,12 +37,16 @@ def complete_windows(prices: DataFrame, windows: Sequence[TrendWindow], min_rows
     return passed
 
 
+def _label(window: TrendWindow) -> str:
+    return f"run-{tables.run_partition(window.model_date)}"
+
+
 def _clean(prices: DataFrame, tickers: DataFrame, window: TrendWindow) -> DataFrame:
     return clean_prices(filter_dates(prices, window.first_day, window.last_day), tickers)
 
 
 def _store_run(store: Store, clean: DataFrame, window: TrendWindow) -> None:
-    store.write(tables.TREND_RUNS, trend_report(clean, window.model_date), one_partition=True)
+    store.write(tables.TREND_RUNS, trend_report(clean, window.model_date), clustered=True)
 
 
 def save_clean_window(
@@ -50,13 +55,13 @@ def save_clean_window(
     """Replace the cleaned window if the gate passes, and tell whether it did."""
     passed = bool(complete_windows(prices, [window], min_rows))
     if passed:
-        store.write(tables.CLEAN_PRICES, _clean(prices, tickers, window), tables.run_partition(window.model_date))
+        store.write(tables.CLEAN_PRICES, _clean(prices, tickers, window), _label(window))
     return passed
 
 
 def fit_clean_window(store: Store, window: TrendWindow) -> None:
     """Store the run of the saved window. One left by another night is refused: it would pass for new."""
-    if store.labels(tables.CLEAN_PRICES)[-1:] != [tables.run_partition(window.model_date)]:
+    if store.labels(tables.CLEAN_PRICES)[-1:] != [_label(window)]:
         raise FileNotFoundError(f"The saved window is not the one of {window.model_date}.")
     _store_run(store, store.read(tables.CLEAN_PRICES), window)
 
@@ -72,7 +77,7 @@ def run_trend(
 
     A run replaces an earlier one of the same time and leaves all others as they are.
     """
-    passed = complete_windows(prices, windows, min_rows)
+    passed = complete_windows(prices, sorted(set(windows)), min_rows)
     if len(passed) == 1:
         _store_run(store, _clean(prices, tickers, passed[0]), passed[0])
     elif passed:
@@ -86,6 +91,7 @@ def read_runs(store: Store, windows: Sequence[TrendWindow]) -> DataFrame:
     return store.read(tables.TREND_RUNS, wanted)
 
 
-def read_latest_run(store: Store) -> DataFrame:
-    """The most recent stored run, without reading the others."""
-    return store.read(tables.TREND_RUNS, store.partitions(tables.TREND_RUNS)[-1:])
+def read_latest_run(store: Store, night: date | None = None) -> DataFrame:
+    """The most recent stored run, or the most recent one of a UTC day, without reading the others."""
+    runs = [run for run in store.partitions(tables.TREND_RUNS) if night in (None, tables.run_day(run))]
+    return store.read(tables.TREND_RUNS, runs[-1:])

@@ -22,9 +22,6 @@ def by_date() -> WindowSpec:
 def daily_bars(prices: DataFrame, *columns: str) -> DataFrame:
     """One row per stock and trade date, with `columns` from the row that was loaded last."""
     versions = prices.select(*BAR_KEY, *dict.fromkeys([*columns, "refresh_date"]))
-    if "se" in columns:
-        # Picking a text forces Spark to sort, so the raw rows are first reduced with the text as a key.
-        versions = latest_per_key(versions, [*BAR_KEY, "se"], "refresh_date").repartition("stock")
     return latest_per_key(versions, BAR_KEY, "refresh_date").select(*BAR_KEY, *columns)
 
 

@@ -55,7 +55,7 @@ def daily_coverage(rows: DataFrame, date_column: str = "trade_date") -> DataFram
     return counts.withColumn("has_repeats", F.col("num_records") != F.col("num_stocks"))
 
 
-def approx_daily_coverage(prices: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_daily_coverage(prices: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Rows and estimated stocks per day and exchange. Only fixed-size sketches are shuffled."""
     return prices.groupBy("trade_date", "se").agg(
         F.count("*").alias("num_records"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketloom.functions.dates import instant
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def normalize_headers(rows: DataFrame, space: str = "") -> DataFrame:
     """Remove percent signs from the column names, and replace their inner spaces with `space`."""
@@ -38,10 +41,18 @@ def long_form(rows: DataFrame, ids: Sequence[str], measures: Sequence[str], name
     return rows.unpivot(list(ids), list(measures), name, value)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: Callable) -> DataFrame:
-    # An aggregate per column, unlike one over a struct, stays a hash aggregate when the columns are numbers.
-    picked = (pick(name, order).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*picked).select(rows.columns)
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: str, highest: bool) -> DataFrame:
+    """Numbers and times are picked by a hash aggregate. Text would make that a slow sort aggregate, so it is
+    picked by rank instead, which Spark also cuts to one row per key in every task before the shuffle.
+    """
+    others = [field for field in rows.schema if field.name not in keys]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in others):
+        pick = F.max_by if highest else F.min_by
+        picked = rows.groupBy(*keys).agg(*(pick(field.name, order).alias(field.name) for field in others))
+    else:
+        best_first = Window.partitionBy(*keys).orderBy(F.desc(order) if highest else F.asc(order))
+        picked = rows.withColumn("version_no", F.row_number().over(best_first)).where(F.col("version_no") == 1)
+    return picked.select(rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -49,9 +60,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
     Every task reduces its own rows before the shuffle, so the size of a key doesn't matter.
     """
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, highest=True)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the lowest `order`. Rows that tie on it must be copies."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, highest=False)

@@ -11,6 +11,7 @@ from marketloom.operators import accuracy, distribution, outcomes
 from marketloom.operators.significance import anova, tukey_hsd
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import RATING_YEAR
+from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
@@ -21,7 +22,10 @@ _GRADE_PAIR = {"group_1": "grade_1", "group_2": "grade_2"}
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's stored outcomes table, or outcomes computed afresh if it keeps none."""
     data = Inputs(spark, data_dir)
+    if data.store.is_written(tables.RATING_OUTCOMES):
+        return data.store.read(tables.RATING_OUTCOMES)
     return outcomes.rating_outcomes(data.ratings, data.prices)
 
 

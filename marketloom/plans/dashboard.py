@@ -1,13 +1,14 @@
-"""What a screener dashboard shows, served from the two latest stored trend runs."""
+"""What a screener dashboard shows, served from stored trend runs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.jobs.research import export_json, refresh_price_panel
-from marketloom.jobs.trend import read_latest_run, read_runs, run_trend
+from marketloom.jobs.research import export_json, read_stock_panel, refresh_price_panel
+from marketloom.jobs.trend import read_latest_run, run_trend
 from marketloom.market import trend_window
 from marketloom.operators import dashboard
 from marketloom.operators.consensus import monthly_consensus
@@ -20,12 +21,13 @@ from marketloom.sources.inputs import Inputs
 from marketloom.sources.payloads import ingest_attributes, ingest_holders
 from marketloom.sources.store import Store
 
-_RUNS = (trend_window(PREVIOUS_RUN), trend_window(AS_OF))
 
-
-def _store_with_runs(data: Inputs) -> Store:
+def _store_with_runs(data: Inputs, nights: Sequence[date] = (PREVIOUS_RUN, AS_OF)) -> Store:
+    """The market's own store if it holds trend runs; otherwise a temporary one with those of `nights`."""
+    if data.store.is_written(tables.TREND_RUNS):
+        return data.store
     store = Store.temporary(data.spark)
-    run_trend(store, data.prices, data.tickers, _RUNS, SMALL_MARKET_MIN_ROWS)
+    run_trend(store, data.prices, data.tickers, [trend_window(night) for night in nights], SMALL_MARKET_MIN_ROWS)
     return store
 
 
@@ -71,10 +73,12 @@ def scatter_classes(spark: SparkSession, data_dir: str, picked: str = BENCHMARK)
     return dashboard.scatter_classes(_latest_run(spark, data_dir), picked)
 
 
-def screener_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stocks that entered, left or stayed in the screener between the last two runs."""
-    store = _store_with_runs(Inputs(spark, data_dir))
-    return dashboard.screener_changes(*(read_runs(store, [run]) for run in _RUNS))
+def screener_changes(
+    spark: SparkSession, data_dir: str, previous: date = PREVIOUS_RUN, latest: date = AS_OF
+) -> DataFrame:
+    """The stocks that entered, left or stayed in the screener between the runs of two nights."""
+    store = _store_with_runs(Inputs(spark, data_dir), (previous, latest))
+    return dashboard.screener_changes(read_latest_run(store, previous), read_latest_run(store, latest))
 
 
 def screener_analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +98,11 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.freshness(_store_with_runs(data).read(tables.TREND_RUNS), data.prices)
 
 
-def price_panel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every stock's last 360 days of closes with chart labels, and the 60-day part marked."""
-    return refresh_price_panel(Store.temporary(spark), Inputs(spark, data_dir).prices, as_of)
+def price_panel(spark: SparkSession, data_dir: str, as_of: date = AS_OF, stock: str | None = None) -> DataFrame:
+    """The last 360 days of closes with chart labels and the 60-day part marked, for every stock or just one."""
+    store = Store.temporary(spark)
+    panel = refresh_price_panel(store, Inputs(spark, data_dir).prices, as_of)
+    return panel if stock is None else read_stock_panel(store, stock)
 
 
 def price_json_roundtrip(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

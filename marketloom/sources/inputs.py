@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import schemas
+from marketloom.sources import tables
+from marketloom.sources.store import Store
 
 INPUT_SCHEMAS = {
     "price_history": schemas.PRICE_HISTORY,
@@ -22,16 +24,28 @@ INPUT_SCHEMAS = {
     "analyst_ratings": schemas.RATINGS,
     "index_members": schemas.INDEX_MEMBERS,
 }
+# Inputs that only stand in until the jobs keep the table themselves.
+_TAKEN_OVER_BY = {"price_history": tables.PRICES, "tickers": tables.TICKERS}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or directory, `<name>.parquet`, per input table."""
+    """A market's folder, with one Parquet file or directory, `<name>.parquet`, per input table.
+
+    The jobs keep their tables in its `store` subfolder, unless `store_folder` names another place.
+    """
 
     spark: SparkSession
     folder: str
+    store_folder: str | None = None
+
+    @property
+    def store(self) -> Store:
+        return Store(self.spark, self.store_folder or f"{self.folder}/store")
 
     def table(self, name: str) -> DataFrame:
+        if name in _TAKEN_OVER_BY and self.store.is_written(_TAKEN_OVER_BY[name]):
+            return self.store.read(_TAKEN_OVER_BY[name])
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @contextmanager

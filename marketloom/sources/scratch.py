@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources import folders
+from marketloom.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,15 +24,27 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    return folders.make_temporary(spark, _shared_root(spark), f"marketloom-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, _shared_root(spark)).path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts the lineage and gives Spark its true size.
+def _stored_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
-    Pass `spark` to go on in another session: that of a streaming batch runs without adaptive execution.
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts the lineage and gives Spark its true size."""
+    return _stored_in(scratch_folder(rows.sparkSession), rows, rows.sparkSession)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs for weeks piles nothing up.
+
+    The table is read in `spark`, because the session of a streaming batch runs without adaptive execution.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    try:
+        yield _stored_in(folder.path, rows, spark)
+    finally:
+        folder.discard()

@@ -33,24 +33,24 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `partition` gives each row's partition as text that sorts in time order."""
+    """A stored table. `partition` gives each row's partition as a number that grows with time."""
 
     name: str
     schema: StructType
     mode: Mode = Mode.REPLACE
     partition: Callable[[], Column] | None = None
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows would be written to."""
-        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+        return {number for (number,) in rows.select(self.partition()).distinct().collect()}
 
 
 def _label_of(write: str) -> str:
     return basename(write).split(".")[1]
 
 
-def _partition_of(folder: str) -> str:
-    return basename(folder).removeprefix(f"{PARTITION}=")
+def _partition_of(folder: str) -> int:
+    return int(basename(folder).removeprefix(f"{PARTITION}="))
 
 
 @dataclass(frozen=True)
@@ -63,16 +63,16 @@ class Store:
         """An empty store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def write(self, table: Table, rows: DataFrame, label: str = "write", one_partition: bool = False) -> None:
+    def write(self, table: Table, rows: DataFrame, label: str = "write", clustered: bool = False) -> None:
         """Write rows in the table's mode. Columns are matched by name; those left out read back as null.
 
-        Rows are first gathered into a few well-sized files per partition. Say `one_partition` to save that
-        shuffle when all of them belong to the same one.
+        Rows are first gathered into a few well-sized files per partition. Say `clustered` to save that
+        shuffle when each task's rows fall in few partitions anyway.
         """
         rows = rows.to(StructType([table.schema[name] for name in rows.columns]))
         if table.partition:
             rows = rows.withColumn(PARTITION, table.partition())
-            rows = rows if one_partition else rows.hint("rebalance", PARTITION)
+            rows = rows if clustered else rows.hint("rebalance", PARTITION)
         finished = self._finished_writes(table)
         number = int(basename(finished[-1]).split(".")[0]) + 1 if finished else 1
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
@@ -81,7 +81,7 @@ class Store:
         )
 
     def read(
-        self, table: Table, partitions: Collection[str] | None = None, except_label: str | None = None
+        self, table: Table, partitions: Collection[int] | None = None, except_label: str | None = None
     ) -> DataFrame:
         """The table's rows as of now, or those of some partitions. An unwritten table is empty."""
         current = self._current_folders(table, except_label)
@@ -103,7 +103,7 @@ class Store:
     def is_written(self, table: Table) -> bool:
         return bool(self._finished_writes(table))
 
-    def partitions(self, table: Table, except_label: str | None = None) -> list[str]:
+    def partitions(self, table: Table, except_label: str | None = None) -> list[int]:
         """The partitions that hold rows, oldest first."""
         return sorted({_partition_of(folder) for folder in self._current_folders(table, except_label)})
 

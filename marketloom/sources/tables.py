@@ -9,29 +9,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketloom import schemas
-from marketloom.functions.dates import date_text, month_start, utc_clock
+from marketloom.functions.dates import utc_clock
 from marketloom.market import in_utc
 from marketloom.sources.store import Mode, Table
 
+_RUN_FORMAT = "%Y%m%d%H%M%S"
+
 
 def _by_month(column: str) -> Callable[[], Column]:
-    return lambda: date_text(month_start(F.col(column)))
+    return lambda: F.year(column) * 100 + F.month(column)
 
 
-def month_partition(day: date) -> str:
-    """The monthly partition that holds this day."""
-    return day.replace(day=1).isoformat()
+def month_partition(day: date) -> int:
+    """The monthly partition that holds this day, such as 202203."""
+    return day.year * 100 + day.month
 
 
 def _by_run() -> Column:
-    clock = F.struct(utc_clock(F.col("model_date")))
-    # Unlike `date_format`, this formats a clock time without passing it through the session's zone.
-    return F.to_csv(clock, {"timestampNTZFormat": "yyyyMMdd'T'HHmmssSSSSSS"})
+    clock, number = utc_clock(F.col("model_date")), F.lit(0).cast("bigint")
+    for part in (F.year, F.month, F.day, F.hour, F.minute, F.second):
+        number = number * 100 + part(clock)
+    return number
+
+
+def run_partition(run_time: datetime) -> int:
+    """The partition that holds the trend run of this second, such as 20220305013000."""
+    return int(in_utc(run_time).strftime(_RUN_FORMAT))
 
 
-def run_partition(run_time: datetime) -> str:
-    """The partition that holds the trend run of this time."""
-    return in_utc(run_time).strftime("%Y%m%dT%H%M%S%f")
+def run_day(partition: int) -> date:
+    """The UTC day of the trend run in this partition."""
+    return datetime.strptime(str(partition), _RUN_FORMAT).date()
 
 
 TICKERS = Table("tickers", schemas.TICKERS)

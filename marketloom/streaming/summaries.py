@@ -7,8 +7,9 @@ watermark: state grows by one small row per distinct key, and a large deployment
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,22 +18,30 @@ from marketloom.functions.dates import market_clock
 from marketloom.operators.consensus import CONSENSUS_KEY, aggregate_months, score_ratings
 from marketloom.operators.shaping import union_all
 from marketloom.sources import tables
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialized
 from marketloom.sources.store import Store, Table
 from marketloom.streaming.landing import start_stream
 
 
 def _first_sightings(rows: DataFrame, keys: Sequence[str], column: str, flag: str) -> DataFrame:
     """One row with `flag` set each time a key meets a value of `column` for the first time."""
-    return rows.select(*keys, column).dropna().dropDuplicates().select(*keys, F.lit(True).alias(flag))
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # A stream's `dropDuplicates` shuffles every row, which would send all copies of one to the same task.
+    sightings = rows.select(*keys, column).dropna()
+    thinned = sightings.mapInArrow(without_repeats, sightings.schema)
+    return thinned.dropDuplicates().select(*keys, F.lit(True).alias(flag))
 
 
 def upsert(store: Store, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
     """Insert or replace rows by key, rewriting only the partitions that they fall in."""
-    changes = materialize(changes, store.spark)
-    if touched := table.partitions_of(changes):
-        unchanged = store.read(table, touched).join(changes, list(keys), "left_anti")
-        store.write(table, changes.unionByName(unchanged))
+    with materialized(store.spark, changes) as changed:
+        if touched := table.partitions_of(changed):
+            unchanged = store.read(table, touched).join(changed, list(keys), "left_anti")
+            store.write(table, changed.unionByName(unchanged))
 
 
 def feed_completeness(feed: DataFrame) -> DataFrame:

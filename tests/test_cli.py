@@ -1,8 +1,13 @@
+from datetime import date
+
 import pytest
 
 from marketloom.cli import main
+from marketloom.plans import backtest, dashboard
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
+from tests import markets
+from tests.rows import at, values
 
 
 def test_reports_are_listed_with_their_parameters(capsys):
@@ -45,10 +50,20 @@ def test_the_batch_jobs_build_up_a_store(store, run, capsys):
     assert len(store.partitions(tables.TREND_RUNS)) == 4
     run("tickers")
     capsys.readouterr()
-    main(["superseded", "--store", store.root])
+    run("superseded")
     assert ["/tickers/0000000001." in line for line in capsys.readouterr().out.split()] == [True]
 
 
+def test_reports_read_what_the_jobs_have_stored_beside_the_inputs(spark, tmp_path):
+    market = markets.write_market(tmp_path, **markets.unruly_market(seed=1))
+    night = "nightly --run-time 2022-03-05T01:42 --min-rows 5"
+    for command in ("import-history", night, "research --as-of 2021-03-01"):
+        main([*command.split(), "--data", market])
+    fresh = values(dashboard.data_freshness(spark, market), "model_date", "latest_price_date")
+    assert fresh == [(at(date(2022, 3, 5), 1, 42), date(2022, 3, 3))]
+    assert max(values(backtest.monthly_accuracy(spark, market), "recom_month")) <= date(2021, 3, 1)
+
+
 def test_the_streaming_jobs_catch_up_and_stop(spark, store, run, tiny_market, tmp_path):
     data = Inputs(spark, tiny_market)
     data.feed.write.parquet(f"{tmp_path}/feed")

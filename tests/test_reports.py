@@ -1,11 +1,14 @@
 """Every report against the SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketloom.plans.catalog import reports
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 from tests.statements import STATEMENTS
 
+MARKETS = ("sample_market", "unruly_market", "empty_market")
 WITHOUT_STATEMENT = [report for report in reports().values() if report not in STATEMENTS]
 
 
@@ -13,11 +16,26 @@ def name_of(report):
     return report.__name__
 
 
-@pytest.mark.parametrize("market", ["sample_market", "unruly_market", "empty_market"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected reports and their statements, run several at a time: one alone leaves most cores idle."""
+
+    def run(report, data_dir):
+        return report(spark, data_dir).toArrow(), run_sql(STATEMENTS[report], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["report"], case["market"]): pool.submit(run, case["report"], request.getfixturevalue(case["market"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("market", MARKETS)
 @pytest.mark.parametrize("report", STATEMENTS, ids=name_of)
-def test_report_matches_its_statement(spark, request, report, market):
-    data_dir = request.getfixturevalue(market)
-    assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir)
+def test_report_matches_its_statement(results, report, market):
+    assert_same_table(*results[report, market].result())
 
 
 @pytest.mark.parametrize("report", WITHOUT_STATEMENT, ids=name_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.market import past_trend_windows
 from marketloom.operators import skew
-from marketloom.operators.bars import COPIES_PER_CHUNK, number_rows
+from marketloom.operators.bars import COPIES_PER_CHUNK, daily_bars, number_rows
 from marketloom.operators.cleaning import clean_prices
 from marketloom.operators.consensus import ratings_in_months
 from marketloom.operators.filters import trailing_days
@@ -142,6 +142,11 @@ def test_nothing_is_gathered_or_crossed(spark, tiny_market, as_if_large, capsys,
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|high_price", plan)
 
 
-def test_a_report_s_filters_reach_the_ratings_scan(spark, tiny_market, capsys):
+@pytest.mark.parametrize("column, reduction", [("close_price", "partial_max_by"), ("se", "row_number(), 1, Partial")])
+def test_rows_are_reduced_to_bars_before_the_shuffle(spark, tiny_market, capsys, column, reduction):
+    assert reduction in plan_of(daily_bars(Inputs(spark, tiny_market).prices, column), capsys)
+
+
+def test_report_filters_reach_the_ratings_scan(spark, tiny_market, capsys):
     assert "GreaterThanOrEqual(recom_date,2021-01-01" in plan_of(backtest.most_bought(spark, tiny_market), capsys)
     assert "EqualTo(to_grade,Sell)" in plan_of(backtest.sell_accuracy_by_firm(spark, tiny_market), capsys)

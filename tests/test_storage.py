@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketloom.jobs import research
-from marketloom.sources import folders, tables
+from marketloom.sources import tables
 from marketloom.sources.database import Database
 from marketloom.sources.files import write_csv
-from marketloom.sources.scratch import materialize, scratch_folder
+from marketloom.sources.scratch import materialize, materialized, scratch_folder
 from tests.rows import bar, on, prices_of, series, ticker, tickers_of, values
 
 
@@ -29,7 +29,7 @@ def test_replacing_a_partition_leaves_the_others(spark, store):
     store.write(table, prices_of(spark, [bar("A", 0, 1.0), bar("A", 40, 2.0)]))
     store.write(table, prices_of(spark, [bar("B", 41, 3.0)]))
     assert values(store.read(table), "close_price") == [1.0, 3.0]
-    assert store.partitions(table) == ["2022-01-01", "2022-02-01"]
+    assert store.partitions(table) == [202201, 202202]
     assert store.superseded(table) == []
 
 
@@ -54,7 +54,8 @@ def test_a_write_without_its_marker_is_invisible(spark, store):
 
 
 def test_csv_keeps_awkward_text(spark, store):
-    names = [None, "", " padded ", 'a "b", c', "back\\", "two\nlines", "null", "#", '"', "𠮷"]
+    names = [None, "", " padded ", 'a "b", c', "back\\", "null", "#", '"', "𠮷", "\t"]
+    names += ["a\nb", "a\r\nb", "a\rb", "a\0b", "\ufeffa", '""', "x" * 50_000]
     rows = tickers_of(spark, *(ticker(f"#{n}", company_name=name, last_sale=0.1 + n) for n, name in enumerate(names)))
     assert values(research.export_csv(store, "names", rows)) == values(rows)
 
@@ -90,9 +91,12 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        folders.make_temporary(spark, str(tmp_path.parent), tmp_path.name)
+def test_a_block_gives_back_its_own_scratch_table_only(spark):
+    kept, root = materialize(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with materialized(spark, kept) as copy:
+        assert copy.count() == 3 and len(set(root.iterdir()) - before) == 1
+    assert set(root.iterdir()) == before and kept.count() == 3
 
 
 def test_database_options_batch_rows_and_hide_the_login():
