@@ -18,7 +18,7 @@ from marketloom.jobs.tickers import refresh_tickers
 from marketloom.jobs.trend import run_trend
 from marketloom.market import EXCHANGES, past_trend_windows, run_times, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
-from marketloom.operators.filters import filter_dates
+from marketloom.operators.filters import filter_dates, sample_tickers
 from marketloom.plans.catalog import reports
 from marketloom.session import build_session
 from marketloom.sources import tables
@@ -37,6 +37,7 @@ JOB_OPTIONS = {
     "last": {"type": date.fromisoformat, "required": True, "help": "the last night"},
     "start": {"type": date.fromisoformat, "help": "ignore earlier trade dates"},
     "exchanges": {"nargs": "+", "default": EXCHANGES, "help": "the exchanges to load"},
+    "sample": {"type": int, "help": "load only this many random symbols, as a trial"},
     "landing": {"required": True, "help": "the folder in which Parquet files land"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
@@ -49,12 +50,15 @@ def _tickers(store: Store, inputs: Inputs) -> None:
 
 def _import_history(store: Store, inputs: Inputs) -> None:
     """Start the store's price history from existing prices."""
-    prices.start_history(store, inputs.prices)
+    prices.start_history(store, inputs.delivered("price_history"))
 
 
-def _backfill(store: Store, inputs: Inputs, run_time: datetime, exchanges: Sequence[str], start: date | None) -> None:
+def _backfill(
+    store: Store, inputs: Inputs, run_time: datetime, exchanges: Sequence[str], start: date | None, sample: int | None
+) -> None:
     """Append every landed bar that the history lacks."""
-    prices.backfill(store, inputs.feed, inputs.tickers, run_time, exchanges, start)
+    tickers = inputs.tickers if sample is None else sample_tickers(inputs.tickers, sample, seed=0)
+    prices.backfill(store, inputs.feed, tickers, run_time, exchanges, start)
 
 
 def _nightly(store: Store, inputs: Inputs, run_time: datetime, min_rows: int) -> None:

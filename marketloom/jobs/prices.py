@@ -45,12 +45,15 @@ class LoadReport:
 
 
 def start_history(store: Store, prices: DataFrame) -> None:
-    """Import existing prices as the start of the history, unless the store has one already.
+    """Import existing prices into the history, unless that has been done already.
 
     A history that grew by appending lies roughly in date order, so it is copied without a shuffle.
     """
-    if not store.is_written(tables.PRICES):
+    if IMPORT_LABEL in store.labels(tables.PRICES):
+        log.info("The history has been imported before")
+    else:
         store.write(tables.PRICES, prices, IMPORT_LABEL, clustered=True)
+        log.info("Imported the history into %s", store.root)
 
 
 def read_history(store: Store, start: date | None = None, end: date | None = None) -> DataFrame:

@@ -47,6 +47,7 @@ def _clean(prices: DataFrame, tickers: DataFrame, window: TrendWindow) -> DataFr
 
 def _store_run(store: Store, clean: DataFrame, window: TrendWindow) -> None:
     store.write(tables.TREND_RUNS, trend_report(clean, window.model_date), clustered=True)
+    log.info("Stored the trend run of %s", window.model_date)
 
 
 def save_clean_window(
@@ -82,6 +83,7 @@ def run_trend(
         _store_run(store, _clean(prices, tickers, passed[0]), passed[0])
     elif passed:
         store.write(tables.TREND_RUNS, trend_reports(prices, tickers, passed))
+        log.info("Stored %d trend runs, the last of %s", len(passed), passed[-1].model_date)
     return read_runs(store, passed)
 
 

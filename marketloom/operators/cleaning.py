@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.dates import day
-from marketloom.functions.numeric import holds
 from marketloom.market import TREND_DAYS
 from marketloom.operators.bars import number_rows
-from marketloom.operators.filters import latest_date
+from marketloom.operators.filters import latest_date, trailing_days
 from marketloom.operators.joins import enrich_with_tickers
-from marketloom.operators.skew import HOT_ROWS, StockSplit
+from marketloom.operators.skew import HOT_ROWS, StockSplit, fits_broadcast, hot_among
+from marketloom.sources.scratch import materialize
 
 # A fully loaded trading day has more rows than this.
 PRODUCTION_MIN_ROWS = 5000
@@ -34,63 +34,70 @@ def completeness_gate(prices: DataFrame, thresholds: Sequence[int] = (PRODUCTION
 
 
 def _standing(prices: DataFrame) -> DataFrame:
-    """Per stock, its last trade date and whether any close is negative."""
+    """Per stock: its rows, its last trade date and its lowest close."""
     return prices.groupBy("stock").agg(
-        F.max("trade_date").alias("last_date"), holds(F.min("close_price") < 0).alias("has_negative")
+        F.count("*").alias("count"), F.max("trade_date").alias("last_date"), F.min("close_price").alias("lowest_close")
     )
 
 
-def _rows_of(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    return StockSplit.of(prices).join(stocks, "left_semi").rows().select(prices.columns)
+def _without(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Remove all rows of some stocks. If those are few, as is usual, the prices aren't shuffled."""
+    unwanted = materialize(stocks.select("stock"))
+    if fits_broadcast(unwanted.count()):
+        kept = prices.join(F.broadcast(unwanted), "stock", "left_anti")
+    else:
+        kept = StockSplit.of(prices).join(unwanted, "left_anti").rows()
+    return kept.select(prices.columns)
 
 
 def drop_negative_stocks(prices: DataFrame) -> DataFrame:
     """Remove every row of a stock that has a close below zero anywhere."""
-    return _rows_of(prices, _standing(prices).where(~F.col("has_negative")))
+    return _without(prices, _standing(prices.where(F.col("close_price") < 0)))
 
 
 def keep_active_stocks(prices: DataFrame) -> DataFrame:
     """Keep the stocks that have a row on the table's latest date."""
-    return _rows_of(prices, _standing(prices).where(F.col("last_date") == latest_date(prices)))
+    return _without(prices, _standing(prices).where(F.col("last_date") < latest_date(prices)))
 
 
 def drop_stale_stocks(prices: DataFrame, cutoff: date) -> DataFrame:
     """Remove the stocks whose last row is before `cutoff`."""
-    return _rows_of(prices, _standing(prices).where(F.col("last_date") >= day(cutoff)))
+    return _without(prices, _standing(prices).where(F.col("last_date") < day(cutoff)))
+
+
+def _flaw(standing: DataFrame) -> Column:
+    """Why a stock with complete rows is kept out of the model; null if it isn't."""
+    is_negative = F.col("lowest_close") < 0
+    active_date = latest_date(standing.where(~is_negative), "last_date")
+    return F.when(is_negative, "negative_close").when(F.col("last_date") < active_date, "inactive")
 
 
 def clean_prices(window: DataFrame, tickers: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Prepare a window of prices for the trend model: numbered rows with company details.
 
     Rows with a null go first, then stocks with a negative close, then stocks that have no row on the latest
-    date that is left. The two rules about stocks are decided on one summary and cost the rows one join.
+    date that is left. One summary per stock settles both rules and shows the hot stocks, so the rows
+    themselves take part in a single join.
     """
     complete = window.dropna()
-    sound = _standing(complete).where(~F.col("has_negative"))
-    active = sound.where(F.col("last_date") == latest_date(sound, "last_date")).select("stock")
-    kept = StockSplit.of(complete, hot_rows).join(enrich_with_tickers(active, tickers, COMPANY_DETAILS))
+    standing = materialize(_standing(complete))
+    eligible = enrich_with_tickers(standing.where(_flaw(standing).isNull()).select("stock"), tickers, COMPANY_DETAILS)
+    kept = StockSplit.at(complete, hot_among(standing, hot_rows)).join(eligible)
     return number_rows(kept).rows().select(schemas.CLEAN_PRICES.names)
 
 
-def _is_complete(rows: DataFrame) -> Column:
-    return ~F.array_contains(F.array(*(F.col(name).isNull() for name in rows.columns)), True)
-
-
 def excluded_stocks(prices: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """The stocks that `clean_prices` leaves out of this window, each with the first reason that applies."""
-    in_window = F.col("trade_date").between(day(as_of - timedelta(days=days)), day(as_of))
-    usable = in_window & _is_complete(prices)
-    stocks = prices.groupBy("stock").agg(
-        F.max("trade_date").alias("last_date"),
-        F.count_if(in_window).alias("window_rows"),
-        F.max(F.when(usable, F.col("trade_date"))).alias("last_usable"),
-        F.min(F.when(usable, F.col("close_price"))).alias("lowest_close"),
-    )
-    active_date = latest_date(stocks.where(F.col("lowest_close") >= 0), "last_usable")
+    window = trailing_days(prices, as_of, days)
+    standing = _standing(window.dropna())
+    verdicts = standing.select("stock", F.col("count").alias("complete_rows"), _flaw(standing).alias("flaw"))
+    sizes = window.groupBy("stock").agg(F.count("*").alias("window_rows"))
+    stocks = _standing(prices).join(sizes, "stock", "left").join(verdicts, "stock", "left")
     reason = (
-        F.when(F.col("window_rows") == 0, "no_recent_rows")
-        .when(F.col("last_usable").isNull(), "only_nulls")
-        .when(F.col("lowest_close") < 0, "negative_close")
-        .when(F.col("last_usable") < active_date, "inactive")
+        F.when(F.col("window_rows").isNull(), "no_recent_rows")
+        .when(F.col("complete_rows").isNull(), "only_nulls")
+        .otherwise(F.col("flaw"))
+    )
+    return stocks.where(reason.isNotNull()).select(
+        "stock", reason.alias("reason"), "last_date", F.zeroifnull("window_rows").alias("window_rows")
     )
-    return stocks.select("stock", reason.alias("reason"), "last_date", "window_rows").dropna(subset="reason")

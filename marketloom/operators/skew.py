@@ -8,7 +8,7 @@ rated by everyone can hold a third of a table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -24,14 +24,19 @@ MAX_HOT_STOCKS = 10_000
 MAX_BROADCAST_ROWS = 200_000
 
 
-def hot_stocks(rows: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
-    """The stocks with more than `hot_rows` rows, each with the number of pieces it should be cut into."""
-    sizes = rows.groupBy("stock").count().where(F.col("count") > hot_rows).dropna()
-    largest = sizes.orderBy(F.desc("count"), "stock").limit(MAX_HOT_STOCKS).collect()
-    most_pieces = task_count(rows.sparkSession)
+def hot_among(sizes: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
+    """The stocks whose `count` exceeds `hot_rows`, each with the number of pieces it should be cut into."""
+    hot = sizes.where(F.col("count") > hot_rows).select("stock", "count").dropna()
+    largest = hot.orderBy(F.desc("count"), "stock").limit(MAX_HOT_STOCKS).collect()
+    most_pieces = task_count(sizes.sparkSession)
     return {stock: min(math.ceil(size / hot_rows), most_pieces) for stock, size in largest}
 
 
+def hot_stocks(rows: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
+    """`hot_among` for rows that haven't been counted yet. Reads only their `stock` column."""
+    return hot_among(rows.groupBy("stock").count(), hot_rows)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Mapping[str, int], how: str = "inner"
 ) -> DataFrame:
@@ -59,7 +64,11 @@ class StockSplit:
 
     @classmethod
     def of(cls, rows: DataFrame, hot_rows: int = HOT_ROWS) -> StockSplit:
-        symbols = tuple(hot_stocks(rows, hot_rows))
+        return cls.at(rows, hot_stocks(rows, hot_rows))
+
+    @classmethod
+    def at(cls, rows: DataFrame, hot: Iterable[str]) -> StockSplit:
+        symbols = tuple(hot)
         if not symbols:
             return cls(rows)
         is_hot = F.col("stock").isNotNull() & F.col("stock").isin(*symbols)

@@ -43,10 +43,15 @@ class Inputs:
     def store(self) -> Store:
         return Store(self.spark, self.store_folder or f"{self.folder}/store")
 
+    def delivered(self, name: str) -> DataFrame:
+        """An input table as it lies in the folder."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
+        """An input table, or the store's own version of it once there is one."""
         if name in _TAKEN_OVER_BY and self.store.is_written(_TAKEN_OVER_BY[name]):
             return self.store.read(_TAKEN_OVER_BY[name])
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.delivered(name)
 
     @contextmanager
     def in_catalog(self, name: str) -> Iterator[str]:

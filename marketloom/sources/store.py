@@ -45,6 +45,14 @@ class Table:
         return {number for (number,) in rows.select(self.partition()).distinct().collect()}
 
 
+def _number_of(write: str) -> int:
+    return int(basename(write).split(".")[0])
+
+
+def _next_number(finished: list[str]) -> int:
+    return max(map(_number_of, finished), default=0) + 1
+
+
 def _label_of(write: str) -> str:
     return basename(write).split(".")[1]
 
@@ -73,8 +81,7 @@ class Store:
         if table.partition:
             rows = rows.withColumn(PARTITION, table.partition())
             rows = rows if clustered else rows.hint("rebalance", PARTITION)
-        finished = self._finished_writes(table)
-        number = int(basename(finished[-1]).split(".")[0]) + 1 if finished else 1
+        number = _next_number(self._finished_writes(table))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.root}/{table.name}/{number:010d}.{label}.{uuid.uuid4().hex[:8]}",
             partitionBy=PARTITION if table.partition else None,
@@ -108,10 +115,11 @@ class Store:
         return sorted({_partition_of(folder) for folder in self._current_folders(table, except_label)})
 
     def superseded(self, table: Table) -> list[str]:
-        """Finished writes that no read uses any more, for the owner's retention policy to expire."""
-        current = self._current_folders(table)
-        in_use = {dirname(folder) for folder in current} if table.partition else set(current)
-        return [write for write in self._finished_writes(table)[:-1] if write not in in_use]
+        """Replaced and abandoned writes, for the owner's retention policy to expire. None is in progress."""
+        finished, current = self._finished_writes(table), self._current_folders(table)
+        needed = {*finished[-1:], *(map(dirname, current) if table.partition else current)}
+        writes = folders.matching(self.spark, f"{self.root}/{table.name}/[0-9]*")
+        return [write for write in writes if write not in needed and _number_of(write) < _next_number(finished)]
 
     def export_path(self, name: str) -> str:
         """A new path for an export."""

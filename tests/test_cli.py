@@ -40,7 +40,7 @@ def test_the_batch_jobs_build_up_a_store(store, run, capsys):
         "trend --as-of 2022-02-08 --min-rows 5": tables.TREND_RUNS,
         "catch-up --first 2022-02-08 --last 2022-02-12": tables.LOAD_LOG,
         "nightly --run-time 2022-03-05T01:30 --min-rows 5": tables.CLEAN_PRICES,
-        "backfill --exchanges NYSE": tables.PRICES,
+        "backfill --exchanges NYSE --sample 3": tables.PRICES,
         "merge": tables.MERGED_PRICES,
         "research --as-of 2022-03-05": tables.RATING_OUTCOMES,
     }

@@ -73,6 +73,13 @@ def test_an_empty_history_takes_everything(spark, store, tickers):
     assert (report.mark, report.rows_appended) == (None, 1)
 
 
+def test_the_import_happens_once_even_after_a_first_load(spark, store, tickers):
+    incremental_load(store, feed_of(spark, [download("A", 2, 3.0, at(3))]), tickers, night_after(2))
+    for _ in range(2):
+        start_history(store, prices_of(spark, series("A", [1.0, 2.0])))
+        assert values(read_history(store), "close_price") == [1.0, 2.0, 3.0]
+
+
 def test_a_retry_after_a_stop_in_mid_append_loads_each_bar_once(spark, history, tickers):
     feed = feed_of(spark, [download("A", 2, 3.0, at(3)), download("B", 2, 4.0, at(3))])
     incremental_load(history, feed, tickers, night_after(2))

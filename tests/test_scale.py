@@ -15,7 +15,7 @@ from marketloom.operators.outcomes import rating_outcomes, rating_price_window
 from marketloom.operators.ranking import rank_rows, sort_rows
 from marketloom.operators.skew import StockSplit, hot_stocks, salted_join
 from marketloom.operators.trend import fit_by_trading_day, trend_report, trend_reports
-from marketloom.plans import backtest, backtest_sql, consensus, consensus_sql, portfolios, series, series_sql, trend_sql
+from marketloom.plans import backtest, consensus, portfolios, series, trend
 from marketloom.plans.study import AS_OF, FIRST_RUN, LOAD_TIME
 from marketloom.sources.inputs import Inputs
 from tests.compare import assert_matches_sql, assert_same_table
@@ -48,26 +48,26 @@ NUMBERED_COLUMNS = ["stock", "date_order", "day_order", "trade_date", "refresh_d
 WITH_HOT_STOCKS = {
     "numbering": (
         lambda data: number_rows(StockSplit.of(data.prices, 300)).rows().select(NUMBERED_COLUMNS),
-        series_sql.TRADING_DAY_ORDER,
+        series.trading_day_order,
     ),
     "cleaning": (
         lambda data: clean_prices(trailing_days(data.prices, AS_OF), data.tickers, hot_rows=45).drop("day_order"),
-        trend_sql.CLEAN_PRICE_WINDOW,
+        trend.clean_price_window,
     ),
-    "windows": (lambda data: rating_price_window(data.ratings, data.prices, 1, 100), backtest_sql.RATING_PRICE_WINDOW),
-    "outcomes": (lambda data: rating_outcomes(data.ratings, data.prices, 1, 100), backtest_sql.RATING_OUTCOMES),
-    "months": (lambda data: ratings_in_months(data.ratings, "Buy", 100), consensus_sql.RATINGS_IN_BUY_MONTHS),
+    "windows": (lambda data: rating_price_window(data.ratings, data.prices, 1, 100), backtest.rating_price_window),
+    "outcomes": (lambda data: rating_outcomes(data.ratings, data.prices, 1, 100), backtest.rating_outcomes),
+    "months": (lambda data: ratings_in_months(data.ratings, "Buy", 100), consensus.ratings_in_buy_months),
     "runs": (
         lambda data: trend_reports(data.prices, data.tickers, past_trend_windows(FIRST_RUN, AS_OF), 170),
-        trend_sql.TREND_RUN_BACKFILL,
+        trend.trend_run_backfill,
     ),
 }
 
 
 @pytest.mark.parametrize("case", WITH_HOT_STOCKS)
 def test_treating_stocks_as_hot_changes_no_result(spark, unruly_market, as_if_large, case):
-    build, statement = WITH_HOT_STOCKS[case]
-    assert_matches_sql(build(Inputs(spark, unruly_market)), statement, unruly_market)
+    build, report = WITH_HOT_STOCKS[case]
+    assert_matches_sql(build(Inputs(spark, unruly_market)), STATEMENTS[report], unruly_market)
 
 
 def test_long_run_fits_are_the_same_for_hot_stocks(spark, unruly_market):
@@ -77,7 +77,13 @@ def test_long_run_fits_are_the_same_for_hot_stocks(spark, unruly_market):
 
 @pytest.mark.parametrize(
     "report",
-    [portfolios.index_growth, portfolios.whole_share_portfolio, backtest.firm_boxplot, series.index_peers],
+    [
+        portfolios.index_growth,
+        portfolios.whole_share_portfolio,
+        backtest.firm_boxplot,
+        series.index_peers,
+        trend.active_stock_prices,
+    ],
     ids=lambda report: report.__name__,
 )
 def test_results_are_the_same_without_any_broadcast(spark, unruly_market, as_if_large, monkeypatch, report):

@@ -53,6 +53,14 @@ def test_a_write_without_its_marker_is_invisible(spark, store):
     assert store.read(tables.PRICES).count() == 0
 
 
+def test_an_unfinished_write_is_superseded_only_once_its_retry_has_finished(spark, store):
+    unfinished = Path(store.root, "prices", "0000000001.write.0")
+    unfinished.mkdir(parents=True)
+    assert store.superseded(tables.PRICES) == []
+    store.write(tables.PRICES, prices_of(spark, series("A", [1.0])))
+    assert store.superseded(tables.PRICES) == [f"file:{unfinished}"]
+
+
 def test_csv_keeps_awkward_text(spark, store):
     names = [None, "", " padded ", 'a "b", c', "back\\", "null", "#", '"', "𠮷", "\t"]
     names += ["a\nb", "a\r\nb", "a\rb", "a\0b", "\ufeffa", '""', "x" * 50_000]
