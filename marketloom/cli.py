@@ -69,7 +69,7 @@ def _nightly(store: Store, inputs: Inputs, run_time: datetime, min_rows: int) ->
 def _catch_up(store: Store, inputs: Inputs, first: date, last: date) -> None:
     """Make up for the price loads of missed nights."""
     nights = run_times(first, last)
-    catch_up(store, inputs.feed, inputs.tickers, nights).show(len(nights))
+    catch_up(store, inputs.feed, inputs.tickers, nights).orderBy("run_time").show(len(nights))
 
 
 def _merge(store: Store, inputs: Inputs) -> None:

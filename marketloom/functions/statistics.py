@@ -23,21 +23,22 @@ def correlation(x: Column, y: Column) -> Column:
     return F.when(varies(F.when(paired, x)) & varies(F.when(paired, y)), clamp(ratio, -1.0, 1.0))
 
 
-def f_test_p_value(unexplained_share: Column, df_model: Column, df_residual: Column) -> Column:
-    """Upper tail of the F test for a model that leaves this share of the sum of squares unexplained.
-
-    The tail is the regularised incomplete beta function, taken from the Commons Math that ships with Spark.
-    """
-    tail = F.reflect(
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        clamp(unexplained_share, 0.0, 1.0),
-        df_residual / 2.0,
-        df_model / 2.0,
+def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
+    """The regularised incomplete beta function, from the Commons Math that ships with Spark."""
+    method = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
+    return F.reflect(*method, clamp(x, 0.0, 1.0), a, b).cast("double")
+
+
+def f_test_p_value(explained: Column, residual: Column, df_model: Column, df_residual: Column) -> Column:
+    """Upper tail of the F test, from a model's explained and residual sums of squares."""
+    total, a, b = explained + residual, df_model / 2.0, df_residual / 2.0
+    # Where almost nothing is explained, the residual share rounds to 1, so the other tail is used.
+    tail = F.when(explained * b < residual * a, 1 - _incomplete_beta(explained / total, a, b)).otherwise(
+        _incomplete_beta(residual / total, b, a)
     )
-    return F.when(unexplained_share.isNotNull() & (df_model > 0) & (df_residual > 0), tail.cast("double"))
+    return F.when((total > 0) & (df_model > 0) & (df_residual > 0), tail)
 
 
 def slope_p_value(r_squared: Column, points: Column) -> Column:
     """Two-sided t-test probability of a fitted line's slope; null below three points."""
-    return f_test_p_value(1 - r_squared, F.lit(1), points - 2)
+    return f_test_p_value(r_squared, 1 - r_squared, F.lit(1), points - 2)

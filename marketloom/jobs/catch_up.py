@@ -6,15 +6,16 @@ from the latest trade date that had landed by each night, and then one pass load
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.dates import day, instant
-from marketloom.jobs.prices import LoadStatus, high_water_mark, reason_to_skip
+from marketloom.jobs.prices import LoadStatus, high_water_mark, reason_to_skip, unseen_bars
 from marketloom.market import in_utc, market_date
 from marketloom.operators.bars import BAR_KEY
 from marketloom.sources import tables
@@ -24,10 +25,17 @@ from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 
-def _count_below(limits: Sequence[Column], value: Column) -> Column:
+def _count_below(limits: Iterable[Column], value: Column) -> Column:
     return F.size(F.filter(F.array(*limits), lambda limit: limit < value))
 
 
+def _arrivals(feed: DataFrame, tickers: DataFrame, nights: Sequence[datetime]) -> DataFrame:
+    """Each landed bar with `night`, the position in `nights` of the first run that sees it."""
+    first_downloads = ingest_prices(feed, tickers, take_revisions=False)
+    night = _count_below(map(instant, nights), F.col("refresh_date"))
+    return first_downloads.select(*BAR_KEY, night.alias("night")).where(F.col("night") < len(nights))
+
+
 def _follow_mark(
     nights: Sequence[datetime], mark: date | None, newest_by_night: dict[int, date]
 ) -> tuple[list[LoadStatus], list[date | None]]:
@@ -41,43 +49,40 @@ def _follow_mark(
     return statuses, marks
 
 
-def catch_up(store: Store, feed: DataFrame, tickers: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
-    """Leave the history as if `incremental_load` had run at each time, seeing only what had landed by then.
+def _count_per_night(bars: DataFrame, night: Column, nights: Sequence[datetime]) -> list[int]:
+    counts = dict(bars.groupBy(night).count().collect())
+    return [counts.get(number, 0) for number in range(len(nights))]
 
-    Returns the load log of these nights. `bars_missed` counts the landed bars that the mark has passed
-    without storing them. Running the same nights again adds nothing and gives the same log.
-    """
-    nights = sorted(set(map(in_utc, run_times)))
-    if not nights:
-        return literal_table(store.spark, [], schemas.LOAD_LOG)
+
+def _load_nights(store: Store, feed: DataFrame, tickers: DataFrame, nights: Sequence[datetime]) -> None:
+    """Append the bars, then the log. The label lets a retry between the two overlook its own bars."""
     label = f"nights-{tables.run_partition(nights[0])}-{tables.run_partition(nights[-1])}"
-    starts = [instant(night) for night in nights]
-    landed = feed.where(F.col("fetched_at") <= starts[-1])
-    arrivals = materialize(
-        ingest_prices(landed, tickers, take_revisions=False).select(
-            *BAR_KEY, _count_below(starts, F.col("refresh_date")).alias("night")
-        )
-    )
+    arrivals = materialize(_arrivals(feed, tickers, nights))
     newest_by_night = dict(arrivals.groupBy("night").agg(F.max("trade_date")).collect())
     statuses, marks = _follow_mark(nights, high_water_mark(store, except_label=label), newest_by_night)
 
     # A date is loaded by the last night that starts with the mark still before it: none if that is -1.
-    loading_night = _count_below([day(mark or date.min) for mark in marks], F.col("trade_date")) - 1
-    loaded_at = F.get(F.array(*starts), loading_night)
-    months = tables.PRICES.partitions_of(arrivals)
-    stored = store.read(tables.PRICES, months, except_label=label).select(*BAR_KEY).distinct()
-    in_time = F.col("night") <= loading_night
-    appended = dict(arrivals.where(in_time).groupBy(loading_night).count().collect())
-    lost = dict(arrivals.where(~in_time).join(stored, list(BAR_KEY), "left_anti").groupBy("night").count().collect())
-
+    loading_night = _count_below((day(mark or date.min) for mark in marks), F.col("trade_date")) - 1
     if label not in store.labels(tables.PRICES):
-        bars = ingest_prices(landed.where(F.col("fetched_at") <= loaded_at), tickers)
+        loaded_at = F.get(F.array(*map(instant, nights)), loading_night)
+        bars = ingest_prices(feed.where(F.col("fetched_at") <= loaded_at), tickers)
         store.write(tables.PRICES, bars.withColumn("refresh_date", loaded_at), label)
-    entries, missed = [], 0
-    for number, (night, mark, status) in enumerate(zip(nights, marks, statuses)):
-        missed += lost.get(number, 0)
-        entries.append((night, market_date(night), mark, status.value, appended.get(number, 0), missed))
-    load_log = literal_table(store.spark, entries, schemas.LOAD_LOG)
-    if label not in store.labels(tables.LOAD_LOG):
-        store.write(tables.LOAD_LOG, load_log.coalesce(1), label)
-    return load_log
+
+    in_time = F.col("night") <= loading_night
+    appended = _count_per_night(arrivals.where(in_time), loading_night, nights)
+    lost = _count_per_night(unseen_bars(store, arrivals.where(~in_time)), F.col("night"), nights)
+    entries = zip(nights, map(market_date, nights), marks, map(str, statuses), appended, accumulate(lost))
+    store.write(tables.LOAD_LOG, literal_table(store.spark, entries, schemas.LOAD_LOG))
+
+
+def catch_up(store: Store, feed: DataFrame, tickers: DataFrame, run_times: Iterable[datetime]) -> DataFrame:
+    """Leave the history as if `incremental_load` had run at each time, seeing only what had landed by then.
+
+    Returns the load log of these nights. `bars_missed` counts the landed bars that the mark has passed
+    without storing them. Nights that are in the log already aren't run again.
+    """
+    nights = set(map(in_utc, run_times))
+    logged = store.read(tables.LOAD_LOG).select("run_time").toArrow()["run_time"].to_pylist()
+    if pending := sorted(nights.difference(logged)):
+        _load_nights(store, feed, tickers, pending)
+    return store.read(tables.LOAD_LOG).where(F.col("run_time").isin([instant(night) for night in nights]))

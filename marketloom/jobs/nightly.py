@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketloom.jobs import provider
 from marketloom.jobs.prices import incremental_load, read_history
@@ -14,7 +13,7 @@ from marketloom.jobs.trend import fit_clean_window, save_clean_window
 from marketloom.market import in_utc, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
 from marketloom.operators.profiling import table_size
-from marketloom.operators.shaping import union_all
+from marketloom.operators.shaping import stack_named
 from marketloom.session import run_together
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
@@ -51,6 +50,4 @@ def run_night(store: Store, inputs: Inputs, run_time: datetime, min_rows: int =
 
 def table_sizes(store: Store) -> DataFrame:
     """Rows and stocks in each table that the nightly job keeps."""
-    return union_all(
-        *(table_size(store.read(table)).select(F.lit(table.name).alias("table_name"), "*") for table in NIGHTLY_TABLES)
-    )
+    return stack_named("table_name", {table.name: table_size(store.read(table)) for table in NIGHTLY_TABLES})

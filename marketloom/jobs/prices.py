@@ -99,11 +99,16 @@ def incremental_load(store: Store, feed: DataFrame, tickers: DataFrame, run_time
     return LoadReport(status, mark, staged_rows)
 
 
+def unseen_bars(store: Store, bars: DataFrame) -> DataFrame:
+    """The bars whose stock and date aren't stored yet. Only their months of the history are read."""
+    stored = store.read(tables.PRICES, tables.PRICES.partitions_of(bars)).select(*BAR_KEY).distinct()
+    return bars.join(stored, list(BAR_KEY), "left_anti")
+
+
 def append_unseen(store: Store, bars: DataFrame) -> None:
-    """Append the bars whose stock and date aren't stored yet, however old. Only their months are read."""
+    """Append the bars that the history lacks, however old they are."""
     with materialized(store.spark, bars) as landed:
-        stored = store.read(tables.PRICES, tables.PRICES.partitions_of(landed)).select(*BAR_KEY).distinct()
-        store.write(tables.PRICES, landed.join(stored, list(BAR_KEY), "left_anti"))
+        store.write(tables.PRICES, unseen_bars(store, landed))
 
 
 def backfill(

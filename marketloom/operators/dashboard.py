@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import growth_rate, holds, round_half_even
+from marketloom.functions.dates import utc_clock
+from marketloom.functions.numeric import growth_rate, holding_return, holds, round_half_even
 from marketloom.functions.text import fill_label, truncate_text
 from marketloom.market import TREND_DAYS
 from marketloom.operators.bars import daily_closes
 from marketloom.operators.filters import latest_date, trailing_days
+from marketloom.operators.periods import Period, pack_series
 from marketloom.operators.ranking import best_first, page, page_number, rank_rows
 from marketloom.operators.shaping import latest_per_key
 
@@ -106,6 +108,32 @@ def screener_changes(previous: DataFrame, latest: DataFrame, screen: Screen = Sc
     )
 
 
+def screener_backtest(runs: DataFrame, bars: DataFrame, days: int = 30, screen: Screen = Screen()) -> DataFrame:
+    """Per run, how the stocks that passed the screen did afterwards, beside those that didn't.
+
+    A stock is bought at its first close from the run's UTC day on, which the run cannot have seen if its
+    window ended the day before. It is sold at its last close within `days` days, and needs both to be measured.
+    """
+    run_day = utc_clock(F.col("model_date")).cast("date")
+    held = Period(run_day, F.date_add(run_day, days))
+    bought, sold = held.first_bar(), held.last_bar()
+    gain = F.when(bought["trade_date"] < sold["trade_date"], holding_return(bought["close_price"], sold["close_price"]))
+    growth = F.col("growth")
+    return (
+        for_display(runs)
+        .select("model_date", "stock", holds(screen.passes()).alias("is_screened"))
+        .join(pack_series(bars.dropna(subset="close_price")), "stock", "left")
+        .select("model_date", "is_screened", gain.alias("growth"))
+        .groupBy("model_date", "is_screened")
+        .agg(
+            F.count("*").alias("num_stocks"),
+            F.count(growth).alias("num_measured"),
+            F.try_divide(F.count_if(growth > 0), F.count(growth)).alias("rise_rate"),
+            F.avg(growth).alias("avg_growth_rate"),
+        )
+    )
+
+
 def analyst_view(
     screened: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame
 ) -> DataFrame:

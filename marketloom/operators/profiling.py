@@ -144,3 +144,19 @@ def duplicate_rows(history: DataFrame, stage: DataFrame, ignore: Sequence[str] =
         F.count("*").alias("num_copies"),
     )
     return counts.where(F.col("num_copies") > 1)
+
+
+def ticker_changes(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The symbols that a rebuilt ticker table would add, remove, move to another exchange or rename."""
+
+    def side(tickers: DataFrame, age: str) -> DataFrame:
+        return tickers.select("symbol", F.col("se").alias(f"{age}_se"), F.col("company_name").alias(f"{age}_name"))
+
+    change = (
+        F.when(F.col("old_se").isNull(), "added")
+        .when(F.col("new_se").isNull(), "removed")
+        .when(F.col("old_se") != F.col("new_se"), "moved")
+        .when(~F.trim("old_name").eqNullSafe(F.trim("new_name")), "renamed")
+    )
+    both = side(current, "old").join(side(rebuilt, "new"), "symbol", "full")
+    return both.select("symbol", change.alias("change"), *both.columns[1:]).dropna(subset="change")

@@ -12,6 +12,7 @@ from marketloom.operators.bars import daily_bars_of
 from marketloom.operators.indicators import momentum
 from marketloom.operators.profiling import value_counts
 from marketloom.operators.ranking import best_first, rank_rows, top_k
+from marketloom.operators.shaping import stack_named
 from marketloom.sources.scratch import materialize
 
 MIN_RECORDS = 100
@@ -24,9 +25,7 @@ def top_lists(fits: DataFrame, by_score: int, by_fit: int) -> DataFrame:
     """Two lists told apart by `list_name`: the best by `wt_coef`, and the risers with the best fit."""
     scored = top_k(fits, best_first("wt_coef"), by_score)
     steady = top_k(fits.where(F.col("coef") > 0), best_first("r_squared"), by_fit)
-    return scored.select(F.lit("wt_coef").alias("list_name"), "*").unionByName(
-        steady.withColumn("list_name", F.lit("r_squared"))
-    )
+    return stack_named("list_name", {"wt_coef": scored, "r_squared": steady})
 
 
 def growth_toplist(report: DataFrame, min_r_squared: float = 0.8, k: int = 20) -> DataFrame:

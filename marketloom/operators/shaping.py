@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -36,6 +36,11 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def stack_named(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack tables, with each one's name in a first column called `label`."""
+    return union_all(*(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
+
+
 def long_form(rows: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str, value: str) -> DataFrame:
     """One row per input row and measure, with the measure's `name` and its `value`. Nulls stay."""
     return rows.unpivot(list(ids), list(measures), name, value)

@@ -50,7 +50,6 @@ def anova(rows: DataFrame, value: str, group: str, levels: Sequence[str], by: Se
         }
     )
     between, within = F.col("ss_between"), F.col("ss_within")
-    unexplained = F.when(within > 0, within / (within + between))
     return tests.select(
         *by,
         "num_groups",
@@ -60,7 +59,7 @@ def anova(rows: DataFrame, value: str, group: str, levels: Sequence[str], by: Se
         between,
         within,
         (F.try_divide(between, "df_between") / F.col("pooled_variance")).alias("f_value"),
-        f_test_p_value(unexplained, F.col("df_between"), F.col("df_within")).alias("p_value"),
+        F.when(within > 0, f_test_p_value(between, within, F.col("df_between"), F.col("df_within"))).alias("p_value"),
     )
 
 

@@ -28,7 +28,8 @@ def hot_among(sizes: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
     """The stocks whose `count` exceeds `hot_rows`, each with the number of pieces it should be cut into."""
     hot = sizes.where(F.col("count") > hot_rows).select("stock", "count").dropna()
     largest = hot.orderBy(F.desc("count"), "stock").limit(MAX_HOT_STOCKS).collect()
-    most_pieces = task_count(sizes.sparkSession)
+    # Several pieces per task even out the tasks that hashing gives more than their share.
+    most_pieces = 4 * task_count(sizes.sparkSession)
     return {stock: min(math.ceil(size / hot_rows), most_pieces) for stock, size in largest}
 
 

@@ -1,7 +1,7 @@
 """Least-squares trend lines for every stock at once.
 
 A line is determined by three centred sums, Sxx, Sxy and Syy, which can be computed in parts and merged. So
-every fit here is a Spark aggregation: no series is gathered, and no Python worker runs.
+every fit here is a Spark aggregation: a large stock is spread over many tasks, and no Python worker runs.
 """
 
 from __future__ import annotations

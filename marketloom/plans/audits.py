@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import date_text, is_weekday, market_clock
-from marketloom.operators import distribution, profiling
+from marketloom.operators import anomalies, distribution, profiling
+from marketloom.operators.bars import daily_closes
 from marketloom.operators.filters import filter_dates
-from marketloom.operators.shaping import long_form, union_all
+from marketloom.operators.shaping import long_form, stack_named
 from marketloom.operators.skew import StockSplit
 from marketloom.plans.study import STUDY_START
 from marketloom.schemas import PRICE_COLUMNS
@@ -27,10 +28,6 @@ INTENDED_KEYS = {
 }
 
 
-def _per_table(results: dict[str, DataFrame]) -> DataFrame:
-    return union_all(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()))
-
-
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's stored history: size, dates, price range, and missing or negative opens."""
     return profiling.stock_coverage(Inputs(spark, data_dir).prices)
@@ -61,7 +58,7 @@ def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the stored tables that have missing values."""
     data, names = Inputs(spark, data_dir), ("price_history", "tickers", "analyst_ratings")
-    return _per_table({name: profiling.null_profile(data.table(name)) for name in names})
+    return stack_named("table_name", {name: profiling.null_profile(data.table(name)) for name in names})
 
 
 def rows_without_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +82,8 @@ def negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table has one row per intended key."""
     data = Inputs(spark, data_dir)
-    return _per_table({name: profiling.grain_check(data.table(name), keys) for name, keys in INTENDED_KEYS.items()})
+    checks = {name: profiling.grain_check(data.table(name), keys) for name, keys in INTENDED_KEYS.items()}
+    return stack_named("table_name", checks)
 
 
 def duplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +93,16 @@ def duplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_rows(data.prices, staged)
 
 
+def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each stock's series: runs of trading days on which it has no row, to be downloaded again."""
+    return anomalies.missing_bars(Inputs(spark, data_dir).prices)
+
+
+def price_jumps(spark: SparkSession, data_dir: str, factor: float = 1.8) -> DataFrame:
+    """Day-to-day jumps so large that they are probably unadjusted splits or bad ticks."""
+    return anomalies.price_jumps(daily_closes(Inputs(spark, data_dir).prices), factor)
+
+
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of closes, volumes and dates over the whole history."""
     values = distribution.by_column(Inputs(spark, data_dir).prices, ["close_price", "volume", "trade_date"])

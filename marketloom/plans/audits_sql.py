@@ -1,6 +1,6 @@
 """The audits in DuckDB SQL."""
 
-from marketloom.plans.common_sql import DESCRIBE_X, LISTED_DOWNLOADS, PRICES_SINCE_2020
+from marketloom.plans.common_sql import DAILY_BARS, DESCRIBE_X, LISTED_DOWNLOADS, PRICES_SINCE_2020
 
 STOCK_COVERAGE = """
 SELECT stock, count(*) AS num_records, count(DISTINCT trade_date) AS num_dates, min(trade_date) AS first_date,
@@ -80,6 +80,31 @@ FROM (SELECT *, false AS staged FROM price_history UNION ALL SELECT *, true FROM
 GROUP BY ALL HAVING count(*) > 1
 """
 
+MISSING_BARS = """
+WITH steps AS (
+    SELECT stock, lag(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) AS last_before,
+           trade_date AS first_after
+    FROM (SELECT DISTINCT stock, trade_date FROM price_history)
+)
+SELECT steps.*, count(*)::INT AS days_missing
+FROM steps JOIN (SELECT DISTINCT trade_date FROM price_history) ON last_before < trade_date AND trade_date < first_after
+GROUP BY ALL
+"""
+
+_FAR_APART = "({0} / {1} >= 1.8 OR {1} / {0} >= 1.8)"
+
+PRICE_JUMPS = f"""
+WITH closes AS (
+    SELECT stock, trade_date, lag(close_price, 2) OVER series AS a, lag(close_price) OVER series AS b,
+           close_price AS c, lead(close_price) OVER series AS d
+    FROM {DAILY_BARS} WHERE close_price > 0 WINDOW series AS (PARTITION BY stock ORDER BY trade_date)
+)
+SELECT stock, trade_date, b AS previous_close, c AS close_price, c / b AS ratio, {_FAR_APART.format("b", "d")} AS lasts
+FROM closes
+WHERE {_FAR_APART.format("b", "c")}
+  AND (a IS NULL OR NOT {_FAR_APART.format("a", "b")} OR {_FAR_APART.format("a", "c")})
+"""
+
 PRICE_DESCRIBE = f"""
 SELECT 'close_price' AS column_name, {DESCRIBE_X} FROM (SELECT close_price AS x FROM price_history)
 UNION ALL SELECT 'volume', {DESCRIBE_X} FROM (SELECT volume::DOUBLE AS x FROM price_history)

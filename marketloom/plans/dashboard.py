@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +11,13 @@ from marketloom.jobs.research import export_json, read_stock_panel, refresh_pric
 from marketloom.jobs.trend import read_latest_run, run_trend
 from marketloom.market import trend_window
 from marketloom.operators import dashboard
+from marketloom.operators.bars import daily_closes
 from marketloom.operators.consensus import monthly_consensus
 from marketloom.operators.dashboard import Screen
-from marketloom.operators.filters import trailing_days
+from marketloom.operators.filters import filter_dates, trailing_days
 from marketloom.operators.ranking import sort_rows
-from marketloom.plans.study import AS_OF, BENCHMARK, LOAD_TIME, PREVIOUS_RUN, SMALL_MARKET_MIN_ROWS
+from marketloom.plans.study import AS_OF, BENCHMARK, FIRST_RUN, LOAD_TIME, PREVIOUS_RUN, SMALL_MARKET_MIN_ROWS
+from marketloom.plans.trend import trend_run_backfill
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.payloads import ingest_attributes, ingest_holders
@@ -81,6 +83,14 @@ def screener_changes(
     return dashboard.screener_changes(read_latest_run(store, previous), read_latest_run(store, latest))
 
 
+def screener_backtest(
+    spark: SparkSession, data_dir: str, first: date = FIRST_RUN, last: date = AS_OF, days: int = 30
+) -> DataFrame:
+    """Whether the screener works: for every past night, the next month's growth of its picks and of the rest."""
+    later = filter_dates(Inputs(spark, data_dir).prices, first, last + timedelta(days=days))
+    return dashboard.screener_backtest(trend_run_backfill(spark, data_dir, first, last), daily_closes(later), days)
+
+
 def screener_analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened stocks beside their analyst consensus, price target and institutional ownership."""
     data = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@
 from marketloom.plans.common_sql import DAILY_BARS
 from marketloom.plans.consensus_sql import MONTHLY_CONSENSUS
 from marketloom.plans.loads_sql import ATTRIBUTES_REFRESH, HOLDERS_REFRESH
-from marketloom.plans.trend_sql import LAST_TWO_RUNS
+from marketloom.plans.trend_sql import LAST_TWO_RUNS, TREND_RUN_BACKFILL
 
 _PASSES = "(r_squared >= 0.8 AND coef >= 0 AND growth_rate >= 0)"
 _LAST_360_DAYS = "trade_date BETWEEN DATE '2022-02-08' - 360 AND DATE '2022-02-08'"
@@ -53,6 +53,25 @@ FROM (
 GROUP BY stock HAVING bool_or(passes)
 """
 
+SCREENER_BACKTEST = f"""
+WITH picks AS (
+    SELECT model_date, make_timestamp(epoch_us(model_date))::DATE AS run_day, stock, {_PASSES} IS TRUE AS is_screened
+    FROM (
+        SELECT model_date, stock, round_even(COLUMNS(['r_squared', 'coef', 'growth_rate']) * 100, 0) / 100
+        FROM ({TREND_RUN_BACKFILL})
+    )
+), held AS (
+    SELECT model_date, is_screened,
+           arg_min(close_price, trade_date) AS bought, arg_max(close_price, trade_date) AS sold,
+           if(count(close_price) > 1 AND bought > 0 AND sold >= 0, (sold - bought) / bought, NULL) AS growth
+    FROM picks LEFT JOIN {DAILY_BARS} bars ON bars.stock = picks.stock AND trade_date BETWEEN run_day AND run_day + 30
+    GROUP BY model_date, is_screened, picks.stock
+)
+SELECT model_date, is_screened, count(*) AS num_stocks, count(growth) AS num_measured,
+       avg((growth > 0)::INT) AS rise_rate, avg(growth) AS avg_growth_rate
+FROM held GROUP BY model_date, is_screened
+"""
+
 SCREENER_ANALYST_VIEW = f"""
 WITH opinion AS (
     SELECT * FROM ({MONTHLY_CONSENSUS}) QUALIFY recom_month = max(recom_month) OVER (PARTITION BY stock)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.operators import forecast
 from marketloom.operators.bars import daily_closes
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.forecast import COMPONENTS, FORECAST_COLUMNS
 from marketloom.operators.joins import index_bars
-from marketloom.operators.shaping import union_all
+from marketloom.operators.shaping import stack_named
 from marketloom.plans.study import FORECAST_CUTOFF, STUDY_START
 from marketloom.sources.inputs import Inputs
 
@@ -58,8 +57,7 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both forecasts, split into their trend, weekly and yearly terms."""
     data = Inputs(spark, data_dir)
     modes = {"additive": _all_stocks(data), "multiplicative": _index_members(data)}
-    columns = ["stock", "ds", "is_future", *COMPONENTS, "yhat"]
-    return union_all(*(rows.select(F.lit(mode).alias("season_mode"), *columns) for mode, rows in modes.items()))
+    return stack_named("season_mode", modes).select("season_mode", "stock", "ds", "is_future", *COMPONENTS, "yhat")
 
 
 def forecast_component_intervals(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:

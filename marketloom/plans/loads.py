@@ -10,11 +10,12 @@ from marketloom.jobs import nightly, prices, provider
 from marketloom.jobs.catch_up import catch_up
 from marketloom.jobs.tickers import refresh_tickers
 from marketloom.market import run_times
-from marketloom.operators import filters
+from marketloom.operators import filters, profiling
+from marketloom.operators.shaping import stack_named
 from marketloom.plans.study import AS_OF, LOAD_DAY, LOAD_TIME, SMALL_MARKET_MIN_ROWS
+from marketloom.sources import listings, payloads
 from marketloom.sources.files import read_csv, write_csv
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.payloads import field_profile
 from marketloom.sources.store import Store
 
 
@@ -23,6 +24,12 @@ def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_tickers(Store.temporary(spark), Inputs(spark, data_dir).table("listing_lines"))
 
 
+def ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding the ticker table would change, for review before the loads start to follow it."""
+    data = Inputs(spark, data_dir)
+    return profiling.ticker_changes(data.tickers, listings.ticker_universe(data.table("listing_lines")))
+
+
 def tickers_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker table as a consumer without its schema sees it: exported as CSV and read with inferred types."""
     tickers, path = Inputs(spark, data_dir).tickers, Store.temporary(spark).export_path("tickers")
@@ -90,7 +97,19 @@ def holders_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LOA
 def holder_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the holder answers bring, and which of them never have a value."""
     data = Inputs(spark, data_dir)
-    return field_profile(data.table("holder_payloads"), data.tickers)
+    return payloads.field_profile(data.table("holder_payloads"), data.tickers)
+
+
+def unanswered_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed symbols that a refresh leaves out for lack of a usable answer: the list to ask for again."""
+    data = Inputs(spark, data_dir)
+    readers = {"quote": payloads.usable_quotes, "rating": payloads.usable_lists, "holder": payloads.usable_lists}
+
+    def missing(kind: str) -> DataFrame:
+        pulls = data.table(f"{kind}_payloads")
+        return payloads.unanswered(pulls, readers[kind](pulls), data.tickers)
+
+    return stack_named("kind", {kind: missing(kind) for kind in readers})
 
 
 def nightly_run(

@@ -25,6 +25,15 @@ FROM typed WHERE symbol <> '' AND market_cap >= 1000000 AND isfinite(market_cap)
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY line_id DESC) = 1
 """
 
+TICKER_CHANGES = f"""
+SELECT symbol,
+       CASE WHEN old.symbol IS NULL THEN 'added' WHEN new.symbol IS NULL THEN 'removed'
+            WHEN old.se <> new.se THEN 'moved' ELSE 'renamed' END AS change,
+       old.se AS old_se, old.company_name AS old_name, new.se AS new_se, new.company_name AS new_name
+FROM tickers old FULL JOIN ({TICKER_UNIVERSE}) new USING (symbol)
+WHERE old.se IS DISTINCT FROM new.se OR trim(old.company_name, ' ') IS DISTINCT FROM trim(new.company_name, ' ')
+"""
+
 TICKERS_THROUGH_CSV = "SELECT * FROM tickers"
 
 LATEST_LANDED_BARS = f"""
@@ -137,6 +146,19 @@ FROM (SELECT doc, unnest(json_keys(doc)) AS field_name FROM {_ENTRIES.format(tab
 GROUP BY field_name
 """
 
+UNANSWERED_SYMBOLS = " UNION ALL ".join(
+    f"""
+    SELECT '{kind}' AS kind, symbol, count(pull_id) AS num_pulls
+    FROM tickers LEFT JOIN {kind}_payloads USING (symbol)
+    WHERE symbol NOT IN (SELECT stock FROM {answered}) GROUP BY symbol
+    """
+    for kind, answered in (
+        ("quote", f"({ATTRIBUTES_REFRESH})"),
+        ("rating", f"{_LISTED_ANSWERS.format(table='rating_payloads')} WHERE json_array_length(doc) > 0"),
+        ("holder", f"{_LISTED_ANSWERS.format(table='holder_payloads')} WHERE json_array_length(doc) > 0"),
+    )
+)
+
 NIGHTLY_TABLE_SIZES = f"""
 WITH staged AS ({DAILY_PRICE_LOAD}),
 history AS (SELECT * FROM price_history UNION ALL SELECT * FROM staged),

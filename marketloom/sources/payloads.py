@@ -65,12 +65,27 @@ def _latest_listed(answers: DataFrame, tickers: DataFrame) -> DataFrame:
     return latest.join(tickers, "symbol", "left_semi").withColumnRenamed("symbol", "stock")
 
 
-def _objects(pulls: DataFrame, tickers: DataFrame, layout: DataType) -> DataFrame:
-    """Each object of a stock's latest complete, non-empty array, as a `record` of the given struct or map type."""
+def usable_lists(pulls: DataFrame) -> DataFrame:
+    """The pulls that answered with a complete, non-empty array, parsed as `entries`."""
     entries = _parsed_once(parse_complete(F.col("payload"), ArrayType(VariantType()))).alias("entries")
-    usable = pulls.select("symbol", "pull_id", entries).where(F.size("entries") > 0)
+    return pulls.select("symbol", "pull_id", entries).where(F.size("entries") > 0)
+
+
+def usable_quotes(pulls: DataFrame) -> DataFrame:
+    """The pulls that answered with a complete quote, parsed. A missing key spoils a quote; a null doesn't."""
+    quote = F.col("quote")
+    parsed = _parsed_once(parse_complete(F.col("payload"), _layout(QUOTE_FIELDS))).alias("quote")
     return (
-        _latest_listed(usable, tickers)
+        pulls.select("symbol", "pull_id", parsed)
+        .where(F.forall(F.array(*(quote[key] for key in QUOTE_FIELDS)), lambda value: value.isNotNull()))
+        .select("symbol", "pull_id", *_columns(QUOTE_FIELDS, quote))
+    )
+
+
+def _objects(pulls: DataFrame, tickers: DataFrame, layout: DataType) -> DataFrame:
+    """Each object of a stock's latest usable array, as a `record` of the given struct or map type."""
+    return (
+        _latest_listed(usable_lists(pulls), tickers)
         .select("stock", F.explode(F.col("entries").try_cast(ArrayType(layout))).alias("record"))
         .dropna(subset="record")
     )
@@ -81,15 +96,8 @@ def _records(pulls: DataFrame, tickers: DataFrame, fields: dict) -> DataFrame:
 
 
 def ingest_attributes(pulls: DataFrame, tickers: DataFrame, run_time: datetime) -> DataFrame:
-    """Names, current price and price targets per stock. A missing key spoils a quote; a null doesn't."""
-    quote = F.col("quote")
-    parsed = _parsed_once(parse_complete(F.col("payload"), _layout(QUOTE_FIELDS))).alias("quote")
-    usable = (
-        pulls.select("symbol", "pull_id", parsed)
-        .where(F.forall(F.array(*(quote[key] for key in QUOTE_FIELDS)), lambda value: value.isNotNull()))
-        .select("symbol", "pull_id", *_columns(QUOTE_FIELDS, quote))
-    )
-    return tag_and_stamp(_latest_listed(usable, tickers), run_time, stamp="date_utc")
+    """Names, current price and analysts' price targets per stock."""
+    return tag_and_stamp(_latest_listed(usable_quotes(pulls), tickers), run_time, stamp="date_utc")
 
 
 def ingest_ratings(pulls: DataFrame, tickers: DataFrame, run_time: datetime) -> DataFrame:
@@ -113,3 +121,10 @@ def field_profile(pulls: DataFrame, tickers: DataFrame) -> DataFrame:
         "num_filled",
         (F.col("num_filled") > 0).alias("is_kept"),
     )
+
+
+def unanswered(pulls: DataFrame, usable: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The listed symbols that have no `usable` answer, with how often they were asked for."""
+    attempts = pulls.groupBy("symbol").agg(F.count("*").alias("num_pulls"))
+    missing = tickers.select("symbol").join(usable.select("symbol").distinct(), "symbol", "left_anti")
+    return missing.join(attempts, "symbol", "left").fillna(0)

@@ -25,6 +25,7 @@ from marketloom.plans import (
 
 STATEMENTS = {
     loads.ticker_universe: loads_sql.TICKER_UNIVERSE,
+    loads.ticker_changes: loads_sql.TICKER_CHANGES,
     loads.tickers_through_csv: loads_sql.TICKERS_THROUGH_CSV,
     loads.price_backfill: loads_sql.PRICE_BACKFILL,
     loads.daily_price_load: loads_sql.DAILY_PRICE_LOAD,
@@ -34,6 +35,7 @@ STATEMENTS = {
     loads.ratings_refresh: loads_sql.RATINGS_REFRESH,
     loads.holders_refresh: loads_sql.HOLDERS_REFRESH,
     loads.holder_field_profile: loads_sql.HOLDER_FIELD_PROFILE,
+    loads.unanswered_symbols: loads_sql.UNANSWERED_SYMBOLS,
     loads.nightly_run: loads_sql.NIGHTLY_TABLE_SIZES,
     trend.completeness_gate: trend_sql.COMPLETENESS_GATE,
     trend.clean_price_window: trend_sql.CLEAN_PRICE_WINDOW,
@@ -52,6 +54,7 @@ STATEMENTS = {
     dashboard.stock_options: dashboard_sql.STOCK_OPTIONS,
     dashboard.scatter_classes: dashboard_sql.SCATTER_CLASSES,
     dashboard.screener_changes: dashboard_sql.SCREENER_CHANGES,
+    dashboard.screener_backtest: dashboard_sql.SCREENER_BACKTEST,
     dashboard.screener_analyst_view: dashboard_sql.SCREENER_ANALYST_VIEW,
     dashboard.data_freshness: dashboard_sql.DATA_FRESHNESS,
     dashboard.price_panel: dashboard_sql.PRICE_PANEL,
@@ -115,6 +118,8 @@ STATEMENTS = {
     audits.negative_profile: audits_sql.NEGATIVE_PROFILE,
     audits.grain_check: audits_sql.GRAIN_CHECK,
     audits.duplicate_bars: audits_sql.DUPLICATE_BARS,
+    audits.missing_bars: audits_sql.MISSING_BARS,
+    audits.price_jumps: audits_sql.PRICE_JUMPS,
     audits.price_describe: audits_sql.PRICE_DESCRIBE,
     audits.history_length_histogram: audits_sql.HISTORY_LENGTH_HISTOGRAM,
     forecasts.forecast_input: forecasts_sql.FORECAST_INPUT,

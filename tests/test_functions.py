@@ -95,6 +95,12 @@ def test_slope_p_value_matches_the_t_table(apply):
     assert found == pytest.approx([0.05, 0.2, 0.0, 1.0, None, None], abs=1e-7)
 
 
+def test_slope_p_value_keeps_its_digits_at_both_ends(apply):
+    """With four points, the probability is one minus the correlation."""
+    barely, nearly = apply(statistics.slope_p_value, [(1e-18, 4), (1 - 2.0**-40, 4)], DOUBLE, INT)
+    assert (1 - barely, nearly) == pytest.approx((1e-9, 2.0**-41), rel=1e-6, abs=0)
+
+
 # Published upper points of the studentized range: level, groups, degrees of freedom, value.
 RANGE_POINTS = [
     (0.05, 2, 1, 17.969),

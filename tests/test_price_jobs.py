@@ -103,7 +103,7 @@ def test_a_date_range_reads_only_its_months(spark, store):
     assert february.count() == len(february.inputFiles()) == 1
 
 
-def test_catching_up_equals_running_every_night(spark, history, tickers, tmp_path):
+def test_catching_up_in_parts_and_after_a_stop_equals_running_every_night(spark, history, tickers, tmp_path):
     feed = feed_of(
         spark,
         [
@@ -126,6 +126,9 @@ def test_catching_up_equals_running_every_night(spark, history, tickers, tmp_pat
         incremental_load(one_by_one, feed.where(F.col("fetched_at") <= instant(night)), tickers, night)
         for night in nights
     ]
+    catch_up(history, feed, tickers, nights[:3])
+    catch_up(history, feed, tickers, nights)
+    max(Path(history.root).glob("load_log/*/_SUCCESS")).unlink()
     for _ in range(2):
         log = catch_up(history, feed, tickers, nights)
         expected = [(night, r.mark, r.status, r.rows_appended) for night, r in zip(nights, reports)]

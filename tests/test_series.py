@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators import correlation, indicators
+from marketloom.operators import anomalies, correlation, indicators
 from marketloom.operators.bars import daily_closes, series_edges
 from marketloom.operators.filters import rows_at_extreme_dates
 from marketloom.operators.peers import nearest_peers
@@ -42,6 +42,19 @@ def test_a_bar_at_both_edges_comes_once(spark):
     assert values(rows_at_extreme_dates(bars), "is_first", "is_last") == [(True, True)]
 
 
+def test_a_gap_counts_trading_days_and_not_the_days_before_a_listing(spark):
+    days = {"A": (0, 1, 2, 7, 8), "B": (0, 0, 7), "late": (7, 8)}
+    prices = prices_of(spark, [bar(stock, day, None) for stock in days for day in days[stock]])
+    assert values(anomalies.missing_bars(prices)) == [("B", on(0), on(7), 2)]
+
+
+def test_a_split_lasts_and_a_bad_tick_does_not(spark):
+    closes = {"split": [10.0, None, 0.0, 5.0, 5.1], "tick": [10.0, 100.0, 10.2, 10.1], "new": [1.0, 2.0]}
+    bars = daily_closes(prices_of(spark, *(series(stock, ys) for stock, ys in closes.items())))
+    jumps = values(anomalies.price_jumps(bars), "stock", "ratio", "lasts")
+    assert jumps == [("new", 2, None), ("split", 0.5, True), ("tick", 10, False)]
+
+
 def test_every_period_of_a_packed_series(spark):
     days = [on(offset) for offset in (0, 1, 4, 9)]
     packed = pack_series(daily_closes(prices_of(spark, [bar("A", day, 1.0) for day in days])))

@@ -8,6 +8,7 @@ from marketloom import schemas
 from marketloom.jobs.trend import fit_clean_window, read_latest_run, run_trend, save_clean_window
 from marketloom.market import past_trend_windows, trend_window
 from marketloom.operators import cleaning, dashboard, screens
+from marketloom.operators.bars import daily_closes
 from marketloom.operators.trend import fit_by_trading_day, trend_report, trend_reports
 from marketloom.sources import tables
 from tests.rows import at, bar, by, on, prices_of, series, table, tickers_of, values
@@ -119,6 +120,14 @@ def test_a_single_page_equals_that_page_of_the_whole(spark):
         assert values(dashboard.screener(run, page_no=number)) == values(whole.where(F.col("page_no") == number))
 
 
+def test_picks_are_bought_after_their_run_and_sold_within_the_period(spark):
+    run = run_of(spark, A=(0.9, 1.0, 1.0), B=(0.1, 1.0, 1.0), gap=(0.9, 1.0, 1.0), gone=(None, None, None))
+    around = [bar("gap", -1, 1.0), bar("gap", 3, 2.0)]
+    prices = prices_of(spark, series("A", [1.0, 2.0, 2.5, 3.0, 9.0], -1), series("B", [4.0, 3.0, None]), around)
+    tested = dashboard.screener_backtest(run, daily_closes(prices), days=2)
+    assert values(tested) == [(at(0), False, 2, 1, 0.0, -0.25), (at(0), True, 2, 1, 1.0, 0.5)]
+
+
 def test_the_chart_leaves_out_extremes_even_if_picked(spark):
     run = run_of(spark, P=(0.9, -5.0, 0.0), A=(0.9, 10.0, 1.99), B=(0.9, 1.0, 2.0), C=(None, 0.0, 0.0))
     assert values(dashboard.scatter_classes(run, "P"), "stock", "marker_color") == [("A", "blue"), ("C", "grey")]
