@@ -20,7 +20,7 @@ from marketloom.market import EXCHANGES, past_trend_windows, run_times, trend_wi
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
 from marketloom.operators.filters import filter_dates, sample_tickers
 from marketloom.plans.catalog import reports
-from marketloom.session import build_session
+from marketloom.runtime.session import build_session
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store, Table

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.session import ship_with_tasks
+from marketloom.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

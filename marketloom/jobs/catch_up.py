@@ -18,10 +18,10 @@ from marketloom.functions.dates import day, instant
 from marketloom.jobs.prices import LoadStatus, high_water_mark, reason_to_skip, unseen_bars
 from marketloom.market import in_utc, market_date
 from marketloom.operators.bars import BAR_KEY
+from marketloom.runtime.literals import literal_table
+from marketloom.runtime.scratch import materialize
 from marketloom.sources import tables
 from marketloom.sources.feed import ingest_prices
-from marketloom.sources.literals import literal_table
-from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 

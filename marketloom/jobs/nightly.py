@@ -14,7 +14,7 @@ from marketloom.market import in_utc, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
 from marketloom.operators.profiling import table_size
 from marketloom.operators.shaping import stack_named
-from marketloom.session import run_together
+from marketloom.runtime.session import run_together
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store

@@ -20,9 +20,9 @@ from marketloom.operators.bars import BAR_KEY, merge_bars
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.profiling import distinct_by_group
 from marketloom.operators.shaping import tag_and_stamp
+from marketloom.runtime.scratch import materialized
 from marketloom.sources import tables
 from marketloom.sources.feed import ingest_prices
-from marketloom.sources.scratch import materialized
 from marketloom.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -15,11 +15,11 @@ from marketloom.operators.consensus import monthly_consensus, overlay_consensus
 from marketloom.operators.dashboard import price_panel
 from marketloom.operators.indicators import price_indicators
 from marketloom.operators.outcomes import distinct_ratings, rating_outcomes, rating_price_window
-from marketloom.session import run_together
+from marketloom.runtime.scratch import materialize
+from marketloom.runtime.session import run_together
 from marketloom.sources import tables
 from marketloom.sources.database import scan_table
 from marketloom.sources.files import read_csv, read_json, write_csv, write_json
-from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from marketloom.jobs.checks import require_equal
 from marketloom.operators.profiling import grain_check
+from marketloom.runtime.scratch import materialize
 from marketloom.sources import tables
 from marketloom.sources.files import read_csv, write_csv
 from marketloom.sources.listings import MIN_MARKET_CAP, ticker_universe
-from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.shaping import latest_per_key
 from marketloom.operators.skew import StockSplit, fits_broadcast
-from marketloom.session import task_count
+from marketloom.runtime.session import task_count
 
 BAR_KEY = ("stock", "trade_date")
 SLICE_SECONDS = 60
@@ -100,9 +100,7 @@ def _number_in_slices(rows: DataFrame) -> DataFrame:
     chunks = (
         versions.join(starts, slice_key)
         .withColumn("last_order", F.col("rows_before") + F.sum("copies").over(within_slice))
-        .withColumn(
-            "first_order", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(COPIES_PER_CHUNK)))
-        )
+        .withColumn("first_order", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(COPIES_PER_CHUNK))))
         .repartition(task_count(rows.sparkSession), "stock", "first_order")
     )
     orders = F.explode(F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last)))

@@ -15,7 +15,7 @@ from marketloom.operators.bars import number_rows
 from marketloom.operators.filters import latest_date, trailing_days
 from marketloom.operators.joins import enrich_with_tickers
 from marketloom.operators.skew import HOT_ROWS, StockSplit, fits_broadcast, hot_among
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 
 # A fully loaded trading day has more rows than this.
 PRODUCTION_MIN_ROWS = 5000

@@ -69,9 +69,7 @@ def _dated(consensus: DataFrame) -> DataFrame:
 
 def overlay_consensus(bars: DataFrame, consensus: DataFrame, min_firms: int = MIN_FIRMS) -> DataFrame:
     """Daily bars, with each month's consensus on the day of its first rating."""
-    marks = _dated(consensus).select(
-        "stock", "trade_date", "num_recomms", "num_firms", "grade_average", "grade_cat"
-    )
+    marks = _dated(consensus).select("stock", "trade_date", "num_recomms", "num_firms", "grade_average", "grade_cat")
     overlay = bars.join(marks, ["stock", "trade_date"], "left")
     return overlay.withColumn("show_marker", holds(F.col("num_firms") >= min_firms))
 

@@ -103,9 +103,7 @@ def screener_changes(previous: DataFrame, latest: DataFrame, screen: Screen = Sc
     was_in, is_in = holds(F.col("previous")), holds(F.col("latest"))
     movement = F.when(was_in & is_in, "stayed").when(is_in, "entered").otherwise("left")
     both = verdicts(previous, "previous").join(verdicts(latest, "latest"), "stock", "full")
-    return both.where(was_in | is_in).select(
-        "stock", movement.alias("movement"), "previous_wt_coef", "latest_wt_coef"
-    )
+    return both.where(was_in | is_in).select("stock", movement.alias("movement"), "previous_wt_coef", "latest_wt_coef")
 
 
 def screener_backtest(runs: DataFrame, bars: DataFrame, days: int = 30, screen: Screen = Screen()) -> DataFrame:
@@ -134,9 +132,7 @@ def screener_backtest(runs: DataFrame, bars: DataFrame, days: int = 30, screen:
     )
 
 
-def analyst_view(
-    screened: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame
-) -> DataFrame:
+def analyst_view(screened: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame) -> DataFrame:
     """Screened stocks with their latest consensus, price target and institutional ownership."""
     opinion = latest_per_key(
         consensus.select("stock", "recom_month", "num_firms", "grade_cat"), ["stock"], "recom_month"

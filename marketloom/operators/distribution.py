@@ -20,8 +20,8 @@ from pyspark.sql.types import IntegralType
 
 from marketloom.functions.numeric import finite_or_null
 from marketloom.operators.skew import as_lookup, broadcast_within_limit
-from marketloom.session import task_count
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
+from marketloom.runtime.session import task_count
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 CELLS_PER_DOUBLING = 32

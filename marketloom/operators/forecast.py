@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import add_business_days
 from marketloom.operators.bars import by_date
+from marketloom.runtime.session import ship_with_tasks, task_count
 from marketloom.schemas import DOUBLE, struct_of
-from marketloom.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 

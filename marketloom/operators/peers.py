@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import SCORE_DECIMALS
 from marketloom.functions.statistics import varies
 from marketloom.operators.ranking import best_first
-from marketloom.session import ship_with_tasks, task_count
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
+from marketloom.runtime.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 BLOCK_STOCKS = 1024
+_MIN_BLOCK_STOCKS = 8
 # Where a pair's shared days hold less than this share of variance, the tile's sums have lost their digits.
 _WELL_CONDITIONED = 1e-4
 
@@ -77,6 +78,7 @@ def _best_per_row(stocks: pa.Array, peers: pa.Array, corr: np.ndarray, pairs: np
 
 
 def _search_tile(tile: pa.Table, k: int, min_pairs: int) -> Iterator[pa.Table]:
+    """The best candidates in both directions, from one matrix, so that a pair has one correlation."""
     tile = tile.sort_by("stock")
     closes, block = _close_matrix(tile), tile["block"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -90,25 +92,32 @@ def _search_tile(tile: pa.Table, k: int, min_pairs: int) -> Iterator[pa.Table]:
     yield _best_per_row(left, right, corr, pairs, k)
 
 
-def nearest_peers(
-    bars: DataFrame, k: int = 25, min_pairs: int = 100, block_stocks: int = BLOCK_STOCKS
-) -> DataFrame:
-    """For each stock, the `k` others whose closes correlate best with its own on the days they share.
+def _block_count(stocks: int, block_stocks: int, cores: int) -> int:
+    """Enough blocks to keep tiles within their size, and to give every core one unless they would be tiny."""
+    for_cores = min(math.isqrt(2 * cores), stocks // _MIN_BLOCK_STOCKS)
+    return max(1, for_cores, math.ceil(stocks / block_stocks))
 
-    A peer needs `min_pairs` shared days, and a perfect match counts as a copy rather than a peer.
-    """
-    series = materialize(
+
+def _comparable_series(bars: DataFrame, min_pairs: int) -> DataFrame:
+    """One row of `days` and `closes` for each stock that is long enough and not constant."""
+    bar = F.struct(F.unix_date("trade_date").alias("day"), "close_price")
+    return (
         bars.dropna(subset="close_price")
         .repartition("stock")
         .groupBy("stock")
-        .agg(
-            F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "close_price")).alias("bars"),
-            varies(F.col("close_price")).alias("moves"),
-        )
+        .agg(F.collect_list(bar).alias("bars"), varies(F.col("close_price")).alias("moves"))
         .where((F.size("bars") >= min_pairs) & F.col("moves"))
         .select("stock", F.col("bars.day").alias("days"), F.col("bars.close_price").alias("closes"))
     )
-    blocks = max(1, math.ceil(series.count() / block_stocks))
+
+
+def nearest_peers(bars: DataFrame, k: int = 25, min_pairs: int = 100, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
+    """For each stock, the `k` others whose closes correlate best with its own on the days they share.
+
+    A peer needs `min_pairs` shared days, and a perfect match counts as a copy rather than a peer.
+    """
+    series = materialize(_comparable_series(bars, min_pairs))
+    blocks = _block_count(series.count(), block_stocks, bars.sparkSession.sparkContext.defaultParallelism)
     low, high = F.least("block", "other"), F.greatest("block", "other")
     tiles = (
         series.withColumn("block", F.pmod(F.hash("stock"), F.lit(blocks)))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import comparable
+from marketloom.runtime.literals import literal_table
+from marketloom.runtime.scratch import materialize
 from marketloom.schemas import BIGINT, INT, struct_of
-from marketloom.sources.literals import literal_table
-from marketloom.sources.scratch import materialize
 
 PAGE_SIZE = 10
 

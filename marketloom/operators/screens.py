@@ -13,7 +13,7 @@ from marketloom.operators.indicators import momentum
 from marketloom.operators.profiling import value_counts
 from marketloom.operators.ranking import best_first, rank_rows, top_k
 from marketloom.operators.shaping import stack_named
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 
 MIN_RECORDS = 100
 # Above this price a stock is bought in fractions rather than whole shares.

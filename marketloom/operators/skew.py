@@ -14,11 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.session import task_count
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
+from marketloom.runtime.session import task_count
 
-# A century of daily bars. Below this, a stock is no burden for one task.
-HOT_ROWS = 25_000
+# Forty years of daily bars. Below this, a stock is no burden for one task.
+HOT_ROWS = 10_000
 # Any stock outside this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_STOCKS = 10_000
 MAX_BROADCAST_ROWS = 200_000

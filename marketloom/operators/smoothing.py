@@ -10,8 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.runtime.session import ship_with_tasks, task_count
 from marketloom.schemas import DOUBLE, struct_of
-from marketloom.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 

@@ -22,9 +22,9 @@ from marketloom.operators.filters import filter_dates
 from marketloom.operators.joins import enrich_with_tickers
 from marketloom.operators.periods import Period, pack_series
 from marketloom.operators.skew import HOT_ROWS, StockSplit, broadcast_within_limit
-from marketloom.session import task_count
-from marketloom.sources.literals import literal_array
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.literals import literal_array
+from marketloom.runtime.scratch import materialize
+from marketloom.runtime.session import task_count
 
 REPORT_DETAILS = ("company_name", "industry")
 # An unexplained share of the variance below this is rounding error of a perfect fit.

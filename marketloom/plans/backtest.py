@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.grades import MAIN_GRADES
 from marketloom.jobs.research import refresh_outcomes, refresh_rating_windows
 from marketloom.operators import accuracy, distribution, outcomes
+from marketloom.operators.filters import filter_dates
 from marketloom.operators.significance import anova, tukey_hsd
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import RATING_YEAR
+from marketloom.runtime.scratch import materialize
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 # Growth beyond this is almost always an unadjusted split, and would flatten a chart.
@@ -21,12 +24,15 @@ MAX_CHARTED_GROWTH = 5
 _GRADE_PAIR = {"group_1": "grade_1", "group_2": "grade_2"}
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's stored outcomes table, or outcomes computed afresh if it keeps none."""
+def _outcomes(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The market's stored outcomes table or, if it keeps none, fresh outcomes of all years or of one."""
     data = Inputs(spark, data_dir)
     if data.store.is_written(tables.RATING_OUTCOMES):
         return data.store.read(tables.RATING_OUTCOMES)
-    return outcomes.rating_outcomes(data.ratings, data.prices)
+    if year is None:
+        return outcomes.rating_outcomes(data.ratings, data.prices)
+    ratings = filter_dates(data.ratings, date(year, 1, 1), date(year, 12, 31), column="recom_date")
+    return outcomes.rating_outcomes(ratings, filter_dates(data.prices, date(year, 1, 1), date(year + 1, 1, 31)))
 
 
 def _charted_growth(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
@@ -74,12 +80,12 @@ def accuracy_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_bought(spark: SparkSession, data_dir: str, year: int = RATING_YEAR) -> DataFrame:
     """The 25 stocks with the most Buy ratings in a year."""
-    return accuracy.most_bought(_outcomes(spark, data_dir), year)
+    return accuracy.most_bought(_outcomes(spark, data_dir, year), year)
 
 
 def most_sold(spark: SparkSession, data_dir: str, year: int = RATING_YEAR) -> DataFrame:
     """The 20 stocks with the most Sell, Underweight and Underperform ratings in a year."""
-    return accuracy.most_sold(_outcomes(spark, data_dir), year)
+    return accuracy.most_sold(_outcomes(spark, data_dir, year), year)
 
 
 def monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

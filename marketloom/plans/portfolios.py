@@ -15,8 +15,8 @@ from marketloom.operators.joins import enrich_with_tickers, index_bars
 from marketloom.operators.ranking import best_first, rank_rows, top_k
 from marketloom.operators.trend import history_fits, long_trend_fits, trend_significance
 from marketloom.plans.study import INDEX_GROWTH_END, INDEX_GROWTH_START, STALE_BEFORE, STUDY_START
+from marketloom.runtime.scratch import materialize
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.scratch import materialize
 from marketloom.sources.store import Store
 
 

@@ -17,12 +17,8 @@ def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 _PRICES = dict.fromkeys(PRICE_COLUMNS, DOUBLE)
 
-PRICE_HISTORY = struct_of(
-    trade_date=DATE, **_PRICES, volume=BIGINT, se=STRING, stock=STRING, refresh_date=INSTANT
-)
-PRICE_FEED = struct_of(
-    symbol=STRING, trade_date=DATE, **_PRICES, adj_close=DOUBLE, volume=BIGINT, fetched_at=INSTANT
-)
+PRICE_HISTORY = struct_of(trade_date=DATE, **_PRICES, volume=BIGINT, se=STRING, stock=STRING, refresh_date=INSTANT)
+PRICE_FEED = struct_of(symbol=STRING, trade_date=DATE, **_PRICES, adj_close=DOUBLE, volume=BIGINT, fetched_at=INSTANT)
 TICKERS = struct_of(
     symbol=STRING,
     company_name=STRING,
@@ -124,9 +120,7 @@ PRICE_INDICATORS = struct_of(
     pct_change=DOUBLE,
     recent_mean_return=DOUBLE,
 )
-PRICE_PANEL = struct_of(
-    stock=STRING, trade_date=DATE, close_price=DOUBLE, close_rounded=DOUBLE, in_last_60=BOOLEAN
-)
+PRICE_PANEL = struct_of(stock=STRING, trade_date=DATE, close_price=DOUBLE, close_rounded=DOUBLE, in_last_60=BOOLEAN)
 CONSENSUS = struct_of(
     stock=STRING,
     recom_month=DATE,
@@ -139,9 +133,7 @@ CONSENSUS = struct_of(
     pos_recomms_perc=DOUBLE,
     grade_cat=STRING,
 )
-_HELD_RATING = struct_of(
-    stock=STRING, recom_date=CLOCK_TIME, recom_end_date=DATE, firm=STRING, to_grade=STRING
-)
+_HELD_RATING = struct_of(stock=STRING, recom_date=CLOCK_TIME, recom_end_date=DATE, firm=STRING, to_grade=STRING)
 RATING_WINDOWS = struct_of(
     _HELD_RATING,
     se=STRING,

@@ -35,9 +35,7 @@ class Database:
             "batchsize": str(self.batch_rows),
         }
 
-    def read(
-        self, spark: SparkSession, table: str, split_on: str, low: date | int, high: date | int
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, split_on: str, low: date | int, high: date | int) -> DataFrame:
         """Read a whole table in parallel. `low` and `high` only place the splits; they filter nothing."""
         splits = {"partitionColumn": split_on, "lowerBound": str(low), "upperBound": str(high)}
         return spark.read.format("jdbc").options(**self.options(table), **splits).load()

@@ -16,9 +16,9 @@ from posixpath import basename, dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketloom.sources import folders
-from marketloom.sources.literals import literal_table
-from marketloom.sources.scratch import scratch_folder
+from marketloom.runtime import folders
+from marketloom.runtime.literals import literal_table
+from marketloom.runtime.scratch import scratch_folder
 
 PARTITION = "part"
 

@@ -45,9 +45,7 @@ def run_day(partition: int) -> date:
 TICKERS = Table("tickers", schemas.TICKERS)
 PRICE_STAGE = Table("price_stage", schemas.PRICE_HISTORY)
 PRICES = Table("prices", schemas.PRICE_HISTORY, Mode.APPEND, _by_month("trade_date"))
-MERGED_PRICES = Table(
-    "merged_prices", schemas.MERGED_PRICES, Mode.REPLACE_PARTITIONS, _by_month("trade_date")
-)
+MERGED_PRICES = Table("merged_prices", schemas.MERGED_PRICES, Mode.REPLACE_PARTITIONS, _by_month("trade_date"))
 LOAD_LOG = Table("load_log", schemas.LOAD_LOG, Mode.APPEND)
 
 ATTRIBUTES_STAGE = Table("attributes_stage", schemas.ATTRIBUTES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketloom.sources.scratch import scratch_folder
+from marketloom.runtime.scratch import scratch_folder
 from marketloom.sources.store import Store
 
 DELIVERIES = 3

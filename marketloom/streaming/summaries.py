@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketloom.functions.dates import market_clock
 from marketloom.operators.consensus import CONSENSUS_KEY, aggregate_months, score_ratings
 from marketloom.operators.shaping import union_all
+from marketloom.runtime.scratch import materialized
 from marketloom.sources import tables
-from marketloom.sources.scratch import materialized
 from marketloom.sources.store import Store, Table
 from marketloom.streaming.landing import start_stream
 

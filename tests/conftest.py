@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from marketloom.session import build_session
+from marketloom.runtime.session import build_session
 from marketloom.sources.store import Store
 from tests import markets
 
@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
     }

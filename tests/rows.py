@@ -3,7 +3,7 @@
 from datetime import UTC, date, datetime, timedelta
 
 from marketloom import schemas
-from marketloom.sources.literals import literal_table
+from marketloom.runtime.literals import literal_table
 
 MONDAY = date(2022, 1, 3)
 

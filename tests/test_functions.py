@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import dates, grades, numeric, statistics, text
 from marketloom.functions.studentized_range import range_critical_value, range_tail
+from marketloom.runtime.literals import literal_table
 from marketloom.schemas import DATE, DOUBLE, INSTANT, INT, STRING, struct_of
 from marketloom.sources import tables
-from marketloom.sources.literals import literal_table
 from tests.rows import on
 
 

@@ -13,8 +13,8 @@ from marketloom.operators.filters import rows_at_extreme_dates
 from marketloom.operators.peers import nearest_peers
 from marketloom.operators.periods import Period, pack_series
 from marketloom.operators.smoothing import smooth_series
+from marketloom.runtime.literals import literal_array
 from marketloom.schemas import DATE, struct_of
-from marketloom.sources.literals import literal_array
 from tests.rows import bar, by, on, prices_of, records, series, values
 
 

@@ -10,9 +10,9 @@ from marketloom.operators import distribution
 from marketloom.operators.profiling import approx_daily_coverage
 from marketloom.operators.significance import anova, tukey_hsd
 from marketloom.plans import audits, backtest, backtest_sql
+from marketloom.runtime.literals import literal_table
 from marketloom.schemas import BIGINT, DOUBLE, STRING, struct_of
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.literals import literal_table
 from tests.compare import run_sql
 from tests.rows import by, records, values
 

@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketloom.jobs import research
+from marketloom.runtime.scratch import materialize, materialized, scratch_folder
 from marketloom.sources import tables
 from marketloom.sources.database import Database
 from marketloom.sources.files import write_csv
-from marketloom.sources.scratch import materialize, materialized, scratch_folder
 from tests.rows import bar, on, prices_of, series, ticker, tickers_of, values
 
 
