@@ -66,11 +66,12 @@ def _load_nights(store: Store, feed: DataFrame, tickers: DataFrame, nights: Sequ
     if label not in store.labels(tables.PRICES):
         loaded_at = F.get(F.array(*map(instant, nights)), loading_night)
         bars = ingest_prices(feed.where(F.col("fetched_at") <= loaded_at), tickers)
-        store.write(tables.PRICES, bars.withColumn("refresh_date", loaded_at), label)
+        store.write(tables.PRICES, bars.withColumn("refresh_date", loaded_at), label, clustered=marks[0] is not None)
 
     in_time = F.col("night") <= loading_night
     appended = _count_per_night(arrivals.where(in_time), loading_night, nights)
-    lost = _count_per_night(unseen_bars(store, arrivals.where(~in_time)), F.col("night"), nights)
+    too_late = unseen_bars(store, arrivals.where(~in_time), tables.PRICES.partitions_of(arrivals))
+    lost = _count_per_night(too_late, F.col("night"), nights)
     entries = zip(nights, map(market_date, nights), marks, map(str, statuses), appended, accumulate(lost))
     store.write(tables.LOAD_LOG, literal_table(store.spark, entries, schemas.LOAD_LOG))
 

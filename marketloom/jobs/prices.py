@@ -7,7 +7,7 @@ what is new from the history itself, so repeating it neither loses nor doubles a
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -28,6 +28,8 @@ from marketloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 IMPORT_LABEL = "import"
+# Up to this many, a file per month from every task costs less than a shuffle to gather the months.
+FEW_MONTHS = 12
 
 
 class LoadStatus(StrEnum):
@@ -93,22 +95,23 @@ def incremental_load(store: Store, feed: DataFrame, tickers: DataFrame, run_time
     staged_rows = 0
     if status is LoadStatus.LOADED:
         staged = store.save(tables.PRICE_STAGE, tag_and_stamp(bars, run_time))
-        store.write(tables.PRICES, staged)
+        store.write(tables.PRICES, staged, clustered=mark is not None)
         staged_rows = staged.count()
     log.info("Price load after %s: %s, %d rows", mark, status, staged_rows)
     return LoadReport(status, mark, staged_rows)
 
 
-def unseen_bars(store: Store, bars: DataFrame) -> DataFrame:
-    """The bars whose stock and date aren't stored yet. Only their months of the history are read."""
-    stored = store.read(tables.PRICES, tables.PRICES.partitions_of(bars)).select(*BAR_KEY).distinct()
+def unseen_bars(store: Store, bars: DataFrame, months: Collection[int]) -> DataFrame:
+    """The bars whose stock and date aren't stored yet. Only `months`, those they fall in, are read."""
+    stored = store.read(tables.PRICES, months).select(*BAR_KEY).distinct()
     return bars.join(stored, list(BAR_KEY), "left_anti")
 
 
 def append_unseen(store: Store, bars: DataFrame) -> None:
     """Append the bars that the history lacks, however old they are."""
     with materialized(store.spark, bars) as landed:
-        store.write(tables.PRICES, unseen_bars(store, landed))
+        months = tables.PRICES.partitions_of(landed)
+        store.write(tables.PRICES, unseen_bars(store, landed, months), clustered=len(months) <= FEW_MONTHS)
 
 
 def backfill(
