@@ -95,7 +95,7 @@ def _number_in_slices(rows: DataFrame) -> DataFrame:
             F.dense_rank().over(by_date()).cast("bigint").alias("day_order"),
         )
     )
-    within_slice = Window.partitionBy(*slice_key).orderBy("refresh_date")
+    within_slice = Window.partitionBy(*slice_key).orderBy("refresh_date").rowsBetween(Window.unboundedPreceding, 0)
     last, first = F.col("last_order"), F.col("first_order")
     chunks = (
         versions.join(starts, slice_key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from marketloom.runtime.scratch import scratch_folder
 from marketloom.sources.store import Store
 
 DELIVERIES = 3
+_SETTINGS_LOCK = Lock()
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -45,12 +47,13 @@ def start_stream(
 def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """A stream keeps the partition count it starts with, and every partition costs files in every batch."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 def replay(

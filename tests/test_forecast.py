@@ -66,28 +66,50 @@ def test_awkward_series_give_finite_ordered_forecasts(spark, multiplicative):
         assert ((history.y - history.yhat) ** 2).mean() <= history.y.var(ddof=0) * 1.01 + 1e-9
 
 
-def test_component_bands_agree_with_a_sampled_posterior(spark):
-    """A Gibbs sampler for the same priors (Park and Casella 2008) is the slow way to the same bands."""
+def sample_components(y, multiplicative, pick):
+    """Draws of the trend and the weekly season of 251 days, by Gibbs sampling (Park and Casella 2008)."""
+    days = np.arange(251)
+    line = np.column_stack([np.ones(251), np.maximum(days[:, None] - np.linspace(0, 199, 26).round(), 0) / 250])
+    weekdays = np.eye(7)[days % 7] - np.eye(7)[days % 7].mean(axis=0)
+    line_precision = np.repeat([model.LINE_PRIOR, 1.0], [2, 25]) ** -2.0
+    noise, rate, weekly = 1e-4, 1 / Model().flexibility, np.zeros(251)
+
+    def draw(design, target, precision):
+        covariance = np.linalg.inv(design.T @ design / noise + np.diag(precision))
+        mean = covariance @ design.T @ target / noise
+        return mean + np.linalg.cholesky(covariance) @ pick.normal(size=len(mean))
+
+    for _ in range(3000):
+        given_season = (line * (1 + weekly[:, None]), y) if multiplicative else (line, y - weekly)
+        beta = draw(*given_season, line_precision)
+        trend = line @ beta
+        reach = trend if multiplicative else np.ones(251)
+        weekly = weekdays @ draw(weekdays * reach[:, None], y - trend, np.full(7, model.SEASON_PRIOR**-2))
+        noise = np.sum((y - trend - reach * weekly) ** 2) / pick.chisquare(251)
+        line_precision[2:] = pick.wald(rate / np.abs(beta[2:]), rate**2)
+        yield trend, weekly
+
+
+@BOTH_MODES
+def test_component_bands_agree_with_a_sampled_posterior(spark, multiplicative):
     pick, days = np.random.default_rng(7), np.arange(251)
     y = 60 + 0.1 * days + 0.05 * np.maximum(days - 120, 0) + pick.normal(0, 1, len(days))
-    t, weekdays = days / 250, np.eye(7)[days % 7]
-    trend = np.column_stack([np.ones(251), np.maximum(t[:, None] - np.linspace(0, 199, 26).round() / 250, 0)])
-    design, scaled = np.hstack([trend, weekdays - weekdays.mean(axis=0)]), y / y.max()
-    precision = np.repeat([model.LINE_PRIOR, 1.0, model.SEASON_PRIOR], [2, 25, 7]) ** -2.0
-    noise, rate, draws = 1e-4, 1 / Model().flexibility, []
-    for _ in range(3000):
-        covariance = np.linalg.inv(design.T @ design / noise + np.diag(precision))
-        beta = covariance @ design.T @ scaled / noise + np.linalg.cholesky(covariance) @ pick.normal(size=34)
-        noise = np.sum((scaled - design @ beta) ** 2) / pick.chisquare(len(y))
-        precision[2:27] = pick.wald(rate / np.abs(beta[2:27]), rate**2)
-        draws.append(beta * y.max())
-    found = fit(spark, days, y, multiplicative=False, periods=0)
-    for name, part in {"trend": slice(0, 27), "weekly": slice(27, 34)}.items():
-        lower, upper = np.quantile(np.array(draws[200:])[:, part] @ design[:, part].T, [0.1, 0.9], axis=0)
+    trends, seasons = map(np.array, zip(*sample_components(y / y.max(), multiplicative, pick)))
+    found = fit(spark, days, y, multiplicative, periods=0)
+    for name, draws in {"trend": trends * y.max(), "weekly": seasons * (1 if multiplicative else y.max())}.items():
+        lower, upper = np.quantile(draws[200:], [0.1, 0.9], axis=0)
         assert np.all(np.abs(found[f"{name}_lower"] - lower) < 0.25 * (upper - lower))
         assert np.all(np.abs(found[f"{name}_upper"] - upper) < 0.25 * (upper - lower))
 
 
+def test_the_bands_surround_the_components_of_the_members_forecast(spark, unruly_market):
+    bands, columns = forecasts.forecast_component_intervals(spark, unruly_market), ["stock", "ds", *COMPONENTS]
+    components = forecasts.forecast_components(spark, unruly_market).where("season_mode = 'multiplicative'")
+    assert_same_table(bands.select(columns).toArrow(), components.select(columns).toArrow())
+    found = bands.toPandas()
+    assert all(found[name].between(found[f"{name}_lower"], found[f"{name}_upper"]).all() for name in COMPONENTS)
+
+
 @pytest.mark.parametrize(
     "report, periods", [(forecasts.forecast_additive, 60), (forecasts.forecast_multiplicative, 90)]
 )
