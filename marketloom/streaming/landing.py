@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import pairwise
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketloom.runtime.scratch import scratch_folder
+from marketloom.runtime.session import overridden
 from marketloom.sources.store import Store
 
 DELIVERIES = 3
-_SETTINGS_LOCK = Lock()
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -31,29 +31,18 @@ def start_stream(
     """Pass each batch of new or changed rows to `handle`, keeping the checkpoint in the store.
 
     The stream stops once it has caught up, unless `every` names an interval such as "5 minutes". After a
-    stop the last batch may come again, so `handle` must be safe to repeat.
+    stop the last batch may come again, so `handle` must be safe to repeat. State is kept in RocksDB, off the
+    heap, unless the session names another state store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .foreachBatch(lambda batch, _: handle(batch))
         .trigger(**trigger)
-        .start()
     )
-
-
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partition count it starts with, and every partition costs files in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+    with overridden(rows.sparkSession, _STATE_STORE, rows.sparkSession.conf.get(_STATE_STORE, _ROCKSDB)):
+        return writer.start()
 
 
 def replay(
@@ -70,6 +59,7 @@ def replay(
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
     for after, up_to in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         rows.where((arrival > F.lit(after)) & (arrival <= F.lit(up_to))).write.mode("append").parquet(landing)
-        with _one_state_partition_per_core(spark):
+        # Every state partition costs files in every batch, so there is just one per core.
+        with overridden(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
             job = start(read_landing(spark, landing, rows.schema))
         job.awaitTermination()

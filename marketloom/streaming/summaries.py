@@ -2,7 +2,7 @@
 
 Streams have no exact distinct count. Both jobs get one by counting the rows that a de-duplicated copy of the
 stream lets through, so no state row ever holds a set. A row counts however late it is, which rules out a
-watermark: state grows by one small row per distinct key, and a large deployment should use RocksDB for it.
+watermark: state grows by one small row per distinct key, on disk.
 """
 
 from __future__ import annotations

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,6 +83,13 @@ def test_a_late_rating_changes_its_own_month(spark, store, deliver):
     assert values(store.read(tables.CONSENSUS)) == values(monthly_consensus(ratings_of(spark, early + late)))
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, store, deliver):
+    settings = spark.conf.getAll
+    deliver(ratings_of(spark, [rating("A", 0, "Buy")]), lambda ratings: stream_monthly_consensus(store, ratings))
+    assert "RocksDBStateStoreProvider" in Path(store.root, "checkpoints/consensus/offsets/0").read_text()
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("deliveries", [1, 6])
 def test_batch_boundaries_do_not_change_the_load(spark, unruly_market, deliveries):
     loaded = streams.stream_price_load(spark, unruly_market, deliveries)
