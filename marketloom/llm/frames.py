@@ -77,4 +77,4 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
     copies = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(copies.repartition(key, "salt"), [key, "salt"], how).drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
