@@ -10,7 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import language_model, sentence_pieces, token_files
+from marketloom.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    language_model,
+    neighbours,
+    quality,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_files,
+)
 from marketloom.llm.piece_model import PieceModel, load_piece_model
 from marketloom.runtime.scratch import scratch_folder
 
@@ -37,6 +48,14 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    extractor = html_extraction.train(html_extraction.starter_labels(spark, pages))
+    texts = pages.select("page_id", "url", html_extraction.main_text(extractor).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _checksums(ids: pa.Array) -> pa.Array:
     values, offsets = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
     return pa.array(np.array([zlib.crc32(values[first:last]) for first, last in zip(offsets, offsets[1:])], np.int64))
@@ -50,6 +69,52 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text, learned without labels, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality.quality_score(quality.train(docs)).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= quality.MIN_SCORE)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_overlaps(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that learned from two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(3)
+    guess = language_id.identify(language_id.train(docs.where(~held_out)))
+    return docs.select("doc_id", guess.alias("guess")).select(
+        "doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.accepted"
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = sharding.MAX_SHARD_BYTES) -> DataFrame:
+    """Write the documents as shards, and read back where each one went."""
+    folder = scratch_folder(spark)
+    sharding.write_shards(read_table(spark, data_dir, "documents"), folder, max_bytes)
+    docs = sharding.read_shards(spark, folder)
+    placed = docs.select("doc_id", F.col(docs.columns[-1]).alias("shard"), sharding.document_bytes().alias("n_bytes"))
+    described = placed.join(F.broadcast(sharding.read_directory(spark, folder)), "shard")
+    limit = F.lit(max_bytes).cast("bigint").alias("max_bytes")
+    return described.select("doc_id", "shard", "depth", "n_bytes", "shard_docs", "shard_bytes", limit)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The nearest other embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors, k), vectors.where(F.col("vec_id") % 100 == 0), k)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(5)
@@ -62,7 +127,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    model = piece_model(tokenizer_dir)
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
-    round_trip = F.xxhash64(sentence_pieces.decode(F.col("ids"), model)) == F.col("text_hash")
-    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    return sentence_pieces.encode_and_verify(read_table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near copies."""
+    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -181,3 +181,9 @@ def decode(ids: Column, model: PieceModel) -> Column:
     if model.adds_space:
         text = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
     return F.when(ids.isNotNull(), text)
+
+
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode`, with `round_trip` in place of the text hash: whether the ids decode to the text."""
+    round_trip = F.xxhash64(decode(F.col("ids"), model)) == F.col("text_hash")
+    return encode(docs, model).select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
