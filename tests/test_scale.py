@@ -23,17 +23,6 @@ from tests.rows import bar, prices_of, values
 from tests.statements import STATEMENTS
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Plan as for tables too large to broadcast or to merge into one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
