@@ -78,13 +78,15 @@ def _word_splitter(definition: dict) -> Splitter:
         and not (splitting.get("add_prefix_space") or definition.get("normalizer") or (in_added & _BLANK).any())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
+    # The tokenizer takes out added tokens first, so the white space before one stays together.
+    visible = _VISIBLE & ~np.isin(np.arange(256), [token["content"].encode()[0] for token in added])
     punctuation = _PUNCTUATION & ~in_added
 
     def starts_word(data: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data), bool)
         if follows_pattern:
             codes = data.astype(np.intp)
-            starts[:-1] = _BLANK[codes[:-1]] & _VISIBLE[codes[1:]]
+            starts[:-1] = _BLANK[codes[:-1]] & visible[codes[1:]]
             starts[1:] |= _LETTER[codes[:-1]] & punctuation[codes[1:]]
         return starts
 
