@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import day
@@ -73,12 +73,13 @@ def refresh_outcomes(store: Store, ratings: DataFrame, prices: DataFrame) -> Dat
 
     The two differ by the ratings without prices, and those whose stock changed exchange while they were held.
     """
-    outcomes, given = run_together(
-        store.spark,
-        lambda: store.save(tables.RATING_OUTCOMES, rating_outcomes(ratings, prices)),
-        distinct_ratings(ratings).count,
-    )
-    log.info("Stored %d outcomes for %d distinct ratings", outcomes.count(), given)
+    tally = Observation()
+    outcomes = store.save(tables.RATING_OUTCOMES, rating_outcomes(ratings, prices, tally=tally))
+    # Spark drops the observed step from a plan that it finds to be empty.
+    if stored := outcomes.count():
+        log.info("Stored %d outcomes for %d distinct ratings", stored, tally.get["num_ratings"])
+    else:
+        log.warning("No rating has prices in its holding period")
     return outcomes
 
 

@@ -9,23 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketloom.market import TrendWindow
-from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS, clean_prices
-from marketloom.operators.filters import filter_dates
-from marketloom.operators.trend import trend_report, trend_reports, within_windows
+from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS, Census, clean_prices
+from marketloom.operators.trend import trend_report, trend_reports, trend_run, within_windows
 from marketloom.sources import tables
 from marketloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def complete_windows(prices: DataFrame, windows: Sequence[TrendWindow], min_rows: int) -> list[TrendWindow]:
+def complete_windows(day_counts: DataFrame, windows: Sequence[TrendWindow], min_rows: int) -> list[TrendWindow]:
     """The windows whose latest trade date has more than `min_rows` rows. The others are reported.
 
     One count per calendar day is collected, which serves all the windows.
     """
-    if not windows:
-        return []
-    rows_on = dict(within_windows(prices, windows).groupBy("trade_date").count().collect())
+    rows_on = dict(day_counts.collect())
     passed = []
     for window in windows:
         latest = max((day for day in rows_on if window.first_day <= day <= window.last_day), default=None)
@@ -41,12 +38,8 @@ def _label(window: TrendWindow) -> str:
     return f"run-{tables.run_partition(window.model_date)}"
 
 
-def _clean(prices: DataFrame, tickers: DataFrame, window: TrendWindow) -> DataFrame:
-    return clean_prices(filter_dates(prices, window.first_day, window.last_day), tickers)
-
-
-def _store_run(store: Store, clean: DataFrame, window: TrendWindow) -> None:
-    store.write(tables.TREND_RUNS, trend_report(clean, window.model_date), clustered=True)
+def _store_run(store: Store, run: DataFrame, window: TrendWindow) -> None:
+    store.write(tables.TREND_RUNS, run, clustered=True)
     log.info("Stored the trend run of %s", window.model_date)
 
 
@@ -54,9 +47,10 @@ def save_clean_window(
     store: Store, prices: DataFrame, tickers: DataFrame, window: TrendWindow, min_rows: int = PRODUCTION_MIN_ROWS
 ) -> bool:
     """Replace the cleaned window if the gate passes, and tell whether it did."""
-    passed = bool(complete_windows(prices, [window], min_rows))
+    recent = within_windows(prices, [window])
+    passed = bool(complete_windows(recent.groupBy("trade_date").count(), [window], min_rows))
     if passed:
-        store.write(tables.CLEAN_PRICES, _clean(prices, tickers, window), _label(window))
+        store.write(tables.CLEAN_PRICES, clean_prices(recent, tickers), _label(window))
     return passed
 
 
@@ -64,7 +58,7 @@ def fit_clean_window(store: Store, window: TrendWindow) -> None:
     """Store the run of the saved window. One left by another night is refused: it would pass for new."""
     if store.labels(tables.CLEAN_PRICES)[-1:] != [_label(window)]:
         raise FileNotFoundError(f"The saved window is not the one of {window.model_date}.")
-    _store_run(store, store.read(tables.CLEAN_PRICES), window)
+    _store_run(store, trend_report(store.read(tables.CLEAN_PRICES), window.model_date), window)
 
 
 def run_trend(
@@ -78,9 +72,13 @@ def run_trend(
 
     A run replaces an earlier one of the same time and leaves all others as they are.
     """
-    passed = complete_windows(prices, sorted(set(windows)), min_rows)
-    if len(passed) == 1:
-        _store_run(store, _clean(prices, tickers, passed[0]), passed[0])
+    if not windows:
+        return read_runs(store, [])
+    recent = within_windows(prices, windows)
+    census = Census.of(recent)
+    passed = complete_windows(census.days, sorted(set(windows)), min_rows)
+    if passed and len(windows) == 1:
+        _store_run(store, trend_run(recent, census, tickers, passed[0].model_date), passed[0])
     elif passed:
         store.write(tables.TREND_RUNS, trend_reports(prices, tickers, passed))
         log.info("Stored %d trend runs, the last of %s", len(passed), passed[-1].model_date)

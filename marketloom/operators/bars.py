@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.operators.shaping import latest_per_key
-from marketloom.operators.skew import StockSplit, fits_broadcast
+from marketloom.operators.skew import PIECES_PER_TASK, StockSplit, fits_broadcast
+from marketloom.runtime.scratch import materialize
 from marketloom.runtime.session import task_count
 
 BAR_KEY = ("stock", "trade_date")
-SLICE_SECONDS = 60
 COPIES_PER_CHUNK = 10_000
 
 
@@ -70,20 +72,21 @@ def number_rows(prices: StockSplit) -> StockSplit:
     numbered = numbered.withColumn("day_order", F.dense_rank().over(by_date()).cast("bigint"))
     if prices.hot is None:
         return StockSplit(numbered)
-    return StockSplit(numbered, _number_in_slices(prices.hot), prices.hot_symbols)
+    return replace(prices, ordinary=numbered, hot=_number_in_slices(prices.hot))
 
 
 def _number_in_slices(rows: DataFrame) -> DataFrame:
     """Number the rows of stocks that are too large for one task.
 
-    Copies are folded into a count, and each trade date is cut into slices of load time. Slices are numbered
-    independently, and a running total over their sizes tells each where it starts.
+    Copies are folded into a count, and the rest is cut into slices of equal size, however close together the
+    load times are. Slices are numbered independently, and a running total of their sizes tells each its start.
     """
     slice_key = [*BAR_KEY, "slice"]
-    versions = (
+    versions = materialize(
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("slice", F.floor(F.unix_seconds("refresh_date") / SLICE_SECONDS))
+        .repartitionByRange(PIECES_PER_TASK * task_count(rows.sparkSession), *BAR_KEY, "refresh_date")
+        .withColumn("slice", F.spark_partition_id())
     )
     across_slices = Window.partitionBy("stock").orderBy("trade_date", "slice")
     starts = (

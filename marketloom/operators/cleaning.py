@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from marketloom.market import TREND_DAYS
 from marketloom.operators.bars import number_rows
 from marketloom.operators.filters import latest_date, trailing_days
 from marketloom.operators.joins import enrich_with_tickers
-from marketloom.operators.skew import HOT_ROWS, StockSplit, fits_broadcast, hot_among
+from marketloom.operators.skew import StockSplit, fits_broadcast, hot_among
 from marketloom.runtime.scratch import materialize
 
 # A fully loaded trading day has more rows than this.
@@ -72,7 +75,11 @@ def _flaw(standing: DataFrame) -> Column:
     return F.when(is_negative, "negative_close").when(F.col("last_date") < active_date, "inactive")
 
 
-def clean_prices(window: DataFrame, tickers: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def _eligible(standing: DataFrame) -> DataFrame:
+    return standing.where(_flaw(standing).isNull()).select("stock")
+
+
+def clean_prices(window: DataFrame, tickers: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Prepare a window of prices for the trend model: numbered rows with company details.
 
     Rows with a null go first, then stocks with a negative close, then stocks that have no row on the latest
@@ -81,11 +88,36 @@ def clean_prices(window: DataFrame, tickers: DataFrame, hot_rows: int = HOT_ROWS
     """
     complete = window.dropna()
     standing = materialize(_standing(complete))
-    eligible = enrich_with_tickers(standing.where(_flaw(standing).isNull()).select("stock"), tickers, COMPANY_DETAILS)
+    eligible = enrich_with_tickers(_eligible(standing), tickers, COMPANY_DETAILS)
     kept = StockSplit.at(complete, hot_among(standing, hot_rows)).join(eligible)
     return number_rows(kept).rows().select(schemas.CLEAN_PRICES.names)
 
 
+@dataclass(frozen=True)
+class Census:
+    """One scan of a window of prices, stored: the rows of each trade date, and the standing of each stock."""
+
+    days: DataFrame
+    stocks: DataFrame
+
+    @classmethod
+    def of(cls, window: DataFrame) -> Census:
+        is_complete = reduce(and_, map(F.isnotnull, window.columns))
+        marked = window.withColumn("complete_date", F.when(is_complete, F.col("trade_date")))
+        counts = materialize(
+            marked.groupingSets([["trade_date"], ["stock"]], "trade_date", "stock").agg(
+                F.count("*").alias("count"),
+                F.max("complete_date").alias("last_date"),
+                F.min(F.when(F.col("complete_date").isNotNull(), F.col("close_price"))).alias("lowest_close"),
+            )
+        )
+        return cls(counts.select("trade_date", "count").dropna(), counts.drop("trade_date").dropna())
+
+    def eligible(self) -> DataFrame:
+        """The stocks that `clean_prices` keeps."""
+        return _eligible(self.stocks)
+
+
 def excluded_stocks(prices: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """The stocks that `clean_prices` leaves out of this window, each with the first reason that applies."""
     window = trailing_days(prices, as_of, days)

@@ -9,7 +9,7 @@ from marketloom import schemas
 from marketloom.functions.dates import month_start
 from marketloom.functions.grades import consensus_label, grade_score
 from marketloom.functions.numeric import holding_return, holds
-from marketloom.operators.skew import HOT_ROWS, hot_stocks, salted_join
+from marketloom.operators.skew import hot_stocks, salted_join
 
 CONSENSUS_KEY = ("stock", "recom_month")
 # A consensus of fewer firms is too thin to be marked on a chart or tested.
@@ -55,7 +55,7 @@ def monthly_consensus(ratings: DataFrame) -> DataFrame:
     return aggregate_months(score_ratings(ratings), F.count_distinct("firm"))
 
 
-def ratings_in_months(ratings: DataFrame, label: str = "Buy", hot_rows: int = HOT_ROWS) -> DataFrame:
+def ratings_in_months(ratings: DataFrame, label: str = "Buy", hot_rows: int | None = None) -> DataFrame:
     """All ratings of the stock months whose consensus has this label."""
     months = monthly_consensus(ratings).where(F.col("grade_cat") == label).select(*CONSENSUS_KEY)
     # The input partition becomes part of the salt, which spreads even copies of one rating.

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.numeric import holding_return, rise_flag
 from marketloom.operators.bars import daily_bars
 from marketloom.operators.periods import Period, pack_series
-from marketloom.operators.skew import HOT_ROWS, hot_stocks, salted_join
+from marketloom.operators.skew import hot_stocks, salted_join
 
 RATING_KEY = ("stock", "recom_date", "firm", "to_grade")
 
@@ -25,13 +25,20 @@ def _holding_period() -> Period:
     return Period(F.col("recom_date").cast("date"), F.col("recom_end_date"))
 
 
-def _held(ratings: DataFrame, bars: DataFrame, series_key: Sequence[str], months: int, hot_rows: int) -> DataFrame:
+def _held(
+    ratings: DataFrame,
+    bars: DataFrame,
+    series_key: Sequence[str],
+    months: int,
+    hot_rows: int | None,
+    tally: Observation | None = None,
+) -> DataFrame:
     """Each rating beside every series of its stock that has a bar in the holding period."""
-    period = _holding_period()
-    # Both sides grow with the market and compress so well that Spark would broadcast them too readily.
-    series = pack_series(bars, series_key).hint("merge")
+    period, distinct = _holding_period(), distinct_ratings(ratings)
+    if tally:
+        distinct = distinct.observe(tally, F.count("*").alias("num_ratings"))
     return (
-        salted_join(distinct_ratings(ratings), series, ["stock"], hot_stocks(ratings, hot_rows))
+        salted_join(distinct, pack_series(bars, series_key), ["stock"], hot_stocks(ratings, hot_rows))
         .withColumn("recom_end_date", F.add_months(period.first_day, months))
         .where(period.has_bars())
         .withColumns({"period_start": period.first_bar()["trade_date"], "period_end": period.last_bar()["trade_date"]})
@@ -42,17 +49,28 @@ def _traded_bars(prices: DataFrame) -> DataFrame:
     return daily_bars(prices, "se", "open_price", "close_price").dropna(subset="open_price")
 
 
-def rating_price_window(ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS) -> DataFrame:
+def rating_price_window(
+    ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int | None = None
+) -> DataFrame:
     """Each rating with every daily bar of its holding period."""
     held = _held(ratings, _traded_bars(prices), ["stock"], months, hot_rows)
     return held.select("*", F.inline(_holding_period().bars())).select(schemas.RATING_WINDOWS.names)
 
 
-def rating_outcomes(ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Each rating's growth from the first to the last bar of its holding period, per exchange."""
+def rating_outcomes(
+    ratings: DataFrame,
+    prices: DataFrame,
+    months: int = 1,
+    hot_rows: int | None = None,
+    tally: Observation | None = None,
+) -> DataFrame:
+    """Each rating's growth from the first to the last bar of its holding period, per exchange.
+
+    `tally` counts the distinct ratings as `num_ratings` while they pass.
+    """
     period = _holding_period()
     return (
-        _held(ratings, _traded_bars(prices).drop("open_price"), ["stock", "se"], months, hot_rows)
+        _held(ratings, _traded_bars(prices).drop("open_price"), ["stock", "se"], months, hot_rows, tally)
         .withColumns({"start_price": period.first_bar()["close_price"], "end_price": period.last_bar()["close_price"]})
         .withColumn("growth_rate", holding_return(F.col("start_price"), F.col("end_price")))
         .withColumn("pos_growth", rise_flag(F.col("growth_rate")))

@@ -8,7 +8,7 @@ rated by everyone can hold a third of a table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -18,71 +18,85 @@ from marketloom.runtime.scratch import materialize
 from marketloom.runtime.session import task_count
 
 # Forty years of daily bars. Below this, a stock is no burden for one task.
-HOT_ROWS = 10_000
-# Any stock outside this many largest holds less than a ten-thousandth of the rows.
-MAX_HOT_STOCKS = 10_000
+MIN_HOT_ROWS = 10_000
+# Several pieces per task even out the tasks that hashing gives more than their share.
+PIECES_PER_TASK = 4
 MAX_BROADCAST_ROWS = 200_000
 
 
-def hot_among(sizes: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
-    """The stocks whose `count` exceeds `hot_rows`, each with the number of pieces it should be cut into."""
-    hot = sizes.where(F.col("count") > hot_rows).select("stock", "count").dropna()
-    largest = hot.orderBy(F.desc("count"), "stock").limit(MAX_HOT_STOCKS).collect()
-    # Several pieces per task even out the tasks that hashing gives more than their share.
-    most_pieces = 4 * task_count(sizes.sparkSession)
-    return {stock: min(math.ceil(size / hot_rows), most_pieces) for stock, size in largest}
+@dataclass(frozen=True)
+class HotStocks:
+    """Every hot `stock` with the number of `pieces` to cut it into. There are at most `bound` of them."""
+
+    rows: DataFrame
+    bound: int
+
+    def small(self, per_hot_stock: DataFrame) -> DataFrame:
+        """Prepare a table with at most one row per hot stock for a join."""
+        return broadcast_within_limit(per_hot_stock, self.bound)
+
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.small(self.rows.select("stock")), "stock", how).select(rows.columns)
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.small(self.rows), "stock", "left").fillna(1, subset="pieces")
+
+
+def hot_among(sizes: DataFrame, hot_rows: int | None = None) -> HotStocks | None:
+    """From a stored `count` per stock, those with more than `hot_rows`: by default, a quarter of a task's share."""
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    most_pieces = PIECES_PER_TASK * task_count(sizes.sparkSession)
+    hot_rows = hot_rows or max(MIN_HOT_ROWS, math.ceil(total / most_pieces))
+    if largest <= hot_rows:
+        return None
+    pieces = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_pieces)).cast("int").alias("pieces")
+    return HotStocks(sizes.where(F.col("count") > hot_rows).select("stock", pieces), total // hot_rows)
 
 
-def hot_stocks(rows: DataFrame, hot_rows: int = HOT_ROWS) -> dict[str, int]:
+def hot_stocks(rows: DataFrame, hot_rows: int | None = None) -> HotStocks | None:
     """`hot_among` for rows that haven't been counted yet. Reads only their `stock` column."""
-    return hot_among(rows.groupBy("stock").count(), hot_rows)
+    return hot_among(materialize(rows.groupBy("stock").count()), hot_rows)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Mapping[str, int], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotStocks | None, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the rows of the `hot` stocks over many tasks.
 
-    The salt is a hash of the row, so a retried task sends each row where it went before.
+    The salt is a hash of the row, so a retried task sends each row where it went before. Both sides grow with
+    the market, and compress so well that Spark would broadcast them too readily, so both are shuffled.
     """
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    pieces_by_stock = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    is_hot = F.col("stock").isin(*hot)
-    pieces = F.when(is_hot, pieces_by_stock[F.col("stock")]).otherwise(1)
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    if hot is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    salted = hot.with_pieces(rows).select(*rows.columns, F.pmod(F.hash(*rows.columns), "pieces").alias("salt"))
+    salts = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("salt")
+    copies = hot.with_pieces(lookup).select(*lookup.columns, salts)
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 @dataclass(frozen=True)
 class StockSplit:
-    """A table divided into the rows of all ordinary stocks and those of its few hot ones, if it has any."""
+    """A table divided into the rows of all ordinary stocks and those of its hot ones, if it has any."""
 
     ordinary: DataFrame
     hot: DataFrame | None = None
-    hot_symbols: tuple[str, ...] = ()
+    hot_stocks: HotStocks | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, hot_rows: int = HOT_ROWS) -> StockSplit:
+    def of(cls, rows: DataFrame, hot_rows: int | None = None) -> StockSplit:
         return cls.at(rows, hot_stocks(rows, hot_rows))
 
     @classmethod
-    def at(cls, rows: DataFrame, hot: Iterable[str]) -> StockSplit:
-        symbols = tuple(hot)
-        if not symbols:
-            return cls(rows)
-        is_hot = F.col("stock").isNotNull() & F.col("stock").isin(*symbols)
-        return cls(rows.where(~is_hot), rows.where(is_hot), symbols)
+    def at(cls, rows: DataFrame, hot: HotStocks | None) -> StockSplit:
+        return cls(hot.filter(rows, "left_anti"), hot.filter(rows, "left_semi"), hot) if hot else cls(rows)
 
     def join(self, per_stock: DataFrame, how: str = "inner") -> StockSplit:
         """Join a table with one row per stock. Hot rows stay where they are; their few partners travel."""
         ordinary = self.ordinary.join(per_stock, "stock", how)
         if self.hot is None:
             return StockSplit(ordinary)
-        partners = per_stock.where(F.col("stock").isin(*self.hot_symbols))
-        hot = self.hot.join(broadcast_within_limit(partners, len(self.hot_symbols)), "stock", how)
-        return StockSplit(ordinary, hot, self.hot_symbols)
+        partners = self.hot_stocks.small(self.hot_stocks.filter(per_stock, "left_semi"))
+        return replace(self, ordinary=ordinary, hot=self.hot.join(partners, "stock", how))
 
     def gathered(self, partitions: int | None = None) -> StockSplit:
         """Bring each ordinary stock's rows together, so that all later steps by stock share one shuffle."""

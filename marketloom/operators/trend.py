@@ -18,10 +18,11 @@ from marketloom.functions.numeric import finite_or_null, growth_rate, weighted_c
 from marketloom.functions.statistics import slope_p_value, varies
 from marketloom.market import TrendWindow
 from marketloom.operators.bars import by_date, number_rows
+from marketloom.operators.cleaning import Census
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.joins import enrich_with_tickers
 from marketloom.operators.periods import Period, pack_series
-from marketloom.operators.skew import HOT_ROWS, StockSplit, broadcast_within_limit
+from marketloom.operators.skew import StockSplit, broadcast_within_limit, hot_among
 from marketloom.runtime.literals import literal_array
 from marketloom.runtime.scratch import materialize
 from marketloom.runtime.session import task_count
@@ -29,6 +30,7 @@ from marketloom.runtime.session import task_count
 REPORT_DETAILS = ("company_name", "industry")
 # An unexplained share of the variance below this is rounding error of a perfect fit.
 _PERFECT_FIT = 1 - 1e-15
+_CLOSES = ("stock", "trade_date", "refresh_date", "close_price")
 _WINDOW = schemas.struct_of(model_date=schemas.INSTANT, first_day=schemas.DATE, last_day=schemas.DATE)
 
 
@@ -84,6 +86,17 @@ def trend_report(clean: DataFrame, run_time: datetime) -> DataFrame:
     return _as_run(trend_fit(clean, ["stock", *REPORT_DETAILS]).withColumn("model_date", instant(run_time)))
 
 
+def trend_run(window: DataFrame, census: Census, tickers: DataFrame, run_time: datetime) -> DataFrame:
+    """The `trend_report` of a window that needn't be kept in cleaned form.
+
+    Only closes are shuffled. Stocks are chosen and given their names after the fit, when each is one row.
+    """
+    closes = StockSplit.at(window.dropna().select(*_CLOSES), hot_among(census.stocks))
+    named = enrich_with_tickers(census.eligible(), tickers, REPORT_DETAILS)
+    fits = number_rows(closes).apply(trend_fit).join(named, "stock")
+    return _as_run(fits.withColumn("model_date", instant(run_time)))
+
+
 def _fit_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit one line per key from one summary per trade date; the result is that of fitting the raw rows.
 
@@ -129,8 +142,8 @@ def _summarise_days(prices: DataFrame, *position: Column) -> DataFrame:
     )
 
 
-def _split_closes(prices: DataFrame, hot_rows: int) -> StockSplit:
-    return StockSplit.of(prices.select("stock", "trade_date", "refresh_date", "close_price"), hot_rows)
+def _split_closes(prices: DataFrame, hot_rows: int | None) -> StockSplit:
+    return StockSplit.of(prices.select(*_CLOSES), hot_rows)
 
 
 def _fit_on_day_count(prices: DataFrame) -> DataFrame:
@@ -147,7 +160,7 @@ def _fit_on_day_count(prices: DataFrame) -> DataFrame:
     return _fit_days(placed, ["stock"])
 
 
-def fit_by_trading_day(prices: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def fit_by_trading_day(prices: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Fit each stock's closes on its count of trade dates; rows of one date share a position.
 
     Hot stocks are summarised by day before they are shuffled. For the others, which have about one row a
@@ -189,7 +202,7 @@ def within_windows(prices: DataFrame, windows: Sequence[TrendWindow]) -> DataFra
 
 
 def trend_reports(
-    prices: DataFrame, tickers: DataFrame, windows: Sequence[TrendWindow], hot_rows: int = HOT_ROWS
+    prices: DataFrame, tickers: DataFrame, windows: Sequence[TrendWindow], hot_rows: int | None = None
 ) -> DataFrame:
     """One or more model runs in one pass; each equals `trend_report` of that window's `clean_prices`.
 
