@@ -14,11 +14,12 @@ from marketloom.operators.bars import by_date, daily_closes
 from marketloom.operators.filters import latest_date
 from marketloom.operators.joins import enrich_with_tickers
 from marketloom.operators.ranking import best_first, top_k
+from marketloom.runtime.scratch import materialize
 
 
 def _beside_benchmark(bars: DataFrame, benchmark: str, on: str) -> DataFrame:
     series = bars.where(F.col("stock") == benchmark).select(on, F.col("close_price").alias("benchmark_close"))
-    return bars.where(F.col("stock") != benchmark).join(F.broadcast(series), on, "left")
+    return bars.join(F.broadcast(series), on, "left")
 
 
 def _pair_statistics() -> list:
@@ -38,7 +39,9 @@ def benchmark_corr(prices: DataFrame, benchmark: str) -> DataFrame:
         F.max_by("close_price", "trade_date").alias("last_close"),
         F.count("*").alias("num_records"),
     )
-    return stocks.withColumn("max_date", latest_date(prices)).select(
+    stored = materialize(stocks)
+    others = stored.where(F.col("stock") != benchmark)
+    return others.withColumn("max_date", latest_date(stored, "last_date")).select(
         "stock",
         "close_corr",
         "num_pairs",
@@ -52,7 +55,8 @@ def benchmark_corr_by_date(prices: DataFrame, benchmark: str) -> DataFrame:
     """Correlate each stock with the benchmark over the days on which both have a close."""
     paired = F.col("close_price").isNotNull() & F.col("benchmark_close").isNotNull()
     paired_date = F.when(paired, F.col("trade_date"))
-    return _beside_benchmark(daily_closes(prices), benchmark, "trade_date").groupBy("stock").agg(
+    others = _beside_benchmark(daily_closes(prices), benchmark, "trade_date").where(F.col("stock") != benchmark)
+    return others.groupBy("stock").agg(
         *_pair_statistics(), F.min(paired_date).alias("first_date"), F.max(paired_date).alias("last_date")
     )
 

@@ -120,7 +120,7 @@ def screener_backtest(runs: DataFrame, bars: DataFrame, days: int = 30, screen:
     return (
         for_display(runs)
         .select("model_date", "stock", holds(screen.passes()).alias("is_screened"))
-        .join(pack_series(bars.dropna(subset="close_price")), "stock", "left")
+        .join(pack_series(bars.dropna(subset="close_price")).hint("merge"), "stock", "left")
         .select("model_date", "is_screened", gain.alias("growth"))
         .groupBy("model_date", "is_screened")
         .agg(

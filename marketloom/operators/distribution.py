@@ -10,6 +10,7 @@ their input two to four times, so give them a stored table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -21,11 +22,11 @@ from pyspark.sql.types import IntegralType
 from marketloom.functions.numeric import finite_or_null
 from marketloom.operators.skew import as_lookup, broadcast_within_limit
 from marketloom.runtime.scratch import materialize
-from marketloom.runtime.session import task_count
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 CELLS_PER_DOUBLING = 32
 MAX_PIECES = 1 << 18
+SKETCH_GROUPS = 256
 # No positive double is below two to this power.
 _LOWEST_EXPONENT = -1075
 
@@ -123,15 +124,27 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str, max_pieces: int
 
 
 def approx_quartiles(rows: DataFrame, keys: Sequence[str], column: str, rank_error: float) -> DataFrame:
-    """Per key: count, extremes, and quartiles within `rank_error` of their true rank, in a single pass."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), round(2 / rank_error))
-    # One task merges a group's sketches, so their number should follow the cluster's size, not the table's.
-    values = _values(rows, keys, column).coalesce(task_count(rows.sparkSession))
-    return values.groupBy(*keys).agg(
-        F.count("value").alias("num_values"),
-        F.min("value").alias("min_value"),
+    """Per key: count, extremes, and quartiles within `rank_error` of their true rank, in a single pass.
+
+    No task merges the sketches of all tasks. They are merged in `SKETCH_GROUPS` groups, each of which passes on
+    evenly spaced quantiles. The sketches use up a quarter of the error, and the spacing half of it.
+    """
+    steps = math.ceil(1 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
+    groups = _values(rows, keys, column).withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+    summaries = groups.groupBy(*keys, "sketch_group").agg(
+        F.count("value").alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.percentile_approx("value", shares, 4 * steps).alias("points"),
+    )
+    points = summaries.select(*keys, "size", "low", "high", F.explode_outer("points").alias("point"))
+    estimates = F.percentile("point", list(QUARTILES.values()), F.col("size"))
+    return points.groupBy(*keys).agg(
+        F.call_function("div", F.sum("size"), F.lit(steps)).alias("num_values"),
+        F.min("low").alias("min_value"),
         *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.max("value").alias("max_value"),
+        F.max("high").alias("max_value"),
     )
 
 

@@ -1,12 +1,12 @@
 """Every stock's most correlated peers, exactly, without a row for each pair.
 
-Stocks are hashed into blocks, and each pair of blocks is one task: a tile of the correlation matrix. A tile
-is a few matrix products and gives up only each stock's best `k`, so the output grows with the stocks times
-the blocks, and a task's memory depends on the block size alone.
+Stocks are hashed into blocks as large as a task can hold, and each pair of blocks is one task: a tile of the
+correlation matrix. The task works through its tile in small squares, each a few matrix products, and keeps only
+each stock's best `k` so far. A series is shuffled once per block, and a task's memory is bounded.
 """
 
 import math
-from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,9 @@ from marketloom.runtime.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-BLOCK_STOCKS = 1024
+# About 100 MB: 16,000 stocks with two years of closes.
+BLOCK_BARS = 1 << 23
+SQUARE_STOCKS = 1024
 _MIN_BLOCK_STOCKS = 8
 # Where a pair's shared days hold less than this share of variance, the tile's sums have lost their digits.
 _WELL_CONDITIONED = 1e-4
@@ -65,37 +67,50 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_pairs: int) -> tuple[np.
     return np.clip(corr, -1, 1), pairs.astype(np.int64)
 
 
-def _best_per_row(stocks: pa.Array, peers: pa.Array, corr: np.ndarray, pairs: np.ndarray, k: int) -> pa.Table:
-    """Each row's first `k` qualifying columns. Peers come sorted, so a stable sort settles ties."""
-    score = np.round(corr, SCORE_DECIMALS)
-    score[~(score < 1)] = -np.inf
-    column = np.argsort(-score, axis=1, kind="stable")[:, :k]
-    row = np.broadcast_to(np.arange(len(score))[:, None], column.shape)
-    qualifies = np.isfinite(score[row, column])
-    row, column = row[qualifies], column[qualifies]
-    found = [stocks.take(row), peers.take(column), corr[row, column], pairs[row, column]]
-    return pa.table(found, names=["stock", "peer", "close_corr", "num_pairs"])
+class _BestPeers:
+    """For each row of a tile, its best `k` peers so far with their correlations and numbers of shared days."""
 
+    def __init__(self, stocks: int, k: int) -> None:
+        self.peers, self.pairs = np.zeros((stocks, k), np.int64), np.zeros((stocks, k), np.int64)
+        self.corr = np.full((stocks, k), np.nan)
 
-def _search_tile(tile: pa.Table, k: int, min_pairs: int) -> Iterator[pa.Table]:
+    def offer(self, rows: np.ndarray, peers: np.ndarray, corr: np.ndarray, pairs: np.ndarray) -> None:
+        """A row is offered its peers in ascending order, so a stable sort settles ties."""
+        score = np.round(np.hstack([self.corr[rows], corr]), SCORE_DECIMALS)
+        best = np.argsort(np.where(score < 1, -score, np.inf), axis=1, kind="stable")[:, : self.corr.shape[1]]
+        for kept, offered in ((self.peers, np.broadcast_to(peers, corr.shape)), (self.corr, corr), (self.pairs, pairs)):
+            kept[rows] = np.take_along_axis(np.hstack([kept[rows], offered]), best, axis=1)
+
+
+def _search_tile(tile: pa.Table, k: int, min_pairs: int, square_stocks: int) -> pa.Table:
     """The best candidates in both directions, from one matrix, so that a pair has one correlation."""
-    tile = tile.sort_by("stock")
-    closes, block = _close_matrix(tile), tile["block"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = tile["stock"].filter(block == low), tile["stock"].filter(block == high)
-    corr, pairs = _correlate(closes[block == low], closes[block == high], min_pairs)
-    if low == high:
-        corr = (corr + corr.T) / 2
-        np.fill_diagonal(corr, np.nan)
-    else:
-        yield _best_per_row(right, left, corr.T, pairs.T, k)
-    yield _best_per_row(left, right, corr, pairs, k)
-
-
-def _block_count(stocks: int, block_stocks: int, cores: int) -> int:
+    tile, best = tile.sort_by("stock"), _BestPeers(len(tile), k)
+
+    def strips(block: pa.Scalar) -> list[np.ndarray]:
+        rows = np.flatnonzero(tile["block"].to_numpy() == block.as_py())
+        return [rows[first : first + square_stocks] for first in range(0, len(rows), square_stocks)]
+
+    low, high = tile["low"][0], tile["high"][0]
+    squares = combinations_with_replacement(strips(low), 2) if low == high else product(strips(low), strips(high))
+    for left, right in squares:
+        closes = _close_matrix(tile.take(np.concatenate([left, right])))
+        corr, pairs = _correlate(closes[: len(left)], closes[len(left) :], min_pairs)
+        if left is right:
+            corr = (corr + corr.T) / 2
+            np.fill_diagonal(corr, np.nan)
+        else:
+            best.offer(right, left, corr.T, pairs.T)
+        best.offer(left, right, corr, pairs)
+    found, stocks = np.nonzero(~np.isnan(best.corr)), tile["stock"]
+    columns = [stocks.take(found[0]), stocks.take(best.peers[found]), best.corr[found], best.pairs[found]]
+    return pa.table(columns, names=["stock", "peer", "close_corr", "num_pairs"])
+
+
+def _block_count(series: DataFrame, block_bars: int) -> int:
     """Enough blocks to keep tiles within their size, and to give every core one unless they would be tiny."""
-    for_cores = min(math.isqrt(2 * cores), stocks // _MIN_BLOCK_STOCKS)
-    return max(1, for_cores, math.ceil(stocks / block_stocks))
+    stocks, bars = series.agg(F.count("*"), F.sum(F.size("days"))).fillna(0).first()
+    for_cores = min(math.isqrt(2 * series.sparkSession.sparkContext.defaultParallelism), stocks // _MIN_BLOCK_STOCKS)
+    return max(1, for_cores, math.ceil(bars / block_bars))
 
 
 def _comparable_series(bars: DataFrame, min_pairs: int) -> DataFrame:
@@ -111,13 +126,15 @@ def _comparable_series(bars: DataFrame, min_pairs: int) -> DataFrame:
     )
 
 
-def nearest_peers(bars: DataFrame, k: int = 25, min_pairs: int = 100, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
+def nearest_peers(
+    bars: DataFrame, k: int = 25, min_pairs: int = 100, block_bars: int = BLOCK_BARS, square_stocks: int = SQUARE_STOCKS
+) -> DataFrame:
     """For each stock, the `k` others whose closes correlate best with its own on the days they share.
 
     A peer needs `min_pairs` shared days, and a perfect match counts as a copy rather than a peer.
     """
     series = materialize(_comparable_series(bars, min_pairs))
-    blocks = _block_count(series.count(), block_stocks, bars.sparkSession.sparkContext.defaultParallelism)
+    blocks = _block_count(series, block_bars)
     low, high = F.least("block", "other"), F.greatest("block", "other")
     tiles = (
         series.withColumn("block", F.pmod(F.hash("stock"), F.lit(blocks)))
@@ -127,7 +144,7 @@ def nearest_peers(bars: DataFrame, k: int = 25, min_pairs: int = 100, block_stoc
     )
 
     def search(tile: pa.Table) -> pa.Table:
-        return pa.concat_tables(_search_tile(tile, k, min_pairs))
+        return _search_tile(tile, k, min_pairs, square_stocks)
 
     candidates = tiles.groupBy("tile").applyInArrow(
         search, "stock string, peer string, close_corr double, num_pairs bigint"

@@ -14,6 +14,8 @@ from marketloom.runtime.scratch import materialize
 from marketloom.schemas import BIGINT, INT, struct_of
 
 PAGE_SIZE = 10
+# Up to this many leading rows may be gathered in one task.
+MAX_TOP_ROWS = 100
 
 
 def best_first(score: str, tie_breaker: str = "stock") -> list[Column]:
@@ -61,6 +63,7 @@ def page_number(rank: Column, size: int = PAGE_SIZE) -> Column:
 
 
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int = PAGE_SIZE) -> DataFrame:
-    """One page, from 1, of an ordered result, without ranking the pages after it."""
-    up_to_page = top_k(rows, order, number * size).withColumn("rank_no", F.col("rank_no").cast("bigint"))
-    return up_to_page.where(page_number(F.col("rank_no"), size) == number)
+    """One page, from 1, of an ordered result. The first few are served without ranking the rest."""
+    ranked = top_k(rows, order, number * size) if number * size <= MAX_TOP_ROWS else rank_rows(rows, order)
+    rank = F.col("rank_no").cast("bigint")
+    return ranked.withColumn("rank_no", rank).where(page_number(rank, size) == number)

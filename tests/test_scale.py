@@ -1,21 +1,23 @@
 """The paths that only large or skewed data takes, and the shape of the query plans."""
 
+import logging
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.market import past_trend_windows
-from marketloom.operators import skew
+from marketloom.operators import peers, skew
 from marketloom.operators.bars import COPIES_PER_CHUNK, daily_bars, number_rows
-from marketloom.operators.cleaning import clean_prices
+from marketloom.operators.cleaning import Census, clean_prices
 from marketloom.operators.consensus import ratings_in_months
+from marketloom.operators.distribution import approx_quartiles
 from marketloom.operators.filters import trailing_days
 from marketloom.operators.outcomes import rating_outcomes, rating_price_window
-from marketloom.operators.ranking import rank_rows, sort_rows
+from marketloom.operators.ranking import page, rank_rows, sort_rows
 from marketloom.operators.skew import StockSplit, hot_stocks, salted_join
-from marketloom.operators.trend import fit_by_trading_day, trend_report, trend_reports
-from marketloom.plans import backtest, consensus, portfolios, series, trend
+from marketloom.operators.trend import fit_by_trading_day, trend_report, trend_reports, trend_run
+from marketloom.plans import audits, backtest, consensus, dashboard, portfolios, series, trend
 from marketloom.plans.study import AS_OF, FIRST_RUN, LOAD_TIME
 from marketloom.sources.inputs import Inputs
 from tests.compare import assert_matches_sql, assert_same_table
@@ -97,7 +99,7 @@ def test_a_salted_join_spreads_a_stock_with_half_of_the_rows(spark, as_if_large)
     rows = spark.range(20_000).withColumn("stock", (F.col("id") % 2 * (F.col("id") % 1000)).cast("string"))
     lookup = spark.range(900).select(F.col("id").cast("string").alias("stock"), F.col("id").alias("detail"))
     hot = hot_stocks(rows, hot_rows=100)
-    assert list(hot) == ["0"]
+    assert values(hot.rows, "stock") == ["0"]
     for how in ("inner", "left", "left_semi", "left_anti"):
         assert values(salted_join(rows, lookup, ["stock"], hot, how)) == values(rows.join(lookup, "stock", how))
     assert largest_share(rows.join(lookup, "stock")) > 0.5
@@ -145,3 +147,69 @@ def test_rows_are_reduced_to_bars_before_the_shuffle(spark, tiny_market, capsys,
 def test_report_filters_reach_the_ratings_scan(spark, tiny_market, capsys):
     assert "GreaterThanOrEqual(recom_date,2021-01-01" in plan_of(backtest.most_bought(spark, tiny_market), capsys)
     assert "EqualTo(to_grade,Sell)" in plan_of(backtest.sell_accuracy_by_firm(spark, tiny_market), capsys)
+
+
+def test_any_number_of_hot_stocks_is_split_and_none_enters_the_plan(spark, capsys):
+    rows = spark.range(60_000).withColumn("stock", (F.col("id") % 20_000).cast("string"))
+    hot = hot_stocks(rows, hot_rows=2)
+    joined = salted_join(rows, rows.select("stock").distinct(), ["stock"], hot)
+    assert hot.rows.where("pieces = 2").count() == 20_000 and len(plan_of(joined, capsys)) < 20_000
+    assert joined.count() == StockSplit.at(rows, hot).hot.count() == 60_000
+
+
+def test_a_stock_is_hot_only_if_it_is_large_beside_a_task(spark):
+    sizes = spark.range(1_000).select(F.col("id").cast("string").alias("stock"), F.lit(50_000).alias("count"))
+    assert skew.hot_among(sizes) is None
+    assert values(skew.hot_among(sizes.union(spark.sql("SELECT 'big', 25000000"))).rows, "stock") == ["big"]
+
+
+def test_a_burst_of_versions_within_one_second_is_numbered_in_slices(spark):
+    burst = prices_of(spark, [bar("A", 0, 1.0)]).select("*", F.explode(F.sequence(F.lit(1), F.lit(20_000))).alias("n"))
+    numbered = number_rows(StockSplit.of(burst.withColumn("refresh_date", F.timestamp_micros("n")))).hot
+    assert numbered.where("date_order = n").count() == 20_000
+    assert max(values(spark.read.parquet(*numbered.inputFiles()).groupBy("slice").count(), "count")) < 2_000
+
+
+def test_a_single_run_scans_once_after_its_census_and_sorts_no_names(spark, unruly_market, monkeypatch, capsys):
+    data = Inputs(spark, unruly_market)
+    window = trailing_days(data.prices, AS_OF)
+    plan = plan_of(trend_run(window, Census.of(window), data.tickers, LOAD_TIME), capsys)
+    assert plan.count("price_history.parquet") == 1 and not re.search(r"\) Window\n.*company_name", plan)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 45)
+    assert_matches_sql(trend.trend_report(spark, unruly_market), STATEMENTS[trend.trend_report], unruly_market)
+
+
+@pytest.mark.parametrize("report", [dashboard.screener_backtest, backtest.grade_anova], ids=lambda r: r.__name__)
+def test_packed_series_are_not_broadcast_even_if_spark_may(spark, tiny_market, capsys, report):
+    result = report(spark, tiny_market)
+    result.collect()
+    assert not re.search(r"\) BroadcastExchange\nInput.*bars_before", plan_of(result, capsys))
+
+
+@pytest.mark.parametrize("report", [audits.approx_price_quartiles, backtest.approx_growth_quartiles])
+def test_estimated_quartiles_keep_the_parallelism_of_their_scan(spark, tiny_market, capsys, report):
+    assert ") Coalesce" not in plan_of(report(spark, tiny_market), capsys)
+
+
+def test_quartiles_of_unequal_sorted_partitions_keep_their_rank_error(spark):
+    rows = spark.range(0, 1_000, numPartitions=20).union(spark.range(1_000, 100_000, numPartitions=3))
+    found = approx_quartiles(rows.withColumn("key", F.lit(0)), ["key"], "id", 0.001).first()
+    assert found.num_values == 100_000 and found[3:6] == pytest.approx((25_000, 50_000, 75_000), abs=100)
+
+
+def test_a_deep_page_gathers_nothing(spark, capsys):
+    deep = page(spark.range(5_000), [F.desc("id")], number=400)
+    assert not re.search("TakeOrdered|SinglePartition", plan_of(deep, capsys))
+    assert values(deep) == [(rank, 5_000 - rank) for rank in range(3_991, 4_001)]
+
+
+def test_a_large_index_is_shuffled_only_a_few_times(spark):
+    two_years_each = spark.range(100_000).select(F.array_repeat("id", 530).alias("days"))
+    assert peers._block_count(two_years_each, peers.BLOCK_BARS) < 8
+
+
+def test_distinct_ratings_are_counted_while_the_outcomes_are_written(spark, tiny_market, caplog):
+    with caplog.at_level(logging.INFO, "marketloom"):
+        backtest.rating_outcomes(spark, tiny_market)
+    distinct = Inputs(spark, tiny_market).ratings.select("stock", "recom_date", "firm", "to_grade").dropna().distinct()
+    assert f"for {distinct.count()} distinct ratings" in caplog.text

@@ -99,8 +99,8 @@ def awkward_closes():
     )
 
 
-@pytest.mark.parametrize("block_stocks", [3, 10, 1000])
-def test_peers_equal_a_search_of_all_pairs(spark, block_stocks):
+@pytest.mark.parametrize("block_bars, square_stocks", [(100, 1), (400, 3), (10**6, 2), (10**6, 1000)])
+def test_peers_equal_a_search_of_all_pairs(spark, block_bars, square_stocks):
     closes, expected = awkward_closes(), {}
     for stock in closes:
         scored = []
@@ -113,7 +113,7 @@ def test_peers_equal_a_search_of_all_pairs(spark, block_stocks):
         for rank, (_, peer, corr, pairs) in enumerate(sorted(scored)[:4], 1):
             expected[stock, peer, rank, pairs] = corr
     rows = [bar(stock, int(day), close) for (day, stock), close in closes.stack().items()]
-    peers = nearest_peers(daily_closes(prices_of(spark, rows)), k=4, min_pairs=10, block_stocks=block_stocks).collect()
+    peers = nearest_peers(daily_closes(prices_of(spark, rows)), 4, 10, block_bars, square_stocks).collect()
     found = {(row.stock, row.peer, row.rank_no, row.num_pairs): row.close_corr for row in peers}
     assert found == pytest.approx(expected, abs=1e-10)
     both_ways = {(row.stock, row.peer): row.close_corr for row in peers}
