@@ -4,32 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from marketloom.functions.numeric import finite_or_null
-from marketloom.schemas import BOOLEAN, STRING, struct_of
+from marketloom.schemas import BIGINT, STRING, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_complete(text: Column, schema: DataType) -> Column:
     """Parse one complete JSON value of the given schema; null for anything else.
 
     On its own `from_json` ignores text after the value and may return the readable start of a broken one.
-    Placing the text before a closing member of an envelope exposes both.
+    So the text is placed in an envelope that must end with one more member, which no text can imitate.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')),
-        struct_of(body=schema, closed=BOOLEAN, corrupt=STRING),
-        _STRICT,
-    )
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(sealed, struct_of(body=schema, seal=BIGINT, corrupt=STRING), _STRICT)
     # The lambda binds the envelope, so that its three uses share one parse.
-    bodies = F.transform(F.array(envelope), lambda e: F.when(e["closed"] & e["corrupt"].isNull(), e["body"]))
-    return bodies[0]
+    bodies = F.transform(F.array(envelope), lambda e: F.when((e["seal"] == seal) & e["corrupt"].isNull(), e["body"]))
+    return F.when(F.size(F.json_object_keys(sealed)) == 2, bodies[0])
+
+
+def json_objects(array_text: Column) -> Column:
+    """The text of each element of a JSON array that is an object; null for the other elements.
+
+    Elements come out as text, in which a string could pass for an object. With all strings emptied, it can't.
+    """
+    outline = F.regexp_replace(array_text, _STRING_LITERAL, '""')
+    elements, outlines = (F.from_json(text, ArrayType(STRING)) for text in (array_text, outline))
+    return F.zip_with(elements, outlines, lambda element, kind: F.when(kind.startswith("{"), element))
 
 
 def json_text(variant: Column) -> Column:

@@ -1,7 +1,7 @@
 """The provider's raw JSON answers: quotes, analyst ratings and institutional holders.
 
 A request can fail in many ways and a symbol can be asked for again, so each reader takes a listed symbol's
-latest usable answer and passes over the rest.
+latest usable answer and passes over the rest. Where an object repeats a key, the last value counts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from marketloom.functions.dates import parse_clock_time, parse_date
-from marketloom.functions.json_values import json_integer, json_number, json_text, parse_complete
+from marketloom.functions.json_values import json_integer, json_number, json_objects, json_text, parse_complete
 from marketloom.functions.text import header_name
 from marketloom.operators.shaping import latest_per_key, tag_and_stamp
 from marketloom.schemas import STRING, struct_of
@@ -66,9 +66,9 @@ def _latest_listed(answers: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def usable_lists(pulls: DataFrame) -> DataFrame:
-    """The pulls that answered with a complete, non-empty array, parsed as `entries`."""
-    entries = _parsed_once(parse_complete(F.col("payload"), ArrayType(VariantType()))).alias("entries")
-    return pulls.select("symbol", "pull_id", entries).where(F.size("entries") > 0)
+    """The pulls that answered with a complete, non-empty array, whatever its elements are."""
+    entries = parse_complete(F.col("payload"), ArrayType(STRING))
+    return pulls.where(F.size(entries) > 0).select("symbol", "pull_id", "payload")
 
 
 def usable_quotes(pulls: DataFrame) -> DataFrame:
@@ -86,8 +86,9 @@ def _objects(pulls: DataFrame, tickers: DataFrame, layout: DataType) -> DataFram
     """Each object of a stock's latest usable array, as a `record` of the given struct or map type."""
     return (
         _latest_listed(usable_lists(pulls), tickers)
-        .select("stock", F.explode(F.col("entries").try_cast(ArrayType(layout))).alias("record"))
-        .dropna(subset="record")
+        .select("stock", F.explode(json_objects(F.col("payload"))).alias("entry"))
+        .dropna(subset="entry")
+        .select("stock", _parsed_once(F.from_json("entry", layout)).alias("record"))
     )
 
 
@@ -112,7 +113,12 @@ def ingest_holders(pulls: DataFrame, tickers: DataFrame, run_time: datetime) ->
 
 def field_profile(pulls: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per key of the loaded entries, known or not: how many have it, and how many give it a value."""
-    fields = _objects(pulls, tickers, MapType(STRING, STRING)).select(F.explode("record").alias("field_name", "value"))
+    keys = F.map_keys("record")
+    last_values = F.filter(
+        F.map_entries("record"), lambda field, n: ~F.array_contains(F.slice(keys, n + 2, F.size(keys)), field["key"])
+    )
+    entries = _objects(pulls, tickers, MapType(STRING, STRING))
+    fields = entries.select(F.inline(last_values).alias("field_name", "value"))
     counts = fields.groupBy("field_name").agg(F.count("*").alias("num_present"), F.count("value").alias("num_filled"))
     return counts.select(
         "field_name",

@@ -74,6 +74,24 @@ def test_ratings_come_from_the_latest_complete_list(spark):
     assert values(found, "stock", "firm", "from_grade", "rating_action") == [("A", " F ", "", None)] * 2
 
 
+def test_a_repeated_key_spoils_nothing_and_its_last_value_counts(spark):
+    newest = '[{"Holder":"old","Holder":"NEW","0":1,"0":null,"x":{"a":1,"a":2},'
+    newest += '"Date":"2022-01-03 11:34:11","Firm":"NEW"}]'
+    pulls, tickers = answers(spark, ("A", [RATING | {"Holder": "outdated"}]), ("A", newest)), tickers_of(spark, "A")
+    assert values(payloads.ingest_holders(pulls, tickers, at(0)), "holder") == ["NEW"]
+    assert values(payloads.ingest_ratings(pulls, tickers, at(0)), "firm") == ["NEW"]
+    profile = values(payloads.field_profile(pulls, tickers), "field_name", "num_present", "num_filled")
+    assert profile == [("0", 1, 0), *((name, 1, 1) for name in ("Date", "Firm", "Holder", "x"))]
+    quote = answers(spark, ("A", json.dumps(QUOTE)[:-1] + ',"exchange":"last"}'))
+    assert values(payloads.ingest_attributes(quote, tickers, at(0)), "exchange_code") == ["last"]
+
+
+def test_text_after_a_complete_value_spoils_it(spark):
+    for usable, body in ((payloads.usable_lists, json.dumps([RATING])), (payloads.usable_quotes, json.dumps(QUOTE))):
+        tails = [" \n", ',"x":1', f',"body":{body}', ',"seal":0} x', ',"closed":true}', f",{body}", "}", "]"]
+        assert values(usable(answers(spark, *(("A", body + tail) for tail in tails))), "pull_id") == [0]
+
+
 def test_a_holder_value_of_the_wrong_type_is_null(spark):
     entries = [
         {"Holder": "right", "Shares": 5, "% Out": 1, "Value": -(2**63)},
