@@ -28,19 +28,26 @@ FORECAST_COLUMNS = ("stock", "ds", "is_future", "y", "yhat", "yhat_lower", "yhat
 MAX_BENDS, BEND_RANGE = 25, 0.8
 # The yearly season is a Fourier series of this order, used once the history spans two years.
 YEAR_DAYS, YEARLY_ORDER, YEARLY_MIN_DAYS = 365.25, 10, 730
-# Prior scales, for closes divided by their largest size and time divided by the history's length.
-LINE_PRIOR, SEASON_PRIOR = 5.0, 0.01
+# The line's prior scale, for closes divided by their largest size and time divided by the history's length.
+LINE_PRIOR = 5.0
+# A random walk gives one wave in a hundred a squared amplitude of more than this many times its variance.
+CHANCE_POWER = 9.2
+_WALK_BARS = 5
 _FIRST_BEND_PRIOR = 1.0
 _ITERATIONS = 8
 _MIN_VARIANCE = 1e-12
 
 
 class Model(NamedTuple):
-    """Whether seasons scale the trend, the prior scale of the trend's bends, and the intervals' coverage."""
+    """Whether seasons scale the trend, the prior scale of the trend's bends, and the intervals' coverage.
+
+    `season_prior` is the prior scale of all seasonal terms. By default each stock's training closes choose it.
+    """
 
     multiplicative: bool = False
     flexibility: float = 0.05
     interval: float = 0.8
+    season_prior: float | None = None
 
 
 def _day_after(last: Column, steps: Column, freq: str) -> Column:
@@ -84,7 +91,29 @@ def _bases(days: np.ndarray, known: int) -> list[np.ndarray]:
     ]
 
 
-def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, model: Model) -> tuple:
+def _season_priors(bases: list[np.ndarray], y: np.ndarray, days_per_bar: float, model: Model) -> np.ndarray:
+    """A prior scale for each seasonal term, as large as a first fit without bends finds that term to be.
+
+    Prices wander, and a random walk looks like slow waves. So a yearly wave counts only as far as it exceeds
+    what the walk in this stock's residuals would give by chance.
+    """
+    line, weekly, yearly = bases
+    if model.season_prior is not None:
+        return np.full(weekly.shape[1] + yearly.shape[1], model.season_prior)
+    design = np.hstack([line[:, :2], weekly, yearly])
+    beta = np.linalg.solve(design.T @ design + 1e-6 * np.eye(design.shape[1]), design.T @ y)
+    error, (_, by_weekday, waves) = y - design @ beta, np.split(beta, [2, 2 + weekly.shape[1]])
+    step, stride = (np.sum((error[lag:] - error[:-lag]) ** 2) / len(y) for lag in (1, _WALK_BARS))
+    walk = max(stride - step, 0) / (_WALK_BARS - 1)
+    power = np.sum(waves.reshape(2, -1) ** 2, axis=0)
+    frequency = 2 * np.pi * days_per_bar / YEAR_DAYS * np.arange(1, len(power) + 1)
+    beyond_chance = np.maximum(power - CHANCE_POWER * 2 * walk / (len(y) * frequency**2), 0)
+    variances = np.concatenate([np.full(len(by_weekday), np.mean(by_weekday**2)), np.tile(beyond_chance / 2, 2)])
+    level = (np.abs(y).mean() or 1.0) if model.multiplicative else 1.0
+    return np.minimum(np.sqrt(variances + step / len(y) + _MIN_VARIANCE) / level, 1)
+
+
+def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, season_priors: np.ndarray, model: Model) -> tuple:
     """Mean and covariance of the joint Gaussian posterior of all coefficients, and the residuals.
 
     Gauss-Newton steps alternate with variational updates of the noise and of the bends' Laplace prior.
@@ -96,7 +125,7 @@ def _posterior(line: np.ndarray, seasons: np.ndarray, y: np.ndarray, model: Mode
         return y - trend - (trend if model.multiplicative else 1) * (seasons @ beta[split:])
 
     # The bends start loose and tighten, which converges far sooner than the other way round.
-    precision = np.repeat([LINE_PRIOR, _FIRST_BEND_PRIOR, SEASON_PRIOR], [2, split - 2, seasons.shape[1]]) ** -2.0
+    precision = np.append(np.repeat([LINE_PRIOR, _FIRST_BEND_PRIOR], [2, split - 2]), season_priors) ** -2.0
     beta = np.zeros(len(precision))
     beta[:2] = np.linalg.lstsq(line[:, :2], y)[0]
     error = residuals(beta)
@@ -122,7 +151,9 @@ def _fit(calendar: pa.Table, model: Model) -> pa.Table:
     days, closes = calendar["ds"].cast(pa.int32()).to_numpy(), calendar["y"].drop_null().to_numpy()
     known, scale = len(closes), np.abs(closes).max() or 1.0
     bases = _bases(days, known)
-    beta, covariance, error = _posterior(bases[0][:known], np.hstack(bases[1:])[:known], closes / scale, model)
+    past, y = [basis[:known] for basis in bases], closes / scale
+    priors = _season_priors(past, y, (days[known - 1] - days[0]) / (known - 1), model)
+    beta, covariance, error = _posterior(past[0], np.hstack(past[1:]), y, priors, model)
     found, own = {}, slice(0, 0)
     for name, basis in zip(COMPONENTS, bases):
         own = slice(own.stop, own.stop + basis.shape[1])
@@ -139,7 +170,7 @@ def _fit(calendar: pa.Table, model: Model) -> pa.Table:
     return pa.table(dict(zip(calendar.column_names, calendar.columns)) | found)
 
 
-def _calendar(bars: DataFrame, periods: int, freq: str) -> DataFrame:
+def _calendar(bars: DataFrame, periods: int | Column, freq: str) -> DataFrame:
     """The closes and future days of every stock that has at least two closes."""
     trade_date, step = F.col("trade_date"), F.col("step")
     is_first, is_last = (shift(trade_date).over(by_date()).isNull() for shift in (F.lag, F.lead))
@@ -163,8 +194,8 @@ def _with_bounds(name: str, margin: Column) -> list[Column]:
     return [value, (value - margin).alias(f"{name}_lower"), (value + margin).alias(f"{name}_upper")]
 
 
-def forecast(bars: DataFrame, periods: int = 60, freq: str = "D", model: Model = Model()) -> DataFrame:
-    """Fit each stock that has two closes or more, and extend it by `periods` days.
+def forecast(bars: DataFrame, periods: int | Column = 60, freq: str = "D", model: Model = Model()) -> DataFrame:
+    """Fit each stock that has two closes or more, and extend it by `periods` days, as its last bar gives them.
 
     Returns `FORECAST_COLUMNS`, the stock's `last_close`, and each of `COMPONENTS` with a `_lower` and
     `_upper` bound. Over the history, `yhat`'s interval is the one that holds that share of the closes. In

@@ -11,12 +11,14 @@ from tests import markets
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.rows import bar, on, prices_of, series, values
 
+SAMPLED_SEASON_PRIOR = 0.01
 BOTH_MODES = pytest.mark.parametrize("multiplicative", [False, True])
 
 
-def fit(spark, days, closes, multiplicative, periods=60):
+def fit(spark, days, closes, multiplicative, periods=60, **settings):
     bars = daily_closes(prices_of(spark, [bar("A", int(day), close) for day, close in zip(days, closes)]))
-    return forecast(bars, periods, "D", Model(multiplicative)).toPandas().sort_values("ds", ignore_index=True)
+    found = forecast(bars, periods, "D", Model(multiplicative, **settings)).toPandas()
+    return found.sort_values("ds", ignore_index=True)
 
 
 def test_the_days_after_a_friday(spark):
@@ -43,6 +45,34 @@ def test_a_planted_trend_and_seasons_are_recovered(spark, multiplicative):
     assert np.all(np.diff((found.yhat_upper - found.yhat_lower)[1099:]) > 0)
 
 
+WEEKDAYS = np.flatnonzero(np.arange(770) % 7 < 5)
+YEAR_WAVE = np.sin(2 * np.pi * WEEKDAYS / 365.25)
+
+
+def fit_many(spark, all_closes, multiplicative):
+    stocks = ([bar(f"S{n:02}", int(day), close) for day, close in zip(WEEKDAYS, ys)] for n, ys in enumerate(all_closes))
+    found = forecast(daily_closes(prices_of(spark, *stocks)), 0, "D", Model(multiplicative))
+    return found.toPandas().sort_values(["stock", "ds"], ignore_index=True)
+
+
+@BOTH_MODES
+@pytest.mark.parametrize("bend_scale, lowest, highest", [(7.0, 0.65, 0.9), (0.0, 0.8, 1.0)])
+def test_a_large_yearly_season_comes_back_inside_its_band(spark, multiplicative, bend_scale, lowest, highest):
+    """The 80% band is somewhat narrow if the trend bends as the prior expects, and wide if it is straight."""
+    pick, hinges = np.random.default_rng(2), np.maximum(WEEKDAYS / 770 - np.linspace(0.03, 0.8, 25)[:, None], 0)
+    noise, unit = pick.normal(0, 1, (40, len(WEEKDAYS))), 1 if multiplicative else 100
+    trend = 100 + 0.02 * WEEKDAYS + pick.laplace(0, bend_scale, (40, 25)) @ hinges
+    found = fit_many(spark, trend + 0.3 * YEAR_WAVE * (trend if multiplicative else 100) + noise, multiplicative)
+    planted = np.tile(0.3 * unit * YEAR_WAVE, len(noise))
+    assert np.abs(found.yearly - planted).max() < 0.03 * unit
+    assert lowest <= pd.Series(planted).between(found.yearly_lower, found.yearly_upper).mean() <= highest
+
+
+def test_a_random_walk_is_rarely_taken_for_a_season(spark):
+    walks = 100 * np.exp(np.random.default_rng(3).normal(0, 0.015, (40, len(WEEKDAYS))).cumsum(axis=1))
+    assert fit_many(spark, walks, True).groupby("stock").yearly.std().median() < 0.02
+
+
 @BOTH_MODES
 def test_awkward_series_give_finite_ordered_forecasts(spark, multiplicative):
     pick = np.random.default_rng(4)
@@ -84,7 +114,7 @@ def sample_components(y, multiplicative, pick):
         beta = draw(*given_season, line_precision)
         trend = line @ beta
         reach = trend if multiplicative else np.ones(251)
-        weekly = weekdays @ draw(weekdays * reach[:, None], y - trend, np.full(7, model.SEASON_PRIOR**-2))
+        weekly = weekdays @ draw(weekdays * reach[:, None], y - trend, np.full(7, SAMPLED_SEASON_PRIOR**-2))
         noise = np.sum((y - trend - reach * weekly) ** 2) / pick.chisquare(251)
         line_precision[2:] = pick.wald(rate / np.abs(beta[2:]), rate**2)
         yield trend, weekly
@@ -95,7 +125,7 @@ def test_component_bands_agree_with_a_sampled_posterior(spark, multiplicative):
     pick, days = np.random.default_rng(7), np.arange(251)
     y = 60 + 0.1 * days + 0.05 * np.maximum(days - 120, 0) + pick.normal(0, 1, len(days))
     trends, seasons = map(np.array, zip(*sample_components(y / y.max(), multiplicative, pick)))
-    found = fit(spark, days, y, multiplicative, periods=0)
+    found = fit(spark, days, y, multiplicative, periods=0, season_prior=SAMPLED_SEASON_PRIOR)
     for name, draws in {"trend": trends * y.max(), "weekly": seasons * (1 if multiplicative else y.max())}.items():
         lower, upper = np.quantile(draws[200:], [0.1, 0.9], axis=0)
         assert np.all(np.abs(found[f"{name}_lower"] - lower) < 0.25 * (upper - lower))
