@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +18,13 @@ from marketloom.jobs.tickers import refresh_tickers
 from marketloom.jobs.trend import run_trend
 from marketloom.market import EXCHANGES, past_trend_windows, run_times, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
-from marketloom.operators.filters import filter_dates, sample_tickers
+from marketloom.operators.filters import sample_tickers
 from marketloom.plans.catalog import reports
+from marketloom.plans.study import STUDY_START
 from marketloom.runtime.session import build_session
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.store import Store, Table
+from marketloom.sources.store import Store
 from marketloom.streaming import summaries
 from marketloom.streaming.landing import read_landing
 from marketloom.streaming.prices import stream_price_load, stream_trend_refresh
@@ -88,11 +89,33 @@ def _trend_backfill(store: Store, inputs: Inputs, first: date, last: date, min_r
 
 
 def _research(store: Store, inputs: Inputs, as_of: date, start: date | None) -> None:
-    """Rebuild the price panel, the indicators and the rating outcomes."""
-    history = filter_dates(inputs.prices, start, as_of)
-    research.refresh_price_panel(store, history, as_of)
-    research.refresh_indicators(store, history)
-    research.refresh_outcomes(store, inputs.ratings, history)
+    """Renew the price panel, fits, indicators, consensus and rating outcomes, where loads have outdated them."""
+    since = start or STUDY_START
+    prices_derived = research.panel(inputs, as_of), research.fits(inputs, since), research.indicators(inputs, since)
+    for table in (*prices_derived, research.consensus(inputs), research.outcomes(inputs)):
+        table.refresh()
+
+
+def _analyst_research(store: Store, inputs: Inputs, run_time: datetime) -> None:
+    """Load the night's prices and ratings, and renew the consensus and the rating outcomes."""
+    nightly.refresh_analyst_research(inputs, run_time)
+
+
+def _portfolios(store: Store, inputs: Inputs, start: date | None) -> None:
+    """Renew the fits and indicators, and show the top of the two portfolios."""
+    research.portfolio_study(inputs, start or STUDY_START).orderBy("rank_no", "list_name").show()
+
+
+def _publish(store: Store, inputs: Inputs, as_of: date) -> None:
+    """Replace the dashboard's stock table and price panel from the stored tables."""
+    research.publish_dashboard(inputs, as_of)
+
+
+def _compact(store: Store, inputs: Inputs) -> None:
+    """Gather the pieces that many small loads have left in the store's tables."""
+    for table in tables.ALL:
+        if table.partition and store.is_written(table):
+            store.compact(table)
 
 
 def _stream_prices(store: Store, inputs: Inputs, landing: str, every: str | None) -> None:
@@ -121,7 +144,7 @@ def _stream_consensus(store: Store, inputs: Inputs, landing: str, every: str | N
 
 def _superseded(store: Store, inputs: Inputs) -> None:
     """List the store's folders that are no longer read."""
-    for table in (value for value in vars(tables).values() if isinstance(value, Table)):
+    for table in tables.ALL:
         for folder in store.superseded(table):
             print(folder)
 
@@ -136,6 +159,10 @@ JOBS = {
     "trend": _trend,
     "trend-backfill": _trend_backfill,
     "research": _research,
+    "analyst-research": _analyst_research,
+    "portfolios": _portfolios,
+    "publish": _publish,
+    "compact": _compact,
     "stream-prices": _stream_prices,
     "stream-trend": _stream_trend,
     "stream-completeness": _stream_completeness,
@@ -169,14 +196,24 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _typed(text: str, kind: type) -> object:
+    """A value of the given type from its text. The items of a sequence are separated by commas."""
+    if get_origin(kind) is Sequence:
+        return [_typed(item, *get_args(kind)) for item in text.split(",")]
+    if get_args(kind):
+        return _typed(text, get_args(kind)[0])
+    if kind is bool:
+        return bool(("false", "true").index(text.lower()))
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+
+
 def _report_arguments(report: Callable, settings: Sequence[str]) -> dict:
     """Turn PARAMETER=VALUE texts into arguments of the types that the report declares."""
     hints, arguments = get_type_hints(report), {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in _options_of(report):
             raise ValueError(f"{report.__name__} has no parameter {name!r}; it has {_options_of(report)}")
-        kind, *_ = get_args(hints[name]) or [hints[name]]
-        arguments[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+        arguments[name] = _typed(text, hints[name])
     return arguments
 
 

@@ -7,7 +7,7 @@ from the latest trade date that had landed by each night, and then one pass load
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.dates import day, instant
-from marketloom.jobs.prices import LoadStatus, high_water_mark, reason_to_skip, unseen_bars
+from marketloom.jobs.prices import LoadStatus, high_water_mark, read_history, reason_to_skip, trade_dates, unseen_bars
 from marketloom.market import in_utc, market_date
 from marketloom.operators.bars import BAR_KEY
 from marketloom.runtime.literals import literal_table
@@ -55,25 +55,34 @@ def _count_per_night(bars: DataFrame, night: Column, nights: Sequence[datetime])
 
 
 def _load_nights(store: Store, feed: DataFrame, tickers: DataFrame, nights: Sequence[datetime]) -> None:
-    """Append the bars, then the log. The label lets a retry between the two overlook its own bars."""
-    label = f"nights-{tables.run_partition(nights[0])}-{tables.run_partition(nights[-1])}"
+    """Stage the log, append the bars, then publish the log."""
     arrivals = materialize(_arrivals(feed, tickers, nights))
     newest_by_night = dict(arrivals.groupBy("night").agg(F.max("trade_date")).collect())
-    statuses, marks = _follow_mark(nights, high_water_mark(store, except_label=label), newest_by_night)
+    statuses, marks = _follow_mark(nights, high_water_mark(store), newest_by_night)
 
     # A date is loaded by the last night that starts with the mark still before it: none if that is -1.
     loading_night = _count_below((day(mark or date.min) for mark in marks), F.col("trade_date")) - 1
-    if label not in store.labels(tables.PRICES):
-        loaded_at = F.get(F.array(*map(instant, nights)), loading_night)
-        bars = ingest_prices(feed.where(F.col("fetched_at") <= loaded_at), tickers)
-        store.write(tables.PRICES, bars.withColumn("refresh_date", loaded_at), label, clustered=marks[0] is not None)
-
     in_time = F.col("night") <= loading_night
     appended = _count_per_night(arrivals.where(in_time), loading_night, nights)
-    too_late = unseen_bars(store, arrivals.where(~in_time), tables.PRICES.partitions_of(arrivals))
+    too_late = unseen_bars(store, arrivals.where(~in_time), trade_dates(arrivals))
     lost = _count_per_night(too_late, F.col("night"), nights)
     entries = zip(nights, map(market_date, nights), marks, map(str, statuses), appended, accumulate(lost))
-    store.write(tables.LOAD_LOG, literal_table(store.spark, entries, schemas.LOAD_LOG))
+    staged = store.save(tables.LOAD_LOG_STAGE, literal_table(store.spark, entries, schemas.LOAD_LOG))
+
+    loaded_at = F.get(F.array(*map(instant, nights)), loading_night)
+    bars = ingest_prices(feed.where(F.col("fetched_at") <= loaded_at), tickers)
+    store.write(tables.PRICES, bars.withColumn("refresh_date", loaded_at), clustered=marks[0] is not None)
+    store.write(tables.LOAD_LOG, staged)
+
+
+def _finish_stopped_run(store: Store) -> None:
+    """Publish a staged log if bars with its stamps reached the history. If none did, its nights are run anew."""
+    unlogged = store.read(tables.LOAD_LOG_STAGE).join(store.read(tables.LOAD_LOG), "run_time", "left_anti")
+    loads = unlogged.where(F.col("rows_appended") > 0).toArrow().sort_by("run_time").to_pylist()
+    if loads:
+        after_mark = read_history(store, loads[-1]["mark"] and loads[-1]["mark"] + timedelta(days=1))
+        if not after_mark.where(F.col("refresh_date") == instant(loads[-1]["run_time"])).isEmpty():
+            store.write(tables.LOAD_LOG, unlogged)
 
 
 def catch_up(store: Store, feed: DataFrame, tickers: DataFrame, run_times: Iterable[datetime]) -> DataFrame:
@@ -82,6 +91,7 @@ def catch_up(store: Store, feed: DataFrame, tickers: DataFrame, run_times: Itera
     Returns the load log of these nights. `bars_missed` counts the landed bars that the mark has passed
     without storing them. Nights that are in the log already aren't run again.
     """
+    _finish_stopped_run(store)
     nights = set(map(in_utc, run_times))
     logged = store.read(tables.LOAD_LOG).select("run_time").toArrow()["run_time"].to_pylist()
     if pending := sorted(nights.difference(logged)):

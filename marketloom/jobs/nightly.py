@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marketloom.jobs import provider
+from marketloom.jobs import provider, research
 from marketloom.jobs.prices import incremental_load, read_history
+from marketloom.jobs.ratings import merge_ratings
 from marketloom.jobs.trend import fit_clean_window, save_clean_window
 from marketloom.market import in_utc, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
@@ -30,6 +31,20 @@ NIGHTLY_TABLES = (
 )
 
 
+def load_ratings(store: Store, inputs: Inputs, run_time: datetime) -> DataFrame:
+    """Refresh the provider's recent ratings, and return the rating history with them merged in."""
+    provider.RATINGS.refresh(store, inputs.table(provider.RATINGS.input_name), inputs.tickers, run_time)
+    return merge_ratings(store, inputs.ratings)
+
+
+def refresh_analyst_research(inputs: Inputs, run_time: datetime) -> None:
+    """Load the night's prices and ratings, and bring the stored consensus and rating outcomes up to date."""
+    store, spark = inputs.store, inputs.spark
+    load_prices = partial(incremental_load, store, inputs.feed, inputs.tickers, run_time)
+    run_together(spark, load_prices, partial(load_ratings, store, inputs, run_time))
+    run_together(spark, research.consensus(inputs).refresh, research.outcomes(inputs).refresh)
+
+
 def run_night(store: Store, inputs: Inputs, run_time: datetime, min_rows: int = PRODUCTION_MIN_ROWS) -> None:
     """Bring a store up to date. After a stop at any point, call it again with the same run time."""
     tickers = inputs.tickers
@@ -43,9 +58,9 @@ def run_night(store: Store, inputs: Inputs, run_time: datetime, min_rows: int =
 
     refreshes = (
         partial(table.refresh, store, inputs.table(table.input_name), tickers, run_time)
-        for table in (provider.ATTRIBUTES, provider.RATINGS, provider.HOLDERS)
+        for table in (provider.ATTRIBUTES, provider.HOLDERS)
     )
-    run_together(store.spark, model, *refreshes)
+    run_together(store.spark, model, partial(load_ratings, store, inputs, run_time), *refreshes)
 
 
 def table_sizes(store: Store) -> DataFrame:

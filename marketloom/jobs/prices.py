@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from marketloom.market import EXCHANGES, market_date
 from marketloom.operators.bars import BAR_KEY, merge_bars
-from marketloom.operators.filters import filter_dates
+from marketloom.operators.filters import filter_dates, on_dates
 from marketloom.operators.profiling import distinct_by_group
-from marketloom.operators.shaping import tag_and_stamp
+from marketloom.operators.shaping import latest_per_key, tag_and_stamp, union_all
 from marketloom.runtime.scratch import materialized
 from marketloom.sources import tables
 from marketloom.sources.feed import ingest_prices
@@ -47,14 +47,11 @@ class LoadReport:
 
 
 def start_history(store: Store, prices: DataFrame) -> None:
-    """Import existing prices into the history, unless that has been done already.
-
-    A history that grew by appending lies roughly in date order, so it is copied without a shuffle.
-    """
+    """Import existing prices, in whatever order they lie, into the history, unless that has been done already."""
     if IMPORT_LABEL in store.labels(tables.PRICES):
         log.info("The history has been imported before")
     else:
-        store.write(tables.PRICES, prices, IMPORT_LABEL, clustered=True)
+        store.write(tables.PRICES, prices, IMPORT_LABEL)
         log.info("Imported the history into %s", store.root)
 
 
@@ -70,10 +67,10 @@ def loaded_rows(store: Store) -> DataFrame:
     return store.read(tables.PRICES, except_label=IMPORT_LABEL)
 
 
-def high_water_mark(store: Store, except_label: str | None = None) -> date | None:
+def high_water_mark(store: Store) -> date | None:
     """The latest stored trade date, read from the latest month alone. An empty history has none."""
-    latest = store.partitions(tables.PRICES, except_label)[-1:]
-    return store.read(tables.PRICES, latest, except_label).agg(F.max("trade_date")).first()[0]
+    latest = store.partitions(tables.PRICES)[-1:]
+    return store.read(tables.PRICES, latest).agg(F.max("trade_date")).first()[0]
 
 
 def reason_to_skip(run_time: datetime, mark: date | None) -> LoadStatus | None:
@@ -90,28 +87,33 @@ def incremental_load(store: Store, feed: DataFrame, tickers: DataFrame, run_time
     A bar that lands after the mark has passed its date is not loaded; `append_unseen` picks those up.
     """
     mark = high_water_mark(store)
-    bars = ingest_prices(feed, tickers, start=mark and mark + timedelta(days=1))
-    status = reason_to_skip(run_time, mark) or (LoadStatus.NO_DATA if bars.isEmpty() else LoadStatus.LOADED)
-    staged_rows = 0
-    if status is LoadStatus.LOADED:
-        staged = store.save(tables.PRICE_STAGE, tag_and_stamp(bars, run_time))
-        store.write(tables.PRICES, staged, clustered=mark is not None)
-        staged_rows = staged.count()
+    status, staged_rows = reason_to_skip(run_time, mark), 0
+    if status is None:
+        with materialized(store.spark, ingest_prices(feed, tickers, start=mark and mark + timedelta(days=1))) as bars:
+            if staged_rows := bars.count():
+                staged = store.save(tables.PRICE_STAGE, tag_and_stamp(bars, run_time))
+                store.write(tables.PRICES, staged, clustered=mark is not None)
+        status = LoadStatus.LOADED if staged_rows else LoadStatus.NO_DATA
     log.info("Price load after %s: %s, %d rows", mark, status, staged_rows)
     return LoadReport(status, mark, staged_rows)
 
 
-def unseen_bars(store: Store, bars: DataFrame, months: Collection[int]) -> DataFrame:
-    """The bars whose stock and date aren't stored yet. Only `months`, those they fall in, are read."""
-    stored = store.read(tables.PRICES, months).select(*BAR_KEY).distinct()
-    return bars.join(stored, list(BAR_KEY), "left_anti")
+def trade_dates(bars: DataFrame) -> list[date]:
+    return [trade_date for (trade_date,) in bars.select("trade_date").distinct().collect()]
+
+
+def unseen_bars(store: Store, bars: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The bars whose stock and date aren't stored yet. Only the history of `dates`, those they have, is read."""
+    stored = on_dates(store.read(tables.PRICES, set(map(tables.month_partition, dates))), dates)
+    return bars.join(stored.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_anti")
 
 
 def append_unseen(store: Store, bars: DataFrame) -> None:
     """Append the bars that the history lacks, however old they are."""
     with materialized(store.spark, bars) as landed:
-        months = tables.PRICES.partitions_of(landed)
-        store.write(tables.PRICES, unseen_bars(store, landed, months), clustered=len(months) <= FEW_MONTHS)
+        dates = trade_dates(landed)
+        months = set(map(tables.month_partition, dates))
+        store.write(tables.PRICES, unseen_bars(store, landed, dates), clustered=len(months) <= FEW_MONTHS)
 
 
 def backfill(
@@ -130,16 +132,29 @@ def backfill(
     return stocks
 
 
+def _unmerged(prices: DataFrame, merged: DataFrame) -> DataFrame:
+    """The stocks and dates that the merged table lacks, or holds in an older version."""
+    loads = union_all(
+        prices.select(*BAR_KEY, F.col("refresh_date").alias("stored")),
+        merged.select(*BAR_KEY, F.col("refresh_date").alias("merged")),
+    )
+    latest = loads.groupBy(*BAR_KEY).agg(F.max("stored").alias("stored"), F.max("merged").alias("merged"))
+    return latest.where(F.col("merged").isNull() | (F.col("stored") > F.col("merged")))
+
+
 def merge_feed(store: Store, prices: DataFrame, feed: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Merge landed bars into a history with one row per stock and date, and return all of it.
+    """Merge `prices` and the landed bars into a history with one row per stock and date, and return all of it.
 
-    The first merge starts the table from `prices`. Later ones rewrite only the months that the feed touches.
+    After the first merge, only the months in which either of the two has something new are rewritten.
     """
     table, bars = tables.MERGED_PRICES, ingest_prices(feed, tickers)
     if not store.is_written(table):
         return store.save(table, merge_bars(prices, bars))
     with materialized(store.spark, bars) as landed:
-        touched = table.partitions_of(landed)
-        store.write(table, merge_bars(store.read(table, touched).select(landed.columns), landed))
+        behind = table.partitions_of(_unmerged(prices, store.read(table)))
+        touched = behind | table.partitions_of(landed)
+        loaded = latest_per_key(prices.where(table.partition().isin(*behind)), BAR_KEY, "refresh_date")
+        stored = merge_bars(store.read(table, touched).select(landed.columns), loaded).select(landed.columns)
+        store.write(table, merge_bars(stored, landed))
     untouched = store.read(table, set(store.partitions(table)) - touched)
     return store.read(table, touched).unionByName(untouched.withColumn("merge_action", F.lit("kept")))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -10,17 +13,23 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import day
 from marketloom.jobs.checks import require_equal
+from marketloom.jobs.trend import read_latest_run
+from marketloom.operators import screens
 from marketloom.operators.bars import daily_closes
 from marketloom.operators.consensus import monthly_consensus, overlay_consensus
-from marketloom.operators.dashboard import price_panel
+from marketloom.operators.dashboard import price_panel, stock_table
+from marketloom.operators.filters import filter_dates, latest_date
 from marketloom.operators.indicators import price_indicators
-from marketloom.operators.outcomes import distinct_ratings, rating_outcomes, rating_price_window
+from marketloom.operators.outcomes import rating_outcomes, rating_price_window
+from marketloom.operators.shaping import stack_named
+from marketloom.operators.trend import history_fits
 from marketloom.runtime.scratch import materialize
 from marketloom.runtime.session import run_together
 from marketloom.sources import tables
 from marketloom.sources.database import scan_table
 from marketloom.sources.files import read_csv, read_json, write_csv, write_json
-from marketloom.sources.store import Store
+from marketloom.sources.inputs import Inputs
+from marketloom.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -47,20 +56,10 @@ def snapshot_prices(store: Store, table_name: str, start: date) -> DataFrame:
     return store.save(tables.PRICE_SNAPSHOT, recent)
 
 
-def refresh_price_panel(store: Store, prices: DataFrame, as_of: date) -> DataFrame:
+def save_panel(store: Store, rows: DataFrame, label: str = "write") -> DataFrame:
     """Replace the dashboard's price panel, clustered by stock so that reading one skips the others."""
-    panel = price_panel(prices, as_of).repartitionByRange("stock").sortWithinPartitions("stock", "trade_date")
-    return store.save(tables.PRICE_PANEL, panel)
-
-
-def read_stock_panel(store: Store, stock: str) -> DataFrame:
-    """One stock's series from the stored panel."""
-    return store.read(tables.PRICE_PANEL).where(F.col("stock") == stock)
-
-
-def refresh_indicators(store: Store, prices: DataFrame) -> DataFrame:
-    """Replace the table of daily closes with moving averages and returns."""
-    return store.save(tables.PRICE_INDICATORS, price_indicators(daily_closes(prices)))
+    clustered = rows.repartitionByRange("stock").sortWithinPartitions("stock", "trade_date")
+    return store.save(tables.PRICE_PANEL, clustered, label)
 
 
 def refresh_rating_windows(store: Store, ratings: DataFrame, prices: DataFrame, months: int = 1) -> DataFrame:
@@ -68,19 +67,19 @@ def refresh_rating_windows(store: Store, ratings: DataFrame, prices: DataFrame,
     return store.save(tables.RATING_WINDOWS, rating_price_window(ratings, prices, months))
 
 
-def refresh_outcomes(store: Store, ratings: DataFrame, prices: DataFrame) -> DataFrame:
+def refresh_outcomes(store: Store, ratings: DataFrame, prices: DataFrame, label: str = "write") -> DataFrame:
     """Replace the outcomes table, and report how its size compares with the number of ratings.
 
     The two differ by the ratings without prices, and those whose stock changed exchange while they were held.
     """
     tally = Observation()
-    outcomes = store.save(tables.RATING_OUTCOMES, rating_outcomes(ratings, prices, tally=tally))
+    saved = store.save(tables.RATING_OUTCOMES, rating_outcomes(ratings, prices, tally=tally), label)
     # Spark drops the observed step from a plan that it finds to be empty.
-    if stored := outcomes.count():
+    if stored := saved.count():
         log.info("Stored %d outcomes for %d distinct ratings", stored, tally.get["num_ratings"])
     else:
         log.warning("No rating has prices in its holding period")
-    return outcomes
+    return saved
 
 
 def checked_overlay(prices: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -91,3 +90,103 @@ def checked_overlay(prices: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     require_equal(overlay.count(), bars_before, "bars after the overlay")
     return overlay
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A table computed from input tables, whose stored copy is served only while it is current.
+
+    The copy's label records the parameters and the loads that it reflects.
+    """
+
+    inputs: Inputs
+    table: Table
+    sources: Sequence[str]
+    compute: Callable[[], DataFrame]
+    parameter: date | None = None
+    save: Callable[[str], DataFrame] | None = None
+
+    def _label(self) -> str:
+        basis = repr([self.parameter, *map(self.inputs.version, self.sources)])
+        return f"from-{hashlib.sha256(basis.encode()).hexdigest()[:16]}"
+
+    def stored(self) -> DataFrame | None:
+        """The stored copy, if there is one and nothing has been loaded since."""
+        labels = self.inputs.store.labels(self.table)
+        return self.inputs.store.read(self.table) if labels and labels[-1] == self._label() else None
+
+    def rows(self) -> DataFrame:
+        """The stored copy if it is current, otherwise the computation. Nothing is written to the store."""
+        return self.stored() or self.compute()
+
+    def refresh(self) -> DataFrame:
+        """The stored copy, renewed first unless it is current."""
+        if current := self.stored():
+            return current
+        label = self._label()
+        return self.save(label) if self.save else self.inputs.store.save(self.table, self.compute(), label)
+
+
+def fits(inputs: Inputs, start: date | None) -> Derived:
+    """The trend of every stock's history from `start` on."""
+
+    def compute() -> DataFrame:
+        return history_fits(filter_dates(inputs.prices, start), inputs.tickers)
+
+    return Derived(inputs, tables.HISTORY_FITS, ["price_history", "tickers"], compute, start)
+
+
+def indicators(inputs: Inputs, start: date | None) -> Derived:
+    """Daily closes from `start` on, with moving averages and returns."""
+
+    def compute() -> DataFrame:
+        return price_indicators(daily_closes(filter_dates(inputs.prices, start)))
+
+    return Derived(inputs, tables.PRICE_INDICATORS, ["price_history"], compute, start)
+
+
+def panel(inputs: Inputs, as_of: date) -> Derived:
+    """The dashboard's price panel."""
+
+    def compute() -> DataFrame:
+        return price_panel(inputs.prices, as_of)
+
+    def save(label: str) -> DataFrame:
+        return save_panel(inputs.store, compute(), label)
+
+    return Derived(inputs, tables.PRICE_PANEL, ["price_history"], compute, as_of, save)
+
+
+def consensus(inputs: Inputs) -> Derived:
+    """The monthly consensus of the whole rating history."""
+    return Derived(inputs, tables.MONTHLY_CONSENSUS, ["analyst_ratings"], lambda: monthly_consensus(inputs.ratings))
+
+
+def outcomes(inputs: Inputs) -> Derived:
+    """The outcomes of the whole rating history."""
+    return Derived(
+        inputs,
+        tables.RATING_OUTCOMES,
+        ["analyst_ratings", "price_history"],
+        compute=lambda: rating_outcomes(inputs.ratings, inputs.prices),
+        save=lambda label: refresh_outcomes(inputs.store, inputs.ratings, inputs.prices, label),
+    )
+
+
+def portfolio_study(inputs: Inputs, start: date | None) -> DataFrame:
+    """Bring the stored fits and indicators up to date, and draw both portfolios from them."""
+    saved = run_together(inputs.spark, fits(inputs, start).refresh, indicators(inputs, start).refresh)
+    lists = {"whole_share": screens.whole_share_portfolio(*saved), "fractional": screens.fractional_portfolio(*saved)}
+    prices_through = latest_date(inputs.prices).alias("prices_through")
+    return stack_named("list_name", lists).drop("has_momentum").select(prices_through, "*")
+
+
+def publish_dashboard(inputs: Inputs, as_of: date) -> DataFrame:
+    """Replace the dashboard's price panel and stock table, from stored tables alone, and return the latter."""
+    store = inputs.store
+    series, opinions = run_together(inputs.spark, panel(inputs, as_of).refresh, consensus(inputs).refresh)
+    details = store.read(tables.ATTRIBUTES), store.read(tables.HOLDERS)
+    published = store.save(tables.DASHBOARD, stock_table(read_latest_run(store), series, opinions, *details))
+    freshness = published.agg(F.max("model_date")).select(latest_date(series), "*").first()
+    log.info("Published the dashboard with prices through %s and the model of %s", *freshness)
+    return published

@@ -70,18 +70,20 @@ def run_trend(
 ) -> DataFrame:
     """Store one run per window that passes the gate, and return those runs.
 
-    A run replaces an earlier one of the same time and leaves all others as they are.
+    Every window replaces an earlier run of the same time, with nothing if its gate fails. All others stay.
     """
     if not windows:
         return read_runs(store, [])
     recent = within_windows(prices, windows)
     census = Census.of(recent)
     passed = complete_windows(census.days, sorted(set(windows)), min_rows)
+    redone = {tables.run_partition(window.model_date) for window in windows} & set(store.partitions(tables.TREND_RUNS))
     if passed and len(windows) == 1:
         _store_run(store, trend_run(recent, census, tickers, passed[0].model_date), passed[0])
-    elif passed:
-        store.write(tables.TREND_RUNS, trend_reports(prices, tickers, passed))
-        log.info("Stored %d trend runs, the last of %s", len(passed), passed[-1].model_date)
+    elif passed or redone:
+        runs = trend_reports(prices, tickers, passed) if passed else read_runs(store, [])
+        store.write(tables.TREND_RUNS, runs, replacing=redone)
+        log.info("Stored %d of %d trend runs", len(passed), len(windows))
     return read_runs(store, passed)
 
 

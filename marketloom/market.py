@@ -44,6 +44,11 @@ def run_times(first: date, last: date, weekdays: Container[int] = EVERY_DAY) ->
     return [run_time_on(day) for day in days if day.weekday() in weekdays]
 
 
+def scheduled_night_before(day: date) -> date:
+    """The last day before this one on which the trend model runs."""
+    return run_times(day - timedelta(days=7), day - timedelta(days=1), TUESDAY_TO_SATURDAY)[-1].date()
+
+
 def trend_window(as_of: date, run_time: datetime | None = None, days: int = TREND_DAYS) -> TrendWindow:
     """The window that ends on `as_of`, stamped with that night's run time unless one is given."""
     return TrendWindow(in_utc(run_time or run_time_on(as_of)), as_of - timedelta(days=days), as_of)

@@ -28,19 +28,23 @@ def score_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_months(scored: DataFrame, num_firms: Column) -> DataFrame:
-    """The consensus of scored ratings, given an aggregate that counts their firms.
+def aggregate_months(scored: DataFrame, copies: Column) -> DataFrame:
+    """The consensus of scored ratings, where each row stands for `copies` of them.
 
     A grade without a score counts as a rating, and so lowers the positive share, but not towards the mean.
     """
-    score = F.col("grade_score")
+    score, copies = F.col("grade_score"), copies.cast("bigint")
+
+    def count_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
     months = scored.groupBy(*CONSENSUS_KEY).agg(
         F.min("recom_date").cast("date").alias("min_recomms_date"),
-        F.count("recom_date").alias("num_recomms"),
-        num_firms.alias("num_firms"),
-        F.count_if(score > 0).alias("pos_recomms"),
-        F.count_if(score < 0).alias("neg_recomms"),
-        F.avg(score).alias("grade_average"),
+        F.sum(copies).alias("num_recomms"),
+        F.count_distinct("firm").alias("num_firms"),
+        count_if(score > 0).alias("pos_recomms"),
+        count_if(score < 0).alias("neg_recomms"),
+        F.try_divide(F.sum(score * copies), count_if(score.isNotNull())).alias("grade_average"),
     )
     return months.withColumns(
         {
@@ -52,7 +56,7 @@ def aggregate_months(scored: DataFrame, num_firms: Column) -> DataFrame:
 
 def monthly_consensus(ratings: DataFrame) -> DataFrame:
     """One row per stock and month: its ratings counted, averaged and labelled Buy, Neutral or Sell."""
-    return aggregate_months(score_ratings(ratings), F.count_distinct("firm"))
+    return aggregate_months(score_ratings(ratings), F.lit(1))
 
 
 def ratings_in_months(ratings: DataFrame, label: str = "Buy", hot_rows: int | None = None) -> DataFrame:
@@ -106,3 +110,18 @@ def consensus_backtest(consensus: DataFrame, bars: DataFrame, min_firms: int = M
         F.try_divide(F.count_if(growth > 0), F.count(growth)).alias("rise_rate"),
         F.avg(growth).alias("avg_growth_rate"),
     )
+
+
+def consensus_with_outcomes(consensus: DataFrame, previous: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each stock month's consensus beside its label in a `previous` one, and how its ratings turned out."""
+    results = outcomes.groupBy("stock", month_start(F.col("recom_date")).alias("recom_month")).agg(
+        F.count("*").alias("num_outcomes"),
+        F.count_if(F.col("growth_rate") > 0).alias("num_rises"),
+        F.avg("growth_rate").alias("avg_growth_rate"),
+    )
+    return (
+        consensus.select(*CONSENSUS_KEY, "num_recomms", "num_firms", "grade_average", "grade_cat")
+        .join(previous.select(*CONSENSUS_KEY, F.col("grade_cat").alias("previous_grade_cat")), [*CONSENSUS_KEY], "left")
+        .join(results, [*CONSENSUS_KEY], "left")
+        .fillna(0, subset=["num_outcomes", "num_rises"])
+    )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom import schemas
 from marketloom.functions.dates import utc_clock
 from marketloom.functions.numeric import growth_rate, holding_return, holds, round_half_even
 from marketloom.functions.text import fill_label, truncate_text
@@ -132,8 +133,7 @@ def screener_backtest(runs: DataFrame, bars: DataFrame, days: int = 30, screen:
     )
 
 
-def analyst_view(screened: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame) -> DataFrame:
-    """Screened stocks with their latest consensus, price target and institutional ownership."""
+def _with_analysts(stocks: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame) -> DataFrame:
     opinion = latest_per_key(
         consensus.select("stock", "recom_month", "num_firms", "grade_cat"), ["stock"], "recom_month"
     )
@@ -142,10 +142,25 @@ def analyst_view(screened: DataFrame, consensus: DataFrame, attributes: DataFram
     ownership = holders.distinct().groupBy("stock").agg(
         F.count_distinct("holder").alias("num_holders"), F.sum("perc_out").alias("held_share")
     )
-    view = screened.select("stock", "rank_no", "r_squared", "coef")
     for details in (opinion, target, ownership):
-        view = view.join(details, "stock", "left")
-    return view.select("rank_no", "stock", *view.columns[2:]).fillna(0, subset="num_holders")
+        stocks = stocks.join(details, "stock", "left")
+    return stocks.fillna(0, subset="num_holders")
+
+
+def analyst_view(screened: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Screened stocks with their latest consensus, price target and institutional ownership."""
+    view = _with_analysts(screened.select("stock", "rank_no", "r_squared", "coef"), consensus, attributes, holders)
+    return view.select("rank_no", "stock", *view.columns[2:])
+
+
+def stock_table(
+    run: DataFrame, panel: DataFrame, consensus: DataFrame, attributes: DataFrame, holders: DataFrame
+) -> DataFrame:
+    """Every stock of a run as the dashboard lists it, whether or not it `passed` the default screen."""
+    bars = panel.groupBy("stock").agg(F.count("*").alias("panel_bars"), F.count_if("in_last_60").alias("recent_bars"))
+    stocks = model_view(run).withColumn("passed", holds(Screen().passes())).join(bars, "stock", "left")
+    described = _with_analysts(stocks.fillna(0, subset=bars.columns[1:]), consensus, attributes, holders)
+    return described.select(schemas.DASHBOARD.names)
 
 
 def price_panel(prices: DataFrame, as_of: date, days: int = PANEL_DAYS) -> DataFrame:

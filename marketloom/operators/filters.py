@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,17 @@ def filter_dates(
     return rows
 
 
+def on_dates(rows: DataFrame, dates: Collection[date], column: str = "trade_date") -> DataFrame:
+    """Rows of just these dates, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{one}'" for one in sorted(dates))
+    return rows.where(f"{column} IN ({listed or 'NULL'})")
+
+
+def of_stocks(rows: DataFrame, stocks: Collection[str] | None) -> DataFrame:
+    """Rows of the named stocks, as a filter that reaches the scan; all rows for None."""
+    return rows if stocks is None else rows.where(F.col("stock").isin(list(stocks)))
+
+
 def trailing_days(rows: DataFrame, as_of: date, days: int = TREND_DAYS) -> DataFrame:
     """Rows from `days` calendar days before `as_of` up to `as_of`, so that a past run can be repeated."""
     return filter_dates(rows, as_of - timedelta(days=days), as_of)

@@ -1,4 +1,4 @@
-"""Shortlists drawn from fitted trends."""
+"""Shortlists drawn from fitted trends. A portfolio's `series` may be raw prices or their `price_indicators`."""
 
 from __future__ import annotations
 
@@ -43,28 +43,32 @@ def long_enough(fits: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
     return fits.where(F.col("num_records") >= min_records)
 
 
-def _steady_with_momentum(fits: DataFrame, prices: DataFrame, min_r_squared: float) -> DataFrame:
-    """The steady stocks with their recent returns, which are computed for those stocks alone."""
+def _steady_with_momentum(fits: DataFrame, series: DataFrame, min_r_squared: float) -> DataFrame:
+    """The steady stocks with their recent returns: read from stored indicators, or computed for them alone."""
     steady = materialize(long_enough(fits).where(F.col("r_squared") >= min_r_squared).select(*_PORTFOLIO_COLUMNS))
-    return steady.join(momentum(daily_bars_of(steady, prices, "close_price")), "stock", "left")
+    if "recent_mean_return" in series.columns:
+        recent = series.select("stock", "recent_mean_return").distinct()
+    else:
+        recent = momentum(daily_bars_of(steady, series, "close_price"))
+    return steady.join(recent, "stock", "left")
 
 
 def whole_share_portfolio(
     fits: DataFrame,
-    prices: DataFrame,
+    series: DataFrame,
     max_price: float = WHOLE_SHARE_PRICE,
     min_slope: float = 0.05,
     min_r_squared: float = 0.9,
 ) -> DataFrame:
     """Affordable, steadily rising stocks. Those marked `has_momentum` are still rising."""
     affordable = fits.where((F.col("end_price") <= max_price) & (F.col("coef") >= min_slope))
-    ranked = rank_rows(_steady_with_momentum(affordable, prices, min_r_squared), best_first("wt_coef"))
+    ranked = rank_rows(_steady_with_momentum(affordable, series, min_r_squared), best_first("wt_coef"))
     return ranked.withColumn("has_momentum", holds(F.col("recent_mean_return") > 0))
 
 
 def fractional_portfolio(
-    fits: DataFrame, prices: DataFrame, min_price: float = WHOLE_SHARE_PRICE, min_r_squared: float = 0.9
+    fits: DataFrame, series: DataFrame, min_price: float = WHOLE_SHARE_PRICE, min_r_squared: float = 0.9
 ) -> DataFrame:
     """Expensive stocks with a steady trend and positive recent returns."""
-    candidates = _steady_with_momentum(fits.where(F.col("end_price") >= min_price), prices, min_r_squared)
+    candidates = _steady_with_momentum(fits.where(F.col("end_price") >= min_price), series, min_r_squared)
     return rank_rows(candidates.where(F.col("recent_mean_return") > 0), best_first("wt_coef"))

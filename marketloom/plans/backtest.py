@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.grades import MAIN_GRADES
-from marketloom.jobs.research import refresh_outcomes, refresh_rating_windows
+from marketloom.jobs import research
 from marketloom.operators import accuracy, distribution, outcomes
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.significance import anova, tukey_hsd
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import RATING_YEAR
 from marketloom.runtime.scratch import materialize
-from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store
 
@@ -25,31 +24,31 @@ _GRADE_PAIR = {"group_1": "grade_1", "group_2": "grade_2"}
 
 
 def _outcomes(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """The market's stored outcomes table or, if it keeps none, fresh outcomes of all years or of one."""
+    """The market's stored outcomes table if it is current; otherwise fresh outcomes of all years or of one."""
     data = Inputs(spark, data_dir)
-    if data.store.is_written(tables.RATING_OUTCOMES):
-        return data.store.read(tables.RATING_OUTCOMES)
+    if stored := research.outcomes(data).stored():
+        return stored
     if year is None:
         return outcomes.rating_outcomes(data.ratings, data.prices)
     ratings = filter_dates(data.ratings, date(year, 1, 1), date(year, 12, 31), column="recom_date")
     return outcomes.rating_outcomes(ratings, filter_dates(data.prices, date(year, 1, 1), date(year + 1, 1, 31)))
 
 
-def _charted_growth(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+def _charted_growth(spark: SparkSession, data_dir: str, *keys: str, limit: float = MAX_CHARTED_GROWTH) -> DataFrame:
     main = accuracy.with_grades(_outcomes(spark, data_dir))
-    return main.where(F.col("growth_rate") <= MAX_CHARTED_GROWTH).select(*keys, "to_grade", "growth_rate")
+    return main.where(F.col("growth_rate") <= limit).select(*keys, "to_grade", "growth_rate")
 
 
 def rating_price_window(spark: SparkSession, data_dir: str, months: int = 1) -> DataFrame:
     """Every rating with its stock's daily bars during the holding period, as a stored table."""
     data = Inputs(spark, data_dir)
-    return refresh_rating_windows(Store.temporary(spark), data.ratings, data.prices, months)
+    return research.refresh_rating_windows(Store.temporary(spark), data.ratings, data.prices, months)
 
 
 def rating_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its stock's growth over the month that followed, as a stored table."""
     data = Inputs(spark, data_dir)
-    return refresh_outcomes(Store.temporary(spark), data.ratings, data.prices)
+    return research.refresh_outcomes(Store.temporary(spark), data.ratings, data.prices)
 
 
 def accuracy_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +148,9 @@ def growth_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.boxplot_stats(materialize(_charted_growth(spark, data_dir)), ["to_grade"], "growth_rate")
 
 
-def firm_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same box plot figures for every analyst firm."""
-    growth = materialize(_charted_growth(spark, data_dir, "firm"))
+def firm_boxplot(spark: SparkSession, data_dir: str, max_growth: float = MAX_CHARTED_GROWTH) -> DataFrame:
+    """The same box plot figures for every analyst firm, of growth up to `max_growth`; `inf` takes in all."""
+    growth = materialize(_charted_growth(spark, data_dir, "firm", limit=max_growth))
     return distribution.boxplot_stats(growth, ["firm", "to_grade"], "growth_rate")
 
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import date_parts, day
 from marketloom.functions.grades import GRADES_BY_SCORE, grade_score
-from marketloom.jobs.research import checked_overlay
+from marketloom.jobs import nightly, research
 from marketloom.operators import consensus, joins
 from marketloom.operators.bars import daily_closes
+from marketloom.operators.filters import of_stocks
 from marketloom.operators.profiling import distinct_by_group, value_counts
-from marketloom.plans.study import STUDY_START
+from marketloom.plans.study import LOAD_TIME, STUDY_START
+from marketloom.plans.trial import trial_market
 from marketloom.sources.database import scan_table
 from marketloom.sources.inputs import Inputs
 
@@ -42,9 +45,9 @@ def firms_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by_group(dated.select("firm", "given.*"), ["year", "month"], "firm", "num_firms")
 
 
-def monthly_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_consensus(spark: SparkSession, data_dir: str, stocks: Sequence[str] | None = None) -> DataFrame:
     """Each stock's analyst consensus per month: Buy, Neutral or Sell."""
-    return consensus.monthly_consensus(Inputs(spark, data_dir).ratings)
+    return of_stocks(research.consensus(Inputs(spark, data_dir)).rows(), stocks)
 
 
 def ratings_in_buy_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +55,10 @@ def ratings_in_buy_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus.ratings_in_months(Inputs(spark, data_dir).ratings, "Buy")
 
 
-def consensus_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def consensus_overlay(spark: SparkSession, data_dir: str, stocks: Sequence[str] | None = None) -> DataFrame:
     """Daily closes, with each month's consensus on the day of its first rating."""
     data = Inputs(spark, data_dir)
-    return checked_overlay(data.prices, data.ratings)
+    return research.checked_overlay(of_stocks(data.prices, stocks), of_stocks(data.ratings, stocks))
 
 
 def unmatched_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,11 @@ def consensus_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the monthly consensus predicts the next month's price move."""
     closes = daily_closes(Inputs(spark, data_dir).prices)
     return consensus.consensus_backtest(monthly_consensus(spark, data_dir), closes)
+
+
+def analyst_research_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
+    """Each month's consensus before and after a night's ratings and prices are loaded, with its outcomes."""
+    market = trial_market(spark, data_dir)
+    nightly.refresh_analyst_research(market, run_time)
+    updated, outcomes = research.consensus(market).stored(), research.outcomes(market).stored()
+    return consensus.consensus_with_outcomes(updated, monthly_consensus(spark, data_dir), outcomes)

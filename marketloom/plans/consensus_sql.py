@@ -1,6 +1,8 @@
 """Analyst grades and the monthly consensus in DuckDB SQL."""
 
+from marketloom.plans.backtest_sql import RATING_OUTCOMES
 from marketloom.plans.common_sql import DAILY_BARS, GRADE_SCORE
+from marketloom.plans.loads_sql import after_the_night
 
 GRADE_COUNTS = f"""
 SELECT to_grade, {GRADE_SCORE} AS grade_score, count(*) AS num_records
@@ -72,3 +74,16 @@ SELECT grade_cat, count(*) AS num_months, count(growth) AS num_measured,
 FROM ({MONTHLY_CONSENSUS}) LEFT JOIN moves USING (stock, recom_month)
 WHERE num_firms >= 3 GROUP BY grade_cat
 """
+
+CONSENSUS_BEFORE_AND_AFTER = f"""
+WITH results AS (
+    SELECT stock, date_trunc('month', recom_date)::DATE AS recom_month, count(*) AS outcomes,
+           count(*) FILTER (growth_rate > 0) AS rises, avg(growth_rate) AS avg_growth_rate
+    FROM {after_the_night(RATING_OUTCOMES)} GROUP BY ALL
+)
+SELECT stock, recom_month, new.num_recomms, new.num_firms, new.grade_average, new.grade_cat,
+       old.grade_cat AS previous_grade_cat, coalesce(outcomes, 0) AS num_outcomes, coalesce(rises, 0) AS num_rises,
+       avg_growth_rate
+FROM {after_the_night(MONTHLY_CONSENSUS)} new
+LEFT JOIN ({MONTHLY_CONSENSUS}) old USING (stock, recom_month) LEFT JOIN results USING (stock, recom_month)
+"""

@@ -7,32 +7,40 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.jobs.research import export_json, read_stock_panel, refresh_price_panel
+from marketloom.jobs import nightly, provider, research
 from marketloom.jobs.trend import read_latest_run, run_trend
-from marketloom.market import trend_window
+from marketloom.market import run_time_on, scheduled_night_before, trend_window
 from marketloom.operators import dashboard
 from marketloom.operators.bars import daily_closes
-from marketloom.operators.consensus import monthly_consensus
 from marketloom.operators.dashboard import Screen
-from marketloom.operators.filters import filter_dates, trailing_days
+from marketloom.operators.filters import filter_dates, of_stocks, trailing_days
 from marketloom.operators.ranking import sort_rows
-from marketloom.plans.study import AS_OF, BENCHMARK, FIRST_RUN, LOAD_TIME, PREVIOUS_RUN, SMALL_MARKET_MIN_ROWS
+from marketloom.plans.study import AS_OF, BENCHMARK, FIRST_RUN, LOAD_DAY, LOAD_TIME, PREVIOUS_RUN, SMALL_MARKET_MIN_ROWS
 from marketloom.plans.trend import trend_run_backfill
+from marketloom.plans.trial import trial_market
 from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
-from marketloom.sources.payloads import ingest_attributes, ingest_holders
 from marketloom.sources.store import Store
 
 
-def _store_with_runs(data: Inputs, nights: Sequence[date] = (PREVIOUS_RUN, AS_OF)) -> Store:
-    """The market's own store if it holds trend runs; otherwise a temporary one with those of `nights`."""
-    if data.store.is_written(tables.TREND_RUNS):
-        return data.store
+def _computed_runs(data: Inputs, nights: Sequence[date]) -> Store:
     store = Store.temporary(data.spark)
     run_trend(store, data.prices, data.tickers, [trend_window(night) for night in nights], SMALL_MARKET_MIN_ROWS)
     return store
 
 
+def _store_with_runs(data: Inputs) -> Store:
+    """The market's own store if it holds trend runs; otherwise a temporary one with the study's last two."""
+    return data.store if data.store.is_written(tables.TREND_RUNS) else _computed_runs(data, (PREVIOUS_RUN, AS_OF))
+
+
+def _provided(data: Inputs, table: provider.ProviderTable) -> DataFrame:
+    """A provider's table as the nightly job stored it, or else parsed from the answers."""
+    if data.store.is_written(table.target):
+        return data.store.read(table.target)
+    return table.parse(data.table(table.input_name), data.tickers, LOAD_TIME)
+
+
 def _latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest_run(_store_with_runs(Inputs(spark, data_dir)))
 
@@ -61,7 +69,7 @@ def screener(
 
 
 def screener_page(spark: SparkSession, data_dir: str, page_no: int = 1) -> DataFrame:
-    """One page of the screener, served without ranking the pages after it."""
+    """One page of the screener. The first few are served without ranking the rest."""
     return screener(spark, data_dir, page_no=page_no)
 
 
@@ -76,11 +84,16 @@ def scatter_classes(spark: SparkSession, data_dir: str, picked: str = BENCHMARK)
 
 
 def screener_changes(
-    spark: SparkSession, data_dir: str, previous: date = PREVIOUS_RUN, latest: date = AS_OF
+    spark: SparkSession, data_dir: str, previous: date | None = None, latest: date | None = None
 ) -> DataFrame:
-    """The stocks that entered, left or stayed in the screener between the runs of two nights."""
-    store = _store_with_runs(Inputs(spark, data_dir), (previous, latest))
-    return dashboard.screener_changes(read_latest_run(store, previous), read_latest_run(store, latest))
+    """The stocks that entered, left or stayed in the screener between two nights, by default the last two stored."""
+    data = Inputs(spark, data_dir)
+    stored = set(map(tables.run_day, data.store.partitions(tables.TREND_RUNS)))
+    latest = latest or max(stored, default=AS_OF)
+    previous = previous or max((night for night in stored if night < latest), default=scheduled_night_before(latest))
+    computed = _computed_runs(data, sorted({previous, latest} - stored))
+    runs = (read_latest_run(data.store if night in stored else computed, night) for night in (previous, latest))
+    return dashboard.screener_changes(*runs)
 
 
 def screener_backtest(
@@ -96,26 +109,38 @@ def screener_analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     return dashboard.analyst_view(
         screener(spark, data_dir),
-        monthly_consensus(data.ratings),
-        ingest_attributes(data.table("quote_payloads"), data.tickers, LOAD_TIME),
-        ingest_holders(data.table("holder_payloads"), data.tickers, LOAD_TIME),
+        research.consensus(data).rows(),
+        _provided(data, provider.ATTRIBUTES),
+        _provided(data, provider.HOLDERS),
     )
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = LOAD_DAY, min_rows: int = SMALL_MARKET_MIN_ROWS
+) -> DataFrame:
+    """The stock table that the dashboard serves after a whole nightly run."""
+    market = trial_market(spark, data_dir)
+    nightly.run_night(market.store, market, run_time_on(as_of), min_rows)
+    return research.publish_dashboard(market, as_of)
+
+
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the model and the prices are: each stored run's size and the latest price date."""
     data = Inputs(spark, data_dir)
     return dashboard.freshness(_store_with_runs(data).read(tables.TREND_RUNS), data.prices)
 
 
-def price_panel(spark: SparkSession, data_dir: str, as_of: date = AS_OF, stock: str | None = None) -> DataFrame:
-    """The last 360 days of closes with chart labels and the 60-day part marked, for every stock or just one."""
-    store = Store.temporary(spark)
-    panel = refresh_price_panel(store, Inputs(spark, data_dir).prices, as_of)
-    return panel if stock is None else read_stock_panel(store, stock)
+def price_panel(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, stocks: Sequence[str] | None = None
+) -> DataFrame:
+    """The last 360 days of closes with chart labels and the 60-day part marked."""
+    panel = research.panel(Inputs(spark, data_dir), as_of)
+    if stocks is not None:
+        return of_stocks(panel.rows(), stocks)
+    return panel.stored() or research.save_panel(Store.temporary(spark), panel.compute())
 
 
 def price_json_roundtrip(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last 360 days of stored prices, exported as JSON Lines and read back."""
     recent = trailing_days(Inputs(spark, data_dir).prices, as_of, dashboard.PANEL_DAYS)
-    return export_json(Store.temporary(spark), "recent_prices", recent)
+    return research.export_json(Store.temporary(spark), "recent_prices", recent)

@@ -1,8 +1,8 @@
 """The dashboard's tables in DuckDB SQL."""
 
-from marketloom.plans.common_sql import DAILY_BARS
+from marketloom.plans.common_sql import DAILY_BARS, LOAD_TIME
 from marketloom.plans.consensus_sql import MONTHLY_CONSENSUS
-from marketloom.plans.loads_sql import ATTRIBUTES_REFRESH, HOLDERS_REFRESH
+from marketloom.plans.loads_sql import ATTRIBUTES_REFRESH, HOLDERS_REFRESH, after_the_night
 from marketloom.plans.trend_sql import LAST_TWO_RUNS, TREND_RUN_BACKFILL
 
 _PASSES = "(r_squared >= 0.8 AND coef >= 0 AND growth_rate >= 0)"
@@ -72,13 +72,15 @@ SELECT model_date, is_screened, count(*) AS num_stocks, count(growth) AS num_mea
 FROM held GROUP BY model_date, is_screened
 """
 
+_OPINION = f"SELECT * FROM ({MONTHLY_CONSENSUS}) QUALIFY recom_month = max(recom_month) OVER (PARTITION BY stock)"
+
+_OWNERSHIP = f"""
+SELECT stock, count(DISTINCT holder) AS num_holders, sum(perc_out) AS held_share
+FROM (SELECT DISTINCT * FROM ({HOLDERS_REFRESH})) GROUP BY stock
+"""
+
 SCREENER_ANALYST_VIEW = f"""
-WITH opinion AS (
-    SELECT * FROM ({MONTHLY_CONSENSUS}) QUALIFY recom_month = max(recom_month) OVER (PARTITION BY stock)
-), ownership AS (
-    SELECT stock, count(DISTINCT holder) AS num_holders, sum(perc_out) AS held_share
-    FROM (SELECT DISTINCT * FROM ({HOLDERS_REFRESH})) GROUP BY stock
-)
+WITH opinion AS ({_OPINION}), ownership AS ({_OWNERSHIP})
 SELECT rank_no, stock, r_squared, coef, recom_month, num_firms, grade_cat, current_price, target_mean_price,
        (target_mean_price - current_price) / nullif(current_price, 0) AS target_upside,
        coalesce(num_holders, 0) AS num_holders, held_share
@@ -102,3 +104,17 @@ FROM {DAILY_BARS} WHERE {_LAST_360_DAYS}
 LAST_360_DAYS = f"SELECT * FROM price_history WHERE {_LAST_360_DAYS}"
 
 STOCK_OPTIONS = f"SELECT DISTINCT stock FROM ({LAST_360_DAYS})"
+
+_NIGHT_VIEW = after_the_night(MODEL_VIEW.replace("2022-02-08", "2022-03-05"))
+_NIGHT_PANEL = after_the_night(PRICE_PANEL.replace("2022-02-08", "2022-03-05"))
+
+PUBLISHED_STOCKS = f"""
+WITH bars AS (SELECT stock, count(*) AS year, count(*) FILTER (in_last_60) AS recent FROM {_NIGHT_PANEL} GROUP BY stock)
+SELECT model_date, rank_no, stock, r_squared, coef, growth_rate, {_PASSES} IS TRUE AS passed,
+       coalesce(year, 0) AS panel_bars, coalesce(recent, 0) AS recent_bars, recom_month, grade_cat,
+       (target_mean_price - current_price) / nullif(current_price, 0) AS target_upside,
+       coalesce(num_holders, 0) AS num_holders, held_share
+FROM {_NIGHT_VIEW} LEFT JOIN bars USING (stock) LEFT JOIN {after_the_night(_OPINION)} USING (stock)
+LEFT JOIN ({ATTRIBUTES_REFRESH}) USING (stock) LEFT JOIN ({_OWNERSHIP}) USING (stock)
+WHERE model_date = {LOAD_TIME}
+"""

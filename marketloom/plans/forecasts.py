@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import forecast
+from marketloom.operators import forecast, studies
 from marketloom.operators.bars import daily_closes
-from marketloom.operators.filters import filter_dates
+from marketloom.operators.consensus import monthly_consensus
+from marketloom.operators.filters import filter_dates, of_stocks
 from marketloom.operators.forecast import COMPONENTS, FORECAST_COLUMNS
 from marketloom.operators.joins import index_bars
 from marketloom.operators.shaping import stack_named
-from marketloom.plans.study import FORECAST_CUTOFF, STUDY_START
+from marketloom.operators.skew import as_lookup
+from marketloom.plans.study import FORECAST_CUTOFF, STUDY_START, VALIDATION_CUTOFFS
+from marketloom.runtime.scratch import materialize
+from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
+from marketloom.sources.store import Store
 
 CALENDAR_DAYS_AHEAD, BUSINESS_DAYS_AHEAD = 60, 90
 
 
-def _all_stocks(data: Inputs, start: date = STUDY_START, periods: int = CALENDAR_DAYS_AHEAD) -> DataFrame:
-    return forecast.forecast(daily_closes(filter_dates(data.prices, start)), periods, "D")
+def _all_stocks(
+    data: Inputs, start: date = STUDY_START, periods: int = CALENDAR_DAYS_AHEAD, stocks: Sequence[str] | None = None
+) -> DataFrame:
+    return forecast.forecast(daily_closes(of_stocks(filter_dates(data.prices, start), stocks)), periods, "D")
+
+
+def _member_closes(data: Inputs, cutoff: date, stocks: Sequence[str] | None) -> DataFrame:
+    known = of_stocks(filter_dates(data.prices, end=cutoff, end_inclusive=False), stocks)
+    return index_bars(data.members, known, "open_price", "close_price").dropna().drop("open_price")
 
 
-def _index_members(data: Inputs, cutoff: date = FORECAST_CUTOFF, periods: int = BUSINESS_DAYS_AHEAD) -> DataFrame:
-    known = filter_dates(data.prices, end=cutoff, end_inclusive=False)
-    bars = index_bars(data.members, known, "open_price", "close_price").dropna().drop("open_price")
-    return forecast.forecast(bars, periods, "B", forecast.Model(multiplicative=True))
+def _index_members(
+    data: Inputs,
+    cutoff: date = FORECAST_CUTOFF,
+    periods: int = BUSINESS_DAYS_AHEAD,
+    stocks: Sequence[str] | None = None,
+) -> DataFrame:
+    return forecast.forecast(_member_closes(data, cutoff, stocks), periods, "B", forecast.Model(multiplicative=True))
 
 
 def forecast_input(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
@@ -40,23 +56,31 @@ def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_additive(
-    spark: SparkSession, data_dir: str, start: date = STUDY_START, periods: int = CALENDAR_DAYS_AHEAD
+    spark: SparkSession,
+    data_dir: str,
+    start: date = STUDY_START,
+    periods: int = CALENDAR_DAYS_AHEAD,
+    stocks: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every stock's close over the coming calendar days, from a trend plus seasons, with 80% intervals."""
-    return _all_stocks(Inputs(spark, data_dir), start, periods).select(*FORECAST_COLUMNS)
+    return _all_stocks(Inputs(spark, data_dir), start, periods, stocks).select(*FORECAST_COLUMNS)
 
 
 def forecast_multiplicative(
-    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, periods: int = BUSINESS_DAYS_AHEAD
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = FORECAST_CUTOFF,
+    periods: int = BUSINESS_DAYS_AHEAD,
+    stocks: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every index member's close over the business days past a cutoff, with seasons that scale the trend."""
-    return _index_members(Inputs(spark, data_dir), cutoff, periods).select(*FORECAST_COLUMNS)
+    return _index_members(Inputs(spark, data_dir), cutoff, periods, stocks).select(*FORECAST_COLUMNS)
 
 
-def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_components(spark: SparkSession, data_dir: str, stocks: Sequence[str] | None = None) -> DataFrame:
     """Both forecasts, split into their trend, weekly and yearly terms."""
     data = Inputs(spark, data_dir)
-    modes = {"additive": _all_stocks(data), "multiplicative": _index_members(data)}
+    modes = {"additive": _all_stocks(data, stocks=stocks), "multiplicative": _index_members(data, stocks=stocks)}
     return stack_named("season_mode", modes).select("season_mode", "stock", "ds", "is_future", *COMPONENTS, "yhat")
 
 
@@ -70,3 +94,30 @@ def forecast_holdout(spark: SparkSession, data_dir: str, cutoff: date = FORECAST
     """The forecasts made at a cutoff against the closes that followed, and against the last known close."""
     data = Inputs(spark, data_dir)
     return forecast.holdout_errors(_index_members(data, cutoff), daily_closes(filter_dates(data.prices, cutoff)))
+
+
+def forecast_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = VALIDATION_CUTOFFS,
+    stocks: Sequence[str] | None = None,
+) -> DataFrame:
+    """Additive or multiplicative seasons for each index member, by rolling cutoffs before the held-out closes."""
+    closes = materialize(_member_closes(Inputs(spark, data_dir), FORECAST_CUTOFF, stocks))
+    tested = materialize(studies.cross_validate(closes, cutoffs))
+    choices = tested.where("is_chosen").select(tables.MODEL_CHOICES.schema.names).distinct()
+    Store.temporary(spark).write(tables.MODEL_CHOICES, choices)
+    return tested
+
+
+def watchlist_study(
+    spark: SparkSession, data_dir: str, stocks: Sequence[str] | None = None, members_only: bool = True
+) -> DataFrame:
+    """Closes, smoothed curve, consensus and forecast of the named stocks, or else of the index members or all."""
+    data = Inputs(spark, data_dir)
+    prices, ratings = of_stocks(filter_dates(data.prices, STUDY_START), stocks), of_stocks(data.ratings, stocks)
+    closes = daily_closes(prices)
+    if stocks is None and members_only:
+        closes = index_bars(data.members, prices, "close_price")
+        ratings = ratings.join(as_lookup(data.members.toDF("stock").distinct()), "stock", "left_semi")
+    return studies.watchlist(materialize(closes), monthly_consensus(ratings))

@@ -89,6 +89,11 @@ def ratings_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LOA
     return _refreshed(provider.RATINGS, Inputs(spark, data_dir), run_time)
 
 
+def ratings_history_merge(spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
+    """The rating history with the night's ratings merged in: each new one once, and no old one lost."""
+    return nightly.load_ratings(Store.temporary(spark), Inputs(spark, data_dir), run_time)
+
+
 def holders_refresh(spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
     """The institutional holders table, rebuilt from each stock's list of holders."""
     return _refreshed(provider.HOLDERS, Inputs(spark, data_dir), run_time)

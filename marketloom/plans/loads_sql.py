@@ -172,3 +172,24 @@ UNION ALL SELECT 'holders', count(*), count(DISTINCT stock) FROM ({HOLDERS_REFRE
 UNION ALL SELECT 'clean_prices', count(*), count(DISTINCT stock) FROM cleaned
 UNION ALL SELECT 'trend_runs', count(DISTINCT stock), count(DISTINCT stock) FROM cleaned
 """
+
+_SAME_RATING = " AND ".join(
+    f"night.{name} IS NOT DISTINCT FROM old.{name}" for name in ("stock", "recom_date", "firm", "to_grade")
+)
+
+MERGED_RATINGS = f"""
+SELECT *, 'kept' AS merge_action FROM analyst_ratings
+UNION ALL
+SELECT *, 'inserted' FROM ({RATINGS_REFRESH}) night ANTI JOIN analyst_ratings old ON {_SAME_RATING}
+QUALIFY row_number() OVER (PARTITION BY stock, recom_date, firm, to_grade ORDER BY from_grade, rating_action) = 1
+"""
+
+
+def after_the_night(statement: str) -> str:
+    """A statement over the price and rating histories as the night's loads leave them."""
+    renamed = statement.replace("price_history", "loaded_prices").replace("analyst_ratings", "loaded_ratings")
+    return f"""(
+        WITH loaded_prices AS (SELECT * FROM price_history UNION ALL SELECT * FROM ({DAILY_PRICE_LOAD})),
+        loaded_ratings AS ({MERGED_RATINGS})
+        SELECT * FROM ({renamed})
+    )"""

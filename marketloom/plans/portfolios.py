@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.jobs.research import export_csv
+from marketloom.jobs import research
+from marketloom.jobs.prices import incremental_load
 from marketloom.operators import screens
 from marketloom.operators.distribution import by_column, describe
 from marketloom.operators.filters import filter_dates
 from marketloom.operators.indicators import period_growth
 from marketloom.operators.joins import enrich_with_tickers, index_bars
 from marketloom.operators.ranking import best_first, rank_rows, top_k
-from marketloom.operators.trend import history_fits, long_trend_fits, trend_significance
-from marketloom.plans.study import INDEX_GROWTH_END, INDEX_GROWTH_START, STALE_BEFORE, STUDY_START
+from marketloom.operators.trend import long_trend_fits, trend_significance
+from marketloom.plans.study import INDEX_GROWTH_END, INDEX_GROWTH_START, LOAD_TIME, STALE_BEFORE, STUDY_START
+from marketloom.plans.trial import trial_market
 from marketloom.runtime.scratch import materialize
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store
 
 
 def _fits(data: Inputs, start: date) -> DataFrame:
-    return history_fits(filter_dates(data.prices, start), data.tickers)
+    return research.fits(data, start).rows()
+
+
+def _series(data: Inputs, start: date) -> DataFrame:
+    return research.indicators(data, start).stored() or filter_dates(data.prices, start)
 
 
 def history_trend_fits(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """The trend of every stock's uncleaned history, exported as CSV and read back."""
-    return export_csv(Store.temporary(spark), "history_fits", _fits(Inputs(spark, data_dir), start))
+    return research.export_csv(Store.temporary(spark), "history_fits", _fits(Inputs(spark, data_dir), start))
 
 
 def long_trend_ranking(
@@ -51,13 +58,23 @@ def long_trend_significance(
 def whole_share_portfolio(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Steadily rising stocks priced at 200 or less, marked if their recent returns are positive."""
     data = Inputs(spark, data_dir)
-    return screens.whole_share_portfolio(_fits(data, start), filter_dates(data.prices, start))
+    return screens.whole_share_portfolio(_fits(data, start), _series(data, start))
 
 
 def fractional_portfolio(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Stocks priced at 200 or more with a steady trend and positive recent returns."""
     data = Inputs(spark, data_dir)
-    return screens.fractional_portfolio(_fits(data, start), filter_dates(data.prices, start))
+    return screens.fractional_portfolio(_fits(data, start), _series(data, start))
+
+
+def portfolio_research_run(
+    spark: SparkSession, data_dir: str, start: date = STUDY_START, run_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Both portfolios from saved fits and indicators, before and after a night's price load renews those."""
+    market = trial_market(spark, data_dir)
+    before = research.portfolio_study(market, start).select(F.lit(1).alias("run_no"), "*")
+    incremental_load(market.store, market.feed, market.tickers, run_time)
+    return before.unionByName(research.portfolio_study(market, start).withColumn("run_no", F.lit(2)))
 
 
 def top_sector_mix(spark: SparkSession, data_dir: str, start: date = STUDY_START, k: int = 25) -> DataFrame:

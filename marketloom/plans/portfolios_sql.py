@@ -1,6 +1,7 @@
 """Long-run trends, rankings and portfolios in DuckDB SQL."""
 
 from marketloom.plans.common_sql import DAILY_BARS, DESCRIBE_X, HAS_NO_NULL, LINE_ON_X, PRICES_SINCE_2020, SLOPE_P_VALUE
+from marketloom.plans.loads_sql import after_the_night
 from marketloom.plans.series_sql import PRICE_INDICATORS
 from marketloom.plans.trend_sql import RANKED_TWICE
 
@@ -57,6 +58,18 @@ FROM ({_STEADY_STOCKS} AND end_price <= 200 AND coef >= 0.05)
 
 FRACTIONAL_PORTFOLIO = f"{_STEADY_STOCKS} AND end_price >= 200 AND recent_mean_return > 0"
 
+_BOTH_PORTFOLIOS = f"""
+SELECT (SELECT max(trade_date) FROM price_history) AS prices_through, *
+FROM (
+    SELECT 'whole_share' AS list_name, * EXCLUDE (has_momentum) FROM ({WHOLE_SHARE_PORTFOLIO})
+    UNION ALL SELECT 'fractional', * FROM ({FRACTIONAL_PORTFOLIO})
+)
+"""
+
+PORTFOLIOS_BEFORE_AND_AFTER = f"""
+SELECT 1 AS run_no, * FROM ({_BOTH_PORTFOLIOS}) UNION ALL SELECT 2, * FROM {after_the_night(_BOTH_PORTFOLIOS)}
+"""
+
 TOP_SECTOR_MIX = f"""
 SELECT sector, count(*) AS num_stocks
 FROM (SELECT * FROM {_LONG_FITS} ORDER BY round(wt_coef, 9) DESC NULLS LAST, stock LIMIT 25)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import round_half_even
-from marketloom.jobs.research import refresh_indicators, snapshot_prices
+from marketloom.jobs import research
 from marketloom.market import TREND_DAYS
 from marketloom.operators import bars, correlation, indicators
-from marketloom.operators.filters import filter_dates, rows_at_extreme_dates, trailing_from_latest
+from marketloom.operators.filters import filter_dates, of_stocks, rows_at_extreme_dates, trailing_from_latest
 from marketloom.operators.joins import index_bars
 from marketloom.operators.peers import nearest_peers
 from marketloom.operators.profiling import table_summary
@@ -19,18 +20,19 @@ from marketloom.operators.shaping import long_form
 from marketloom.operators.skew import StockSplit
 from marketloom.operators.smoothing import smooth_series
 from marketloom.plans.study import BENCHMARK, STUDY_START
+from marketloom.sources import tables
 from marketloom.sources.inputs import Inputs
 from marketloom.sources.store import Store
 
 
-def _prices(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
-    return filter_dates(Inputs(spark, data_dir).prices, start)
+def _prices(spark: SparkSession, data_dir: str, start: date, stocks: Sequence[str] | None = None) -> DataFrame:
+    return of_stocks(filter_dates(Inputs(spark, data_dir).prices, start), stocks)
 
 
 def price_snapshot(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """The summary of a reusable extract of the price history."""
     with Inputs(spark, data_dir).in_catalog("price_history") as name:
-        return table_summary(snapshot_prices(Store.temporary(spark), name, start))
+        return table_summary(research.snapshot_prices(Store.temporary(spark), name, start))
 
 
 def trading_day_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +65,15 @@ def period_growth(spark: SparkSession, data_dir: str, start: date = STUDY_START)
 
 def price_indicators(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
     """Daily closes with their 30-bar average, daily return and recent mean return, as a stored table."""
-    return refresh_indicators(Store.temporary(spark), _prices(spark, data_dir, start))
+    table = research.indicators(Inputs(spark, data_dir), start)
+    return table.stored() or Store.temporary(spark).save(tables.PRICE_INDICATORS, table.compute())
 
 
-def moving_average_series(spark: SparkSession, data_dir: str, start: date = STUDY_START) -> DataFrame:
+def moving_average_series(
+    spark: SparkSession, data_dir: str, start: date = STUDY_START, stocks: Sequence[str] | None = None
+) -> DataFrame:
     """Each stock's close and its 30-bar average in long form, one line of a chart each."""
-    averaged = indicators.moving_average(bars.daily_bars(_prices(spark, data_dir, start), "se", "close_price"))
+    averaged = indicators.moving_average(bars.daily_bars(_prices(spark, data_dir, start, stocks), "se", "close_price"))
     return long_form(
         averaged.withColumnRenamed("close_price", "close"),
         ["stock", "trade_date", "se"],
@@ -78,9 +83,15 @@ def moving_average_series(spark: SparkSession, data_dir: str, start: date = STUD
     )
 
 
-def smooth_prices(spark: SparkSession, data_dir: str, start: date = STUDY_START, span: float = 0.2) -> DataFrame:
+def smooth_prices(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = STUDY_START,
+    span: float = 0.2,
+    stocks: Sequence[str] | None = None,
+) -> DataFrame:
     """Every stock's closes, smoothed by local regression."""
-    closes = bars.daily_closes(_prices(spark, data_dir, start))
+    closes = bars.daily_closes(_prices(spark, data_dir, start, stocks))
     return smooth_series(closes, ["stock"], "trade_date", "close_price", "smooth_close", span)
 
 

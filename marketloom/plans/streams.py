@@ -30,6 +30,16 @@ def stream_price_load(spark: SparkSession, data_dir: str, deliveries: int = DELI
     return loaded_rows(store)
 
 
+def price_history_compaction(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The history after streamed loads, a compaction, and a second delivery of the feed, which adds nothing."""
+    data, store = Inputs(spark, data_dir), Store.temporary(spark)
+    start_history(store, data.prices)
+    _replay_feed(data, lambda feed: prices.stream_price_load(store, feed, data.tickers), deliveries)
+    store.compact(tables.PRICES)
+    prices.load_batch(store, data.feed, data.tickers)
+    return store.read(tables.PRICES)
+
+
 def stream_trend_refresh(
     spark: SparkSession, data_dir: str, min_rows: int = SMALL_MARKET_MIN_ROWS, deliveries: int = DELIVERIES
 ) -> DataFrame:

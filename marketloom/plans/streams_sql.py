@@ -8,8 +8,10 @@ SELECT * FROM {LISTED_DOWNLOADS} ANTI JOIN price_history USING (stock, trade_dat
 QUALIFY row_number() OVER (PARTITION BY stock, trade_date ORDER BY refresh_date) = 1
 """
 
+HISTORY_AFTER_LOADS = f"SELECT * FROM price_history UNION ALL SELECT * FROM ({UNSEEN_BARS})"
+
 TREND_AFTER_LOADS = f"""
-WITH history AS (SELECT * FROM price_history UNION ALL SELECT * FROM ({UNSEEN_BARS})),
+WITH history AS ({HISTORY_AFTER_LOADS}),
 runs AS (SELECT {RUN_OF_DAY} FROM (SELECT max(trade_date) + 1 AS as_of FROM history))
 SELECT * FROM ({FITTED_RUNS})
 """

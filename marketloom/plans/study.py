@@ -10,6 +10,7 @@ STUDY_START = date(2020, 1, 1)
 RATING_YEAR = 2021
 INDEX_GROWTH_START, INDEX_GROWTH_END = date(2021, 1, 1), date(2024, 3, 15)
 FORECAST_CUTOFF = date(2022, 1, 1)
+VALIDATION_CUTOFFS = tuple(date(2021, month, 1) for month in (1, 4, 7, 10))
 # A stock that hasn't traded since this day counts as delisted.
 STALE_BEFORE = date(2022, 2, 1)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,33 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def state(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added under a path, removed, or replaced by others of another size."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return f"{content.getFileCount()}/{content.getLength()}/{file_system.getFileStatus(location).getModificationTime()}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file that appears whole or not at all."""
+    (file_system, target), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, target):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A new folder with a random name. It is removed on `discard`, or else when the application ends."""
 

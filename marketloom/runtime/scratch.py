@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.runtime.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,8 +26,21 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
-    return TemporaryFolder(spark, _shared_root(spark)).path
+    """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    scope = _SCOPE.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else TemporaryFolder(spark, _shared_root(spark)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within a block, for jobs that run for months."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    outer = _SCOPE.set(folder.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.discard()
 
 
 def _stored_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -161,3 +161,24 @@ FEED_COMPLETENESS = struct_of(
     first_fetch=INSTANT,
     last_fetch=INSTANT,
 )
+FEED_TALLIES = struct_of(trade_date=DATE, symbol=STRING, num_rows=BIGINT, first_fetch=INSTANT, last_fetch=INSTANT)
+RATING_TALLIES = struct_of(
+    stock=STRING, recom_month=DATE, firm=STRING, grade_score=INT, recom_date=CLOCK_TIME, num_ratings=BIGINT
+)
+DASHBOARD = struct_of(
+    model_date=INSTANT,
+    rank_no=BIGINT,
+    stock=STRING,
+    r_squared=DOUBLE,
+    coef=DOUBLE,
+    growth_rate=DOUBLE,
+    passed=BOOLEAN,
+    panel_bars=BIGINT,
+    recent_bars=BIGINT,
+    recom_month=DATE,
+    grade_cat=STRING,
+    target_upside=DOUBLE,
+    num_holders=BIGINT,
+    held_share=DOUBLE,
+)
+MODEL_CHOICES = struct_of(stock=STRING, season_mode=STRING, cv_error=DOUBLE, naive_error=DOUBLE)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import schemas
+from marketloom.runtime import folders
 from marketloom.sources import tables
 from marketloom.sources.store import Store
 
@@ -25,7 +26,7 @@ INPUT_SCHEMAS = {
     "index_members": schemas.INDEX_MEMBERS,
 }
 # Inputs that only stand in until the jobs keep the table themselves.
-_TAKEN_OVER_BY = {"price_history": tables.PRICES, "tickers": tables.TICKERS}
+_TAKEN_OVER_BY = {"price_history": tables.PRICES, "tickers": tables.TICKERS, "analyst_ratings": tables.RATING_HISTORY}
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ class Inputs:
             return self.store.read(_TAKEN_OVER_BY[name])
         return self.delivered(name)
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever `table` would give other rows."""
+        stored = name in _TAKEN_OVER_BY and self.store.version(_TAKEN_OVER_BY[name])
+        return stored or folders.state(self.spark, f"{self.folder}/{name}.parquet")
+
     @contextmanager
     def in_catalog(self, name: str) -> Iterator[str]:
         """Lend an input table a catalog name, for jobs that address their source by name."""

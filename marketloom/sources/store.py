@@ -3,15 +3,19 @@
 Every write goes to a new numbered folder, `<store>/<table>/<number>.<label>.<attempt>/`, and counts only
 once Spark has put its `_SUCCESS` marker there. A write that stops halfway is therefore invisible, a job may
 read the table it is replacing, and nothing is ever deleted. A table has one writer at a time.
+
+A compaction's marker names the earlier folders that still count, so no read looks at the writes before it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from enum import Enum
-from posixpath import basename, dirname
+from posixpath import basename, dirname, relpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +25,10 @@ from marketloom.runtime.literals import literal_table
 from marketloom.runtime.scratch import scratch_folder
 
 PARTITION = "part"
+COMPACTED = "compacted"
+# This many writes since the last compaction make a table fragmented.
+MAX_LOOSE_WRITES = 16
+_MARKER, _REPLACED = "_SUCCESS", "_REPLACED"
 
 
 class Mode(Enum):
@@ -61,6 +69,24 @@ def _partition_of(folder: str) -> int:
     return int(basename(folder).removeprefix(f"{PARTITION}="))
 
 
+def _write_files(table: Table, rows: DataFrame, folder: str, clustered: bool, marked: bool) -> None:
+    rows = rows.to(StructType([table.schema[name] for name in rows.columns]))
+    if table.partition:
+        rows = rows.withColumn(PARTITION, table.partition())
+        rows = rows if clustered else rows.hint("rebalance", PARTITION)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
+    writer.parquet(folder, "append", PARTITION if table.partition else None)
+
+
+@dataclass
+class _Contents:
+    """A table as of now: the folders with its rows, the labels of its writes, and the last write that changed it."""
+
+    folders: list[str] = field(default_factory=list)
+    labels: list[str] = field(default_factory=list)
+    version: str = ""
+
+
 @dataclass(frozen=True)
 class Store:
     spark: SparkSession
@@ -71,72 +97,127 @@ class Store:
         """An empty store that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def write(self, table: Table, rows: DataFrame, label: str = "write", clustered: bool = False) -> None:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: str = "write",
+        clustered: bool = False,
+        replacing: Collection[int] = (),
+    ) -> None:
         """Write rows in the table's mode. Columns are matched by name; those left out read back as null.
 
         Rows are first gathered into a few well-sized files per partition. Say `clustered` to save that
-        shuffle when each task's rows fall in few partitions anyway.
+        shuffle when each task's rows fall in few partitions anyway. The partitions in `replacing` lose their
+        rows even if they get no new ones.
+        """
+        folder = self._new_folder(table, label)
+        if replacing:
+            folders.write_text(self.spark, f"{folder}/{_REPLACED}", json.dumps(sorted(replacing)))
+        _write_files(table, rows, folder, clustered, marked=True)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that lie in several folders, so that reads don't slow down as writes add up.
+
+        The new files count only after their rows have been counted against those of the old ones.
         """
-        rows = rows.to(StructType([table.schema[name] for name in rows.columns]))
-        if table.partition:
-            rows = rows.withColumn(PARTITION, table.partition())
-            rows = rows if clustered else rows.hint("rebalance", PARTITION)
-        number = _next_number(self._finished_writes(table))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.root}/{table.name}/{number:010d}.{label}.{uuid.uuid4().hex[:8]}",
-            partitionBy=PARTITION if table.partition else None,
-        )
+        if not table.partition:
+            raise ValueError(f"{table.name} has no partitions to compact.")
+        contents, folder = self._contents(table), self._new_folder(table, COMPACTED)
+        scattered = {number for number, count in Counter(map(_partition_of, contents.folders)).items() if count > 1}
+        rows = self.read(table, scattered)
+        _write_files(table, rows, folder, clustered=False, marked=False)
+        written = folders.matching(self.spark, f"{folder}/{PARTITION}=*")
+        if self._rows_in(table, written).count() != rows.count():
+            raise RuntimeError(f"Compacting {table.name} would have changed its number of rows.")
+        kept = [path for path in contents.folders if _partition_of(path) not in scattered]
+        contents.folders = [relpath(path, dirname(dirname(path))) for path in kept + written]
+        contents.labels = list({label.partition("-")[0]: label for label in contents.labels}.values())
+        folders.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(asdict(contents)))
+
+    def compact_if_fragmented(self, table: Table) -> None:
+        if len(self._live_writes(table)) > MAX_LOOSE_WRITES:
+            self.compact(table)
 
     def read(
         self, table: Table, partitions: Collection[int] | None = None, except_label: str | None = None
     ) -> DataFrame:
-        """The table's rows as of now, or those of some partitions. An unwritten table is empty."""
-        current = self._current_folders(table, except_label)
+        """The table's rows as of now, or those of some partitions. An unwritten table is empty.
+
+        `except_label` leaves out the writes with that label, unless they have been compacted since.
+        """
+        current = self._contents(table, except_label).folders
         if partitions is not None:
             current = [folder for folder in current if _partition_of(folder) in partitions]
-        if not current:
-            return literal_table(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*current, recursiveFileLookup=True)
+        return self._rows_in(table, current)
 
-    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+    def save(self, table: Table, rows: DataFrame, label: str = "write") -> DataFrame:
         """Write rows, and return the table as it is afterwards."""
-        self.write(table, rows)
+        self.write(table, rows, label)
         return self.read(table)
 
     def labels(self, table: Table) -> list[str]:
-        """The labels of the table's finished writes, oldest first."""
-        return [_label_of(write) for write in self._finished_writes(table)]
+        """The labels of the writes that make up the table. Of labels `kind-number`, compaction keeps the last."""
+        return self._contents(table).labels
+
+    def version(self, table: Table) -> str:
+        """A text that changes with every write, but not with a compaction."""
+        return self._contents(table).version
 
     def is_written(self, table: Table) -> bool:
-        return bool(self._finished_writes(table))
+        return bool(self._live_writes(table))
 
-    def partitions(self, table: Table, except_label: str | None = None) -> list[int]:
+    def partitions(self, table: Table) -> list[int]:
         """The partitions that hold rows, oldest first."""
-        return sorted({_partition_of(folder) for folder in self._current_folders(table, except_label)})
+        return sorted(set(map(_partition_of, self._contents(table).folders)))
 
     def superseded(self, table: Table) -> list[str]:
         """Replaced and abandoned writes, for the owner's retention policy to expire. None is in progress."""
-        finished, current = self._finished_writes(table), self._current_folders(table)
-        needed = {*finished[-1:], *(map(dirname, current) if table.partition else current)}
-        writes = folders.matching(self.spark, f"{self.root}/{table.name}/[0-9]*")
-        return [write for write in writes if write not in needed and _number_of(write) < _next_number(finished)]
+        live, current = self._live_writes(table), self._contents(table).folders
+        needed = {*live[-1:], *(map(dirname, current) if table.partition else current)}
+        needed |= {write for write in live if _label_of(write) == COMPACTED or self._replaced_by(write)}
+        earlier = [write for write in self._writes(table) if _number_of(write) < _next_number(live)]
+        return [write for write in earlier if write not in needed]
 
     def export_path(self, name: str) -> str:
         """A new path for an export."""
         return f"{self.root}/exports/{name}.{uuid.uuid4().hex[:8]}"
 
-    def _finished_writes(self, table: Table) -> list[str]:
-        return [dirname(marker) for marker in folders.matching(self.spark, f"{self.root}/{table.name}/*/_SUCCESS")]
+    def _new_folder(self, table: Table, label: str) -> str:
+        return f"{self.root}/{table.name}/{_next_number(self._live_writes(table)):010d}.{label}.{uuid.uuid4().hex[:8]}"
 
-    def _current_folders(self, table: Table, except_label: str | None = None) -> list[str]:
-        writes = [write for write in self._finished_writes(table) if _label_of(write) != except_label]
-        if table.mode is Mode.REPLACE:
-            writes = writes[-1:]
-        if not table.partition:
-            return writes
-        finished = set(writes)
-        listed = folders.matching(self.spark, f"{self.root}/{table.name}/*/{PARTITION}=*")
-        written = [folder for folder in listed if dirname(folder) in finished]
-        if table.mode is Mode.REPLACE_PARTITIONS:
-            return list({_partition_of(folder): folder for folder in written}.values())
-        return written
+    def _rows_in(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _writes(self, table: Table) -> list[str]:
+        return folders.matching(self.spark, f"{self.root}/{table.name}/[0-9]*")
+
+    def _live_writes(self, table: Table) -> list[str]:
+        """The finished writes from the last one on that stands for all before it."""
+        live = []
+        for write in reversed(self._writes(table)):
+            if folders.exists(self.spark, f"{write}/{_MARKER}"):
+                live.insert(0, write)
+                if table.mode is Mode.REPLACE or _label_of(write) == COMPACTED:
+                    break
+        return live
+
+    def _replaced_by(self, write: str) -> set[int]:
+        note = f"{write}/{_REPLACED}"
+        return set(json.loads(folders.read_text(self.spark, note))) if folders.exists(self.spark, note) else set()
+
+    def _contents(self, table: Table, except_label: str | None = None) -> _Contents:
+        contents = _Contents()
+        for write in self._live_writes(table):
+            if _label_of(write) == COMPACTED:
+                contents = _Contents(**json.loads(folders.read_text(self.spark, f"{write}/{_MARKER}")))
+                contents.folders = [f"{dirname(write)}/{folder}" for folder in contents.folders]
+            elif _label_of(write) != except_label:
+                added = folders.matching(self.spark, f"{write}/{PARTITION}=*") if table.partition else [write]
+                if table.mode is Mode.REPLACE_PARTITIONS:
+                    replaced = self._replaced_by(write).union(map(_partition_of, added))
+                    contents.folders = [folder for folder in contents.folders if _partition_of(folder) not in replaced]
+                contents = _Contents(contents.folders + added, [*contents.labels, _label_of(write)], basename(write))
+        return contents

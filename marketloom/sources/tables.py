@@ -46,12 +46,14 @@ TICKERS = Table("tickers", schemas.TICKERS)
 PRICE_STAGE = Table("price_stage", schemas.PRICE_HISTORY)
 PRICES = Table("prices", schemas.PRICE_HISTORY, Mode.APPEND, _by_month("trade_date"))
 MERGED_PRICES = Table("merged_prices", schemas.MERGED_PRICES, Mode.REPLACE_PARTITIONS, _by_month("trade_date"))
+LOAD_LOG_STAGE = Table("load_log_stage", schemas.LOAD_LOG)
 LOAD_LOG = Table("load_log", schemas.LOAD_LOG, Mode.APPEND)
 
 ATTRIBUTES_STAGE = Table("attributes_stage", schemas.ATTRIBUTES)
 ATTRIBUTES = Table("attributes", schemas.ATTRIBUTES)
 RATINGS_STAGE = Table("ratings_stage", schemas.RATINGS)
 RATINGS = Table("ratings", schemas.RATINGS)
+RATING_HISTORY = Table("rating_history", schemas.RATINGS, Mode.APPEND, lambda: F.year("recom_date"))
 HOLDERS_STAGE = Table("holders_stage", schemas.HOLDERS)
 HOLDERS = Table("holders", schemas.HOLDERS)
 
@@ -60,11 +62,19 @@ TREND_RUNS = Table("trend_runs", schemas.TREND_RUNS, Mode.REPLACE_PARTITIONS, _b
 
 PRICE_SNAPSHOT = Table("price_snapshot", schemas.PRICE_HISTORY)
 PRICE_INDICATORS = Table("price_indicators", schemas.PRICE_INDICATORS)
+HISTORY_FITS = Table("history_fits", schemas.HISTORY_FITS)
 PRICE_PANEL = Table("price_panel", schemas.PRICE_PANEL)
 RATING_WINDOWS = Table("rating_windows", schemas.RATING_WINDOWS)
 RATING_OUTCOMES = Table("rating_outcomes", schemas.RATING_OUTCOMES)
+MONTHLY_CONSENSUS = Table("monthly_consensus", schemas.CONSENSUS)
+MODEL_CHOICES = Table("model_choices", schemas.MODEL_CHOICES)
+DASHBOARD = Table("dashboard", schemas.DASHBOARD)
 
+FEED_TALLIES = Table("feed_tallies", schemas.FEED_TALLIES, Mode.APPEND, _by_month("trade_date"))
+RATING_TALLIES = Table("rating_tallies", schemas.RATING_TALLIES, Mode.APPEND, lambda: F.year("recom_month"))
 CONSENSUS = Table("consensus", schemas.CONSENSUS, Mode.REPLACE_PARTITIONS, _by_month("recom_month"))
 FEED_COMPLETENESS = Table(
     "feed_completeness", schemas.FEED_COMPLETENESS, Mode.REPLACE_PARTITIONS, _by_month("trade_date")
 )
+
+ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketloom.runtime.scratch import scratch_folder
-from marketloom.runtime.session import overridden
-from marketloom.sources.store import Store
+from marketloom.runtime.scratch import scratch_folder, scratch_scope
+from marketloom.sources.store import Store, Table
 
 DELIVERIES = 3
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -26,23 +23,29 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
 
 
 def start_stream(
-    rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], None], every: str | None = None
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    written: Sequence[Table],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to `handle`, keeping the checkpoint in the store.
+    """Pass each batch of new rows and its number to `handle`, keeping the checkpoint in the store.
 
     The stream stops once it has caught up, unless `every` names an interval such as "5 minutes". After a
-    stop the last batch may come again, so `handle` must be safe to repeat. State is kept in RocksDB, off the
-    heap, unless the session names another state store.
+    stop the last batch may come again, so `handle` must be safe to repeat. Nothing piles up: a batch's scratch
+    tables are removed, and the `written` tables are compacted whenever they have become fragmented.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch, number)
+        for table in written:
+            store.compact_if_fragmented(table)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
-        .trigger(**trigger)
-    )
-    with overridden(rows.sparkSession, _STATE_STORE, rows.sparkSession.conf.get(_STATE_STORE, _ROCKSDB)):
-        return writer.start()
+    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()
 
 
 def replay(
@@ -59,7 +62,4 @@ def replay(
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)[:-1]
     for after, up_to in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         rows.where((arrival > F.lit(after)) & (arrival <= F.lit(up_to))).write.mode("append").parquet(landing)
-        # Every state partition costs files in every batch, so there is just one per core.
-        with overridden(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
-            job = start(read_landing(spark, landing, rows.schema))
-        job.awaitTermination()
+        start(read_landing(spark, landing, rows.schema)).awaitTermination()

@@ -13,10 +13,12 @@ from marketloom.market import TrendWindow, trend_window
 from marketloom.operators.cleaning import PRODUCTION_MIN_ROWS
 from marketloom.sources.feed import ingest_prices
 from marketloom.sources.store import Store
+from marketloom.sources.tables import PRICES, TREND_RUNS
 from marketloom.streaming.landing import start_stream
 
 
-def _load(store: Store, batch: DataFrame, tickers: DataFrame) -> None:
+def load_batch(store: Store, batch: DataFrame, tickers: DataFrame) -> None:
+    """Append the first download of each listed bar that the history lacks."""
     append_unseen(store, ingest_prices(batch, tickers, take_revisions=False))
 
 
@@ -25,7 +27,11 @@ def stream_price_load(store: Store, feed: DataFrame, tickers: DataFrame, every:
 
     The history itself says what has been seen, so the stream keeps no state and needs no watermark.
     """
-    return start_stream(feed, store, "price_load", lambda batch: _load(store, batch, tickers), every)
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_batch(store, batch, tickers)
+
+    return start_stream(feed, store, "price_load", load, [PRICES], every)
 
 
 def current_window(store: Store) -> TrendWindow | None:
@@ -39,9 +45,9 @@ def stream_trend_refresh(
 ) -> StreamingQuery:
     """Load like `stream_price_load`, and after each batch store the trend run of the current window."""
 
-    def load_and_refit(batch: DataFrame) -> None:
-        _load(store, batch, tickers)
+    def load_and_refit(batch: DataFrame, _: int) -> None:
+        load_batch(store, batch, tickers)
         if window := current_window(store):
             run_trend(store, read_history(store, window.first_day, window.last_day), tickers, [window], min_rows)
 
-    return start_stream(feed, store, "trend_refresh", load_and_refit, every)
+    return start_stream(feed, store, "trend_refresh", load_and_refit, [PRICES, TREND_RUNS], every)

@@ -1,85 +1,97 @@
 """Running summaries: the completeness of the price feed, and the monthly analyst consensus.
 
-Streams have no exact distinct count. Both jobs get one by counting the rows that a de-duplicated copy of the
-stream lets through, so no state row ever holds a set. A row counts however late it is, which rules out a
-watermark: state grows by one small row per distinct key, on disk.
+A row counts however late it is, which rules out a watermark, and stream state without one grows for ever. So
+these jobs keep none. Each batch is reduced to tallies that are appended to a stored table, and only the summary
+rows that the batch touches are worked out again from the tallies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions.dates import market_clock
 from marketloom.operators.consensus import CONSENSUS_KEY, aggregate_months, score_ratings
-from marketloom.operators.shaping import union_all
+from marketloom.operators.filters import on_dates
+from marketloom.operators.skew import as_lookup
 from marketloom.runtime.scratch import materialized
 from marketloom.sources import tables
 from marketloom.sources.store import Store, Table
 from marketloom.streaming.landing import start_stream
 
 
-def _first_sightings(rows: DataFrame, keys: Sequence[str], column: str, flag: str) -> DataFrame:
-    """One row with `flag` set each time a key meets a value of `column` for the first time."""
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    # A stream's `dropDuplicates` shuffles every row, which would send all copies of one to the same task.
-    sightings = rows.select(*keys, column).dropna()
-    thinned = sightings.mapInArrow(without_repeats, sightings.schema)
-    return thinned.dropDuplicates().select(*keys, F.lit(True).alias(flag))
-
-
-def upsert(store: Store, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
-    """Insert or replace rows by key, rewriting only the partitions that they fall in."""
-    with materialized(store.spark, changes) as changed:
-        if touched := table.partitions_of(changed):
-            unchanged = store.read(table, touched).join(changed, list(keys), "left_anti")
-            store.write(table, changed.unionByName(unchanged))
+@dataclass(frozen=True)
+class RunningSummary:
+    """A `table` with one row per `keys`, the last of which is a date, and the `tallies` that it is made from."""
+
+    table: Table
+    keys: Sequence[str]
+    tallies: Table
+    tally: Callable[[DataFrame], DataFrame]
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def add(self, store: Store, batch: DataFrame, number: int) -> None:
+        """Count a batch. Its number is stored with its tallies, so a repeated batch isn't counted twice."""
+        label, keys = f"batch-{number}", list(self.keys)
+        with materialized(store.spark, self.tally(batch)) as new:
+            if label not in store.labels(self.tallies):
+                store.write(self.tallies, new, label)
+            touched = as_lookup(new.select(keys).distinct())
+            dates = [day for (day,) in new.select(keys[-1]).distinct().collect()]
+            tallies = on_dates(store.read(self.tallies, self.tallies.partitions_of(new)), dates, keys[-1])
+            unchanged = store.read(self.table, self.table.partitions_of(new)).join(touched, keys, "left_anti")
+            store.write(self.table, self.summarise(tallies.join(touched, keys, "left_semi")).unionByName(unchanged))
+
+    def start(self, store: Store, rows: DataFrame, every: str | None) -> StreamingQuery:
+        written = [self.tallies, self.table]
+        return start_stream(rows, store, self.table.name, lambda *batch: self.add(store, *batch), written, every)
+
+
+def tally_downloads(feed: DataFrame) -> DataFrame:
+    """Per trade date and symbol: the rows landed, and when the first and the last came."""
+    return feed.dropna(subset="trade_date").groupBy("trade_date", "symbol").agg(
+        F.count("*").alias("num_rows"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
 
 
-def feed_completeness(feed: DataFrame) -> DataFrame:
+def feed_completeness(tallies: DataFrame) -> DataFrame:
     """Per trade date: rows and symbols landed, and the symbols that first came after that market day."""
-    dated = feed.select("trade_date", "symbol", "fetched_at").dropna(subset="trade_date")
-    on_time = dated.where(market_clock(F.col("fetched_at")).cast("date") <= F.col("trade_date"))
-    events = union_all(
-        dated.drop("symbol"),
-        _first_sightings(dated, ["trade_date"], "symbol", "new_symbol"),
-        _first_sightings(on_time, ["trade_date"], "symbol", "punctual_symbol"),
-    )
-    return events.groupBy("trade_date").agg(
-        F.count("fetched_at").alias("num_rows"),
-        F.count("new_symbol").alias("num_symbols"),
-        (F.count("new_symbol") - F.count("punctual_symbol")).alias("num_late"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
+    rows = F.sum("num_rows").alias("num_rows")
+    span = F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch")
+    is_late = market_clock(F.col("first_fetch")).cast("date") > F.col("trade_date")
+    symbols = tallies.groupBy("trade_date", "symbol").agg(rows, *span)
+    return symbols.groupBy("trade_date").agg(
+        rows, F.count("symbol").alias("num_symbols"), F.count_if(is_late).alias("num_late"), *span
     )
 
 
-def running_consensus(ratings: DataFrame) -> DataFrame:
-    """`monthly_consensus` in a form that can run on a stream."""
-    scored = score_ratings(ratings)
-    events = union_all(scored, _first_sightings(scored, CONSENSUS_KEY, "firm", "new_firm"))
-    return aggregate_months(events, F.count("new_firm"))
+def tally_ratings(ratings: DataFrame) -> DataFrame:
+    """Per stock, month, firm and score: the number of ratings, and the time of the first."""
+    alike = score_ratings(ratings).groupBy(*CONSENSUS_KEY, "firm", "grade_score")
+    return alike.agg(F.min("recom_date").alias("recom_date"), F.count("*").alias("num_ratings"))
+
+
+def tallied_consensus(tallies: DataFrame) -> DataFrame:
+    return aggregate_months(tallies, F.col("num_ratings"))
 
 
-def _keep_up_to_date(
-    store: Store, table: Table, keys: Sequence[str], summary: DataFrame, every: str | None
-) -> StreamingQuery:
-    return start_stream(summary, store, table.name, lambda changes: upsert(store, table, keys, changes), every)
+COMPLETENESS = RunningSummary(
+    tables.FEED_COMPLETENESS, ["trade_date"], tables.FEED_TALLIES, tally_downloads, feed_completeness
+)
+CONSENSUS = RunningSummary(tables.CONSENSUS, CONSENSUS_KEY, tables.RATING_TALLIES, tally_ratings, tallied_consensus)
 
 
 def stream_feed_completeness(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the store's table of `feed_completeness` up to date."""
-    return _keep_up_to_date(store, tables.FEED_COMPLETENESS, ["trade_date"], feed_completeness(feed), every)
+    return COMPLETENESS.start(store, feed, every)
 
 
 def stream_monthly_consensus(store: Store, ratings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the store's consensus table up to date."""
-    return _keep_up_to_date(store, tables.CONSENSUS, CONSENSUS_KEY, running_consensus(ratings), every)
+    return CONSENSUS.start(store, ratings, every)

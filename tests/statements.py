@@ -33,6 +33,7 @@ STATEMENTS = {
     loads.price_history_upsert: loads_sql.PRICE_HISTORY_UPSERT,
     loads.attributes_refresh: loads_sql.ATTRIBUTES_REFRESH,
     loads.ratings_refresh: loads_sql.RATINGS_REFRESH,
+    loads.ratings_history_merge: loads_sql.MERGED_RATINGS,
     loads.holders_refresh: loads_sql.HOLDERS_REFRESH,
     loads.holder_field_profile: loads_sql.HOLDER_FIELD_PROFILE,
     loads.unanswered_symbols: loads_sql.UNANSWERED_SYMBOLS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     dashboard.screener_changes: dashboard_sql.SCREENER_CHANGES,
     dashboard.screener_backtest: dashboard_sql.SCREENER_BACKTEST,
     dashboard.screener_analyst_view: dashboard_sql.SCREENER_ANALYST_VIEW,
+    dashboard.dashboard_refresh: dashboard_sql.PUBLISHED_STOCKS,
     dashboard.data_freshness: dashboard_sql.DATA_FRESHNESS,
     dashboard.price_panel: dashboard_sql.PRICE_PANEL,
     dashboard.price_json_roundtrip: dashboard_sql.LAST_360_DAYS,
@@ -64,6 +66,7 @@ STATEMENTS = {
     portfolios.long_trend_significance: portfolios_sql.LONG_TREND_SIGNIFICANCE,
     portfolios.whole_share_portfolio: portfolios_sql.WHOLE_SHARE_PORTFOLIO,
     portfolios.fractional_portfolio: portfolios_sql.FRACTIONAL_PORTFOLIO,
+    portfolios.portfolio_research_run: portfolios_sql.PORTFOLIOS_BEFORE_AND_AFTER,
     portfolios.top_sector_mix: portfolios_sql.TOP_SECTOR_MIX,
     portfolios.fit_distribution: portfolios_sql.FIT_DISTRIBUTION,
     portfolios.index_growth: portfolios_sql.INDEX_GROWTH,
@@ -89,6 +92,7 @@ STATEMENTS = {
     consensus.consensus_overlay: consensus_sql.CONSENSUS_OVERLAY,
     consensus.unmatched_consensus: consensus_sql.UNMATCHED_CONSENSUS,
     consensus.snap_to_trading_day: consensus_sql.SNAPPED_CONSENSUS,
+    consensus.analyst_research_refresh: consensus_sql.CONSENSUS_BEFORE_AND_AFTER,
     consensus.consensus_backtest: consensus_sql.CONSENSUS_BACKTEST,
     backtest.rating_price_window: backtest_sql.RATING_PRICE_WINDOW,
     backtest.rating_outcomes: backtest_sql.RATING_OUTCOMES,
@@ -125,6 +129,7 @@ STATEMENTS = {
     forecasts.forecast_input: forecasts_sql.FORECAST_INPUT,
     forecasts.future_frame: forecasts_sql.FUTURE_FRAME,
     streams.stream_price_load: streams_sql.UNSEEN_BARS,
+    streams.price_history_compaction: streams_sql.HISTORY_AFTER_LOADS,
     streams.stream_trend_refresh: streams_sql.TREND_AFTER_LOADS,
     streams.stream_feed_completeness: streams_sql.FEED_COMPLETENESS,
     streams.stream_monthly_consensus: consensus_sql.MONTHLY_CONSENSUS,

@@ -21,6 +21,12 @@ def test_a_report_is_saved_with_typed_parameters(spark, tiny_market, tmp_path):
     assert spark.read.parquet(out).count() == 8
 
 
+def test_stocks_are_named_with_commas(spark, unruly_market, tmp_path):
+    out = str(tmp_path / "report")
+    main(["report", "moving_average_series", "--data", unruly_market, "--out", out, "--set", "stocks=A/B,ZORQ"])
+    assert set(values(spark.read.parquet(out), "stock")) == {"A/B", "ZORQ"}
+
+
 @pytest.mark.parametrize("setting", ["colour=red", "as_of=yesterday"])
 def test_a_wrong_parameter_is_a_usage_error(tiny_market, setting):
     with pytest.raises(SystemExit, match="2"):
@@ -43,6 +49,10 @@ def test_the_batch_jobs_build_up_a_store(store, run, capsys):
         "backfill --exchanges NYSE --sample 3": tables.PRICES,
         "merge": tables.MERGED_PRICES,
         "research --as-of 2022-03-05": tables.RATING_OUTCOMES,
+        "compact": tables.PRICES,
+        "analyst-research --run-time 2022-03-05T01:30": tables.MONTHLY_CONSENSUS,
+        "portfolios": tables.HISTORY_FITS,
+        "publish --as-of 2022-03-05": tables.DASHBOARD,
     }
     for command, table in fills.items():
         run(command)
@@ -61,7 +71,9 @@ def test_reports_read_what_the_jobs_have_stored_beside_the_inputs(spark, tmp_pat
         main([*command.split(), "--data", market])
     fresh = values(dashboard.data_freshness(spark, market), "model_date", "latest_price_date")
     assert fresh == [(at(date(2022, 3, 5), 1, 42), date(2022, 3, 3))]
-    assert max(values(backtest.monthly_accuracy(spark, market), "recom_month")) <= date(2021, 3, 1)
+    accuracy = backtest.monthly_accuracy(spark, market)
+    assert all("/rating_outcomes/" in path for path in accuracy.inputFiles())
+    assert max(values(accuracy, "recom_month")) >= date(2022, 1, 1)
 
 
 def test_the_streaming_jobs_catch_up_and_stop(spark, store, run, tiny_market, tmp_path):

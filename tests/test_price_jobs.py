@@ -154,6 +154,39 @@ def test_merging_keeps_late_bars_and_corrections(spark, store, tickers):
     assert set(values(again, "merge_action")) == {"kept"}
 
 
+def test_a_merge_keeps_what_was_loaded_since_the_last_one(spark, store, tickers):
+    prices = prices_of(spark, series("A", [1.0, 2.0]), [bar("A", -40, 0.5)])
+    merge_feed(store, prices, feed_of(spark, [download("A", 2, 3.0, at(3))]), tickers)
+    prices = prices.union(prices_of(spark, series("A", [4.0, 5.0], 3), [bar("A", -40, 0.7, loaded=99)]))
+    merged = merge_feed(store, prices, feed_of(spark, [download("A", 70, 8.0, at(71))]), tickers)
+    assert values(merged, "close_price") == [0.7, 1.0, 2.0, 3.0, 4.0, 5.0, 8.0]
+
+
+@pytest.mark.parametrize("last_write", ["load_log_stage", "prices"])
+def test_a_catch_up_resumed_over_more_nights_logs_what_an_undisturbed_one_does(
+    spark, history, tickers, monkeypatch, last_write
+):
+    feed = feed_of(spark, [download("A", day, 1.0, at(day + 1)) for day in (2, 3, 4)])
+    nights, write = run_times(on(3), on(5)), Store.write
+
+    def write_then_stop(self, table, *args, **options):
+        write(self, table, *args, **options)
+        if table.name == last_write:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "write", write_then_stop)
+        catch_up(history, feed, tickers, nights[:2])
+    log = catch_up(history, feed, tickers, nights)
+    assert values(log, "mark", "status", "rows_appended") == [(on(day), "loaded", 1) for day in (1, 2, 3)]
+    assert values(loaded_rows(history), "refresh_date") == nights
+
+
+def test_an_unordered_history_is_imported_as_one_file_per_month(spark, store):
+    start_history(store, prices_of(spark, series("A", [1.0] * 50)).repartition(6))
+    assert len(read_history(store).inputFiles()) == 2
+
+
 @pytest.fixture(scope="module")
 def undisturbed_night(spark, tiny_market):
     inputs, store = Inputs(spark, tiny_market), Store.temporary(spark)

@@ -1,3 +1,4 @@
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,10 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketloom.jobs import research
+from marketloom.jobs.prices import start_history
+from marketloom.plans import dashboard
 from marketloom.runtime.scratch import materialize, materialized, scratch_folder
+from marketloom.sources import store as store_module
 from marketloom.sources import tables
 from marketloom.sources.database import Database
-from marketloom.sources.files import write_csv
+from marketloom.sources.files import read_csv, write_csv
+from marketloom.sources.inputs import Inputs
+from tests import markets
 from tests.rows import bar, on, prices_of, series, ticker, tickers_of, values
 
 
@@ -82,9 +88,48 @@ def test_an_export_refuses_an_existing_path(spark, tmp_path):
         write_csv(tickers_of(spark, "A"), str(tmp_path))
 
 
-def test_one_stock_is_read_from_the_stored_panel(spark, store):
-    research.refresh_price_panel(store, prices_of(spark, series("A", [12.5, 13.5]), series("B", [1.0])), on(5))
-    assert values(research.read_stock_panel(store, "A"), "close_rounded") == [12.0, 14.0]
+def test_one_stock_is_read_from_the_stored_panel(spark, tmp_path):
+    market = markets.write_market(tmp_path, price_history=series("A", [12.5, 13.5]) + series("B", [1.0]))
+    research.panel(Inputs(spark, market), on(5)).refresh()
+    panel = dashboard.price_panel(spark, market, on(5), ["A"])
+    assert values(panel, "close_rounded") == [12.0, 14.0]
+    assert all("/price_panel/" in path for path in panel.inputFiles())
+
+
+def test_the_types_of_a_ticker_export_are_inferred_rightly(spark, tiny_market, tmp_path):
+    tickers = Inputs(spark, tiny_market).tickers
+    write_csv(tickers, f"{tmp_path}/export")
+    assert read_csv(spark, f"{tmp_path}/export").dtypes == tickers.dtypes
+
+
+@pytest.fixture
+def fragmented(spark, store):
+    start_history(store, prices_of(spark, [bar("A", -40, 1.0), bar("A", 0, None)]))
+    for _ in range(3):
+        store.write(tables.PRICES, prices_of(spark, [bar("B", 1, 2.0)]))
+    return store
+
+
+def test_compaction_changes_only_the_layout(spark, fragmented):
+    rows, version = values(fragmented.read(tables.PRICES)), fragmented.version(tables.PRICES)
+    whole_month = fragmented.read(tables.PRICES, [202111]).inputFiles()
+    for _ in range(2):
+        fragmented.compact(tables.PRICES)
+        assert len(fragmented.read(tables.PRICES).inputFiles()) == 2
+    for folder in fragmented.superseded(tables.PRICES):
+        shutil.rmtree(folder.removeprefix("file:"))
+    start_history(fragmented, prices_of(spark, [bar("imported twice", 0, 1.0)]))
+    assert (values(fragmented.read(tables.PRICES)), fragmented.version(tables.PRICES)) == (rows, version)
+    assert fragmented.read(tables.PRICES, [202111]).inputFiles() == whole_month
+    assert fragmented.save(tables.PRICES, prices_of(spark, [bar("C", 2, 3.0)])).count() == len(rows) + 1
+
+
+def test_a_compaction_that_stops_or_loses_rows_does_not_count(fragmented, monkeypatch):
+    files, write = set(fragmented.read(tables.PRICES).inputFiles()), store_module._write_files
+    monkeypatch.setattr(store_module, "_write_files", lambda to, rows, *a, **b: write(to, rows.distinct(), *a, **b))
+    with pytest.raises(RuntimeError, match="number of rows"):
+        fragmented.compact(tables.PRICES)
+    assert set(fragmented.read(tables.PRICES).inputFiles()) == files
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -1,13 +1,17 @@
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketloom import schemas
 from marketloom.jobs.prices import loaded_rows, start_history
 from marketloom.operators.consensus import monthly_consensus
 from marketloom.plans import streams, streams_sql
 from marketloom.sources import tables
-from marketloom.sources.store import Store
+from marketloom.sources.store import MAX_LOOSE_WRITES, Store
+from marketloom.streaming import summaries
 from marketloom.streaming.landing import read_landing
 from marketloom.streaming.prices import stream_price_load, stream_trend_refresh
 from marketloom.streaming.summaries import stream_feed_completeness, stream_monthly_consensus
@@ -83,11 +87,27 @@ def test_a_late_rating_changes_its_own_month(spark, store, deliver):
     assert values(store.read(tables.CONSENSUS)) == values(monthly_consensus(ratings_of(spark, early + late)))
 
 
-def test_state_is_kept_off_the_heap_without_changing_the_session(spark, store, deliver):
+def test_the_summaries_need_no_state_no_python_and_no_change_to_the_session(spark, store, deliver, capsys):
     settings = spark.conf.getAll
     deliver(ratings_of(spark, [rating("A", 0, "Buy")]), lambda ratings: stream_monthly_consensus(store, ratings))
-    assert "RocksDBStateStoreProvider" in Path(store.root, "checkpoints/consensus/offsets/0").read_text()
-    assert spark.conf.getAll == settings
+    assert not Path(store.root, "checkpoints/consensus/state").exists() and spark.conf.getAll == settings
+    ratings, feed = ratings_of(spark, [rating("A", 0, "Buy")]), feed_of(spark, [download("A", 0, 1.0, at(1))])
+    for summary, rows in ((summaries.CONSENSUS, ratings), (summaries.COMPLETENESS, feed)):
+        summary.summarise(summary.tally(rows)).explain()
+        assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_thirty_batches_leave_no_scratch_and_few_folders(spark, store, tmp_path):
+    scratch, landing = Path(spark.conf.get("spark.checkpoint.dir")), tmp_path / "landing"
+    landing.mkdir()
+    for number in range(30):
+        pq.write_table(feed_of(spark, [download(f"S{number}", 0, 1.0, at(1))]).toArrow(), landing / f"{number}.parquet")
+    before, tickers = set(scratch.iterdir()), tickers_of(spark, *(f"S{number}" for number in range(30)))
+    feed = read_landing(spark, str(landing), schemas.PRICE_FEED, files_per_batch=1)
+    stream_trend_refresh(store, feed, tickers, min_rows=27).awaitTermination()
+    assert set(scratch.iterdir()) == before
+    assert store.read(tables.PRICES).count() == store.read(tables.TREND_RUNS).count() == 30
+    assert len(store.read(tables.PRICES).inputFiles()) <= MAX_LOOSE_WRITES
 
 
 @pytest.mark.parametrize("deliveries", [1, 6])

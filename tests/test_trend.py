@@ -96,6 +96,16 @@ def test_redoing_a_night_replaces_only_its_run(spark, store):
     assert values(read_latest_run(store), "end_date") == [on(3)]
 
 
+@pytest.mark.parametrize("redone", [slice(1, 3), slice(2, 3)])
+def test_a_redone_night_whose_gate_fails_loses_its_run(spark, store, redone):
+    tickers, nights = tickers_of(spark), past_trend_windows(on(2), on(4))
+    prices = prices_of(spark, series("A", [1.0, 2.0, 3.0, 4.0]), series("B", [1.0, 2.0, 3.0]))
+    run_trend(store, prices, tickers, nights, min_rows=0)
+    run_trend(store, prices, tickers, nights[redone], min_rows=1)
+    assert values(store.read(tables.TREND_RUNS).where("stock = 'A'"), "end_date") == [on(1), on(2)]
+    assert set(values(read_latest_run(store), "end_date")) == {on(2)}
+
+
 def test_the_model_runs_from_tuesday_to_saturday():
     nights = past_trend_windows(date(2022, 1, 1), date(2022, 1, 5))
     assert [window.model_date.day for window in nights] == [1, 4, 5]
