@@ -110,8 +110,8 @@ def _node(depth: int) -> Column:
 
 def _at_depth(entries: DataFrame, depth: int, partner: Column) -> DataFrame:
     node = _node(depth)
-    ends = {"left": F.least(node, partner), "right": F.greatest(node, partner)}
-    return entries.withColumns({"depth": F.lit(depth), "node": node, **ends}).select(*_PAIR, "node", "key", "fingerprint")
+    pair = {"depth": F.lit(depth), "left": F.least(node, partner), "right": F.greatest(node, partner)}
+    return entries.withColumns({"node": node, **pair}).select(*_PAIR, "node", "key", "fingerprint")
 
 
 def _descend(rows: DataFrame, depth: int, deeper: int, max_distance: int) -> DataFrame:
@@ -135,7 +135,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_pair_rows: in
     turns = [BITS * block // (max_distance + 1) for block in range(max_distance + 1)]
     keys = [F.shiftleft("fingerprint", n).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - n)) for n in turns]
     depth, small, n_rows = _root_depth(max_distance), [], 0
-    rows = _at_depth(fingerprints.select("fingerprint", F.posexplode(F.array(keys)).alias("trie", "key")), depth, _node(depth))
+    entries = fingerprints.select("fingerprint", F.posexplode(F.array(keys)).alias("trie", "key"))
+    rows = _at_depth(entries, depth, _node(depth))
     while True:
         n_rows += rows.count()
         crowded = stored(rows.groupBy(_PAIR).count().where(F.col("count") > max_pair_rows))

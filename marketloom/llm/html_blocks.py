@@ -96,7 +96,7 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     Character references are decoded and white space becomes one space. So does a `<br>`; two end the block.
     """
-    reader, pieces = _Reader(), _MARKUP.split(html.removeprefix("﻿"))
+    reader, pieces = _Reader(), _MARKUP.split(html.removeprefix("\ufeff"))
     for text, closing, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
         if text:
             reader.text(text)

@@ -119,7 +119,8 @@ def _is_usable() -> Column:
 
 def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
     rows = vectors.where(_is_usable() & (F.size("embedding") == dimensions))
-    return stored(rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding")))
+    by_id = rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    return stored(by_id.agg(F.max("embedding").alias("embedding")))
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -146,7 +147,8 @@ def _segments(rows: DataFrame, rotation: Rotation, n_segments: int) -> DataFrame
 
     vector_type = rows.schema["embedding"].dataType.simpleString()
     dealt = rows.withColumn("segment", F.pmod(F.hash("vec_id"), F.lit(n_segments))).groupBy("segment")
-    return dealt.applyInArrow(pack, f"segment int, ids array<bigint>, vectors {vector_type}, codes binary, tables binary")
+    schema = f"segment int, ids array<bigint>, vectors {vector_type}, codes binary, tables binary"
+    return dealt.applyInArrow(pack, schema)
 
 
 def _nearest(index: Index, queries: DataFrame, k: int, radius: int | None) -> DataFrame:

@@ -128,7 +128,8 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 def find_document(spark: SparkSession, folder: str, doc_id: int) -> DataFrame:
     """The rows with an id, read from only the shards that the directory names for it."""
     lowest = F.shiftleft(_id_bits(F.lit(doc_id)), TEXT_BITS)
-    ends = (F.call_function("shiftright", end, HASH_BITS - F.col("depth")) for end in (lowest, lowest + 2**TEXT_BITS - 1))
+    highest = lowest + (1 << TEXT_BITS) - 1
+    ends = (F.call_function("shiftright", end, HASH_BITS - F.col("depth")) for end in (lowest, highest))
     shards = [row.shard for row in read_directory(spark, folder).where(F.col("shard").between(*ends)).collect()]
     docs = read_shards(spark, folder)
     return docs.where(F.col(docs.columns[-1]).isin(shards) & (F.col("doc_id") == doc_id))

@@ -94,7 +94,7 @@ def drop_near_duplicates(
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = stored(_representatives(_classes(_fingerprinted(docs, shingle_words), max_distance)).drop("component"))
-    others = F.to_json(F.struct(F.lit(0), *docs.drop("text")))
+    others = F.to_json(F.struct("*").dropFields("text"))
     among_copies = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others)))
     distinct = docs.withColumn(key, row_key()).withColumn(copy, among_copies).where(F.col(copy) == 1)
     return distinct.join(kept.toDF(key), key, "left_semi").drop(key, copy)
