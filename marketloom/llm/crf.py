@@ -81,9 +81,9 @@ def fit(
     n_features: int,
     n_links: int,
     n_states: int,
-    epochs: int = 8,
-    rate: float = 0.3,
-    decay: float = 0.01,
+    epochs: int = 14,
+    rate: float = 0.4,
+    decay: float = 0.02,
 ) -> Crf:
     """Maximise the penalised likelihood of batches of chains and their states, with AdaGrad steps."""
     model = Crf(np.zeros((n_features, n_states)), np.zeros((n_links, n_states, n_states)))

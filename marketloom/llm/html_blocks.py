@@ -34,6 +34,13 @@ class Element:
     attributes: str = ""
     parent: Element | None = None
     depth: int = 0
+    n_parts: int = 0
+
+    @property
+    def container(self) -> Element | None:
+        """Where its text stands beside other blocks: in itself, its parent or, past a mere wrapper, the next."""
+        element = self if self.n_parts > 1 else self.parent
+        return element.parent if element and element.n_parts == 1 else element
 
 
 class Block(NamedTuple):
@@ -71,6 +78,7 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append(Block(text, self.current, min(self.linked, len(text)), self.opener))
+            self.current.n_parts += 1
         self.parts, self.linked, self.opener = [], 0, ""
 
     def _leave(self) -> str:
@@ -86,6 +94,7 @@ class _Reader:
             return
         while self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ()):
             self._leave()
+        self.current.n_parts += 1
         self.current = Element(tag, attributes, self.current, self.current.depth + 1)
         self.elements.append(self.current)
         self.open_tags[tag] += 1

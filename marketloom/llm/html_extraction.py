@@ -89,7 +89,7 @@ def _declared_text(html: str) -> str | None:
     """The text of a page's `<article>` if that leaves no doubt: one headline and paragraphs, or marked furniture."""
     page = describe(html)
     inside = [block for block in zip(page.texts, page.features) if {"in article", "content zone"} <= set(block[1])]
-    is_plain = all("content p" in features and "in div" not in features for _, features in inside[1:])
+    is_plain = all({"content p", "in div", "in section"} & set(names) == {"content p"} for _, names in inside[1:])
     if inside and "content h1" in inside[0][1] and is_plain:
         return BLOCK_SEPARATOR.join(text for text, _ in inside)
     return None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from marketloom.llm.html_blocks import Block, Element, leaf_blocks
@@ -56,12 +57,10 @@ def _purposes(tag: str, attributes: str) -> set[str]:
     return {_PURPOSE_OF[word] for word in words if word in _PURPOSE_OF}
 
 
-def _lineage(element: Element | None) -> list[Element]:
-    elements = []
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
-        elements.append(element)
+        yield element
         element = element.parent
-    return elements
 
 
 def _link(before: Element, after: Element) -> int:
@@ -81,8 +80,10 @@ def _ancestries(blocks: list[Block], elements: list[Element], headline: Block |
         prose[block.element] += len(block.text) - block.linked
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
-    around_headline = _lineage(headline.element.parent) if headline else []
-    story = next((element for element in around_headline if prose[element] >= 2 * len(headline.text)), None)
+    around_headline = _lineage(headline.element.container) if headline else []
+    # A title may share a small header with its byline, so its story must hold well more than itself.
+    least = 2 * len(headline.text) if headline and headline.element.tag == "h1" else 0
+    story = next((element for element in around_headline if prose[element] >= least), None)
     # What holds the headline and most of the text is a wrapper, even if it is a form or called "has-sidebar".
     wrappers = {element for element in _lineage(story) if 2 * prose[element] > prose[elements[0]]}
     ancestries = {None: _Ancestry()}
@@ -99,15 +100,37 @@ def _ancestries(blocks: list[Block], elements: list[Element], headline: Block |
     return ancestries
 
 
+def _prose_beside(blocks: list[Block], ancestries: dict[Element, _Ancestry]) -> Counter:
+    """For each container, the unlinked characters of its blocks that aren't furniture."""
+    prose = Counter()
+    for text, element, linked, _ in blocks:
+        if ancestries[element].zone != "furniture":
+            prose[element.container] += len(text) - linked
+    return prose
+
+
+def _headline(blocks: list[Block], elements: list[Element]) -> Block | None:
+    """The last `<h1>`, since an earlier one tends to be the site's name; or else what opens the most prose."""
+    if titles := [block for block in blocks if block.element.tag == "h1"]:
+        return titles[-1]
+    ancestries = _ancestries(blocks, elements, None)
+    prose = _prose_beside(blocks, ancestries)
+    candidates = (block for block in blocks if ancestries[block.element].zone != "furniture")
+    return max(candidates, key=lambda block: prose[block.element.container], default=None)
+
+
 def describe(html: str) -> Page:
     blocks, elements = leaf_blocks(html)
-    headline = next((block for block in reversed(blocks) if block.element.tag == "h1"), None)
-    ancestries, beside = _ancestries(blocks, elements, headline), Counter()
+    headline = _headline(blocks, elements)
+    ancestries = _ancestries(blocks, elements, headline)
+    beside, by_tag = _prose_beside(blocks, ancestries), Counter()
     for block in blocks:
-        if ancestries[block.element].zone != "furniture":
-            beside[block.element.parent] += len(block.text) - block.linked
+        _, zone, in_story = ancestries[block.element]
+        by_tag[block.element.tag] += zone == CONTENT or (in_story and zone != "furniture")
     most = max(beside.values(), default=0) or 1
     has_content = any(ancestries[block.element].zone == CONTENT for block in blocks)
+    # A headline with prose right beside it marks out the story much more surely than a site's name does.
+    is_sure = headline is not None and beside[headline.element.container] > len(headline.text) + most // 4
     features, place = [], "before" if headline else "without"
     for block in blocks:
         text, element, linked, opener = block
@@ -123,8 +146,9 @@ def describe(html: str) -> Page:
                 f"{zone} {element.tag} {place} headline, in article {'in article' in inherited}",
                 f"{zone} story {in_story}, page has content {has_content}",
                 f"{zone} length {len(text).bit_length() if len(text) < 256 else 'long'}",
-                f"{zone} siblings {3 * beside[element.parent] // most}",
-                f"{place} headline",
+                f"{zone} siblings {3 * beside[element.container] // most}, sure {is_sure}",
+                f"{zone} {element.tag} in story {in_story}, outnumbers p {by_tag[element.tag] > by_tag['p']}",
+                f"{zone} {place} headline, sure {is_sure}, in story {in_story}",
                 f"links {-(-3 * linked // len(text))}",
                 "sentence" if text[-1] in ".!?。" else "copyright" if "©" in text else "phrase",
             ]

@@ -11,13 +11,15 @@ from random import Random
 from marketloom.llm.html_features import CONTENT, PURPOSES
 
 _TAGS = {CONTENT: "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_PARAGRAPH = "<p>{}</p>"
+_OTHER_PARAGRAPHS = ("<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
 
 
 class _Composer:
     def __init__(self, seed: int) -> None:
         self.random, self.main_text = Random(seed), []
-        self.style = self.random.choice(["semantic", "semantic", "named", "named", "anonymous"])
-        self.paragraph_tag = "div" if self.maybe(0.1) else "p"
+        self.style = self.random.choice(["semantic", "named", "anonymous"])
+        self.paragraph = self.random.choice(_OTHER_PARAGRAPHS) if self.maybe(0.25) else _PARAGRAPH
 
     def maybe(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -58,6 +60,10 @@ class _Composer:
     def notice(self) -> str:
         return self.box(self.random.choice(["notice", "advert", "advert", "extra", "hidden"]), self.remark())
 
+    def unmarked(self) -> str:
+        """An advert that nothing but its tag tells from the article's paragraphs."""
+        return f"<div>{self.prose(25)}</div>" if self.paragraph == _PARAGRAPH else ""
+
     def form(self) -> str:
         return self.box("form", f"{self.remark(15)}<input><button>{self.words(1, 2)}</button>")
 
@@ -71,14 +77,15 @@ class _Composer:
 
         return self.box("comment", self.heading() + self.some(1, 6, comment))
 
-    def kept(self, tag: str, text: str) -> str:
+    def kept(self, tag: str | None, text: str) -> str:
+        """A block of the main text: in the given tag, or else as this page sets its paragraphs."""
         self.main_text.append(text)
         first, space, rest = text.partition(" ")
         inner = f'<a href="/">{first}</a>{space}{rest}' if rest and self.maybe(0.2) else text
-        return f"<{tag}>{inner}</{tag}>"
+        return f"<{tag}>{inner}</{tag}>" if tag else self.paragraph.format(inner)
 
     def paragraphs(self) -> str:
-        return self.some(1, 4, lambda: self.kept(self.paragraph_tag, self.prose()))
+        return self.some(1, 4, lambda: self.kept(None, self.prose()))
 
     def passage(self) -> str:
         def items(tag: str) -> str:
@@ -96,11 +103,13 @@ class _Composer:
         )
 
     def article(self) -> str:
-        head = self.kept("h1" if self.maybe(0.9) else "h2", self.words(1, 12)) if self.maybe(0.9) else ""
+        head = self.kept(self.random.choice(["h2", "div", *["h1"] * 6]), self.words(1, 12)) if self.maybe(0.9) else ""
         if head.startswith("<h1") and self.style != "anonymous" and self.maybe(0.25):
             head = self.box("header", head + (self.box("extra", self.words(2, 6)) if self.maybe(0.6) else ""))
-        insets = (self.notice, self.sidebar, self.form) if self.style != "anonymous" else (self.menu, self.form)
-        body = self.paragraphs() + self.some(0, 6, *[self.paragraphs] * 4, *[self.passage] * 3, *insets)
+        marked = [self.menu] if self.style == "anonymous" else [self.notice, self.sidebar]
+        insets = [self.form, self.unmarked, *marked]
+        passages = [self.passage] * self.random.choice([0, 4])
+        body = self.paragraphs() + self.some(0, 6, *[self.paragraphs] * 4, *passages, *insets)
         if self.maybe(0.15):
             return self.box(CONTENT, head + self.box(CONTENT, body))
         tail = self.comments() if self.style != "anonymous" and self.maybe(0.2) else ""
@@ -109,7 +118,7 @@ class _Composer:
     def page(self) -> str:
         name = "<{0}>{1}</{0}>".format(self.random.choice(["div", "p", "h1"]), self.words(1, 4))
         top = self.box("header", name + self.some(0, 1, self.menu)) if self.maybe(0.6) else ""
-        top += self.some(0, 3, self.menu, self.notice, self.form, lambda: f"<div>{self.remark(20)}</div>")
+        top += self.some(0, 3, self.menu, self.notice, self.form, self.unmarked)
         middle = self.article() if self.maybe(0.95) else ""
         middle += self.some(0, 2, self.comments, self.sidebar, self.notice)
         if self.maybe(0.5):
