@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.runtime.folders import TemporaryFolder
 from marketloom.runtime.scratch import scratch_folder
-from marketloom.runtime.session import overridden, task_count
+from marketloom.runtime.session import task_count
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so the writer has to look at its buffers from the first row on.
@@ -42,11 +42,24 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new table and read it back. The shuffle files behind it are released at once."""
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, queries remove their shuffle files as they end, unless the session has its own setting."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
+def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write a table and read it back. The shuffle files behind it are released at once."""
     spark = rows.sparkSession
-    with overridden(spark, _DROP_SHUFFLE_FILES, "true"):
-        rows.write.options(**_TABLE_OPTIONS).parquet(path)
+    with _dropping_shuffle_files(spark):
+        rows.write.options(**_TABLE_OPTIONS).parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
 
 
