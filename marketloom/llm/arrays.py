@@ -77,19 +77,26 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | Sequence[int])
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def pack_planes(planes: np.ndarray) -> bytes:
+    """Compress a matrix of bytes, with an entropy code of its own for each of its few rows."""
+    coder, parts = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size), [bytes([len(planes)])]
+    for plane in planes:
+        parts += [coder.compress(plane.tobytes()), coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, coder.flush()])
+
+
+def unpack_planes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+
+
 def pack_integers(values: np.ndarray) -> bytes:
-    """Compress natural numbers. Bytes of equal significance are kept together, which suits the entropy coder."""
+    """Compress natural numbers, keeping their bytes of equal significance together."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
-    coder, parts = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values)), [bytes([width])]
-    for plane in range(width):
-        parts += [coder.compress(planes[:, plane].tobytes()), coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, coder.flush()])
+    return pack_planes(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T[:width])
 
 
 def unpack_integers(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    """The inverse of `pack_integers`."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    planes = unpack_planes(packed)
     values = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
     for significance, plane in enumerate(planes):
         values[:, significance] = plane

@@ -53,10 +53,8 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray) -> None:
         self.count, self._width, size = words[:_HEADER_WORDS].tolist()
-        self._high, directory, low = np.split(words[_HEADER_WORDS:], [size, 2 * size])
+        self._high, directory, self._low = np.split(words[_HEADER_WORDS:], [size, 2 * size])
         self._ones, self._zeros = directory.view(np.uint32).reshape(2, size)
-        # Eight bytes from every byte on, so that one load fetches a field wherever it lies.
-        self._low = np.ndarray(8 * len(low) - 7, np.int64, low, strides=(1,))
 
     def _select(self, n: np.ndarray, ones: bool) -> np.ndarray:
         before, n = self._ones if ones else self._zeros, n.astype(np.uint32)
@@ -66,7 +64,9 @@ class EliasFano:
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         positions = places * self._width
-        return self._low[positions >> 3] >> (positions & 7) & ((1 << self._width) - 1)
+        slots, shifts = positions >> 6, (positions & 63).view(np.uint64)
+        fields = self._low[slots] >> shifts | self._low[1:][slots] << np.uint64(1) << (np.uint64(63) - shifts)
+        return fields.view(np.int64) & ((1 << self._width) - 1)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._select(places, ones=True) - places) << self._width | self._low_bits(places)

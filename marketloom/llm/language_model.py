@@ -25,17 +25,20 @@ from marketloom.llm.arrays import (
     distinct_rows,
     offsets_of,
     pack_integers,
+    pack_planes,
     ranges,
     run_starts,
     scramble,
     segment_sums,
     unpack_integers,
+    unpack_planes,
 )
 from marketloom.llm.frames import id_and_text, staged, stored, write_table
 from marketloom.llm.ngram_trie import CERTAIN, CODE_VALUES, Trie, absent_codes, build_levels, quantise, write_trie
-from marketloom.llm.parcels import Parcel, each_row, list_in, look_up, pack_parcels, with_answers, word_counts
+from marketloom.llm.parcels import Parcel, each_row, look_up, pack_parcels, with_answers, word_counts, word_values
 from marketloom.llm.texts import split_words
 from marketloom.operators.ranking import rank_rows
+from marketloom.runtime.scratch import scratch_scope
 from marketloom.runtime.session import task_count
 
 # The id of the token that ends a text, which is also the context of a text's first word.
@@ -95,7 +98,7 @@ class _Grams:
     def __init__(self, row: pa.StructScalar, model: NgramModel) -> None:
         parcel = Parcel.unpack(row)
         self.docs, self.lengths = parcel.rows, parcel.lengths + 1
-        word_ids = np.append(END, list_in(row, "word_id").fill_null(model.unknown_id))
+        word_ids = np.append(END, word_values(row, "word_id", model.unknown_id))
         self.ids, self.entries, numbers = np.unique(word_ids, return_index=True, return_inverse=True)
         self.tokens = np.insert(numbers[1:].astype(np.int32)[parcel.occurrences], np.cumsum(parcel.lengths), END)
         columns = [np.roll(self.tokens, 1), self.tokens]
@@ -155,7 +158,8 @@ def _build_tries(messages: DataFrame, model: NgramModel) -> DataFrame:
         is_bigram = run_starts(grams[0]) | run_starts(grams[1])
         words, places = np.unique([grams[0][is_bigram], grams[1][is_bigram]], return_inverse=True)
         begins, ends = (np.bincount(side, minlength=len(words)) for side in places.reshape(2, -1))
-        yield pa.record_batch({"shard": pa.repeat(key[0], len(words)), "word_id": words, "begins": begins, "ends": ends})
+        shards = pa.repeat(key[0], len(words))
+        yield pa.record_batch({"shard": shards, "word_id": words, "begins": begins, "ends": ends})
 
     by_shard = messages.repartition(max(model.shards, task_count(messages.sparkSession)), "shard").groupBy("shard")
     return by_shard.applyInArrow(build, "shard int, word_id bigint, begins bigint, ends bigint")
@@ -197,10 +201,11 @@ def train(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
     spark = docs.sparkSession
-    with staged(_parcels(docs, parcel_bytes)) as parcels:
+    with scratch_scope(spark):
+        parcels = stored(_parcels(docs, parcel_bytes))
         n_docs = parcels.agg(F.sum(F.size("rows"))).first()[0] or 0
-        with staged(word_counts(parcels)) as counts:
-            numbered = rank_rows(counts, [F.desc("count"), F.asc("word")]).withColumnRenamed("rank_no", "word_id")
+        ranked = rank_rows(stored(word_counts(parcels)), [F.desc("count"), F.asc("word")])
+        numbered = ranked.withColumnRenamed("rank_no", "word_id")
         runs = sorted(numbered.groupBy("count").agg(F.min("word_id"), F.count("*")).collect(), reverse=True)
         n_words, n_tokens = sum(size for _, _, size in runs), n_docs + sum(count * size for count, _, size in runs)
         model = NgramModel(
@@ -213,13 +218,12 @@ def train(
             run_counts=[n_docs, *(count for count, _, _ in runs), 0],
             shards=max(math.ceil(n_tokens / tokens_per_shard), spark.sparkContext.defaultParallelism),
         )
-        with staged(look_up(parcels, numbered.drop("count"))) as word_ids:
-            messages = with_answers(parcels, word_ids).mapInArrow(partial(_send_grams, model, True), _MESSAGES)
-            with staged(_build_tries(messages, model)) as bigrams:
-                sizes = dict(bigrams.groupBy("shard").agg(F.sum("ends")).collect())
-                empty = [shard for shard in range(model.shards) if shard not in sizes]
-                model = replace(model, n_bigrams=sum(sizes.values()), empty_shards=empty)
-                _write_vocabulary(numbered, bigrams, model)
+        encoded = with_answers(parcels, stored(look_up(parcels, numbered.drop("count"))))
+        bigrams = stored(_build_tries(encoded.mapInArrow(partial(_send_grams, model, True), _MESSAGES), model))
+        sizes = dict(bigrams.groupBy("shard").agg(F.sum("ends")).collect())
+        empty = [shard for shard in range(model.shards) if shard not in sizes]
+        model = replace(model, n_bigrams=sum(sizes.values()), empty_shards=empty)
+        _write_vocabulary(numbered, bigrams, model)
     spark.createDataFrame(pa.table({"value": [json.dumps(asdict(model))]})).write.text(f"{folder}/description")
     return model
 
@@ -238,18 +242,18 @@ def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 open_shard, trie = shard, None if shard in model.empty_shards else Trie(model.trie_path(shard))
             for grams in map(_columns_of, messages):
                 codes = trie.codes(grams) if trie else absent_codes(model.order, len(grams[0]))
-                answers.append(pack_integers(codes.ravel()))
+                answers.append(pack_planes(codes.reshape(-1, len(grams[0]))))
         yield batch.drop_columns("packed").append_column("codes", pa.array(answers, pa.binary()))
 
 
 def _score_parcel(model: NgramModel, end_codes: tuple[int, int], row: pa.StructScalar) -> pa.RecordBatch:
     grams = _Grams(row, model)
-    answers = [unpack_integers(packed, np.uint8).reshape(model.order - 1, 2, -1) for packed in row["codes"].as_py()]
+    answers = [unpack_planes(packed).reshape(model.order - 1, 2, -1) for packed in row["codes"].as_py()]
     codes = absent_codes(model.order, len(grams.by_shard))
     codes[:, :, grams.by_shard] = np.concatenate(answers, axis=2)
 
     def by_word(name: str, of_end: int, of_unknown: int) -> np.ndarray:
-        return CODE_VALUES[np.append(of_end, list_in(row, name).fill_null(of_unknown))[grams.entries]]
+        return CODE_VALUES[np.append(of_end, word_values(row, name, of_unknown))[grams.entries]]
 
     probability = by_word("probability", end_codes[0], _unknown_code(model))[grams.tokens]
     probability *= by_word("backoff", end_codes[1], CERTAIN)[np.roll(grams.tokens, 1)]

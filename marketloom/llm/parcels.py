@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 
 from marketloom.llm.arrays import as_lists, offsets_of, pack_integers, segment_sums, stretches, unpack_integers
 from marketloom.llm.texts import list_lengths, row_blocks, row_bytes
+from marketloom.schemas import struct_of
 
 PARCEL_BYTES = 32 << 20
 WORDS_PER_BATCH = 1 << 18
@@ -113,14 +114,38 @@ def word_counts(parcels: DataFrame) -> DataFrame:
     return listed.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _pack_column(column: pa.Array) -> list[bytes]:
+    if pa.types.is_list(column.type):
+        return [pack_integers(list_lengths(column)), pack_integers(column.flatten().to_numpy())]
+    return [pack_integers(part.to_numpy(zero_copy_only=False)) for part in (column.is_valid(), column.drop_null())]
+
+
 def look_up(parcels: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """For each parcel, the lexicon's columns as arrays in the order of its words; null where it lacks a word."""
+    """One row per parcel with what the lexicon has for each of its words: natural numbers, or arrays of them."""
     names = lexicon.drop("word").columns
+
+    def gather(entries: pa.Table) -> pa.Table:
+        in_order = entries.select(names).take(np.argsort(entries["word_no"].to_numpy()))
+        packed = {name: [_pack_column(in_order[name].combine_chunks())] for name in names}
+        return pa.table({"parcel": entries["parcel"][:1], **packed})
+
     asked = parcels.select("parcel", F.posexplode("words").alias("word_no", "word"))
-    entries = F.sort_array(F.collect_list(F.struct("word_no", *names)))
-    answers = asked.join(lexicon.hint("merge"), "word", "left").repartition("parcel")
-    gathered = answers.groupBy("parcel").agg(entries.alias("entries"))
-    return gathered.select("parcel", *(F.col("entries")[name].alias(name) for name in names))
+    schema = struct_of(parcel=LongType(), **dict.fromkeys(names, ArrayType(BinaryType())))
+    return asked.join(lexicon.hint("merge"), "word", "left").drop("word").groupBy("parcel").applyInArrow(gather, schema)
+
+
+def word_lists(row: pa.StructScalar, name: str, dtype: type = np.int32) -> pa.ListArray:
+    """An array column of `look_up`, by word number. It is empty for a word that the lexicon lacks."""
+    lengths, values = row[name].as_py() or [pack_integers(np.empty(0, dtype))] * 2
+    return as_lists(unpack_integers(values, dtype), unpack_integers(lengths))
+
+
+def word_values(row: pa.StructScalar, name: str, default: int) -> np.ndarray:
+    """A plain column of `look_up`, by word number."""
+    lists = word_lists(row, name, np.int64)
+    values = np.full(len(lists), default)
+    values[list_lengths(lists) > 0] = lists.values
+    return values
 
 
 def with_answers(parcels: DataFrame, answers: DataFrame) -> DataFrame:
@@ -131,8 +156,3 @@ def with_answers(parcels: DataFrame, answers: DataFrame) -> DataFrame:
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     for batch in batches:
         yield from batch.to_struct_array()
-
-
-def list_in(row: pa.StructScalar, name: str) -> pa.Array:
-    """The elements of a row's array column; none if it is null."""
-    return row[name].values if row[name].is_valid else pa.array([], row[name].type.value_type)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import as_lists, offsets_of, ranges, segment_sums, stretches
 from marketloom.llm.frames import id_and_text, staged, stored
-from marketloom.llm.parcels import PARCEL_BYTES, Parcel, Splitter, each_row, list_in, look_up, pack_parcels, with_answers
+from marketloom.llm.parcels import PARCEL_BYTES, Parcel, Splitter, each_row, look_up, pack_parcels, with_answers, word_lists
 from marketloom.llm.piece_model import SPACE_MARK, PieceModel
 from marketloom.llm.texts import binary_array, cut_words, list_lengths, raw_bytes
 from marketloom.runtime.session import task_count
@@ -135,7 +135,7 @@ def word_splitter(model: PieceModel) -> Splitter:
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
-        for docs, ids, counts in Parcel.unpack(row).spell(list_in(row, "ids")):
+        for docs, ids, counts in Parcel.unpack(row).spell(word_lists(row, "ids")):
             yield docs.append_column("ids", as_lists(ids, counts)).append_column("n_tokens", pa.array(counts))
 
 
