@@ -49,10 +49,6 @@ def test_the_batch_jobs_build_up_a_store(store, run, capsys):
         "backfill --exchanges NYSE --sample 3": tables.PRICES,
         "merge": tables.MERGED_PRICES,
         "research --as-of 2022-03-05": tables.RATING_OUTCOMES,
-        "compact": tables.PRICES,
-        "analyst-research --run-time 2022-03-05T01:30": tables.MONTHLY_CONSENSUS,
-        "portfolios": tables.HISTORY_FITS,
-        "publish --as-of 2022-03-05": tables.DASHBOARD,
     }
     for command, table in fills.items():
         run(command)
@@ -62,6 +58,15 @@ def test_the_batch_jobs_build_up_a_store(store, run, capsys):
     capsys.readouterr()
     run("superseded")
     assert ["/tickers/0000000001." in line for line in capsys.readouterr().out.split()] == [True]
+    later = {
+        "compact": tables.PRICES,
+        "analyst-research --run-time 2022-03-05T01:30": tables.MONTHLY_CONSENSUS,
+        "portfolios": tables.HISTORY_FITS,
+        "publish --as-of 2022-03-05": tables.DASHBOARD,
+    }
+    for command, table in later.items():
+        run(command)
+        assert store.read(table).count() > 0, command
 
 
 def test_reports_read_what_the_jobs_have_stored_beside_the_inputs(spark, tmp_path):
