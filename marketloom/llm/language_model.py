@@ -38,6 +38,7 @@ from marketloom.llm.ngram_trie import CERTAIN, CODE_VALUES, Trie, absent_codes,
 from marketloom.llm.parcels import Parcel, each_row, look_up, pack_parcels, with_answers, word_counts, word_values
 from marketloom.llm.texts import split_words
 from marketloom.operators.ranking import rank_rows
+from marketloom.runtime import folders
 from marketloom.runtime.scratch import scratch_scope
 from marketloom.runtime.session import task_count
 
@@ -201,6 +202,8 @@ def train(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be at least 2, and the discount between 0 and 1.")
     spark = docs.sparkSession
+    if folders.matching(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty.")
     with scratch_scope(spark):
         parcels = stored(_parcels(docs, parcel_bytes))
         n_docs = parcels.agg(F.sum(F.size("rows"))).first()[0] or 0

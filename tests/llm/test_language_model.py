@@ -105,6 +105,12 @@ def test_training_without_any_word(spark, no_docs, folder, training):
     assert_scores_like(PlainModel(training, 3), docs_of(spark, [(1, None), (2, "two words")]), model)
 
 
+def test_a_folder_in_use_is_refused(no_docs, tmp_path):
+    (tmp_path / "tries").mkdir()
+    with pytest.raises(FileExistsError):
+        language_model.train(no_docs, str(tmp_path))
+
+
 def test_the_sample_corpus_matches_its_statement_and_beats_the_unigrams(spark, sample_corpus):
     found = queries.language_model_scores(spark, sample_corpus).toArrow()
     assert_same_table(found.drop_columns("score"), run_sql(queries_sql.UNIGRAM_SCORES, sample_corpus))
