@@ -52,11 +52,15 @@ class Parcel(NamedTuple):
 
 def _close(rows: list[pa.RecordBatch], words: list[pa.ListArray]) -> tuple[Parcel, pa.Array]:
     lengths = np.concatenate([list_lengths(block) for block in words])
-    encoded = pa.chunked_array([block.flatten() for block in words]).dictionary_encode().combine_chunks()
-    parcel = Parcel(pa.concat_batches(rows), lengths, encoded.indices.to_numpy())
-    rows.clear()
+    encoded = pa.chunked_array([block.flatten() for block in words]).dictionary_encode().chunks
     words.clear()
-    return parcel, encoded.dictionary.cast(pa.string())
+    numbers = np.concatenate([np.empty(0, np.int32), *(block.indices.to_numpy() for block in encoded)])
+    parcel, distinct = Parcel(pa.concat_batches(rows), lengths, numbers), encoded[-1].dictionary if encoded else []
+    rows.clear()
+    encoded.clear()
+    # A Python worker outlives its task, and would keep this memory from the stages that follow.
+    pa.default_memory_pool().release_unused()
+    return parcel, pa.array(distinct, pa.string())
 
 
 def parcels_of(
@@ -84,7 +88,8 @@ def pack_parcels(docs: DataFrame, split: Splitter, parcel_bytes: int = PARCEL_BY
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel, words in parcels_of(batches, split, parcel_bytes):
-            counts = np.bincount(parcel.occurrences, minlength=len(words))
+            counts = np.zeros(len(words), np.int64)
+            np.add.at(counts, parcel.occurrences, 1)
             # Frequent words get small numbers, which compress better.
             order = np.argsort(-counts, kind="stable")
             yield pa.record_batch(

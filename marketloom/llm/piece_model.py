@@ -46,7 +46,7 @@ class PieceModel:
     unknown_id: int
     unknown_score: float
     adds_space: bool
-    is_merged: bool
+    without_leading_space: bytes
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
@@ -98,15 +98,16 @@ def _parse(content: bytes) -> PieceModel:
         if entry.type == _Kind.NORMAL
     ]
     byte_ids = [number for number, entry in enumerate(model.pieces) if entry.type == _Kind.BYTE]
-    is_merged = trainer.model_type == _Algorithm.BPE
+    is_merged, adds_space = trainer.model_type == _Algorithm.BPE, normalizer.add_dummy_prefix
+    normalizer.add_dummy_prefix = False
     return PieceModel(
         pieces=pa.Table.from_pylist(_with_merge_histories(rows) if is_merged else rows, PIECES),
         spellings=pa.array(spellings, pa.binary()),
         byte_ids=tuple(sorted(byte_ids, key=spellings.__getitem__)),
         unknown_id=trainer.unk_id,
         unknown_score=min(row["score"] for row in rows) - UNKNOWN_PENALTY,
-        adds_space=normalizer.add_dummy_prefix,
-        is_merged=is_merged,
+        adds_space=adds_space,
+        without_leading_space=model.SerializeToString(),
     )
 
 

@@ -127,7 +127,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    return sentence_pieces.encode_and_verify(read_table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+    return sentence_pieces.encode(read_table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

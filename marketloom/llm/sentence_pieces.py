@@ -11,44 +11,95 @@ Exactly one path passes that test: the one that merging gives. Either way the id
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from marketloom.llm.arrays import as_lists, offsets_of, ranges, segment_sums, stretches
-from marketloom.llm.frames import id_and_text, staged, stored
-from marketloom.llm.parcels import PARCEL_BYTES, Parcel, Splitter, each_row, look_up, pack_parcels, with_answers, word_lists
-from marketloom.llm.piece_model import SPACE_MARK, PieceModel
+from marketloom.llm.frames import id_and_text, staged, stored, write_table
+from marketloom.llm.parcels import (
+    PARCEL_BYTES,
+    Parcel,
+    Splitter,
+    each_row,
+    look_up,
+    pack_parcels,
+    with_answers,
+    word_lists,
+)
+from marketloom.llm.piece_model import NEVER_MERGED, SPACE_MARK, PieceModel
 from marketloom.llm.texts import binary_array, cut_words, list_lengths, raw_bytes
+from marketloom.runtime.scratch import scratch_folder, scratch_scope
 from marketloom.runtime.session import task_count
 
-# The fold is quadratic in a word's length, so longer unbroken runs are cut after this many bytes.
-MAX_WORD_BYTES = 2048
+# The fold is quadratic in a word's length. Longer unbroken runs are rare, and go to SentencePiece itself.
+MAX_LATTICE_LENGTH = 128
+# Words are looked up for a share of the parcels at a time, which divides the shuffle files on disk.
+LOOKUP_WAVES = 3
 # Few enough for a task to sort their edges in memory.
 WORDS_PER_TASK = 40_000
 IDS_PER_BLOCK = 1 << 20
+# The seed of Spark's `xxhash64`.
+_SPARK_SEED = 42
+
+
+def _pair_keys(text: str) -> np.ndarray:
+    """A number for each character together with the one after it."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return points << 32 | np.roll(points, -1)
+
+
+def lattice_nodes(word: Column, model: PieceModel) -> Column:
+    """The positions at which a piece of a word may begin or end. For a unigram model, that is all of them.
+
+    Two characters are sure to merge if they outrank every merge that could take either of them away first.
+    The position between those needs no node, which spares the lattice about half of its edges.
+    """
+    merges = model.pieces.drop_null().sort_by("rank").select(["piece", "seam", "rank"])
+    seams = "".join(piece[seam - 1 : seam + 1] for piece, seam in zip(*merges.select([0, 1]).to_pydict().values()))
+    keys, ranks = np.append(_pair_keys(seams)[::2], 2**62), np.append(merges["rank"], NEVER_MERGED)
+    is_pair = np.append(pc.equal(pc.utf8_length(merges["piece"]), 2), False)
+    keys, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
+    first_rank, own_rank = ranks[firsts], np.full(len(keys), NEVER_MERGED)
+    own_rank[places[is_pair]] = ranks[is_pair]
+
+    def nodes(words: pa.Array) -> pa.Array:
+        lengths, pairs = pc.utf8_length(words).to_numpy(), _pair_keys("".join(words.to_pylist()))
+        positions, at = ranges(1, lengths), np.searchsorted(keys, pairs)
+        is_seam = (keys[at] == pairs) & (positions < np.repeat(lengths, lengths))
+        first, own = (np.where(is_seam, table[at], NEVER_MERGED) for table in (first_rank, own_rank))
+        is_node = own >= np.minimum(np.roll(first, 1), np.roll(first, -1))
+        return as_lists(positions[is_node].astype(np.int32), segment_sums(is_node, lengths, np.int64))
+
+    return F.array_prepend(F.arrow_udf(nodes, "array<int>")(word), 0)
 
 
 def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """One `edge` for every place where a piece matches in a `word`, and for every character that no piece covers.
+    """One `edge` for every piece between two `nodes` of a `word`, and for every character that no piece covers.
 
     The id of such a character's edge is minus its position, counted from 1.
     """
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     start, end = F.col("start"), F.col("end")
     substrings = (
-        words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        words.select("word", "nodes", F.posexplode("nodes").alias("target", "end"))
+        .select("word", "target", end, F.posexplode("nodes").alias("source", "start"))
+        .where((end - start).between(1, longest))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
     )
     matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
     edge = F.struct(
         end,
         start,
+        "target",
+        "source",
         F.coalesce("id", -end).alias("id"),
         F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
         (start + F.col("seam")).alias("seam"),
@@ -59,32 +110,40 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     return matched.where(F.col("id").isNotNull() | (end - start == 1)).select("word", edge.alias("edge"))
 
 
-def _merges_across(merges: Column, tails: Column, edge: Column) -> Column:
-    """Whether the end of the piece before `edge` and its own beginning would merge while both are still parts."""
+def _open_merges(merges: Column, edge: Column) -> Column:
+    """The merges across the end of `edge` that are due while their left part is still a part of its piece."""
+
+    def is_open(merge: Column) -> Column:
+        left_until = F.get(edge["tails"], merge["seam"] - merge["start"] - 1)
+        return (merge["seam"] == edge["end"]) & (merge["rank"] < left_until)
+
+    return F.filter(merges, is_open)
 
-    def comes_first(merge: Column) -> Column:
-        left_until = F.get(tails, merge["seam"] - merge["start"] - 1)
-        right_until = F.get(edge["heads"], merge["end"] - merge["seam"] - 1)
-        in_time = (merge["rank"] < left_until) & (merge["rank"] <= right_until)
-        return (merge["seam"] == edge["start"]) & F.coalesce(in_time, F.lit(False))
 
-    return F.exists(merges, comes_first)
+def _is_preempted(open_merges: Column, edge: Column) -> Column:
+    """Whether one of the merges would take the beginning of `edge` before its piece is complete."""
 
+    def is_in_time(merge: Column) -> Column:
+        return (merge["end"] <= edge["end"]) & (merge["rank"] <= F.get(edge["heads"], merge["end"] - merge["seam"] - 1))
 
-def _best_path(edges: Column) -> Column:
-    """Fold edges, sorted by their end, into the best path to each position; return the ids of the last one."""
+    return F.exists(open_merges, is_in_time)
+
+
+def _best_path(edges: Column, merges: Column) -> Column:
+    """Fold edges, sorted by their end, into the best path to each node; return the ids of the last one."""
+
+    def path(score: Column, ids: Column, open_merges: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), ids.alias("ids"), open_merges.alias("open_merges")))
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
+        before = best[edge["source"]]
         score = before["score"] + edge["score"]
-        improves = (F.size(best) == edge["end"]) | (score > best[edge["end"]]["score"])
-        ids = F.concat(before["ids"], F.array(edge["id"]))
-        path = F.struct(score.alias("score"), ids.alias("ids"), edge["tails"].alias("tails"))
-        updated = F.concat(F.slice(best, 1, edge["end"]), F.array(path))
-        return F.when(improves & ~_merges_across(edges, before["tails"], edge), updated).otherwise(best)
-
-    nothing = F.array().cast("array<int>")
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), nothing.alias("ids"), nothing.alias("tails")))
+        improves = (F.size(best) == edge["target"]) | (score > best[edge["target"]]["score"])
+        longer = path(score, F.concat(before["ids"], F.array(edge["id"])), _open_merges(merges, edge))
+        updated = F.concat(F.slice(best, 1, edge["target"]), longer)
+        return F.when(improves & ~_is_preempted(before["open_merges"], edge), updated).otherwise(best)
+
+    origin = path(F.lit(0.0), F.array().cast("array<int>"), F.slice(merges, 1, 0))
     return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
 
 
@@ -97,66 +156,114 @@ def _unknown_ids(character: Column, model: PieceModel) -> Column:
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The `ids` of each distinct, non-empty `word`. If the words are partitioned by value, nothing is shuffled."""
+    """The `ids` of each distinct `word`, given its `nodes`. If the rows are partitioned by word, none is shuffled."""
 
     def spelled(number: Column) -> Column:
         character = F.col("word").substr(-number, F.lit(1))
         return F.when(number >= 0, F.array(number)).otherwise(_unknown_ids(character, model))
 
     lattices = lattice_edges(words, model).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    return lattices.select("word", F.flatten(F.transform(_best_path(F.col("edges")), spelled)).alias("ids"))
+    # The lambda binds the list of merges, which would otherwise be filtered anew at every step.
+    merges = F.array(F.filter("edges", lambda edge: edge["seam"].isNotNull()))
+    path = F.transform(merges, lambda bound: _best_path(F.col("edges"), bound))[0]
+    return lattices.select("word", F.flatten(F.transform(path, spelled)).alias("ids"))
+
 
+def _segment_runs(runs: DataFrame, model: PieceModel) -> DataFrame:
+    definition = model.without_leading_space
 
-def _cut_long_words(words: pa.ListArray) -> pa.ListArray:
-    data, offsets = raw_bytes(words.flatten())
-    extra = (np.diff(offsets) - 1) // MAX_WORD_BYTES
-    if not extra.any():
-        return words
-    cuts = np.repeat(offsets[:-1], extra) + ranges(1, extra) * MAX_WORD_BYTES
-    for _ in range(3):
-        cuts -= data[cuts] >> 6 == 0b10
-    lengths = segment_sums(extra + 1, list_lengths(words), np.int64)
-    return as_lists(binary_array(data, np.sort(np.concatenate([offsets, cuts]))), lengths)
+    def segment(words: pa.Array) -> pa.Array:
+        ids = SentencePieceProcessor(model_proto=definition).encode(words.to_pylist(), num_threads=1)
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    return runs.select("word", F.arrow_udf(segment, "array<int>")("word").alias("ids"))
+
+
+def _lexicon(parcels: DataFrame, model: PieceModel) -> DataFrame:
+    """The stored `ids` of every distinct word of the parcels."""
+    distinct = parcels.select(F.explode("words").alias("word")).distinct()
+    with staged(distinct.withColumn("nodes", lattice_nodes(F.col("word"), model))) as words:
+        tasks = max(task_count(words.sparkSession), math.ceil(words.count() / WORDS_PER_TASK))
+        is_run = F.length("word") > MAX_LATTICE_LENGTH
+        ordinary = words.where(~is_run).repartition(tasks, "word").sortWithinPartitions("word")
+        return stored(segment_words(ordinary, model).unionByName(_segment_runs(words.where(is_run), model)))
 
 
 def word_splitter(model: PieceModel) -> Splitter:
-    """Cut texts between characters that no piece has side by side, which cannot change the best path."""
-    is_cut = np.ones((256, 256), bool)
-    is_cut[:, 0x80:0xC0] = False
-    data, offsets = raw_bytes(model.pieces["piece"].combine_chunks())
-    inner = np.setdiff1d(np.arange(len(data)), offsets)
-    is_cut[data[inner - 1], data[inner]] = False
+    """Cut texts between characters that no piece can span, which cannot change the best path.
+
+    A piece that spans two bytes is just those two, or holds them together with the byte before or after.
+    """
+    pieces = [piece.encode() for piece in model.pieces["piece"].to_pylist()]
+    is_joined = np.zeros((256, 256), bool)
+    is_joined[:, 0x80:0xC0] = True
+    is_joined.flat[[int.from_bytes(piece) for piece in pieces if len(piece) == 2]] = True
+    triples = np.array([*{int.from_bytes(piece[n : n + 3]) for piece in pieces for n in range(len(piece) - 2)}], int)
 
     def starts_word(text: np.ndarray) -> np.ndarray:
-        return is_cut.take(np.roll(text, 1).astype(np.uint16) << 8 | text)
+        is_in_piece = np.zeros(1 << 24, bool)
+        is_in_piece[triples] = True
+        pairs = np.roll(text, 1).astype(np.intp) << 8 | text
+        around = is_in_piece[pairs << 8 | np.roll(text, -1)]
+        return ~(is_joined.take(pairs) | around | np.roll(around, 1))
 
-    return lambda texts: _cut_long_words(cut_words(texts, starts_word))
+    return lambda texts: cut_words(texts, starts_word)
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
+    spellings, unknown_id = model.spellings, model.unknown_id
+    # If a text begins with one of these pieces, its space is the one that encoding added.
+    has_added_space = np.zeros(len(spellings), bool)
+    has_added_space[model.pieces.filter(pc.starts_with(model.pieces["piece"], " "))["id"].to_numpy()] = model.adds_space
+
+    def spell(lists: pa.ListArray) -> pa.Array:
+        numbers = lists.flatten().fill_null(unknown_id).to_numpy()
+        numbers = np.where((numbers >= 0) & (numbers < len(spellings)), numbers, unknown_id)
+        data, offsets = raw_bytes(spellings.take(numbers))
+        bounds = offsets[offsets_of(list_lengths(lists))]
+        firsts = np.unique(bounds[bounds < len(data)])
+        spaces = firsts[has_added_space[numbers[np.searchsorted(offsets, firsts, "right") - 1]]]
+        return binary_array(np.delete(data, spaces), bounds - np.searchsorted(spaces, bounds))
+
+    return spell
+
+
+def _assemble(spell: Callable[[pa.ListArray], pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
         for docs, ids, counts in Parcel.unpack(row).spell(word_lists(row, "ids")):
-            yield docs.append_column("ids", as_lists(ids, counts)).append_column("n_tokens", pa.array(counts))
+            lists = as_lists(ids, counts)
+            hashes = [xxhash.xxh64_intdigest(text, _SPARK_SEED) for text in spell(lists).to_pylist()]
+            round_trip = np.array(hashes, np.uint64).view(np.int64) == docs["text_hash"].to_numpy()
+            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": lists, "round_trip": round_trip})
 
 
 def encode(docs: DataFrame, model: PieceModel, parcel_bytes: int = PARCEL_BYTES) -> DataFrame:
-    """Each row's `doc_id`, `text_hash` (`xxhash64`, to verify a decoding against), `ids` and `n_tokens`.
+    """Each row's `doc_id`, `ids` and `n_tokens`, and `round_trip`: whether the ids decode to its text.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other. Of two
     paths with the same score, the one with the longer last piece wins. A character without a piece becomes its
-    UTF-8 bytes, or one unknown id if the model has no byte pieces. A run of more than `MAX_WORD_BYTES` without
-    any break is encoded in stretches: it decodes exactly, but may differ from SentencePiece around the cuts.
+    UTF-8 bytes; if the model has no byte pieces, a run of such characters becomes one unknown id.
     """
     text = F.replace("text", F.lit(SPACE_MARK), F.lit(" "))
     if model.adds_space:
         text = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), text))
     texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
     parcels = stored(pack_parcels(texts, word_splitter(model), parcel_bytes).drop("counts"))
-    with staged(parcels.select(F.explode("words").alias("word")).distinct()) as words:
-        tasks = max(task_count(docs.sparkSession), math.ceil(words.count() / WORDS_PER_TASK))
-        answers = stored(look_up(parcels, segment_words(words.repartition(tasks, "word"), model)))
-    schema = "doc_id bigint, text_hash bigint, ids array<int>, n_tokens bigint"
-    return with_answers(parcels, answers).mapInArrow(_assemble, schema)
+    folder = f"{scratch_folder(docs.sparkSession)}/answers"
+    with scratch_scope(docs.sparkSession):
+        lexicon = _lexicon(parcels, model)
+        for wave in range(LOOKUP_WAVES):
+            share = parcels.where(F.pmod(F.hash("parcel"), F.lit(LOOKUP_WAVES)) == wave)
+            answers = write_table(look_up(share, lexicon), folder, "append")
+    schema = "doc_id bigint, ids array<int>, round_trip boolean"
+    encoded = with_answers(parcels, answers).mapInArrow(partial(_assemble, _decoder(model)), schema)
+    if not model.byte_ids:
+
+        def is_needed(number: Column, place: Column) -> Column:
+            return (number != model.unknown_id) | ~F.get("ids", place - 1).eqNullSafe(number)
+
+        encoded = encoded.withColumn("ids", F.filter("ids", is_needed))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -165,25 +272,10 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids spell nothing, ids that are null or outside the model count as unknown, and stray bytes become
     U+FFFD. As in SentencePiece, a U+2581 of the original text comes back as a space.
     """
-    spellings, unknown_id = model.spellings, model.unknown_id
-
-    def spell_block(lists: pa.ListArray) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown_id).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < len(spellings)), numbers, unknown_id)
-        data, offsets = raw_bytes(spellings.take(numbers))
-        return binary_array(data, offsets[offsets_of(list_lengths(lists))])
+    spell_block = _decoder(model)
 
     def spell(lists: pa.Array) -> pa.Array:
         blocks = stretches(list_lengths(lists) + 1, IDS_PER_BLOCK) or [(0, 0)]
         return pa.concat_arrays([spell_block(lists[first:last]) for first, last in blocks])
 
-    text = F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
-    if model.adds_space:
-        text = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
-    return F.when(ids.isNotNull(), text)
-
-
-def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`encode`, with `round_trip` in place of the text hash: whether the ids decode to the text."""
-    round_trip = F.xxhash64(decode(F.col("ids"), model)) == F.col("text_hash")
-    return encode(docs, model).select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    return F.when(ids.isNotNull(), F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string")))
