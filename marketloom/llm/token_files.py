@@ -12,11 +12,13 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 from marketloom.llm.arrays import as_lists, offsets_of
 from marketloom.llm.frames import id_and_text
 from marketloom.llm.parcels import Splitter, parcels_of
-from marketloom.llm.texts import byte_class, cut_words, text_blocks
+from marketloom.llm.texts import byte_class, cut_words, raw_bytes, text_blocks
 from marketloom.operators.skew import broadcast_within_limit
 
 TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
@@ -36,6 +38,11 @@ _BLANK = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
+# Letters of the Latin and Cyrillic alphabets, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# The character that stands for each byte in a byte-level vocabulary: itself if printable, or else one from U+0100 on.
+_PRINTABLE = byte_class(rb"[!-~\xA1-\xAC\xAE-\xFF]")
+_BYTE_CHARACTERS = np.where(_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 @dataclass(frozen=True)
@@ -64,20 +71,26 @@ class Layout:
         }
 
 
+def _follows_pattern(definition: dict) -> bool:
+    """Whether nothing but the byte-level pattern decides where a tokenizer cuts ordinary text."""
+    splitting, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    return (
+        splitting.get("type") == "ByteLevel"
+        and splitting.get("use_regex", True)
+        and not (splitting.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() or {" ", "\n"} & set(token["content"]) for token in added)
+    )
+
+
 def _word_splitter(definition: dict) -> Splitter:
     """Cut texts where the tokenizer is sure to cut them too, so that each distinct word is encoded once.
 
     The byte-level pattern always starts a token at the last blank before a visible character, and at
     punctuation after a letter. For other tokenizers no such place is known, and texts stay whole.
     """
-    splitting, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    follows_pattern, added = _follows_pattern(definition), definition.get("added_tokens", [])
     in_added = np.isin(np.arange(256), list("".join(token["content"] for token in added).encode()))
-    follows_pattern = (
-        splitting.get("type") == "ByteLevel"
-        and splitting.get("use_regex", True)
-        and not (splitting.get("add_prefix_space") or definition.get("normalizer") or (in_added & _BLANK).any())
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    )
     # The tokenizer takes out added tokens first, so the white space before one stays together.
     visible = _VISIBLE & ~np.isin(np.arange(256), [token["content"].encode()[0] for token in added])
     punctuation = _PUNCTUATION & ~in_added
@@ -93,10 +106,19 @@ def _word_splitter(definition: dict) -> Splitter:
     return lambda texts: cut_words(texts, starts_word)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, follows_pattern: bool) -> pa.ListArray:
+    """A plain word is one unit of the pattern, so it goes straight to the tokenizer's model, which is much faster."""
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+
     def encode_block(block: pa.Array) -> pa.ListArray:
-        texts = block.to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        is_plain = pc.match_substring_regex(block, _PLAIN_WORD).to_numpy(zero_copy_only=False) & follows_pattern
+        others = iter(tokenizer.encode_batch_fast(block.filter(~is_plain).to_pylist(), add_special_tokens=False))
+        data, offsets = raw_bytes(block)
+        spelled = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le")
+        ids = [
+            list(map(id_of, tokenize(spelled[first:last]))) if plain else next(others).ids
+            for plain, (first, last) in zip(is_plain.tolist(), pairwise(offsets.tolist()))
+        ]
         return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
     return pa.concat_arrays([encode_block(block) for block in text_blocks(words, ENCODE_BLOCK_BYTES)])
@@ -104,7 +126,8 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """Replace `text` by its ids and their `offset` from the beginning of the partition."""
-    split = _word_splitter(json.loads(definition))
+    settings = json.loads(definition)
+    split, follows_pattern = _word_splitter(settings), _follows_pattern(settings)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -112,7 +135,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for parcel, words in parcels_of(batches, split):
-            for rows, ids, counts in parcel.spell(_encode_words(tokenizer, words)):
+            for rows, ids, counts in parcel.spell(_encode_words(tokenizer, words, follows_pattern)):
                 ended, offsets = np.insert(ids, np.cumsum(counts), end_id), written + offsets_of(counts + 1)
                 added = {"offset": offsets[:-1], "n_tokens": counts + 1, "ids": as_lists(ended, counts + 1)}
                 yield pa.record_batch({"doc_id": rows["doc_id"], "part": rows["part"], **added})

@@ -29,6 +29,7 @@ def write(docs, folder, name=queries.BYTE_TOKENIZER, **layout):
 def test_odd_rows_get_the_ids_of_whole_texts_in_id_order(spark, odd, folder, name):
     pick, parts = random.Random(0), [*"  \n\n\t\r'.,<|>as1é\u00a0\u0085\u2003\u3000\x1c", "'ll", "<|endoftext|>"]
     rows = [*odd, *((100 + n, "".join(pick.choices(parts, k=40))) for n in range(400))]
+    rows.append((99, " ".join(f"a{chr(point)}b" for point in range(0x600))))
     found, encode = write(docs_of(spark, rows), folder, name), encoder(name)
     assert in_any_order((row.doc_id, row.ids) for row in found) == in_any_order((n, encode(text)) for n, text in rows)
     assert [row.doc_id for row in found] == [None, None, *sorted(n for n, _ in rows if n is not None)]
