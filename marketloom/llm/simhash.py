@@ -96,5 +96,7 @@ def drop_near_duplicates(
     kept = stored(_representatives(_classes(_fingerprinted(docs, shingle_words), max_distance)).drop("component"))
     others = F.to_json(F.struct("*").dropFields("text"))
     among_copies = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others)))
-    distinct = docs.withColumn(key, row_key()).withColumn(copy, among_copies).where(F.col(copy) == 1)
-    return distinct.join(kept.toDF(key), key, "left_semi").drop(key, copy)
+    # With a plain key and an inner join, the window and the join share one shuffle of the texts.
+    numbered = docs.withColumn(key, row_key().cast("string")).withColumn(copy, among_copies)
+    wanted = kept.select(F.col("representative").cast("string").alias(key))
+    return numbered.where(F.col(copy) == 1).join(wanted, key).drop(key, copy)

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,11 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert in_any_order(row[:1] for row in kept) == in_any_order(group[0][2:] for group in groups_by_hand(rows))
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large, capsys):
+    drop_near_duplicates(docs_of(spark, [(n, "text") for n in range(5)])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.* text#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == drop_near_duplicates(no_docs).collect() == []
 
