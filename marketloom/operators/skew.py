@@ -3,6 +3,9 @@
 Aggregates reduce rows before their shuffle and need no help, and neither do daily bars, of which the
 calendar allows a stock only so many. Joins and windows over raw rows do: a stock that is polled all day or
 rated by everyone can hold a third of a table.
+
+Steps that hold about one entry per row in memory also need more tasks as the table grows. Adaptive execution
+only merges their tasks, and does so by compressed bytes, so they take their number of tasks from a row count.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ MIN_HOT_ROWS = 10_000
 # Several pieces per task even out the tasks that hashing gives more than their share.
 PIECES_PER_TASK = 4
 MAX_BROADCAST_ROWS = 200_000
+# Grouping and sorting this many price rows takes a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,20 +47,28 @@ class HotStocks:
         return rows.join(self.small(self.rows), "stock", "left").fillna(1, subset="pieces")
 
 
-def hot_among(sizes: DataFrame, hot_rows: int | None = None) -> HotStocks | None:
-    """From a stored `count` per stock, those with more than `hot_rows`: by default, a quarter of a task's share."""
+def _total_and_hot(sizes: DataFrame, hot_rows: int | None) -> tuple[int, HotStocks | None]:
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     most_pieces = PIECES_PER_TASK * task_count(sizes.sparkSession)
     hot_rows = hot_rows or max(MIN_HOT_ROWS, math.ceil(total / most_pieces))
     if largest <= hot_rows:
-        return None
+        return total, None
     pieces = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_pieces)).cast("int").alias("pieces")
-    return HotStocks(sizes.where(F.col("count") > hot_rows).select("stock", pieces), total // hot_rows)
+    return total, HotStocks(sizes.where(F.col("count") > hot_rows).select("stock", pieces), total // hot_rows)
+
+
+def _stock_sizes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("stock").count())
+
+
+def hot_among(sizes: DataFrame, hot_rows: int | None = None) -> HotStocks | None:
+    """From a stored `count` per stock, those with more than `hot_rows`: by default, a quarter of a task's share."""
+    return _total_and_hot(sizes, hot_rows)[1]
 
 
 def hot_stocks(rows: DataFrame, hot_rows: int | None = None) -> HotStocks | None:
     """`hot_among` for rows that haven't been counted yet. Reads only their `stock` column."""
-    return hot_among(materialize(rows.groupBy("stock").count()), hot_rows)
+    return hot_among(_stock_sizes(rows), hot_rows)
 
 
 def salted_join(
@@ -81,10 +94,12 @@ class StockSplit:
     ordinary: DataFrame
     hot: DataFrame | None = None
     hot_stocks: HotStocks | None = None
+    row_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, hot_rows: int | None = None) -> StockSplit:
-        return cls.at(rows, hot_stocks(rows, hot_rows))
+        total, hot = _total_and_hot(_stock_sizes(rows), hot_rows)
+        return replace(cls.at(rows, hot), row_count=total)
 
     @classmethod
     def at(cls, rows: DataFrame, hot: HotStocks | None) -> StockSplit:
@@ -94,14 +109,18 @@ class StockSplit:
         """Join a table with one row per stock. Hot rows stay where they are; their few partners travel."""
         ordinary = self.ordinary.join(per_stock, "stock", how)
         if self.hot is None:
-            return StockSplit(ordinary)
+            return replace(self, ordinary=ordinary)
         partners = self.hot_stocks.small(self.hot_stocks.filter(per_stock, "left_semi"))
         return replace(self, ordinary=ordinary, hot=self.hot.join(partners, "stock", how))
 
-    def gathered(self, partitions: int | None = None) -> StockSplit:
-        """Bring each ordinary stock's rows together, so that all later steps by stock share one shuffle."""
-        by_stock = (partitions, "stock") if partitions else ("stock",)
-        return replace(self, ordinary=self.ordinary.repartition(*by_stock))
+    def tasks(self, rows_per_task: int | None = None) -> int:
+        """Enough tasks for the rows that `of` counted, as a multiple of the cores so that none is left idle."""
+        cores = self.ordinary.sparkSession.sparkContext.defaultParallelism
+        return cores * max(1, math.ceil(self.row_count / (cores * (rows_per_task or ROWS_PER_TASK))))
+
+    def gathered(self, keys: Sequence[str] = ("stock",)) -> StockSplit:
+        """Bring the ordinary rows of each key together in `tasks`, so that all later steps by it share one shuffle."""
+        return replace(self, ordinary=self.ordinary.repartition(self.tasks(), *keys))
 
     def apply(self, per_stock: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run steps that treat every stock on its own over both parts, and stack the results."""

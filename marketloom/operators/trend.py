@@ -25,7 +25,6 @@ from marketloom.operators.periods import Period, pack_series
 from marketloom.operators.skew import StockSplit, broadcast_within_limit, hot_among
 from marketloom.runtime.literals import literal_array
 from marketloom.runtime.scratch import materialize
-from marketloom.runtime.session import task_count
 
 REPORT_DETAILS = ("company_name", "industry")
 # An unexplained share of the variance below this is rounding error of a perfect fit.
@@ -210,7 +209,7 @@ def trend_reports(
     once, and each run only merges the days in its window.
     """
     complete = _split_closes(within_windows(prices, windows).dropna(), hot_rows)
-    numbered = number_rows(complete.gathered(task_count(prices.sparkSession)))
+    numbered = number_rows(complete.gathered())
     fits = numbered.apply(lambda rows: _fit_windows(rows, windows))
     sound = materialize(fits.where(F.col("lowest_close") >= 0))
     latest_per_run = sound.groupBy("model_date").agg(F.max("end_date").alias("end_date"))
