@@ -22,6 +22,7 @@ from marketloom.operators.filters import filter_dates, latest_date
 from marketloom.operators.indicators import price_indicators
 from marketloom.operators.outcomes import rating_outcomes, rating_price_window
 from marketloom.operators.shaping import stack_named
+from marketloom.operators.skew import StockSplit
 from marketloom.operators.trend import history_fits
 from marketloom.runtime.scratch import materialize
 from marketloom.runtime.session import run_together
@@ -140,7 +141,8 @@ def indicators(inputs: Inputs, start: date | None) -> Derived:
     """Daily closes from `start` on, with moving averages and returns."""
 
     def compute() -> DataFrame:
-        return price_indicators(daily_closes(filter_dates(inputs.prices, start)))
+        by_stock = StockSplit.of(filter_dates(inputs.prices, start)).gathered()
+        return by_stock.apply(lambda prices: price_indicators(daily_closes(prices)))
 
     return Derived(inputs, tables.PRICE_INDICATORS, ["price_history"], compute, start)
 

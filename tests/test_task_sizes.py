@@ -3,7 +3,9 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketloom.jobs import research
 from marketloom.operators import skew
 from marketloom.plans import portfolios
 from marketloom.sources.inputs import Inputs
@@ -35,6 +37,15 @@ def assert_right_in_small_tasks(spark, report, market):
     assert widest * TASK_ROWS >= Inputs(spark, market).prices.where("year(trade_date) >= 2020").count()
 
 
+def largest_file(stored):
+    return stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("report", FITTED_REPORTS, ids=lambda report: report.__name__)
 def test_long_run_trends_are_fitted_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, report):
     assert_right_in_small_tasks(spark, report, unruly_market)
+
+
+def test_saved_indicators_are_computed_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, tmp_path):
+    saved = research.indicators(Inputs(spark, unruly_market, str(tmp_path)), None).refresh()
+    assert largest_file(saved) < saved.count() / 3
