@@ -15,6 +15,7 @@ from tests.statements import STATEMENTS
 TASK_ROWS = 200
 FITTED_REPORTS = [
     portfolios.long_trend_ranking,
+    portfolios.history_trend_fits,
 ]
 
 
