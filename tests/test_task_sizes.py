@@ -16,6 +16,7 @@ TASK_ROWS = 200
 FITTED_REPORTS = [
     portfolios.long_trend_ranking,
     portfolios.history_trend_fits,
+    portfolios.fractional_portfolio,
 ]
 
 
