@@ -18,6 +18,7 @@ FITTED_REPORTS = [
     portfolios.history_trend_fits,
     portfolios.fractional_portfolio,
     portfolios.whole_share_portfolio,
+    portfolios.long_trend_significance,
 ]
 
 
