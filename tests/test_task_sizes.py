@@ -19,6 +19,7 @@ FITTED_REPORTS = [
     portfolios.fractional_portfolio,
     portfolios.whole_share_portfolio,
     portfolios.long_trend_significance,
+    portfolios.fit_distribution,
 ]
 
 
