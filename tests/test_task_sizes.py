@@ -20,6 +20,7 @@ FITTED_REPORTS = [
     portfolios.whole_share_portfolio,
     portfolios.long_trend_significance,
     portfolios.fit_distribution,
+    portfolios.top_sector_mix,
 ]
 
 
