@@ -1,18 +1,20 @@
 """Audits of stored tables: coverage, missing and negative values, and repeated keys.
 
 Every audit aggregates within its tasks first, and distinct counts shuffle on the counted column as well, so
-none is slowed down by a very large stock, day or firm.
+none is slowed down by a very large stock, day or firm. Only `duplicate_rows`, whose groups are mostly single
+rows, shuffles first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from marketloom.operators.shaping import union_all
+from marketloom.operators.skew import StockSplit
 
 
 def table_summary(prices: DataFrame) -> DataFrame:
@@ -134,15 +136,26 @@ def grain_check(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_rows(history: DataFrame, stage: DataFrame, ignore: Sequence[str] = ("refresh_date",)) -> DataFrame:
-    """Rows that would be stored more than once after appending `stage`. The load stamp would hide them."""
+    """Rows that would be stored more than once after appending `stage`. The load stamp would hide them.
+
+    Most rows are unique, so counting them where they are read would hold each input split in memory. They are
+    dealt to tasks of bounded size instead. A hot stock's rows are first counted per input partition, which
+    spreads even the copies of a single row.
+    """
     values = [name for name in history.columns if name not in ignore]
     staged = F.col("staged")
     stacked = union_all(history.withColumn("staged", F.lit(False)), stage.withColumn("staged", F.lit(True)))
-    counts = stacked.groupBy(*values).agg(
-        F.count_if(~staged).alias("in_history"),
-        F.count_if(staged).alias("in_stage"),
-        F.count("*").alias("num_copies"),
-    )
+    split = StockSplit.of(stacked) if "stock" in values else StockSplit(stacked, row_count=stacked.count())
+    tallies = {"in_history": F.count_if(~staged), "in_stage": F.count_if(staged), "num_copies": F.count("*")}
+
+    def counted(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+        groups = rows.repartition(split.tasks(), *keys).groupBy(*keys)
+        return groups.agg(*(total.alias(name) for name, total in totals.items()))
+
+    counts = counted(split.ordinary, values, tallies)
+    if split.hot is not None:
+        in_parts = counted(split.hot.withColumn("origin", F.spark_partition_id()), [*values, "origin"], tallies)
+        counts = counts.unionByName(counted(in_parts, values, {name: F.sum(name) for name in tallies}))
     return counts.where(F.col("num_copies") > 1)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marketloom.jobs import research
 from marketloom.operators import skew
-from marketloom.plans import portfolios
+from marketloom.operators.profiling import duplicate_rows
+from marketloom.plans import audits, portfolios
 from marketloom.sources.inputs import Inputs
 from tests.compare import assert_matches_sql
+from tests.rows import bar, prices_of, series, tickers_of, values
 from tests.statements import STATEMENTS
 
 TASK_ROWS = 200
@@ -55,3 +57,21 @@ def test_long_run_trends_are_fitted_in_tasks_of_bounded_size(spark, unruly_marke
 def test_saved_indicators_are_computed_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, tmp_path):
     saved = research.indicators(Inputs(spark, unruly_market, str(tmp_path)), None).refresh()
     assert largest_file(saved) < saved.count() / 3
+
+
+def test_duplicate_bars_are_counted_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1_000)
+    assert_right_in_small_tasks(spark, audits.duplicate_bars, unruly_market)
+
+
+def test_copies_of_a_hot_stock_add_up_across_input_partitions(spark):
+    copies = spark.range(30_000, numPartitions=6).crossJoin(F.broadcast(prices_of(spark, [bar("A", 0, None)])))
+    history = copies.drop("id").unionByName(prices_of(spark, series("B", [1.0, 2.0])))
+    stage = prices_of(spark, series("A", [None, 5.0]), [bar("B", 0, 1.0, loaded=40), bar("B", 1, 2.5)])
+    found = values(duplicate_rows(history, stage), "stock", "close_price", "in_history", "in_stage", "num_copies")
+    assert found == [("A", None, 30_000, 1, 30_001), ("B", 1.0, 1, 1, 2)]
+
+
+def test_duplicates_are_found_in_tables_without_a_stock_column(spark):
+    found = duplicate_rows(tickers_of(spark, "A", "B"), tickers_of(spark, "B", "C"))
+    assert values(found, "symbol", "num_copies") == [("B", 2)]
