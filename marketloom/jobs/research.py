@@ -15,7 +15,7 @@ from marketloom.functions.dates import day
 from marketloom.jobs.checks import require_equal
 from marketloom.jobs.trend import read_latest_run
 from marketloom.operators import screens
-from marketloom.operators.bars import daily_closes
+from marketloom.operators.bars import BAR_KEY, daily_closes
 from marketloom.operators.consensus import monthly_consensus, overlay_consensus
 from marketloom.operators.dashboard import price_panel, stock_table
 from marketloom.operators.filters import filter_dates, latest_date
@@ -85,10 +85,9 @@ def refresh_outcomes(store: Store, ratings: DataFrame, prices: DataFrame, label:
 
 def checked_overlay(prices: DataFrame, ratings: DataFrame) -> DataFrame:
     """Daily closes with the consensus laid over them, after checking that no bar was added or lost."""
-    bars = daily_closes(prices)
-    overlay, bars_before = run_together(
-        prices.sparkSession, lambda: materialize(overlay_consensus(bars, monthly_consensus(ratings))), bars.count
-    )
+    by_bar, months = StockSplit.of(prices).gathered(BAR_KEY), monthly_consensus(ratings)
+    bars, marked = by_bar.apply(daily_closes), by_bar.apply(lambda part: overlay_consensus(daily_closes(part), months))
+    overlay, bars_before = run_together(prices.sparkSession, lambda: materialize(marked), bars.count)
     require_equal(overlay.count(), bars_before, "bars after the overlay")
     return overlay
 
