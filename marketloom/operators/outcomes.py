@@ -11,9 +11,11 @@ from marketloom import schemas
 from marketloom.functions.numeric import holding_return, rise_flag
 from marketloom.operators.bars import daily_bars
 from marketloom.operators.periods import Period, pack_series
-from marketloom.operators.skew import hot_stocks, salted_join
+from marketloom.operators.skew import PIECES_PER_TASK, StockSplit, salted_join
 
 RATING_KEY = ("stock", "recom_date", "firm", "to_grade")
+# With a month of bars for each, these make about two million rows.
+RATINGS_PER_TASK = 100_000
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
@@ -26,19 +28,15 @@ def _holding_period() -> Period:
 
 
 def _held(
-    ratings: DataFrame,
-    bars: DataFrame,
-    series_key: Sequence[str],
-    months: int,
-    hot_rows: int | None,
-    tally: Observation | None = None,
+    ratings: DataFrame, series: DataFrame, months: int, hot_rows: int | None, tally: Observation | None = None
 ) -> DataFrame:
     """Each rating beside every series of its stock that has a bar in the holding period."""
     period, distinct = _holding_period(), distinct_ratings(ratings)
     if tally:
         distinct = distinct.observe(tally, F.count("*").alias("num_ratings"))
+    rated = StockSplit.of(ratings, hot_rows or RATINGS_PER_TASK // PIECES_PER_TASK)
     return (
-        salted_join(distinct, pack_series(bars, series_key), ["stock"], hot_stocks(ratings, hot_rows))
+        salted_join(distinct, series, ["stock"], rated.hot_stocks, partitions=rated.tasks(RATINGS_PER_TASK))
         .withColumn("recom_end_date", F.add_months(period.first_day, months))
         .where(period.has_bars())
         .withColumns({"period_start": period.first_bar()["trade_date"], "period_end": period.last_bar()["trade_date"]})
@@ -49,12 +47,19 @@ def _traded_bars(prices: DataFrame) -> DataFrame:
     return daily_bars(prices, "se", "open_price", "close_price").dropna(subset="open_price")
 
 
+def _traded_series(prices: DataFrame, keys: Sequence[str], without: Sequence[str] = ()) -> DataFrame:
+    """The packed bars that have an open. One shuffle serves to pick an ordinary stock's bars and to pack them."""
+    by_stock = StockSplit.of(prices).gathered()
+    return by_stock.apply(lambda part: pack_series(_traded_bars(part).drop(*without), keys, by_stock.tasks()))
+
+
 def rating_price_window(
     ratings: DataFrame, prices: DataFrame, months: int = 1, hot_rows: int | None = None
 ) -> DataFrame:
     """Each rating with every daily bar of its holding period."""
-    held = _held(ratings, _traded_bars(prices), ["stock"], months, hot_rows)
-    return held.select("*", F.inline(_holding_period().bars())).select(schemas.RATING_WINDOWS.names)
+    held = _held(ratings, _traded_series(prices, ["stock"]), months, hot_rows)
+    traded = Period(F.col("period_start"), F.col("period_end"))
+    return held.select("*", F.inline(traded.bars())).select(schemas.RATING_WINDOWS.names)
 
 
 def rating_outcomes(
@@ -70,7 +75,7 @@ def rating_outcomes(
     """
     period = _holding_period()
     return (
-        _held(ratings, _traded_bars(prices).drop("open_price"), ["stock", "se"], months, hot_rows, tally)
+        _held(ratings, _traded_series(prices, ["stock", "se"], without=["open_price"]), months, hot_rows, tally)
         .withColumns({"start_price": period.first_bar()["close_price"], "end_price": period.last_bar()["close_price"]})
         .withColumn("growth_rate", holding_return(F.col("start_price"), F.col("end_price")))
         .withColumn("pos_growth", rise_flag(F.col("growth_rate")))

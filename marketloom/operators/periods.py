@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pack_series(bars: DataFrame, keys: Sequence[str] = ("stock",)) -> DataFrame:
-    """One row per key, with `bars` in date order and their index. A key may have one bar per trade date."""
+def pack_series(bars: DataFrame, keys: Sequence[str] = ("stock",), partitions: int | None = None) -> DataFrame:
+    """One row per key, with `bars` in date order and their index. A key may have one bar per trade date.
+
+    Bars that already lie by stock in this many `partitions` aren't shuffled again.
+    """
+    by_stock = (partitions, "stock") if partitions else ("stock",)
     bar = F.struct("trade_date", *(name for name in bars.columns if name not in (*keys, "trade_date")))
     # Lists don't shrink when they are built in parts, so the rows are brought together first.
-    series = bars.repartition("stock").groupBy(*keys).agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    series = bars.repartition(*by_stock).groupBy(*keys).agg(F.sort_array(F.collect_list(bar)).alias("bars"))
 
     def days_up_to(bar: Column, place: Column) -> Column:
         gap = F.datediff(bar["trade_date"], F.get("bars", place - 1)["trade_date"])

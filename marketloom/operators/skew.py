@@ -72,19 +72,31 @@ def hot_stocks(rows: DataFrame, hot_rows: int | None = None) -> HotStocks | None
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotStocks | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: HotStocks | None,
+    how: str = "inner",
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the rows of the `hot` stocks over many tasks.
 
     The salt is a hash of the row, so a retried task sends each row where it went before. Both sides grow with
     the market, and compress so well that Spark would broadcast them too readily, so both are shuffled.
+    `partitions` fixes the number of tasks, for a join that leads to more work than its bytes suggest.
     """
+
+    def merged(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if partitions:
+            left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
+        return left.join(right.hint("merge"), keys, how)
+
     if hot is None:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        return merged(rows, lookup, list(on))
     salted = hot.with_pieces(rows).select(*rows.columns, F.pmod(F.hash(*rows.columns), "pieces").alias("salt"))
     salts = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("salt")
     copies = hot.with_pieces(lookup).select(*lookup.columns, salts)
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    return merged(salted, copies, [*on, "salt"]).drop("salt")
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.jobs import research
-from marketloom.operators import skew
+from marketloom.operators import outcomes, skew
 from marketloom.operators.profiling import duplicate_rows
-from marketloom.plans import audits, consensus, portfolios
+from marketloom.plans import audits, backtest, consensus, portfolios
 from marketloom.sources.inputs import Inputs
 from tests.compare import assert_matches_sql
-from tests.rows import bar, prices_of, series, tickers_of, values
+from tests.rows import bar, prices_of, rating, ratings_of, series, tickers_of, values
 from tests.statements import STATEMENTS
 
 TASK_ROWS = 200
@@ -77,6 +77,23 @@ def test_duplicates_are_found_in_tables_without_a_stock_column(spark):
     assert values(found, "symbol", "num_copies") == [("B", 2)]
 
 
+def test_rating_windows_are_written_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1_000)
+    monkeypatch.setattr(outcomes, "RATINGS_PER_TASK", 100, raising=False)
+    windows = backtest.rating_price_window(spark, unruly_market)
+    assert_matches_sql(windows, STATEMENTS[backtest.rating_price_window], unruly_market)
+    assert largest_file(windows) < windows.count() / 3
+
+
+def test_prices_are_shuffled_once_on_their_way_into_series(spark, capsys):
+    prices, ratings = prices_of(spark, series("A", [1.0, 2.0])), ratings_of(spark, [rating("A", 0, "Buy")])
+    windows = outcomes.rating_price_window(ratings, prices)
+    windows.explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\nInput" in step]
+    assert sum("open_price" in step for step in shuffles) == 1
+    assert values(windows, "close_price") == [1.0, 2.0]
+
+
 def test_the_consensus_is_laid_over_bars_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1_000)
     overlay = consensus.consensus_overlay(spark, unruly_market)
