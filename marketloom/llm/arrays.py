@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Afterwards, hand back the freed buffers that Arrow would otherwise keep for the life of the process."""
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by the total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -63,6 +73,16 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     return order[is_first], places
 
 
+def unite(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Add links to a forest in which every element points straight at the smallest element of its tree."""
+    while (ends := roots[links]).size and (apart := ends[0] != ends[1]).any():
+        links = ends[:, apart]
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread integers evenly over 64 bits, with the constants of the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

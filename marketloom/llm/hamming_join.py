@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import offsets_of, run_starts
+from marketloom.llm.arrays import offsets_of, run_starts, unite
 from marketloom.llm.frames import stored
 from marketloom.operators.skew import broadcast_within_limit
 from marketloom.runtime.session import task_count
@@ -75,16 +75,6 @@ def close_leaves(keys: np.ndarray, node_pairs: np.ndarray, max_distance: int) ->
         waiting += [(depth + 1, children[:, first : first + PAIRS_PER_CHUNK]) for first in chunks]
 
 
-def _unite(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """Add links to a forest in which every element points straight at the smallest element of its tree."""
-    while (ends := roots[links]).size and (apart := ends[0] != ends[1]).any():
-        links = ends[:, apart]
-        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots
-
-
 def _link_node_pairs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     received = list(batches)
     if not received:
@@ -99,7 +89,7 @@ def _link_node_pairs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> It
     fingerprints, places = np.unique(rows["fingerprint"], return_inverse=True)
     roots = np.arange(len(fingerprints))
     for leaves in close_leaves(rows["key"].view(np.uint64), node_pairs, max_distance):
-        roots = _unite(roots, places[leaves])
+        roots = unite(roots, places[leaves])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     yield pa.record_batch({"a": fingerprints[roots[linked]], "b": fingerprints[linked]})
 

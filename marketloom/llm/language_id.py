@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import as_lists, offsets_of, ranges, segment_sums
+from marketloom.llm.arrays import as_lists, offsets_of, ranges, releasing_memory, segment_sums, stretches
 from marketloom.llm.frames import clean_text, draw
 from marketloom.llm.texts import byte_class, distinct_words, list_lengths, raw_bytes, split_words, text_blocks
 
@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 SUBWORD_BYTES = (2, 3, 4, 5)
 BUCKET_BITS = 18
 MAX_EXCERPT_WORDS = 24
+CALIBRATION_BLOCK_WORDS = 1 << 14
 _WORD_BYTES = byte_class(rb"[a-z\x80-\xFF]")
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # The bucket of the subwords that would run past the end of their word. Its embedding stays zero.
@@ -132,7 +133,9 @@ def _calibrate(
 ) -> LanguageIdentifier:
     excerpts, sources = _excerpts(texts, 4 * len(texts) + 500, np.random.default_rng(training.seed + 1))
     cases, truth = pa.concat_arrays([texts, excerpts]), np.append(labels, labels[sources])
-    logits, lengths = _averages(model.bucket_logits, cases), list_lengths(cases)
+    lengths = list_lengths(cases)
+    blocks = stretches(lengths, CALIBRATION_BLOCK_WORDS)
+    logits = np.vstack([_averages(model.bucket_logits, cases[first:last]) for first, last in blocks])
     # Targets just short of certainty (Platt 1999) keep the scale finite when every case is right.
     targets = (np.eye(len(model.languages))[truth] * len(truth) + 1) / (len(truth) + len(model.languages))
     grid = product(np.geomspace(0.25, 8, 21).tolist(), (0.25, 1.0, 2.0, 4.0, 8.0))
@@ -172,6 +175,7 @@ def _labelled_sample(docs: DataFrame, training: Training) -> pa.Table:
     return sample.select("lang", "number", "text").toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
 
 
+@releasing_memory()
 def train(docs: DataFrame, training: Training = Training()) -> LanguageIdentifier:
     """Learn from the rows that have a `lang` and a `text` with a letter. Every fifth text only calibrates.
 

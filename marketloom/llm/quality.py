@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import as_lists, owners, segment_sums
+from marketloom.llm.arrays import as_lists, owners, releasing_memory, segment_sums
 from marketloom.llm.frames import clean_text, draw
 from marketloom.llm.quality_signals import FEATURE_BUCKETS, LABELLERS, Signals
 from marketloom.llm.texts import list_lengths, row_blocks, text_blocks
@@ -105,6 +105,7 @@ def _fit_scorer(examples: pa.Table, labels: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+@releasing_memory()
 def train(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> QualityModel:
     """Learn from the `text` column alone.
 

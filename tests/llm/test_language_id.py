@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,17 @@ def test_a_rare_language_is_learned_beside_a_flood_of_copies(spark):
     assert all(row.lang == row.truth for row in guesses(docs_of(spark, labelled([50])), one).collect())
 
 
+def test_calibration_holds_the_subwords_of_only_a_few_texts_at_once(model):
+    texts = pa.array([[b"word%d" % (1_000 * text + n) for n in range(1_000)] for text in range(300)])
+    tracemalloc.start()
+    try:
+        language_id._calibrate(model, texts, np.arange(len(texts)) % 3, QUICK)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark, no_docs):
     model = language_id.train(no_docs)
     assert drop_unidentified(no_docs, model).count() == 0

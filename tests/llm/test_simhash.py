@@ -1,15 +1,17 @@
 import random
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from marketloom.llm import queries
+from marketloom.llm import components, queries
 from marketloom.llm.components import connected_components
 from marketloom.llm.hamming_join import spanning_links
 from marketloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from marketloom.operators import skew
 from tests.llm.corpora import docs_of, in_any_order, prose
 
 
@@ -75,6 +77,31 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert groups_of(found) == groups_of(links) and len(found) == 423 and len({row.component for row in found}) == 3
 
 
+def jobs_for_a_chain(spark, length):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        found = connected_components(spark.range(length - 1).selectExpr("id AS a", "id + 1 AS b")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.node for row in found) == list(range(length)) and len({row.component for row in found}) == 1
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_long_chain_takes_as_few_jobs_as_a_short_one(spark):
+    assert jobs_for_a_chain(spark, 2_000) <= jobs_for_a_chain(spark, 10) < 25
+
+
+@pytest.mark.parametrize("remaining_edges", [0, 8])
+def test_components_of_more_edges_than_a_task_or_a_broadcast_may_hold(spark, monkeypatch, remaining_edges):
+    monkeypatch.setattr(components, "MAX_REMAINING_EDGES", remaining_edges)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 20)
+    chain = [f"n{n}" for n in random.Random(1).sample(range(100), 30)]
+    links = [*zip(chain, chain[1:]), *(("hub", f"leaf{n}") for n in range(20))]
+    found = connected_components(spark.createDataFrame(links, "a string, b string")).collect()
+    assert groups_of(found) == groups_of(links) and len(found) == 51 and len({row.component for row in found}) == 2
+
+
 @pytest.fixture(scope="module")
 def rows(odd):
     words = prose(7, 3_000).split()
