@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -27,15 +28,20 @@ def daily_bars(prices: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(versions, BAR_KEY, "refresh_date").select(*BAR_KEY, *columns)
 
 
-def daily_bars_of(stocks: DataFrame, prices: DataFrame, *columns: str) -> DataFrame:
+def daily_bars_of(
+    stocks: DataFrame, prices: DataFrame, *columns: str, per_stock: Callable[[DataFrame], DataFrame] = lambda bars: bars
+) -> DataFrame:
     """The daily bars of the stocks in a stored table, which may name a stock more than once.
 
-    A short list filters the rows before they are shuffled. A long one is joined to the finished bars.
+    A short list filters the rows before they are shuffled. A long one is joined to the finished bars. Either
+    way the number of tasks follows the rows, and `per_stock` steps on the bars run in those same tasks.
     """
     chosen = stocks.select("stock").distinct()
     if fits_broadcast(stocks.count()):
-        return daily_bars(prices.join(F.broadcast(chosen), "stock", "left_semi"), *columns)
-    return daily_bars(prices, *columns).join(chosen, "stock", "left_semi")
+        by_stock = StockSplit.of(prices.join(F.broadcast(chosen), "stock", "left_semi")).gathered()
+        return by_stock.apply(lambda rows: per_stock(daily_bars(rows, *columns)))
+    by_stock = StockSplit.of(prices).gathered()
+    return by_stock.apply(lambda rows: per_stock(daily_bars(rows, *columns).join(chosen, "stock", "left_semi")))
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def _steady_with_momentum(fits: DataFrame, series: DataFrame, min_r_squared: flo
     if "recent_mean_return" in series.columns:
         recent = series.select("stock", "recent_mean_return").distinct()
     else:
-        recent = momentum(daily_bars_of(steady, series, "close_price"))
+        recent = daily_bars_of(steady, series, "close_price", per_stock=momentum)
     return steady.join(recent, "stock", "left")
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.jobs import research
-from marketloom.operators import outcomes, skew
+from marketloom.operators import outcomes, screens, skew
 from marketloom.operators.profiling import duplicate_rows
+from marketloom.operators.trend import history_fits
 from marketloom.plans import audits, backtest, consensus, portfolios
 from marketloom.sources.inputs import Inputs
 from tests.compare import assert_matches_sql
@@ -54,6 +55,29 @@ def test_long_run_trends_are_fitted_in_tasks_of_bounded_size(spark, unruly_marke
     assert_right_in_small_tasks(spark, report, unruly_market)
 
 
+def assert_recent_returns_in_small_tasks(spark, monkeypatch, portfolio, first_close):
+    """Sixty stocks gain 1% a day, one of them hot. No task computes the returns of more than a third of them."""
+    momentum, stocks_per_task = screens.momentum, []
+
+    def observed(bars):
+        recent = momentum(bars)
+        stocks_per_task.extend(values(recent.groupBy(F.spark_partition_id()).count(), "count"))
+        return recent
+
+    monkeypatch.setattr(screens, "momentum", observed)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    stocks, closes = [f"S{n}" for n in range(60)], [first_close * 1.01**n for n in range(100)]
+    prices = prices_of(spark, *(series(stock, closes) for stock in [*stocks, *["S0"] * 9]))
+    found = portfolio(history_fits(prices, tickers_of(spark, *stocks)), prices)
+    assert values(found, "recent_mean_return") == pytest.approx([0.01] * 60)
+    assert sum(stocks_per_task) == 60 and max(stocks_per_task) <= 20
+
+
+def test_recent_returns_of_a_long_list_are_computed_in_tasks_of_bounded_size(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    assert_recent_returns_in_small_tasks(spark, monkeypatch, screens.whole_share_portfolio, 20.0)
+
+
 def test_saved_indicators_are_computed_in_tasks_of_bounded_size(spark, unruly_market, small_tasks, tmp_path):
     saved = research.indicators(Inputs(spark, unruly_market, str(tmp_path)), None).refresh()
     assert largest_file(saved) < saved.count() / 3
