@@ -73,6 +73,10 @@ def assert_recent_returns_in_small_tasks(spark, monkeypatch, portfolio, first_cl
     assert sum(stocks_per_task) == 60 and max(stocks_per_task) <= 20
 
 
+def test_recent_returns_of_a_short_list_are_computed_in_tasks_of_bounded_size(spark, small_tasks, monkeypatch):
+    assert_recent_returns_in_small_tasks(spark, monkeypatch, screens.fractional_portfolio, 200.0)
+
+
 def test_recent_returns_of_a_long_list_are_computed_in_tasks_of_bounded_size(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     assert_recent_returns_in_small_tasks(spark, monkeypatch, screens.whole_share_portfolio, 20.0)
